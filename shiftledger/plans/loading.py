@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from shiftledger import rules
@@ -10,7 +12,7 @@ from shiftledger.operators.cleaning import clean_keeping_raw, clean_timecards
 from shiftledger.operators.snapshots import append_exports, export_additions
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EXPORT_FIELDS
-from shiftledger.sinks.csv_files import write_csv
+from shiftledger.sinks.csv_files import read_dated_copies, write_csv, write_dated_copy
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.share import WORKBOOK
 from shiftledger.sources.workbooks import decode_workbooks, unreadable_workbooks, workbook_records
@@ -38,6 +40,13 @@ def refresh_timecards(inputs: Inputs, output: str, file_count: int | None = rule
     return merged
 
 
+def archive_history(inputs: Inputs, output: str, run_date: date) -> DataFrame:
+    """Add a CSV copy of the history to ``history_archive``, replacing only that of the same date; returns all copies."""
+    archive = output_path(inputs, output, "history_archive")
+    write_dated_copy(inputs.history, archive, run_date)
+    return read_dated_copies(inputs.spark, archive, inputs.history.schema)
+
+
 def quarantine_exports(inputs: Inputs, output: str) -> DataFrame:
     """Sort export lines into the tables ``status=accepted`` and ``status=quarantined`` of ``checked_exports``.
 

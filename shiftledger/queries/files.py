@@ -12,7 +12,7 @@ from shiftledger.functions.dates import year_month
 from shiftledger.plans import loading, publishing
 from shiftledger.queries import DEFAULT_RUN_DATE
 from shiftledger.schemas import TIMECARD_HISTORY, WORK_DATE
-from shiftledger.sinks.csv_files import RUN_STAMP, read_csv, read_dated_copies, write_csv, write_dated_copy
+from shiftledger.sinks.csv_files import RUN_STAMP, read_csv, write_csv
 from shiftledger.sources import dropped_csv, workbooks
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.intake import check_intake
@@ -64,10 +64,9 @@ def history_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_copy_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Monthly totals of an archive of history copies, after yesterday's run, today's, and a rerun of today's."""
-    archive, history = scratch_folder(spark, "history-archive"), Inputs(spark, data_dir).history
+    inputs, output = Inputs(spark, data_dir), scratch_folder(spark, "history-archive")
     for day in (run_date - timedelta(days=1), run_date, run_date):
-        write_dated_copy(history, archive, day)
-    copies = read_dated_copies(spark, archive, TIMECARD_HISTORY)
+        copies = loading.archive_history(inputs, output, day)
     months = copies.groupBy(RUN_STAMP, year_month(WORK_DATE).alias("year_month"))
     return months.agg(F.count("*").alias("line_count"), total_hours().alias("hours"))
 

@@ -28,7 +28,7 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
     """Replace each folder, which is an entry without a size, by what it holds."""
     system, base = open_in_task(root)
     for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid())
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(_ARROW_ENTRIES)
         for folder in batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist():
             found = system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
             found = [entry for entry in found if entry.type in (FileType.File, FileType.Directory)]

@@ -64,9 +64,9 @@ class Location:
         draft.move_to(self)
 
     @contextmanager
-    def temporary_child(self) -> Iterator[str]:
-        """Make a hidden folder in this one, give its name, and remove it again afterwards."""
-        name = f".writing-{uuid.uuid4().hex}"
+    def temporary_child(self, prefix: str = ".writing") -> Iterator[str]:
+        """Make a new folder in this one, give its name, and remove it again afterwards."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
         child = Location(self._spark, f"{self._path.toString()}/{name}")
         child.make_folder()
         try:

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.errors import InputError
+from shiftledger.storage.files import Location
+
+_temporary_parent: ContextVar[str | None] = ContextVar("temporary_parent", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +29,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing else uses, below one folder per Spark application."""
-    return f"{shared_folder(spark)}/shiftledger-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses.
+
+    Lazy results go on reading from it, so it stays, below one folder per Spark application, unless
+    it was asked for inside :func:`temporary_scratch`.
+    """
+    parent = _temporary_parent.get() or f"{shared_folder(spark)}/shiftledger-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block of work at its end. Save or consume results before then."""
+    with Location(spark, shared_folder(spark)).temporary_child("shiftledger") as name:
+        token = _temporary_parent.set(f"{shared_folder(spark)}/{name}")
+        try:
+            yield
+        finally:
+            _temporary_parent.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -67,9 +67,10 @@ def employee_day_versions(exports: DataFrame) -> DataFrame:
 def ignored_corrections(history: DataFrame, exports: DataFrame, count: int = rules.RECENT_EXPORTS) -> DataFrame:
     """Hours by code on which the best recent export disagrees with the history, which wins the merge."""
     lines = clean_timecards(recent_exports(exports, count))
-    shared = best_sources(lines, history).where(F.col("in_history") & has_employee_day())
+    stored = on_dates_of(history, exports)
+    shared = best_sources(lines, stored).where(F.col("in_history") & has_employee_day())
     compared = [*EMPLOYEE_DAY, *CODE_PAIR, HOURS]
-    both = stack([lines.select(*compared, "file_path"), on_dates_of(history, lines).select(*compared)], True)
+    both = stack([lines.select(*compared, "file_path"), stored.select(*compared)], fill_missing=True)
     both = null_safe_join(both, shared.select(*EMPLOYEE_DAY, F.col("file_path").alias("source_file")), EMPLOYEE_DAY)
     sums = both.groupBy(*EMPLOYEE_DAY, *CODE_PAIR, "source_file").agg(
         total_hours(F.expr(f"if(file_path IS NULL, {HOURS}, NULL)")).alias("history_hours"),
@@ -91,7 +92,7 @@ def actuals_restatement(
 
     Only dates that occur in the exports can differ, so the rest of the history is never aggregated.
     """
-    stored = on_dates_of(history, clean_timecards(eligible_exports(exports)))
+    stored = on_dates_of(history, exports)
     parts = [stored.withColumn("run", F.explode(F.lit(["old", "new"])))]
     for run, day in (("old", old_run), ("new", new_run)):
         additions = export_additions(history, exports.where(file_date("file_path") <= day), count)

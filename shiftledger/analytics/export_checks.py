@@ -9,8 +9,8 @@ from shiftledger import rules
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import file_date
 from shiftledger.operators.cleaning import clean_timecards, has_employee_day
-from shiftledger.operators.relational import known, null_safe_join
-from shiftledger.operators.snapshots import best_sources, eligible_exports, lines_of, recent_snapshots
+from shiftledger.operators.relational import computed_once, known, null_safe_join
+from shiftledger.operators.snapshots import best_sources, eligible_exports, lines_of, on_dates_of, recent_snapshots
 from shiftledger.schemas import CLOCK_TIMES, CODE_PAIR, EMPLOYEE_DAY, HOURS, LINE_END, LINE_START, WORK_DATE
 
 _FAULTS = {
@@ -40,14 +40,15 @@ def list_faults(checked: DataFrame) -> DataFrame:
 
 def dated_exports(exports: DataFrame) -> DataFrame:
     """The rows of eligible files that have a date in their name, with that ``file_date``."""
-    return known(eligible_exports(exports).withColumn("file_date", file_date("file_path")), "file_date")
+    dated = eligible_exports(exports).withColumn("file_date", file_date("file_path"))
+    return known(computed_once(dated, "file_date"), "file_date")
 
 
 def lost_employee_days(history: DataFrame, exports: DataFrame, count: int = rules.RECENT_EXPORTS) -> DataFrame:
     """Employee-days that were exported but are in neither the history nor the ``count`` latest files."""
     lines = clean_timecards(eligible_exports(exports))
     latest = recent_snapshots(exports, count).select("file_path")
-    unstored = best_sources(lines, history).where("NOT in_history")
+    unstored = best_sources(lines, on_dates_of(history, exports)).where("NOT in_history")
     lost = lines_of(lines.join(latest, "file_path", "left_anti").where(has_employee_day()), unstored)
     days = lost.groupBy(*EMPLOYEE_DAY, F.col("file_path").alias("source_file"))
     return days.agg(F.count("*").alias("line_count"), total_hours().alias("hours"))

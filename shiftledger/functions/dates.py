@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import WHITE_SPACE, squish
+from shiftledger.functions.text import WHITE_SPACE
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -17,47 +17,65 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MINUTES_PER_DAY = 24 * 60
 
-# Jan 5 2025, 1/5/2025, 1-5-2025 and 1/5/25: as Spark formats, and as one regular expression.
-_DATE_FORMATS = "[MMM d yyyy][M/d/yyyy][M-d-yyyy][M/d/yy]"
-_DATE = (
-    r"(?:(?<name>[a-z]{3}) +(?<dayAfterName>\d\d?) +|(?<month>\d\d?)(?<mark>[/-])(?<day>\d\d?)\k<mark>)"
-    r"(?<year>(?!0000)\d{4}|(?<=/)\d\d)"
-)
-# 6:30AM, 6:30 AM and 18:30. Twelve on a twelve-hour dial captures no hour, so it counts as zero.
-_TIME = r"(?:(?=.*m)(?:12|(?<dialHour>1[01]|0?[1-9]))|(?!.*m)(?<hour>\d\d?)):(?<minute>\d\d)(?: *(?:a|(?<pm>p))m)?"
+# The time clock's own layout, "Jan  5 2025  6:30AM". Most lines have it, and its fields can be cut out by position.
+_CLOCK_DATE = r"[A-Za-z]{3} [ \d]\d [1-9]\d{3}"
+_CLOCK_TIME = r"(?:1[0-2]| [1-9]):[0-5]\d[AP]M"
 
+# All layouts, with a space for any white space: Jan 5 2025, 1/5/2025, 1/5/25, 1-5-2025; 6:30AM, 6:30 AM, 18:30.
+_YEAR = r"(?!0000)\d{4}"
+_ANY_DATE = rf"(?:[A-Za-z]{{3}} +\d\d? +{_YEAR}|\d\d?/\d\d?/(?:{_YEAR}|\d\d)|\d\d?-\d\d?-{_YEAR})"
+_ANY_TIME = r"(?:(?:1[0-2]|0?[1-9]):[0-5]\d *[AaPp][Mm]|(?:2[0-3]|[01]?\d):[0-5]\d)"
+
+_MONTH_LIST = ",".join(MONTH_NAMES)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def parse_date(text: Column | str) -> Column:
+def _by_position(text: str, hour: str = "0", minute: str = "0") -> str:
+    """SQL for a time on the date that text in the clock's layout starts with."""
+    month = f"find_in_set(lower(substr({text}, 1, 3)), '{_MONTH_LIST}')"
+    return f"try_make_timestamp_ntz(substr({text}, 8, 4), {month}, substr({text}, 5, 2), {hour}, {minute}, 0)"
+
+
+def _by_words(text: str, layout: str) -> str:
+    """SQL for the time that the numbers and words of a text spell, or null unless the text fits a layout."""
+    whole_text = rf"^ *{layout} *\z".replace(" ", WHITE_SPACE)
+    time = f"""try_make_timestamp_ntz(
+        lpad(word[2], 4, '20'),
+        if(length(word[0]) = 3, find_in_set(word[0], '{_MONTH_LIST}'), int(word[0])),
+        word[1],
+        if(size(word) = 6, int(word[3]) % 12 + if(word[5] = 'pm', 12, 0), int(coalesce(get(word, 3), '0'))),
+        coalesce(get(word, 4), '0'),
+        0
+    )"""
+    words = rf"regexp_extract_all(lower({text}), r'\d+|[a-z]+', 0)"
+    # Passing the words through a one-element array splits the text once instead of once per field.
+    return f"if({text} RLIKE r'{whole_text}', transform(array({words}), word -> {time})[0], NULL)"
+
+
+def parse_date(column: str) -> Column:
     """Read a month-first date in any case and spacing; other layouts and impossible dates give null."""
-    return F.try_to_date(F.regexp_substr(squish(text), F.lit(rf"(?i)^{_DATE}\z")), _DATE_FORMATS)
-
-
-def parse_timestamp(text: Column | str) -> Column:
-    """Read such a date followed by a time of day; other layouts and impossible values give null.
-
-    One regular expression rewrites every layout to the same list of fields, which takes about
-    half as long as trying twelve formats. Text that does not fit leaves month 0 and so no time.
-    """
-    pattern = rf"(?is)^ *{_DATE} +{_TIME} *\z|^.*".replace(" ", WHITE_SPACE)
-    listing = "${name},0${month},0${dayAfterName}${day},${year},0${dialHour}${hour},0${minute},${pm}"
-    fields = F.split(F.regexp_replace(text, pattern, listing), ",")
-    name, month, day, year, hour, minute, pm = (F.get(fields, place) for place in range(7))
-    return F.try_make_timestamp_ntz(
-        F.lpad(year, 4, "20"),
-        F.find_in_set(F.lower(name), F.lit(",".join(MONTH_NAMES))) + month.cast("int"),
-        day,
-        hour.cast("int") + F.length(pm) * 12,
-        minute,
-        F.lit(0),
-    )
-
-
-def file_date(path: Column | str) -> Column:
+    return F.expr(f"date({_by_words(column, _ANY_DATE)})")
+
+
+def parse_work_date(column: str) -> Column:
+    """Read such a date from the first eleven characters, after which the clock adds a meaningless time of day."""
+    start = f"left(trim(regexp_replace({column}, r'{WHITE_SPACE}+', ' ')), 11)"
+    return F.expr(f"date(if({column} RLIKE r'^{_CLOCK_DATE} ', {_by_position(column)}, {_by_words(start, _ANY_DATE)}))")
+
+
+def parse_timestamp(column: str) -> Column:
+    """Read such a date followed by a time of day; other layouts and impossible values give null."""
+    hour = f"int(substr({column}, 13, 2)) % 12 + if(endswith({column}, 'PM'), 12, 0)"
+    usual = _by_position(column, hour, minute=f"substr({column}, 16, 2)")
+    other = _by_words(column, f"{_ANY_DATE} +{_ANY_TIME}")
+    return F.expr(rf"if({column} RLIKE r'^{_CLOCK_DATE} {_CLOCK_TIME}\z', {usual}, {other})")
+
+
+def file_date(path_column: str) -> Column:
     """The date in a final ``_YYYYMMDD.csv``; null if that is absent or no real date."""
-    return F.try_to_date(F.regexp_substr(F.right(path, F.lit(13)), F.lit(r"^_(?!0000)\d{8}\.csv")), "_yyyyMMdd'.csv'")
+    ending = f"substr({path_column}, -13)"
+    return F.expr(rf"try_to_date(regexp_replace({ending}, r'(?s)^_({_YEAR})(\d\d)(\d\d)\.csv|^.*', '$1-$2-$3'))")
 
 
 def year_month(day: Column | str) -> Column:

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shiftledger.functions.dates import parse_date, parse_timestamp, year_month
+from shiftledger.functions.dates import parse_timestamp, parse_work_date, year_month
 from shiftledger.functions.numbers import parse_double, parse_hours, parse_whole
-from shiftledger.functions.text import clean_text, squish
+from shiftledger.functions.text import clean_text
 from shiftledger.operators.ordering import number_rows
-from shiftledger.operators.relational import require_columns
-from shiftledger.schemas import CLOCK_TIMES, EXPORT_FIELDS, HOURS, TIMECARD_HISTORY, WORK_DATE
-
-# Work dates carry a meaningless time of day after the width of ``Jan 15 2025``.
-_WORK_DATE_WIDTH = 11
-
-
-def parse_work_date(text: Column | str) -> Column:
-    """The date at the start of an exported work date."""
-    return parse_date(F.substring(squish(text), 1, _WORK_DATE_WIDTH))
-
+from shiftledger.operators.relational import computed_once, require_columns
+from shiftledger.schemas import CLOCK_TIMES, EMPLOYEE_DAY, EXPORT_FIELDS, HOURS, TIMECARD_HISTORY, WORK_DATE
 
 _PARSERS = {
     WORK_DATE: parse_work_date,
@@ -31,17 +24,30 @@ _PARSERS = {
 }
 
 
+def _parsed(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    require_columns(raw.columns, fields, "the timecard export")
+    as_text = [name for name in fields if isinstance(raw.schema[name].dataType, StringType)]
+    return raw.withColumns({name: _PARSERS.get(name, clean_text)(name) for name in as_text})
+
+
+def clean_employee_day(raw: DataFrame) -> DataFrame:
+    """Read only who worked and on which day, which is all it takes to choose the lines worth cleaning."""
+    return computed_once(_parsed(raw, EMPLOYEE_DAY), *EMPLOYEE_DAY)
+
+
+def clean_details(lines: DataFrame) -> DataFrame:
+    """Finish what :func:`clean_employee_day` began. Spark reads only the fields that a job goes on to use."""
+    typed = _parsed(lines, [name for name in EXPORT_FIELDS if name not in EMPLOYEE_DAY])
+    others = [name for name in lines.columns if name not in TIMECARD_HISTORY.names]
+    return typed.withColumn("year_month", year_month(WORK_DATE)).select(*others, *TIMECARD_HISTORY.names)
+
+
 def clean_timecards(raw: DataFrame) -> DataFrame:
     """Type the export fields that are still text and add ``year_month``; unreadable values become null.
 
-    Any other columns pass through and come first. This is one projection, so a job pays only
-    for the fields that it goes on to use.
+    Any other columns pass through and come first.
     """
-    require_columns(raw.columns, EXPORT_FIELDS, "the timecard export")
-    as_text = [name for name in EXPORT_FIELDS if isinstance(raw.schema[name].dataType, StringType)]
-    typed = raw.withColumns({name: _PARSERS.get(name, clean_text)(name) for name in as_text})
-    others = [name for name in raw.columns if name not in TIMECARD_HISTORY.names]
-    return typed.withColumn("year_month", year_month(WORK_DATE)).select(*others, *TIMECARD_HISTORY.names)
+    return clean_details(clean_employee_day(raw))
 
 
 def clean_keeping_raw(raw: DataFrame) -> DataFrame:

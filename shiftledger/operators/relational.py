@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftledger.errors import InputError
 
 MAX_AXIS_VALUES = 100_000
+MEGABYTE = 2**20
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
@@ -51,6 +52,15 @@ def known(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep Spark from copying the expressions of costly columns into every later filter and join key.
+
+    Nothing is pushed through a generator, not even one that gives back each row as it is. The columns move to the end.
+    """
+    listed = ", ".join(f"`{name}`" for name in columns)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+
+
 def stack(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all tables, aligned by column name."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), tables)
@@ -71,6 +81,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_if_small(rows: DataFrame, bytes_per_task: int = 4 * MEGABYTE) -> DataFrame:
+    """Spread a stored table that is too small for Spark to split over all cores. A larger one is not shuffled."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return spread(rows) if estimated_bytes < bytes_per_task * task_count(rows.sparkSession) / 2 else rows
+
+
 def repeat_along(rows: DataFrame, axis: DataFrame, max_values: int = MAX_AXIS_VALUES) -> DataFrame:
     """Repeat each row for every distinct row of a short report axis, such as its months or bins.
 

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger import rules
-from shiftledger.functions.dates import file_date
+from shiftledger.functions.dates import file_date, parse_work_date
 from shiftledger.functions.text import matches_any
-from shiftledger.operators.cleaning import clean_timecards
+from shiftledger.operators.cleaning import clean_details, clean_employee_day
 from shiftledger.operators.relational import null_safe_join, require_columns, stack
 from shiftledger.schemas import EMPLOYEE_DAY, WORK_DATE
 
+# One file's copy of an employee-day: the unit that wins or loses.
+FILE_DAY = (*EMPLOYEE_DAY, "file_path")
+
 _UNDATED_AGE = 2**31 - 1
 
 
@@ -58,23 +61,25 @@ def recent_exports(exports: DataFrame, count: int | None = rules.RECENT_EXPORTS)
     return exports.join(_best_files(exports, count).select("file_path"), "file_path", "left_semi")
 
 
-def on_dates_of(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """The part of the history that shares a work date with some lines, found without shuffling it.
+def on_dates_of(history: DataFrame, exports: DataFrame) -> DataFrame:
+    """The part of the history that shares a work date with some raw export lines, found without shuffling it.
 
     The dates are broadcast: however many lines there are, the calendar bounds their number.
     """
-    return null_safe_join(history, F.broadcast(lines.select(WORK_DATE).distinct()), [WORK_DATE], "left_semi")
+    dates = exports.select(WORK_DATE).distinct().select(parse_work_date(WORK_DATE).alias(WORK_DATE)).distinct()
+    return null_safe_join(history, F.broadcast(dates), [WORK_DATE], "left_semi")
 
 
 def best_sources(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Per employee-day of cleaned export lines: the best ``file_path`` holding it, and ``in_history``.
+    """Per employee-day of some export lines: the best ``file_path`` holding it, and whether it is ``in_history``.
 
     Only keys are shuffled, and they are combined before the shuffle, so the cost depends neither
-    on the number of files nor on how many lines share one employee-day.
+    on the number of files nor on how many lines share one employee-day. Pass only the part of the
+    history that can overlap the lines.
     """
     claims = lines.select(*EMPLOYEE_DAY, precedence().alias("claim"))
     if history is not None:
-        claims = stack([claims, on_dates_of(history.select(*EMPLOYEE_DAY), lines)], fill_missing=True)
+        claims = stack([claims, history.select(*EMPLOYEE_DAY)], fill_missing=True)
     sources = claims.groupBy(*EMPLOYEE_DAY).agg(
         F.min("claim")["path"].alias("file_path"), F.bool_or(F.isnull("claim")).alias("in_history")
     )
@@ -83,13 +88,7 @@ def best_sources(lines: DataFrame, history: DataFrame | None = None) -> DataFram
 
 def lines_of(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """The lines that each employee-day has in the file chosen for it."""
-    key = [*EMPLOYEE_DAY, "file_path"]
-    return null_safe_join(lines, sources.select(*key), key, "left_semi")
-
-
-def winning_lines(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """All lines of the best file of each employee-day, leaving out the days that the history holds."""
-    return lines_of(lines, best_sources(lines, history).where("NOT in_history"))
+    return null_safe_join(lines, sources.select(*FILE_DAY), FILE_DAY, "left_semi")
 
 
 def contest(held: DataFrame, arrived: DataFrame, history: DataFrame) -> DataFrame:
@@ -98,9 +97,8 @@ def contest(held: DataFrame, arrived: DataFrame, history: DataFrame) -> DataFram
     All lines come back with ``held`` and ``wins``; where the two differ, the merged timecards change.
     Earlier losers are not needed, because a line that has lost can never win again.
     """
-    key = [*EMPLOYEE_DAY, "file_path"]
     lines = stack([held.withColumn("held", F.lit(True)), arrived.withColumn("held", F.lit(False))])
-    judged = null_safe_join(lines, best_sources(lines, history), key, "left")
+    judged = null_safe_join(lines, best_sources(lines, history), FILE_DAY, "left")
     return judged.withColumn("wins", F.expr("in_history <=> false")).drop("in_history")
 
 
@@ -110,9 +108,14 @@ def as_history_rows(lines: DataFrame) -> DataFrame:
 
 
 def export_additions(history: DataFrame, exports: DataFrame, count: int | None = rules.RECENT_EXPORTS) -> DataFrame:
-    """The cleaned lines of the employee-days that the ``count`` latest raw exports have and the history lacks."""
+    """The cleaned lines of the employee-days that the ``count`` latest raw exports have and the history lacks.
+
+    Exports repeat each other, so most lines lose. Only the winners have their times and hours read.
+    """
     require_columns(history.columns, EMPLOYEE_DAY, "the timecard history")
-    return winning_lines(clean_timecards(recent_exports(exports, count)), history)
+    lines = clean_employee_day(recent_exports(exports, count))
+    sources = best_sources(lines, on_dates_of(history, exports)).where("NOT in_history")
+    return clean_details(lines_of(lines, sources))
 
 
 def append_exports(history: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.cleaning import clean_timecards, has_employee_day, unattributed_lines
+from shiftledger.operators.cleaning import clean_details, clean_employee_day, has_employee_day, unattributed_lines
 from shiftledger.operators.relational import stack
 from shiftledger.operators.snapshots import as_history_rows, best_sources, eligible_exports, lines_of
 from shiftledger.plans.outputs import output_path, replace_table
@@ -37,8 +37,8 @@ def apply_corrections(inputs: Inputs, output: str) -> DataFrame:
 
     exports = eligible_exports(inputs.exports)
     replace_table(unattributed_lines(exports), output_path(inputs, output, "uncorrectable_lines"))
-    lines = clean_timecards(exports)
-    changes = lines_of(lines, best_sources(lines).where(has_employee_day()))
+    lines = clean_employee_day(exports).where(has_employee_day())
+    changes = clean_details(lines_of(lines, best_sources(lines)))
     changes = materialize(as_history_rows(changes), "corrections")
 
     key = list(EMPLOYEE_DAY)

@@ -14,15 +14,17 @@ from shiftledger.functions.aggregates import total_hours
 from shiftledger.operators.actuals import as_actuals
 from shiftledger.operators.cleaning import clean_timecards
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import contest, eligible_exports
+from shiftledger.operators.snapshots import FILE_DAY, contest, eligible_exports
 from shiftledger.plans import derived
-from shiftledger.schemas import CELL, HOURS
+from shiftledger.schemas import CELL, CODE_PAIR, HOURS
 from shiftledger.sources.inputs import Inputs
 from shiftledger.storage.scratch import materialize
 from shiftledger.storage.store import TableStore, month_partition, months_of, spanning_months
 
 STORE = "current_actuals"
 CELLS, HELD_LINES, APPLIED_FILES = "cells", "held_lines", "applied_files"
+# All that a line needs in order to compete and to be classified.
+_LINE = (*FILE_DAY, HOURS, *CODE_PAIR, "dept", "job_desc")
 
 
 def _tallies(classified: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def update_actuals(inputs: Inputs, output: str, exports: DataFrame | None = None
     of the first run; after changing them, start a new output folder.
     """
     store = TableStore(inputs.spark, f"{output}/{STORE}")
-    offered = clean_timecards(eligible_exports(inputs.exports if exports is None else exports)).drop("line_id")
+    offered = clean_timecards(eligible_exports(inputs.exports if exports is None else exports)).select(*_LINE)
     if CELLS not in store:
         store.create(HELD_LINES, offered.schema)
         store.create(APPLIED_FILES, offered.select("file_path").schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shiftledger import rules
 from shiftledger.analytics.export_checks import with_faults
 from shiftledger.operators.cleaning import clean_keeping_raw, clean_timecards
+from shiftledger.operators.relational import spread_if_small
 from shiftledger.operators.snapshots import append_exports, export_additions
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EXPORT_FIELDS
@@ -53,7 +54,7 @@ def quarantine_exports(inputs: Inputs, output: str) -> DataFrame:
     One write fills both, so each line lands in exactly one. Returns the quarantine, whose lines
     carry their ``faults`` and their ``raw`` text.
     """
-    checked = with_faults(clean_keeping_raw(inputs.exports), inputs.time_codes, inputs.stations)
+    checked = with_faults(clean_keeping_raw(spread_if_small(inputs.exports)), inputs.time_codes, inputs.stations)
     sorted_lines = checked.selectExpr(
         "* EXCEPT (raw)",
         "if(size(faults) > 0, raw, NULL) AS raw",

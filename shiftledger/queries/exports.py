@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.analytics import changes, export_checks
 from shiftledger.operators import cleaning, snapshots
+from shiftledger.operators.relational import spread_if_small
 from shiftledger.plans import loading
 from shiftledger.plans.corrections import apply_corrections
 from shiftledger.plans.daily_run import describe_run, run_daily
@@ -26,7 +27,7 @@ def recent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line with its dates, times and numbers typed."""
-    return cleaning.clean_timecards(Inputs(spark, data_dir).exports)
+    return cleaning.clean_timecards(spread_if_small(Inputs(spark, data_dir).exports))
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

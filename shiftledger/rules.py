@@ -98,7 +98,7 @@ BIN_CAPTIONS = {
 MEASURE_CAPTIONS = {"actual_hours": "Actual Hours", "forecast_hours": "Forecast Hours"}
 
 # Patterns of export paths that are never loaded: the dummy file, month-end copies and the 2022 folder.
-EXCLUDED_EXPORTS = (r"Fake Data\.csv\z", "EOM Archive", "/2022/")
+EXCLUDED_EXPORTS = ("*Fake Data.csv", "*EOM Archive*", "*/2022/*")
 RECENT_EXPORTS = 45
 
 REPORT_MONTHS = 12

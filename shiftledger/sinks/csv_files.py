@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftledger.functions.text import NULL_TEXT, clean_text
+from shiftledger.operators.relational import spread_if_small
 
 RUN_STAMP = "run_stamp"
 
@@ -17,19 +18,20 @@ _DIALECT = {
     "nullValue": NULL_TEXT,
     "escape": '"',
     "lineSep": "\n",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Only the writer is given these: without a format, Spark reads ISO text by a faster route.
+_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 # A file that may hold line breaks inside quotes is read by one task, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of the folder's last one. Text loses outer spaces and tabs, and is null if empty."""
-    tidy = rows.withColumns({name: clean_text(name) for name, data_type in rows.dtypes if data_type == "string"})
-    writer = tidy.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
+    texts = {name: clean_text(name) for name, data_type in rows.dtypes if data_type == "string"}
+    writer = spread_if_small(rows).withColumns(texts).write.options(**_DIALECT, **_FORMATS)
+    writer = writer.options(maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
     writer.save(folder, "csv", "overwrite", list(partition_by) or None)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.functions.dates import file_date
 from shiftledger.functions.text import base_name, matches_any
-from shiftledger.operators.relational import spread
+from shiftledger.operators.relational import MEGABYTE, spread_if_small
 from shiftledger.sources.file_tree import list_files, load_files
 
 WORKBOOK, EXPORT, SKIPPED = "workbook", "export", "skipped"
@@ -19,22 +19,23 @@ WORKBOOK, EXPORT, SKIPPED = "workbook", "export", "skipped"
 
 @dataclass(frozen=True)
 class ShareLayout:
-    """Which files of a share are inputs. Paths are relative to the share, and patterns are regular expressions.
+    """Which files of a share are inputs. Paths are relative to the share, and ``*`` in a pattern is any text.
 
-    Workbooks lie directly in one of the folders; the default name pattern leaves out ``~`` lock files.
+    Workbooks lie directly in one of the folders and are chosen by name; those starting with ``~`` are lock files.
     """
 
     workbook_folders: Sequence[str] = ("month_end/final", "month_end/final/archive")
-    workbook_name: str = r"(?s)^(?!~).*\.xlsx\z"
-    export_path: str = r"(?s)^drops/.*\.csv\z"
+    workbook_names: Sequence[str] = ("*.xlsx",)
+    excluded_workbooks: Sequence[str] = ("~*",)
+    export_paths: Sequence[str] = ("drops/*.csv",)
     excluded_exports: Sequence[str] = rules.EXCLUDED_EXPORTS
 
     def kind_of(self, path: Column) -> Column:
         """``workbook``, ``export`` or ``skipped``."""
-        folder = F.regexp_extract(path, "(?s)^(.*)/", 1)
-        in_folder = folder.isin([name.strip("/") for name in self.workbook_folders])
-        is_workbook = in_folder & base_name(path).rlike(self.workbook_name)
-        is_export = path.rlike(self.export_path) & ~matches_any(path, self.excluded_exports)
+        folder, name = F.regexp_extract(path, "(?s)^(.*)/", 1), base_name(path)
+        in_folder = folder.isin([listed.strip("/") for listed in self.workbook_folders])
+        is_workbook = in_folder & matches_any(name, self.workbook_names) & ~matches_any(name, self.excluded_workbooks)
+        is_export = matches_any(path, self.export_paths) & ~matches_any(path, self.excluded_exports)
         return F.when(is_workbook, WORKBOOK).when(is_export, EXPORT).otherwise(SKIPPED)
 
 
@@ -66,4 +67,5 @@ class Share:
         chosen = self.files.where(self.layout.kind_of(F.col("file_path")) == kind)
         if self.root:
             return load_files(chosen, self.root)
-        return spread(chosen.select("file_path", "file_bytes"), "file_path")
+        # A table of files has few, large row groups, each of which only one task can read.
+        return spread_if_small(chosen.select("file_path", "file_bytes"), bytes_per_task=256 * MEGABYTE)

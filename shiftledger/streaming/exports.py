@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftledger.operators.cleaning import clean_timecards, has_employee_day, unattributed_lines
+from shiftledger.operators.cleaning import (
+    clean_details,
+    clean_employee_day,
+    clean_timecards,
+    has_employee_day,
+    unattributed_lines,
+)
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import as_history_rows, eligible_exports, winning_lines
+from shiftledger.operators.snapshots import FILE_DAY, as_history_rows, best_sources, eligible_exports, lines_of
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of, spanning_months
 from shiftledger.streaming.live_table import CURRENT, LiveTable, start_query
 
@@ -60,7 +66,9 @@ def live_merged_timecards(exports: DataFrame, history: DataFrame, folder: str) -
     def fold(store: TableStore, arrived: DataFrame) -> list[Draft]:
         months = months_of(arrived)
         held = store.read(CURRENT, months).withColumnRenamed("source_file", "file_path")
-        winners = winning_lines(stack([arrived, held]), history.where(spanning_months(months)))
+        claims = stack(lines.select(*FILE_DAY) for lines in (held, arrived))
+        sources = best_sources(claims, history.where(spanning_months(months))).where("NOT in_history")
+        winners = stack([lines_of(held, sources), clean_details(lines_of(arrived, sources))])
         return [store.draft(CURRENT, as_history_rows(winners), month_partition())]
 
-    return LiveTable(clean_timecards(eligible_exports(exports)).drop("line_id"), folder, prepare, fold)
+    return LiveTable(clean_employee_day(eligible_exports(exports)).drop("line_id"), folder, prepare, fold)

@@ -13,7 +13,6 @@ from shiftledger.functions import dates, numbers, text
 from shiftledger.functions.aggregates import strict_sum
 from shiftledger.functions.headers import column_names, column_names_of
 from shiftledger.operators.classification import department_of
-from shiftledger.operators.cleaning import parse_work_date
 from shiftledger.periods import Period
 from shiftledger.rules import TitleRule
 from tests.building import table
@@ -21,13 +20,13 @@ from tests.building import table
 
 def assert_gives(spark, function, expected, kind="string"):
     values = table(spark, [[value] for value in expected], f"value {kind}")
-    assert dict(values.select("value", function(F.col("value"))).collect()) == expected
+    assert dict(values.select("value", function("value")).collect()) == expected
 
 
 def test_work_dates_are_read_from_their_first_eleven_characters(spark):
     readable = ["Jan  5 2025 12:00AM", "JAN\xa05\t2025 12:00am", "1/5/2025", "01/05/2025 0:00", "1-5-2025", " 1/5/25 "]
     unreadable = ["1/5/2025 0:00", "2/30/2025", "1-5-25", "1/5-2025", "2025-01-05", "Foo 5 2025", "1/5/0000", "", None]
-    assert_gives(spark, parse_work_date, dict.fromkeys(readable, date(2025, 1, 5)) | dict.fromkeys(unreadable))
+    assert_gives(spark, dates.parse_work_date, dict.fromkeys(readable, date(2025, 1, 5)) | dict.fromkeys(unreadable))
 
 
 def test_times_are_read_in_every_layout_and_keep_their_face_value(spark):
@@ -76,9 +75,9 @@ def test_text_is_tidied(spark):
 
 def test_the_last_title_rule_that_fits_wins(spark):
     expected = {"RAMP CLEANER": "CLEANER", "J9-AGENTSPECIALIST": "GS", "J9-AGENTSPECIALIST ": None, "Ramp": None}
-    assert_gives(spark, department_of, expected | {None: None})
+    assert_gives(spark, lambda title: department_of(F.col(title)), expected | {None: None})
     own_rules = [TitleRule("FUEL", contains=("FUEL", "TANK"))]
-    assert_gives(spark, lambda title: department_of(title, own_rules), {"TANKER": "FUEL", "RAMP": None})
+    assert_gives(spark, lambda title: department_of(F.col(title), own_rules), {"TANKER": "FUEL", "RAMP": None})
 
 
 def test_a_strict_running_sum_is_null_from_the_first_null_on(spark):

@@ -35,7 +35,7 @@ def test_a_folder_tree_reads_like_a_table_of_its_files(spark, tmp_path):
 
 
 def test_patterns_and_exclusions_are_parameters(spark):
-    layout = ShareLayout(export_path=r"\.(csv|txt)$", excluded_exports=["nord", "new"])
+    layout = ShareLayout(export_paths=["*.csv", "*.txt"], excluded_exports=["*nord*", "*% [new]*", "top_txt"])
     chosen = Share(file_table(spark, SHARE), layout).manifest().where("kind = 'export'")
     assert set(bag(chosen, "file_name")) == {("old.csv",), ("top.txt",)}
 

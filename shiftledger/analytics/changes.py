@@ -8,20 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger import rules
-from shiftledger.analytics.export_checks import dated_exports
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import file_date
 from shiftledger.operators.actuals import whole_hours
 from shiftledger.operators.classification import Lookups, classify_timecards
-from shiftledger.operators.cleaning import clean_timecards, has_employee_day
-from shiftledger.operators.relational import null_safe_join, stack
-from shiftledger.operators.snapshots import (
-    best_sources,
-    eligible_exports,
-    export_additions,
-    on_dates_of,
-    recent_exports,
-)
+from shiftledger.operators.cleaning import clean_timecards, has_employee_day, look_up_work_dates
+from shiftledger.operators.relational import computed_once, known, stack
+from shiftledger.operators.snapshots import export_additions, on_dates_of, recent_exports
 from shiftledger.schemas import CELL, CODE_PAIR, EMPLOYEE_DAY, HOURS, TOTAL_HOURS_TYPE
 
 _CONTENT = (*CODE_PAIR, "dept", HOURS)
@@ -39,10 +32,14 @@ def _content_digest() -> Column:
 
 def employee_day_versions(exports: DataFrame) -> DataFrame:
     """The successive contents of each employee-day in the dated exports, with the dates each was valid."""
-    lines = clean_timecards(dated_exports(exports)).where(has_employee_day())
-    copies = lines.groupBy(*EMPLOYEE_DAY, "file_path", "file_date").agg(
-        _content_digest().alias("content"), F.count("*").alias("line_count"), total_hours().alias("hours")
+    lines = clean_timecards(look_up_work_dates(exports)).where(has_employee_day())
+    copies = lines.groupBy(*EMPLOYEE_DAY, "file_path").agg(
+        file_date("file_path").alias("file_date"),
+        _content_digest().alias("content"),
+        F.count("*").alias("line_count"),
+        total_hours().alias("hours"),
     )
+    copies = known(computed_once(copies, "file_date"), "file_date")
     day = Window.partitionBy(*EMPLOYEE_DAY)
     oldest_first = day.orderBy("file_date", F.desc("file_path"))
     starts = copies.withColumns(
@@ -65,16 +62,27 @@ def employee_day_versions(exports: DataFrame) -> DataFrame:
 
 
 def ignored_corrections(history: DataFrame, exports: DataFrame, count: int = rules.RECENT_EXPORTS) -> DataFrame:
-    """Hours by code on which the best recent export disagrees with the history, which wins the merge."""
-    lines = clean_timecards(recent_exports(exports, count))
-    stored = on_dates_of(history, exports)
-    shared = best_sources(lines, stored).where(F.col("in_history") & has_employee_day())
+    """Hours by code on which the best recent export disagrees with the history, which wins the merge.
+
+    Lines are summed per source and code first, so a window holds a few rows however hot its employee-day is.
+    """
+    dated = look_up_work_dates(exports)
     compared = [*EMPLOYEE_DAY, *CODE_PAIR, HOURS]
-    both = stack([lines.select(*compared, "file_path"), stored.select(*compared)], fill_missing=True)
-    both = null_safe_join(both, shared.select(*EMPLOYEE_DAY, F.col("file_path").alias("source_file")), EMPLOYEE_DAY)
-    sums = both.groupBy(*EMPLOYEE_DAY, *CODE_PAIR, "source_file").agg(
-        total_hours(F.expr(f"if(file_path IS NULL, {HOURS}, NULL)")).alias("history_hours"),
-        total_hours(F.expr(f"if(file_path = source_file, {HOURS}, NULL)")).alias("export_hours"),
+    exported = clean_timecards(recent_exports(dated, count)).select(*compared, "priority", "file_path")
+    stored = on_dates_of(history, dated).select(*compared)
+    lines = stack([exported, stored], fill_missing=True).where(has_employee_day())
+    codes = lines.groupBy(*EMPLOYEE_DAY, *CODE_PAIR, "priority", "file_path").agg(F.sum(HOURS).alias("hours"))
+
+    day = Window.partitionBy(*EMPLOYEE_DAY)
+    shared = codes.withColumns(
+        {
+            "source_file": F.min_by("file_path", "priority").over(day),
+            "in_history": F.bool_or(F.isnull("priority")).over(day),
+        }
+    ).where("in_history AND source_file IS NOT NULL")
+    sums = shared.groupBy(*EMPLOYEE_DAY, *CODE_PAIR, "source_file").agg(
+        total_hours(F.expr("if(file_path IS NULL, hours, NULL)")).alias("history_hours"),
+        total_hours(F.expr("if(file_path = source_file, hours, NULL)")).alias("export_hours"),
     )
     difference = F.expr("export_hours - history_hours").cast(TOTAL_HOURS_TYPE)
     return sums.withColumn("difference", difference).where("difference != 0")
@@ -87,19 +95,19 @@ def actuals_restatement(
     old_run: date,
     new_run: date,
     count: int = rules.RECENT_EXPORTS,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """The cells of the daily actuals that differ between two runs, each using the files dated by then.
 
     Only dates that occur in the exports can differ, so the rest of the history is never aggregated.
     """
-    stored = on_dates_of(history, exports)
-    parts = [stored.withColumn("run", F.explode(F.lit(["old", "new"])))]
+    dated = look_up_work_dates(exports)
+    parts = [on_dates_of(history, dated).withColumn("run", F.explode(F.lit(["old", "new"])))]
     for run, day in (("old", old_run), ("new", new_run)):
-        additions = export_additions(history, exports.where(file_date("file_path") <= day), count)
-        parts.append(additions.withColumn("run", F.lit(run)))
+        parts.append(export_additions(history, dated, count, as_of=day).withColumn("run", F.lit(run)))
     merged = stack(parts, fill_missing=True)
 
-    runs = classify_timecards(merged, lookups).groupBy(*CELL, "run").agg(whole_hours().alias("hours"))
+    runs = classify_timecards(merged, lookups).groupBy(*CELL, "run").agg(whole_hours(skip_nulls).alias("hours"))
     cells = runs.groupBy(*CELL).agg(
         F.expr(
             "CASE WHEN NOT bool_or(run = 'old') THEN 'insert' WHEN NOT bool_or(run = 'new') THEN 'delete' "

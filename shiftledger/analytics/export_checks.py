@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import file_date
-from shiftledger.operators.cleaning import clean_timecards, has_employee_day
-from shiftledger.operators.relational import computed_once, known, null_safe_join
-from shiftledger.operators.snapshots import best_sources, eligible_exports, lines_of, on_dates_of, recent_snapshots
+from shiftledger.operators.cleaning import clean_employee_day, clean_timecards, has_employee_day, look_up_work_dates
+from shiftledger.operators.ordering import first_per_group
+from shiftledger.operators.relational import known, null_safe_join
+from shiftledger.operators.snapshots import on_dates_of, precedence, recent_snapshots
 from shiftledger.schemas import CLOCK_TIMES, CODE_PAIR, EMPLOYEE_DAY, HOURS, LINE_END, LINE_START, WORK_DATE
 
 _FAULTS = {
@@ -38,31 +39,29 @@ def list_faults(checked: DataFrame) -> DataFrame:
     return checked.select("line_id", F.explode("faults").alias("fault"), "file_path")
 
 
-def dated_exports(exports: DataFrame) -> DataFrame:
-    """The rows of eligible files that have a date in their name, with that ``file_date``."""
-    dated = eligible_exports(exports).withColumn("file_date", file_date("file_path"))
-    return known(computed_once(dated, "file_date"), "file_date")
-
-
 def lost_employee_days(history: DataFrame, exports: DataFrame, count: int = rules.RECENT_EXPORTS) -> DataFrame:
     """Employee-days that were exported but are in neither the history nor the ``count`` latest files."""
-    lines = clean_timecards(eligible_exports(exports))
-    latest = recent_snapshots(exports, count).select("file_path")
-    unstored = best_sources(lines, on_dates_of(history, exports)).where("NOT in_history")
-    lost = lines_of(lines.join(latest, "file_path", "left_anti").where(has_employee_day()), unstored)
-    days = lost.groupBy(*EMPLOYEE_DAY, F.col("file_path").alias("source_file"))
-    return days.agg(F.count("*").alias("line_count"), total_hours().alias("hours"))
+    dated = look_up_work_dates(exports)
+    lines = clean_timecards(dated).where(has_employee_day())
+    copies = lines.groupBy(*EMPLOYEE_DAY, "file_path").agg(
+        F.count("*").alias("line_count"), total_hours().alias("hours")
+    )
+    best = first_per_group(copies, EMPLOYEE_DAY, [precedence()], 1, "rank").drop("rank")
+    too_old = best.join(F.broadcast(recent_snapshots(exports, count).select("file_path")), "file_path", "left_anti")
+    stored = on_dates_of(history, dated).select(*EMPLOYEE_DAY).distinct()
+    return too_old.join(stored, list(EMPLOYEE_DAY), "left_anti").withColumnRenamed("file_path", "source_file")
 
 
 def arrival_lag(exports: DataFrame) -> DataFrame:
-    """How many employee-days first reached an export so many days after their work date.
+    """How many employee-days first reached a dated export so many days after their work date.
 
     Work dates before the first file are left out. The running share is over one row per lag.
     """
-    first_file = dated_exports(exports.select("file_path").distinct()).agg(F.min("file_date")).scalar()
-    lines = known(clean_timecards(dated_exports(exports)), "employee_id").where(F.col(WORK_DATE) >= first_file)
-    days = lines.groupBy(*EMPLOYEE_DAY).agg(F.datediff(F.min("file_date"), WORK_DATE).alias("lag_days"))
-    lags = days.groupBy("lag_days").agg(F.count("*").alias("employee_days"))
+    exported_on = file_date("file_path")
+    first_file = exports.select("file_path").distinct().agg(F.min(exported_on)).scalar()
+    lines = known(clean_employee_day(look_up_work_dates(exports)), "employee_id").where(F.col(WORK_DATE) >= first_file)
+    days = lines.groupBy(*EMPLOYEE_DAY).agg(F.datediff(F.min(exported_on), WORK_DATE).alias("lag_days"))
+    lags = known(days, "lag_days").groupBy("lag_days").agg(F.count("*").alias("employee_days"))
     so_far = Window.orderBy("lag_days")
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("employee_days")

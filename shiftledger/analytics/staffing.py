@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import (
+    MICROS_PER_DAY,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     MINUTES_PER_DAY,
@@ -16,7 +17,7 @@ from shiftledger.functions.dates import (
 )
 from shiftledger.functions.numbers import ratio
 from shiftledger.operators.classification import worked
-from shiftledger.operators.intervals import plausible_spans, uncovered_start
+from shiftledger.operators.intervals import cut_at_midnight, plausible_spans, uncovered_start
 from shiftledger.operators.relational import known, stack
 from shiftledger.schemas import HOURS, TEAM, WORK_DATE
 from shiftledger.storage.scratch import materialize
@@ -53,16 +54,30 @@ def daily_hours_per_departure(classified: DataFrame, legs: DataFrame) -> DataFra
 
 
 def hourly_staffing(classified: DataFrame) -> DataFrame:
-    """Minutes worked and people present per team and clock hour."""
-    hours = F.sequence(floor_div(F.col("start"), MICROS_PER_HOUR), floor_div(F.col("end") - 1, MICROS_PER_HOUR))
-    slices = plausible_spans(worked(classified)).withColumn("hour", F.explode(hours))
-    opens = F.col("hour") * MICROS_PER_HOUR
-    inside = F.least("end", opens + MICROS_PER_HOUR) - F.greatest("start", opens)
-    totals = slices.groupBy(*TEAM, "hour").agg(
-        (F.sum(inside.cast("double")) / MICROS_PER_MINUTE).alias("staff_minutes"),
-        F.count_distinct("employee_id").alias("headcount"),
+    """Minutes worked and people present per team and clock hour.
+
+    A person's day travels as one row with a column per hour, and is opened into hours only after the last shuffle.
+    """
+    pieces = cut_at_midnight(plausible_spans(worked(classified)), MICROS_PER_DAY)
+    opening = {f"hour_{hour}": hour * MICROS_PER_HOUR for hour in range(24)}
+    time_inside = [
+        F.expr(f"sum(double(greatest(least(end, {opens + MICROS_PER_HOUR}) - greatest(start, {opens}), 0))) AS {hour}")
+        for hour, opens in opening.items()
+    ]
+    people = pieces.groupBy(*TEAM, "day", "employee_id").agg(*time_inside)
+
+    totals = [
+        F.expr(f"struct({opens}L AS opens, sum({hour}) AS micros, count(if({hour} > 0, employee_id, NULL)) AS people)")
+        for hour, opens in opening.items()
+    ]
+    days = people.groupBy(*TEAM, "day").agg(F.array(*totals).alias("hours"))
+    hours = days.select(*TEAM, "day", F.inline("hours")).where("micros > 0")
+    return hours.select(
+        *TEAM,
+        from_micros(F.col("day") * MICROS_PER_DAY + F.col("opens")).alias("hour_start"),
+        (F.col("micros") / MICROS_PER_MINUTE).alias("staff_minutes"),
+        F.col("people").alias("headcount"),
     )
-    return totals.select(*TEAM, from_micros(opens).alias("hour_start"), "staff_minutes", "headcount")
 
 
 def _duty_changes(classified: DataFrame, ramp_department: str) -> DataFrame:
@@ -72,11 +87,7 @@ def _duty_changes(classified: DataFrame, ramp_department: str) -> DataFrame:
         edge: floor_div(F.col(edge) + (MICROS_PER_MINUTE - 1), MICROS_PER_MINUTE) for edge in ("start", "end")
     }
     spans = plausible_spans(known(worked(classified), "employee_id", "station")).withColumns(to_next_minute)
-    days = F.sequence(floor_div(F.col("start"), MINUTES_PER_DAY), floor_div(F.col("end") - 1, MINUTES_PER_DAY))
-    midnight = F.col("day") * MINUTES_PER_DAY
-    pieces = spans.withColumn("day", F.explode(days)).withColumns(
-        {"start": F.greatest(F.col("start") - midnight, F.lit(0)), "end": F.col("end") - midnight}
-    )
+    pieces = cut_at_midnight(spans.where("start < end"), MINUTES_PER_DAY)
 
     person = ["station", "day", "employee_id"]
     starts = pieces.groupBy(*person, "start").agg(

@@ -1,4 +1,4 @@
-"""The command line: run a job, a stream or a query."""
+"""Run a labour-hours job, stream or query."""
 
 from __future__ import annotations
 
@@ -7,63 +7,72 @@ import inspect
 import os
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger import rules, schemas
 from shiftledger.analytics.lookup_checks import lookup_problems
 from shiftledger.errors import InputError, WarehouseError
-from shiftledger.plans import corrections, daily_run, derived, incremental, loading, modelling, publishing
-from shiftledger.queries import analyses, audits, exports, files, models, reports
+from shiftledger.plans import corrections, daily_run, incremental, live, loading, modelling, publishing
+from shiftledger.plans.outputs import output_path, replace_table
+from shiftledger.queries import analyses, audits, exports, files, models, reports, steps
 from shiftledger.session import build_session
 from shiftledger.sources.inputs import INPUT_NAMES, Inputs
-from shiftledger.sources.share import ShareLayout
 from shiftledger.sources.warehouse import Warehouse
 from shiftledger.storage.scratch import temporary_scratch
-from shiftledger.streaming import totals
-from shiftledger.streaming.exports import LiveCleanExports, live_merged_timecards
-from shiftledger.streaming.live_table import StreamJob, read_arrivals
-from shiftledger.streaming.sessions import live_work_sessions
-
-JOBS: dict[str, Callable[..., object]] = {
-    "backfill": loading.backfill_history,
-    "refresh": loading.refresh_timecards,
-    "quarantine": loading.quarantine_exports,
-    "archive-history": loading.archive_history,
-    "daily-report": publishing.publish_daily_report,
-    "budget-report": publishing.publish_budget_report,
-    "workgroup-report": publishing.publish_workgroup_hours,
-    "month-to-date": publishing.publish_month_to_date,
-    "export-actuals": publishing.export_daily_actuals,
-    "daily-run": daily_run.run_daily,
-    "apply-corrections": corrections.apply_corrections,
-    "update-actuals": incremental.update_actuals,
-    "headcount": modelling.estimate_headcount,
-    "shift-patterns": modelling.find_shift_patterns,
-    "overtime-risk": modelling.score_overtime_risk,
+from shiftledger.storage.store import TableStore
+from shiftledger.streaming.live_table import StreamJob
+
+
+@dataclass(frozen=True)
+class Job:
+    """A batch job, the options that it takes, and where its result is stored if it does not store that itself."""
+
+    run: Callable[..., object]
+    options: Sequence[str] = ()
+    result_table: str | None = None
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job and the inputs that it reads as streams."""
+
+    build: Callable[..., StreamJob]
+    arriving: Sequence[str]
+
+
+JOBS = {
+    "backfill": Job(loading.backfill_history),
+    "refresh": Job(loading.refresh_timecards, ["file_count"]),
+    "quarantine": Job(loading.quarantine_exports),
+    "archive-history": Job(loading.archive_history, ["run_date"]),
+    "daily-report": Job(publishing.publish_daily_report, ["run_date"]),
+    "budget-report": Job(publishing.publish_budget_report, ["run_date"]),
+    "workgroup-report": Job(publishing.publish_workgroup_hours),
+    "month-to-date": Job(publishing.export_month_to_date, ["run_date"]),
+    "export-actuals": Job(publishing.export_daily_actuals, result_table="daily_actuals_totals"),
+    "daily-run": Job(daily_run.run_daily, ["run_date"]),
+    "apply-corrections": Job(corrections.apply_corrections),
+    "update-actuals": Job(incremental.update_actuals),
+    "headcount": Job(modelling.estimate_headcount, result_table="headcount"),
+    "shift-patterns": Job(modelling.find_shift_patterns, result_table="employee_shift_patterns"),
+    "overtime-risk": Job(modelling.score_overtime_risk, ["cutoff"], result_table="overtime_risk"),
 }
 
-# A job gets the option of each of these parameters that it has.
-_JOB_OPTIONS = {
-    "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD; today if not given"},
-    "cutoff": {"type": date.fromisoformat, "required": True, "help": "train on the days before this YYYY-MM-DD"},
-    "file_count": {"type": int, "default": rules.RECENT_EXPORTS, "help": "how many of the latest exports to merge"},
+STREAMS = {
+    "clean-exports": Stream(live.clean_exports, ["timecard_exports"]),
+    "merged-timecards": Stream(live.merged_timecards, ["timecard_exports"]),
+    "daily-actuals": Stream(live.daily_actuals, ["timecard_history"]),
+    "daily-departures": Stream(live.daily_departures, ["flight_history"]),
+    "hours-per-departure": Stream(live.hours_per_departure, ["timecard_history", "flight_history"]),
+    "forecast-overruns": Stream(live.forecast_overruns, ["timecard_history"]),
+    "work-sessions": Stream(live.work_sessions, ["timecard_history"]),
 }
 
-STREAMS: dict[str, Callable[..., StreamJob]] = {
-    "clean-exports": LiveCleanExports,
-    "merged-timecards": live_merged_timecards,
-    "daily-actuals": totals.live_daily_actuals,
-    "daily-departures": totals.live_daily_departures,
-    "hours-per-departure": totals.live_hours_per_departure,
-    "forecast-overruns": totals.live_forecast_overruns,
-    "work-sessions": live_work_sessions,
-}
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
-    for module in (reports, files, exports, audits, analyses, models)
+    for module in (reports, steps, files, exports, audits, analyses, models)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -80,11 +89,27 @@ def _named_location(text: str) -> tuple[str, str]:
     return name, location
 
 
+def _add_options(command: argparse.ArgumentParser, options: Sequence[str]) -> None:
+    if "run_date" in options:
+        command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="today if not given")
+    if "cutoff" in options:
+        command.add_argument("--cutoff", type=date.fromisoformat, help="learn from the days before this one")
+    if "file_count" in options:
+        command.add_argument("--file-count", type=int, help="how many of the latest exports to merge")
+
+
+def _chosen_options(args: argparse.Namespace, options: Sequence[str]) -> dict[str, object]:
+    if "cutoff" in options and args.cutoff is None:
+        raise InputError("give --cutoff, the first day that the model must not learn from")
+    return {option: getattr(args, option) for option in options}
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--data", required=True, help="the folder of the input tables")
     session.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
-    writing = argparse.ArgumentParser(add_help=False, parents=[session])
+    reading = argparse.ArgumentParser(add_help=False, parents=[session])
+    reading.add_argument("--data", required=True, help="the folder of the input tables")
+    writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--output", required=True, help="the folder under which outputs are written")
     writing.add_argument(
         "--input",
@@ -95,19 +120,21 @@ def _parser() -> argparse.ArgumentParser:
         help=f"take one input from elsewhere: {', '.join(INPUT_NAMES)}",
     )
     writing.add_argument("--strict-lookups", action="store_true", help="stop if a lookup repeats a key")
+    batch = argparse.ArgumentParser(add_help=False, parents=[writing])
+    batch.add_argument("--workbook-folder", action="append", help="a folder of workbooks within the share")
+    batch.add_argument(
+        "--flight-table",
+        metavar="SCHEMA.TABLE",
+        help="fetch flights from the warehouse in WAREHOUSE_URL, as WAREHOUSE_USER with WAREHOUSE_PASSWORD",
+    )
+    batch.add_argument("--position-column", default="crew_position", help="that table's column of crew positions")
+    batch.add_argument("--split-column", default="crew_id", help="its whole-number column for dividing busy days")
 
     parser = argparse.ArgumentParser(prog="shiftledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[writing], help=_summary(job), description=_summary(job))
-        command.add_argument("--workbook-folder", action="append", help="a folder of workbooks within the share")
-        command.add_argument(
-            "--flight-table",
-            metavar="SCHEMA.TABLE",
-            help="fetch flights from the warehouse in WAREHOUSE_URL, as WAREHOUSE_USER with WAREHOUSE_PASSWORD",
-        )
-        for option in _options_of(job):
-            command.add_argument(f"--{option.replace('_', '-')}", **_JOB_OPTIONS[option])
+        command = commands.add_parser(name, parents=[batch], help=_summary(job.run), description=_summary(job.run))
+        _add_options(command, job.options)
         command.set_defaults(run=_run_job)
 
     stream = commands.add_parser("stream", parents=[writing], help="Keep a table current as input files land.")
@@ -116,76 +143,70 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(run=_run_stream)
 
-    query = commands.add_parser("query", parents=[session], help="Show or save the result of a query.")
+    query = commands.add_parser("query", parents=[reading], help="Show or save the result of a query.")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to this new folder")
+    _add_options(query, ["run_date", "cutoff"])
     query.set_defaults(run=_run_query)
     commands.add_parser("queries", help="List the queries.")
-    return parser
-
 
-def _options_of(job: Callable[..., object]) -> list[str]:
-    return [name for name in inspect.signature(job).parameters if name in _JOB_OPTIONS]
+    unused = commands.add_parser("unused", parents=[session], help="List the folders that a store no longer reads.")
+    unused.add_argument("store", help="the folder of a stream, a daily run, the corrected history or current actuals")
+    unused.set_defaults(run=_list_unused)
+    return parser
 
 
-def _warehouse(qualified_table: str) -> Warehouse:
+def _warehouse(args: argparse.Namespace) -> Warehouse:
     if "WAREHOUSE_URL" not in os.environ:
         raise InputError("set WAREHOUSE_URL to the JDBC address of the warehouse")
-    schema, _, table = qualified_table.rpartition(".")
+    schema, _, table = args.flight_table.rpartition(".")
     login = {key: value for key in ("user", "password") if (value := os.environ.get(f"WAREHOUSE_{key.upper()}"))}
-    return Warehouse(os.environ["WAREHOUSE_URL"], schema, table, login)
+    return Warehouse(os.environ["WAREHOUSE_URL"], schema, table, login, args.position_column, args.split_column)
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace, **sources: object) -> Inputs:
-    inputs = Inputs(spark, args.data, dict(args.input), **sources)
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    inputs = Inputs(spark, args.data, dict(args.input))
     if args.strict_lookups:
         lookup_problems(inputs.lookups, strict=True)
     return inputs
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = _inputs(
-        spark,
-        args,
-        warehouse=_warehouse(args.flight_table) if args.flight_table else None,
-        share_layout=ShareLayout(args.workbook_folder) if args.workbook_folder else ShareLayout(),
-    )
-    job = JOBS[args.command]
-    job(inputs, args.output, **{option: getattr(args, option) for option in _options_of(job)})
+    job, inputs = JOBS[args.command], _inputs(spark, args)
+    if args.flight_table:
+        inputs = replace(inputs, warehouse=_warehouse(args))
+    if args.workbook_folder:
+        inputs = replace(inputs, share_layout=replace(inputs.share.layout, workbook_folders=args.workbook_folder))
+    result = job.run(inputs, args.output, **_chosen_options(args, job.options))
+    if job.result_table:
+        replace_table(result, output_path(inputs, args.output, job.result_table))
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = _inputs(spark, args)
-
-    def arrivals(name: str) -> DataFrame:
-        return read_arrivals(spark, inputs.location(name), getattr(schemas, name.upper()), args.files_per_batch)
-
-    sources = {
-        "lines": lambda: arrivals("timecard_history"),
-        "exports": lambda: arrivals("timecard_exports"),
-        "flights": lambda: arrivals("flight_history"),
-        "history": lambda: inputs.history,
-        "lookups": lambda: inputs.lookups,
-        "stations": lambda: inputs.stations,
-        "rates": lambda: derived.forecast_rates(inputs),
-    }
-    build = STREAMS[args.name]
-    needed = {name: sources[name]() for name in inspect.signature(build).parameters if name in sources}
+    stream, inputs = STREAMS[args.name], _inputs(spark, args)
+    arrivals = [inputs.arrivals(name, args.files_per_batch) for name in stream.arriving]
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    running = build(**needed, folder=f"{args.output}/live-{args.name}").start(**trigger)
+    running = stream.build(inputs, f"{args.output}/live-{args.name}", *arrivals).start(**trigger)
     # Waiting on each in turn, briefly, raises the failure of any of them.
     while running:
         running = [query for query in running if not query.awaitTermination(5)]
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = QUERIES[args.name](spark, args.data)
+    query = QUERIES[args.name]
+    options = [option for option in ("run_date", "cutoff") if option in inspect.signature(query).parameters]
+    result = query(spark, args.data, **_chosen_options(args, options))
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(truncate=40)
 
 
+def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in TableStore(spark, args.store).unused_folders():
+        print(folder)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A problem with the inputs is reported in one line, with exit code 1."""
     args = _parser().parse_args(argv)

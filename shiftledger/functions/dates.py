@@ -6,6 +6,8 @@ so a punch inside a daylight-saving gap keeps its face value.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "o
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 MINUTES_PER_DAY = 24 * 60
 
 # The time clock's own layout, "Jan  5 2025  6:30AM". Most lines have it, and its fields can be cut out by position.
-_CLOCK_DATE = r"[A-Za-z]{3} [ \d]\d [1-9]\d{3}"
+_CLOCK_DATE = r"[A-Z][a-z][a-z] [ \d]\d [1-9]\d{3}"
 _CLOCK_TIME = r"(?:1[0-2]| [1-9]):[0-5]\d[AP]M"
 
 # All layouts, with a space for any white space: Jan 5 2025, 1/5/2025, 1/5/25, 1-5-2025; 6:30AM, 6:30 AM, 18:30.
@@ -33,22 +36,24 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 def _by_position(text: str, hour: str = "0", minute: str = "0") -> str:
     """SQL for a time on the date that text in the clock's layout starts with."""
-    month = f"find_in_set(lower(substr({text}, 1, 3)), '{_MONTH_LIST}')"
+    month = f"find_in_set(substr({text}, 1, 3), '{_MONTH_LIST.title()}')"
     return f"try_make_timestamp_ntz(substr({text}, 8, 4), {month}, substr({text}, 5, 2), {hour}, {minute}, 0)"
 
 
 def _by_words(text: str, layout: str) -> str:
     """SQL for the time that the numbers and words of a text spell, or null unless the text fits a layout."""
     whole_text = rf"^ *{layout} *\z".replace(" ", WHITE_SPACE)
+    # Unlike lower(), this does not make each executor spend seconds loading the Unicode case tables.
+    name = f"translate(word[0], '{ascii_uppercase}', '{ascii_lowercase}')"
     time = f"""try_make_timestamp_ntz(
         lpad(word[2], 4, '20'),
-        if(length(word[0]) = 3, find_in_set(word[0], '{_MONTH_LIST}'), int(word[0])),
+        if(length(word[0]) = 3, find_in_set({name}, '{_MONTH_LIST}'), int(word[0])),
         word[1],
-        if(size(word) = 6, int(word[3]) % 12 + if(word[5] = 'pm', 12, 0), int(coalesce(get(word, 3), '0'))),
+        if(size(word) = 6, int(word[3]) % 12 + if(word[5] RLIKE '[Pp]', 12, 0), int(coalesce(get(word, 3), '0'))),
         coalesce(get(word, 4), '0'),
         0
     )"""
-    words = rf"regexp_extract_all(lower({text}), r'\d+|[a-z]+', 0)"
+    words = rf"regexp_extract_all({text}, r'\d+|[A-Za-z]+', 0)"
     # Passing the words through a one-element array splits the text once instead of once per field.
     return f"if({text} RLIKE r'{whole_text}', transform(array({words}), word -> {time})[0], NULL)"
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import strip_padding
 from shiftledger.schemas import LINE_HOURS_TYPE
 
-PLAIN_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
+PLAIN_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
 
 def _fitting(text: Column | str, pattern: str) -> Column:
-    return F.regexp_substr(strip_padding(text), F.lit(pattern))
+    """Text that fits a pattern apart from outer spaces and tabs, which casts ignore; otherwise null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(rf"^[ \t]*{pattern}[ \t]*\z"), text)
 
 
 def parse_hours(text: Column | str) -> Column:
@@ -32,13 +33,12 @@ def parse_double(text: Column | str) -> Column:
 
 def parse_whole(text: Column | str) -> Column:
     """A plain number as a long, if it is whole: ``510`` and ``510.0`` but not ``510.5``."""
-    return _fitting(text, r"^[+-]?[0-9]+(?=(?:\.0+)?\z)").try_cast("long")
+    return F.substring_index(_fitting(text, r"[+-]?[0-9]+(?:\.0+)?"), ".", 1).try_cast("long")
 
 
 def parse_planned_hours(text: Column | str) -> Column:
     """A planning cell: unsigned digits, with or without thousands commas, that fit 32 bits."""
-    digits = F.regexp_substr(F.replace(strip_padding(text), F.lit(",")), F.lit(r"^[0-9]+\z"))
-    return digits.try_cast("int").cast("long")
+    return F.replace(_fitting(text, ",*[0-9][0-9,]*"), F.lit(",")).try_cast("int").cast("long")
 
 
 def daily_rate(monthly: Column | str, days: Column | str) -> Column:

@@ -29,14 +29,15 @@ def shift_profiles(lines: DataFrame) -> DataFrame:
     return shifts.groupBy("employee_id").agg(F.count("*").alias("shift_count"), F.array(*shares).alias("profile"))
 
 
-def _squared_distances(centres: Centres) -> Column:
+def _squared_distances(centres: Centres) -> str:
+    """SQL for a profile's distances to all centres. As one JSON value they keep the plan of each pass small."""
     squares = " + ".join(f"pow(profile[{block}] - centre[{block}], 2)" for block in BLOCKS)
-    return F.expr(f"transform(from_json('{json.dumps(centres)}', 'array<array<double>>'), centre -> {squares})")
+    return f"transform(from_json('{json.dumps(centres)}', 'array<array<double>>'), centre -> {squares})"
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    numbered = f"transform({_squared_distances(centres)}, (distance, id) -> named_struct('by', distance, 'id', id))"
+    return F.expr(f"array_min({numbered}).id")
 
 
 def _mean_profile() -> Column:
@@ -61,7 +62,7 @@ def cluster_employees(lines: DataFrame, settled_share: float = 0.995) -> DataFra
         moved = {row.cluster_id: row.mean_profile for row in found}
         assigned_by, means = means, [moved.get(cluster, means[cluster]) for cluster in BLOCKS]
     clustered = profiles.withColumn("cluster_id", _nearest(assigned_by))
-    return clustered.withColumn("distance", F.sqrt(F.get(_squared_distances(means), "cluster_id")))
+    return clustered.withColumn("distance", F.expr(f"sqrt({_squared_distances(means)}[cluster_id])"))
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

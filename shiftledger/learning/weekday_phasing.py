@@ -47,7 +47,8 @@ def weekday_weights(classified: DataFrame) -> DataFrame:
     months = days.groupBy(*TEAM, F.trunc(WORK_DATE, "month").alias("month")).agg(
         F.array(*by_weekday).alias("by_weekday"), F.sum("load").cast("double").alias("load")
     )
-    day_counts = F.expr("transform(sequence(0, 6), d -> if(pmod(d - weekday(month), 7) < day(last_day(month)) - 28, 5, 4))")
+    has_fifth = "pmod(d - weekday(month), 7) < day(last_day(month)) - 28"
+    day_counts = F.expr(f"transform(sequence(0, 6), d -> if({has_fifth}, 5, 4))")
     teams = months.groupBy(*TEAM).agg(
         F.sort_array(F.collect_list(F.struct("month", "load", day_counts.alias("day_counts")))).alias("months"),
         F.array(*[total_hours(F.get("by_weekday", day)) for day in _WEEKDAYS]).alias("observed"),

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.functions.aggregates import strict_sum
 from shiftledger.functions.dates import MONTH_NAMES, year_month
-from shiftledger.operators.classification import Lookups, attach_station, bin_time_codes, is_overtime
+from shiftledger.operators.classification import Lookups, attach_station, bin_time_codes, planned_bin
 from shiftledger.operators.relational import known
 from shiftledger.schemas import BIN, CELL, HOURS, TEAM, WORK_DATE
 
 
-def whole_hours(skip_nulls: bool = False) -> Column:
-    """A group's hours, truncated toward zero after summing.
+def whole_hours(skip_nulls: bool = False, only: Column | None = None) -> Column:
+    """The hours of a group, or of ``only`` some of its lines, truncated toward zero after summing.
 
     One line without hours makes the group's hours unknown, unless ``skip_nulls`` is set.
     """
-    return (F.sum(HOURS) if skip_nulls else strict_sum(HOURS)).cast("long")
+    hours = F.col(HOURS) if only is None else F.when(only, F.col(HOURS)).otherwise(0)
+    return (F.sum(hours) if skip_nulls else strict_sum(hours)).cast("long")
 
 
 def as_actuals(cells: DataFrame) -> DataFrame:
@@ -33,23 +34,43 @@ def daily_actuals(classified: DataFrame, skip_nulls: bool = False) -> DataFrame:
     return as_actuals(classified.groupBy(*CELL).agg(whole_hours(skip_nulls).alias("actual_hours")))
 
 
-def add_total_overtime(actuals: DataFrame) -> DataFrame:
-    """Append the subtotal of the overtime bins, which adds their already truncated hours.
+def actuals_with_overtime(classified: DataFrame, skip_nulls: bool = False) -> DataFrame:
+    """The daily actuals plus a subtotal of the overtime bins, which adds their already truncated hours.
 
-    Overtime cells are counted under both names in one pass; a union would compute the actuals twice.
+    The overtime bins are summed side by side in the group of their subtotal and parted afterwards,
+    so the subtotal costs no second shuffle. Lines booked on the subtotal bin itself are left out.
     """
-    bins = F.when(is_overtime(), F.array(BIN, F.lit(rules.TOTAL_OVERTIME))).otherwise(F.array(BIN))
-    counted = actuals.where(F.col(BIN) != rules.TOTAL_OVERTIME).withColumn(BIN, F.explode(bins))
-    return as_actuals(counted.groupBy(*CELL).agg(strict_sum("actual_hours").alias("actual_hours")))
+    lines = classified.where(F.col(BIN) != rules.TOTAL_OVERTIME)
+    first, second = rules.OVERTIME_BINS
+    in_second = F.col(BIN) == second
+    groups = lines.groupBy(WORK_DATE, planned_bin().alias("group"), "broad_cat", *TEAM).agg(
+        F.bool_or(~in_second).alias("has_own"),
+        whole_hours(skip_nulls, only=~in_second).alias("own"),
+        F.bool_or(in_second).alias("has_second"),
+        whole_hours(skip_nulls, only=in_second).alias("second"),
+    )
+    cells = groups.withColumn("is_subtotal", F.col("group") == rules.TOTAL_OVERTIME).selectExpr(
+        "*",
+        f"""stack(3,
+            has_own, if(is_subtotal, '{first}', group), own,
+            has_second, '{second}', second,
+            is_subtotal, group, own + second
+        ) AS (occurs, {BIN}, actual_hours)""",
+    )
+    return as_actuals(cells.where("occurs"))
 
 
 def workgroup_hours(
-    lines: DataFrame, lookups: Lookups, excluded_codes: Sequence[str] = rules.WORKGROUP_EXCLUDED_CODES
+    lines: DataFrame,
+    lookups: Lookups,
+    excluded_codes: Sequence[str] = rules.WORKGROUP_EXCLUDED_CODES,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """Whole hours per day, bin, station and workgroup, for all titles. Lines without a time code are left out."""
     counted = known(lines, "time_code_name").where(~F.col("time_code_name").isin(list(excluded_codes)))
     placed = attach_station(bin_time_codes(counted, lookups), lookups)
-    return placed.groupBy(WORK_DATE, BIN, "broad_cat", "station", "workgroup").agg(whole_hours().alias("hours"))
+    groups = placed.groupBy(WORK_DATE, BIN, "broad_cat", "station", "workgroup")
+    return groups.agg(whole_hours(skip_nulls).alias("hours"))
 
 
 def in_forecast_layout(actuals: DataFrame) -> DataFrame:

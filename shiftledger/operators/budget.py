@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger import rules
 from shiftledger.functions.aggregates import strict_sum
 from shiftledger.functions.dates import parse_date, year_month
 from shiftledger.functions.numbers import daily_rate
-from shiftledger.operators.relational import drop_matching, known, null_safe_join
+from shiftledger.operators.relational import drop_matching, known
 from shiftledger.schemas import BIN, PLAN_KEY, TEAM
 
 # Decimal sums do not depend on row order, so neither does the rounding of a rate that ends in one half.
@@ -25,13 +25,14 @@ def daily_budget(budget: DataFrame, bins: Mapping[str, str] = rules.BUDGET_BINS)
     Each measure is summed over the month's lines and divided by the days that they state. Lines that
     disagree on the days give one row per distinct rate. Office staff, who have no department, are left out.
     """
-    month = [*TEAM, "year_month"]
     lines = known(drop_matching(budget, rules.BUDGET_BREAKDOWN_COLUMNS), "department")
-    lines = lines.withColumn("year_month", year_month(parse_date("budget_month")))
-    sums = [strict_sum(F.col(measure).try_cast(_EXACT)).cast("double").alias(measure) for measure in bins]
-    stated_days = lines.select(*month, "days_in_month").distinct()
-    totals = null_safe_join(stated_days, lines.groupBy(*month).agg(*sums), month)
-    per_bin = totals.unpivot(
-        [*month, "days_in_month"], [F.col(measure).alias(name) for measure, name in bins.items()], BIN, "hours"
-    )
+    # Summing by the month as written first leaves a handful of rows per team and month to parse and to put in a window.
+    sums = [strict_sum(F.col(measure).try_cast(_EXACT)).alias(measure) for measure in bins]
+    parts = lines.groupBy(*TEAM, "budget_month", "days_in_month").agg(*sums)
+    parts = parts.withColumn("year_month", year_month(parse_date("budget_month")))
+
+    month = [*TEAM, "year_month"]
+    whole_month = Window.partitionBy(*month)
+    totals = [strict_sum(measure, whole_month).cast("double").alias(name) for measure, name in bins.items()]
+    per_bin = parts.select(*month, "days_in_month", *totals).unpivot([*month, "days_in_month"], None, BIN, "hours")
     return per_bin.select(*PLAN_KEY, daily_rate("hours", "days_in_month").alias("forecast_hours")).distinct()

@@ -1,4 +1,7 @@
-"""From the text that the time clock exports to typed timecard lines."""
+"""From the text that the time clock exports to typed timecard lines.
+
+Every step types only the fields that are still text, so the steps can follow one another.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +16,10 @@ from shiftledger.functions.numbers import parse_double, parse_hours, parse_whole
 from shiftledger.functions.text import clean_text
 from shiftledger.operators.ordering import number_rows
 from shiftledger.operators.relational import computed_once, require_columns
+from shiftledger.operators.spellings import parse_by_spelling
 from shiftledger.schemas import CLOCK_TIMES, EMPLOYEE_DAY, EXPORT_FIELDS, HOURS, TIMECARD_HISTORY, WORK_DATE
 
+# Fields that are not listed stay text and are only tidied.
 _PARSERS = {
     WORK_DATE: parse_work_date,
     **dict.fromkeys(CLOCK_TIMES, parse_timestamp),
@@ -24,35 +29,59 @@ _PARSERS = {
 }
 
 
-def _parsed(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _still_text(raw: DataFrame, fields: Sequence[str]) -> list[str]:
     require_columns(raw.columns, fields, "the timecard export")
-    as_text = [name for name in fields if isinstance(raw.schema[name].dataType, StringType)]
-    return raw.withColumns({name: _PARSERS.get(name, clean_text)(name) for name in as_text})
+    return [name for name in fields if isinstance(raw.schema[name].dataType, StringType)]
+
+
+def _parse_each_line(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return raw.withColumns({name: _PARSERS.get(name, clean_text)(name) for name in _still_text(raw, fields)})
+
+
+def _look_up(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    as_text = _still_text(raw, fields)
+    return parse_by_spelling(raw, as_text, _PARSERS[as_text[0]]) if as_text else raw
+
+
+def look_up_work_dates(stored: DataFrame) -> DataFrame:
+    """Type the work dates of a stored table, which is far cheaper to read twice than to parse line by line."""
+    return _look_up(stored, [WORK_DATE])
+
+
+def look_up_dates_and_times(stored: DataFrame) -> DataFrame:
+    """:func:`look_up_work_dates`, and the same for the four clock times."""
+    typed_dates = look_up_work_dates(stored)
+    return _look_up(typed_dates, CLOCK_TIMES)
+
+
+def clean_numbers(raw: DataFrame) -> DataFrame:
+    """Read only the hours, the cost centre and the project code, which files store now as numbers, now as text."""
+    return _parse_each_line(raw, [HOURS, "dept", "project_code"])
 
 
 def clean_employee_day(raw: DataFrame) -> DataFrame:
     """Read only who worked and on which day, which is all it takes to choose the lines worth cleaning."""
-    return computed_once(_parsed(raw, EMPLOYEE_DAY), *EMPLOYEE_DAY)
+    return computed_once(_parse_each_line(raw, EMPLOYEE_DAY), *EMPLOYEE_DAY)
 
 
 def clean_details(lines: DataFrame) -> DataFrame:
     """Finish what :func:`clean_employee_day` began. Spark reads only the fields that a job goes on to use."""
-    typed = _parsed(lines, [name for name in EXPORT_FIELDS if name not in EMPLOYEE_DAY])
+    typed = _parse_each_line(lines, [name for name in EXPORT_FIELDS if name not in EMPLOYEE_DAY])
     others = [name for name in lines.columns if name not in TIMECARD_HISTORY.names]
     return typed.withColumn("year_month", year_month(WORK_DATE)).select(*others, *TIMECARD_HISTORY.names)
 
 
 def clean_timecards(raw: DataFrame) -> DataFrame:
-    """Type the export fields that are still text and add ``year_month``; unreadable values become null.
+    """Type the export fields of a table or a stream and add ``year_month``; unreadable values become null.
 
     Any other columns pass through and come first.
     """
     return clean_details(clean_employee_day(raw))
 
 
-def clean_keeping_raw(raw: DataFrame) -> DataFrame:
-    """Clean lines but keep the fields as exported in a ``raw`` struct, for a quarantine."""
-    return clean_timecards(raw.withColumn("raw", F.struct(*EXPORT_FIELDS)))
+def keep_raw(raw: DataFrame) -> DataFrame:
+    """Copy the fields as exported into a ``raw`` struct, which survives cleaning, for a quarantine."""
+    return raw.withColumn("raw", F.struct(*EXPORT_FIELDS))
 
 
 def has_employee_day() -> Column:

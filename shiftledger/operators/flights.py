@@ -27,15 +27,19 @@ def station_legs(
     return null_safe_join(records, listed, {"departing_city": "station"}, "left_semi").distinct()
 
 
-def daily_departures(
-    flights: DataFrame, stations: DataFrame, after: date = rules.FLIGHTS_AFTER, position: str = rules.CAPTAIN
-) -> DataFrame:
+def count_departures(legs: DataFrame) -> DataFrame:
     """The number of legs per day and station; days without a leg have no row."""
-    legs = station_legs(flights, stations, after, position)
     days = legs.groupBy(F.col("flight_date").alias(WORK_DATE), F.col("departing_city").alias("station"))
     return days.agg(F.count("*").alias("dep_flights_per_day"))
 
 
+def daily_departures(
+    flights: DataFrame, stations: DataFrame, after: date = rules.FLIGHTS_AFTER, position: str = rules.CAPTAIN
+) -> DataFrame:
+    """The departures per day from each listed station, counted from crew records."""
+    return count_departures(station_legs(flights, stations, after, position))
+
+
 def number_legs(records: DataFrame) -> DataFrame:
     """One row per leg, numbered in key order, with its lowest crew id and its number of records."""
     legs = records.groupBy(*LEG_KEY).agg(F.min("crew_id").alias("crew_id"), F.count("*").alias("row_count"))

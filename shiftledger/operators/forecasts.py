@@ -24,10 +24,6 @@ from shiftledger.operators.relational import null_safe_join, require_columns, st
 from shiftledger.rules import TitleRule
 from shiftledger.schemas import BIN, PLAN_KEY, TEAM
 
-HOURS_SHEET_LABELS = ("station", "department", "category")
-OVERTIME_SHEET_LABELS = ("station", "job_desc", "job_key")
-CELL_COLUMNS = (*TEAM, BIN, "year_month", "days_in_month", "raw_value", "monthly_hours")
-
 _MONTH = f"(?P<month>{'|'.join(MONTH_NAMES)})"
 _YEAR = r"(?P<year>\d\d|\d{4})"
 _MONTH_HEADERS = (re.compile(f"{_MONTH}_{_YEAR}"), re.compile(f"x{_YEAR}_{_MONTH}"))
@@ -61,6 +57,7 @@ def harmonize_labels(
     categories: Mapping[str, str] = rules.FORECAST_CATEGORY_LABELS,
 ) -> DataFrame:
     """Translate the planners' departments and categories to those of the timecards; unlisted labels stay."""
+    require_columns(rows.columns, ["department", "category"], "an hours forecast")
     translated = {"department": recode(F.col("department"), departments), BIN: recode(F.col("category"), categories)}
     return rows.withColumns(translated).drop("category")
 
@@ -71,6 +68,7 @@ def attach_job_department(
     overrides: Mapping[str, str] = rules.JOB_KEY_OVERRIDES,
 ) -> DataFrame:
     """Add the department of a planned job: by its key if overridden, else by title; null without a key."""
+    require_columns(rows.columns, ["job_desc", "job_key"], "an overtime forecast")
     department = recode(F.col("job_key"), overrides, otherwise=department_of(F.col("job_desc"), title_rules))
     return rows.withColumn("department", F.when(F.isnotnull("job_key"), department))
 
@@ -80,14 +78,17 @@ def sanitize_values(cells: DataFrame) -> DataFrame:
     return cells.withColumn("monthly_hours", parse_planned_hours("raw_value"))
 
 
+def _as_cells(labelled_sheets: Iterable[DataFrame]) -> DataFrame:
+    return sanitize_values(stack(unpivot_months(sheet, [*TEAM, BIN]) for sheet in labelled_sheets))
+
+
 def hours_forecast_long(
     sheets: Iterable[DataFrame],
     departments: Mapping[str, str] = rules.FORECAST_DEPARTMENT_LABELS,
     categories: Mapping[str, str] = rules.FORECAST_CATEGORY_LABELS,
 ) -> DataFrame:
     """The cells of the hours forecasts, one row each, under timecard labels."""
-    cells = stack(unpivot_months(sheet, HOURS_SHEET_LABELS) for sheet in sheets)
-    return sanitize_values(harmonize_labels(cells, departments, categories)).select(*CELL_COLUMNS)
+    return _as_cells(harmonize_labels(sheet, departments, categories) for sheet in sheets)
 
 
 def overtime_forecast_long(
@@ -96,9 +97,8 @@ def overtime_forecast_long(
     overrides: Mapping[str, str] = rules.JOB_KEY_OVERRIDES,
 ) -> DataFrame:
     """The cells of the overtime forecasts, one row each; jobs without a department stay."""
-    cells = stack(unpivot_months(sheet, OVERTIME_SHEET_LABELS) for sheet in sheets)
-    labelled = attach_job_department(cells, title_rules, overrides).withColumn(BIN, F.lit(rules.TOTAL_OVERTIME))
-    return sanitize_values(labelled).select(*CELL_COLUMNS)
+    jobs = (attach_job_department(sheet, title_rules, overrides) for sheet in sheets)
+    return _as_cells(sheet.withColumn(BIN, F.lit(rules.TOTAL_OVERTIME)) for sheet in jobs)
 
 
 def daily_forecast(

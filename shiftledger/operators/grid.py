@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import year_month
-from shiftledger.operators.relational import null_safe_join, repeat_along, spread
+from shiftledger.operators.relational import null_safe_join, repeat_along
+from shiftledger.operators.sizing import spread
 from shiftledger.periods import Period
 from shiftledger.schemas import TEAM, WORK_DATE
 

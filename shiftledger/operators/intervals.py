@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import MICROS_PER_HOUR, to_micros
+from shiftledger.functions.dates import MICROS_PER_HOUR, floor_div, to_micros
 from shiftledger.schemas import LINE_END, LINE_START
 
 LONGEST_LINE_HOURS = 24
@@ -23,6 +23,17 @@ def plausible_spans(lines: DataFrame) -> DataFrame:
     return spans.where(f"end - start BETWEEN 1 AND {LONGEST_LINE_HOURS * MICROS_PER_HOUR}")
 
 
+def cut_at_midnight(spans: DataFrame, units_per_day: int) -> DataFrame:
+    """One piece per ``day`` that a span touches, with ``start`` and ``end`` counted from that day's midnight."""
+    days = F.sequence(floor_div(F.col("start"), units_per_day), floor_div(F.col("end") - 1, units_per_day))
+    return spans.withColumn("day", F.explode(days)).withColumns(
+        {
+            "start": F.expr(f"greatest(start - day * {units_per_day}, 0)"),
+            "end": F.expr(f"least(end - day * {units_per_day}, {units_per_day})"),
+        }
+    )
+
+
 def earlier_end(group: Sequence[str], start: str = "start", end: str = "end") -> Column:
     """The latest end among the group's spans that come before this one; null for the first."""
     earlier = Window.partitionBy(*group).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)

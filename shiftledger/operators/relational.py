@@ -6,13 +6,12 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
 
 MAX_AXIS_VALUES = 100_000
-MEGABYTE = 2**20
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
@@ -22,6 +21,11 @@ def require_columns(present: Iterable[str], needed: Iterable[str], what: str) ->
         raise InputError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
+def with_columns_present(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add those of the columns that a table lacks, as null text."""
+    return rows.selectExpr("*", *[f"CAST(NULL AS STRING) AS `{name}`" for name in columns if name not in rows.columns])
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "inner"
 ) -> DataFrame:
@@ -71,29 +75,13 @@ def drop_matching(rows: DataFrame, pattern: str) -> DataFrame:
     return rows.drop(*[name for name in rows.columns if re.search(pattern, name, re.IGNORECASE)])
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are small but each cause much work, which Spark would otherwise give to few tasks."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def spread_if_small(rows: DataFrame, bytes_per_task: int = 4 * MEGABYTE) -> DataFrame:
-    """Spread a stored table that is too small for Spark to split over all cores. A larger one is not shuffled."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return spread(rows) if estimated_bytes < bytes_per_task * task_count(rows.sparkSession) / 2 else rows
-
-
 def repeat_along(rows: DataFrame, axis: DataFrame, max_values: int = MAX_AXIS_VALUES) -> DataFrame:
     """Repeat each row for every distinct row of a short report axis, such as its months or bins.
 
     The axis reaches the tasks as one array and the rows expand where they are. Its length is
     checked before it is sent, and the job fails rather than leave out a value.
     """
-    values = F.collect_list(F.struct(*axis.columns))
+    values = F.collect_set(F.struct(*axis.columns))
     too_long = F.raise_error(f"the report axis ({', '.join(axis.columns)}) has over {max_values} values")
-    checked = axis.distinct().limit(max_values + 1).agg(F.when(F.size(values) > max_values, too_long).otherwise(values))
+    checked = axis.agg(F.when(F.size(values) > max_values, too_long).otherwise(values))
     return rows.select("*", F.inline(checked.scalar()))

@@ -2,25 +2,28 @@
 
 The history outranks all exports, a newer export outranks an older one, undated exports come last,
 and the lower path wins among equals. An export's rank follows from its path alone, so batch,
-incremental and streaming jobs all agree on it.
+incremental and streaming jobs all agree on it. Everything here ranks whatever files it is given:
+apply :func:`eligible_exports` first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger import rules
-from shiftledger.functions.dates import file_date, parse_work_date
+from shiftledger.functions.dates import file_date
 from shiftledger.functions.text import matches_any
-from shiftledger.operators.cleaning import clean_details, clean_employee_day
-from shiftledger.operators.relational import null_safe_join, require_columns, stack
+from shiftledger.operators.cleaning import clean_details, clean_employee_day, look_up_work_dates
+from shiftledger.operators.relational import computed_once, known, null_safe_join, require_columns, stack
 from shiftledger.schemas import EMPLOYEE_DAY, WORK_DATE
+from shiftledger.storage.scratch import materialize
 
-# One file's copy of an employee-day: the unit that wins or loses.
-FILE_DAY = (*EMPLOYEE_DAY, "file_path")
+# One file's copy of an employee-day: the unit that wins or loses. The lowest ``priority`` wins.
+COPY = (*EMPLOYEE_DAY, "priority")
 
 _UNDATED_AGE = 2**31 - 1
 
@@ -35,60 +38,69 @@ def eligible_exports(exports: DataFrame, excluded: Sequence[str] = rules.EXCLUDE
     return exports.where(is_eligible(F.col("file_path"), excluded))
 
 
-def precedence(path: str = "file_path") -> Column:
-    """A value by which exports sort best first; its ``path`` field is the file."""
-    age = F.coalesce(F.negate(F.unix_date(file_date(path))), F.lit(_UNDATED_AGE))
-    return F.struct(age.alias("age"), F.col(path).alias("path"))
+def precedence() -> Column:
+    """A value by which the files in ``file_path`` sort best first, whichever other files there are."""
+    age = F.coalesce(F.negate(F.unix_date(file_date("file_path"))), F.lit(_UNDATED_AGE))
+    return F.struct(age.alias("age"), "file_path")
 
 
-def _best_files(exports: DataFrame, count: int) -> DataFrame:
-    files = eligible_exports(exports).groupBy("file_path").agg(F.count("*").alias("line_count"))
-    return files.orderBy(precedence()).limit(count)
+def with_priority(lines: DataFrame) -> DataFrame:
+    """Give lines of any number of files their :func:`precedence` as ``priority``."""
+    return computed_once(lines.withColumn("priority", precedence()), "priority")
 
 
-def recent_snapshots(exports: DataFrame, count: int = rules.RECENT_EXPORTS) -> DataFrame:
-    """The ``count`` best eligible files with their ``priority`` from 1. Only those rows are ranked together."""
-    priority = F.row_number().over(Window.orderBy(precedence()))
-    return _best_files(exports, count).select(
-        "file_path", file_date("file_path").alias("file_date"), priority.alias("priority"), "line_count"
-    )
+def export_files(exports: DataFrame) -> DataFrame:
+    """Each file with the date in its name and its number of lines."""
+    return exports.groupBy("file_path").agg(file_date("file_path").alias("file_date"), F.count("*").alias("line_count"))
 
 
-def recent_exports(exports: DataFrame, count: int | None = rules.RECENT_EXPORTS) -> DataFrame:
-    """The rows of the ``count`` best eligible files, or of all eligible files for ``None``."""
+def recent_snapshots(exports: DataFrame, count: int = rules.RECENT_EXPORTS, as_of: date | None = None) -> DataFrame:
+    """The ``count`` best files, or the best of those dated by ``as_of``, with their ``priority`` from 1.
+
+    Only the chosen files are ranked in one task.
+    """
+    files = export_files(exports)
+    if as_of:
+        files = computed_once(files, "file_date").where(F.col("file_date") <= as_of)
+    priority = F.row_number().over(Window.orderBy(precedence())).alias("priority")
+    return files.orderBy(precedence()).limit(count).select("file_path", "file_date", priority, "line_count")
+
+
+def recent_exports(
+    exports: DataFrame, count: int | None = rules.RECENT_EXPORTS, as_of: date | None = None
+) -> DataFrame:
+    """The rows of the :func:`recent_snapshots` with their file's ``priority``. A count of ``None`` takes all files."""
     if count is None:
-        return eligible_exports(exports)
-    return exports.join(_best_files(exports, count).select("file_path"), "file_path", "left_semi")
+        return with_priority(exports.where(file_date("file_path") <= as_of) if as_of else exports)
+    files = recent_snapshots(exports, count, as_of).select("file_path", "priority")
+    return exports.join(F.broadcast(files), "file_path")
 
 
-def on_dates_of(history: DataFrame, exports: DataFrame) -> DataFrame:
-    """The part of the history that shares a work date with some raw export lines, found without shuffling it.
+def on_dates_of(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """The part of the history that shares a work date with some lines, found without shuffling it.
 
     The dates are broadcast: however many lines there are, the calendar bounds their number.
     """
-    dates = exports.select(WORK_DATE).distinct().select(parse_work_date(WORK_DATE).alias(WORK_DATE)).distinct()
-    return null_safe_join(history, F.broadcast(dates), [WORK_DATE], "left_semi")
+    return null_safe_join(history, F.broadcast(lines.select(WORK_DATE).distinct()), [WORK_DATE], "left_semi")
 
 
-def best_sources(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Per employee-day of some export lines: the best ``file_path`` holding it, and whether it is ``in_history``.
+def winning_copies(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The best ``priority`` of each employee-day of some export lines, unless the history holds that day.
 
     Only keys are shuffled, and they are combined before the shuffle, so the cost depends neither
-    on the number of files nor on how many lines share one employee-day. Pass only the part of the
-    history that can overlap the lines.
+    on the number of files nor on how many lines share one employee-day.
     """
-    claims = lines.select(*EMPLOYEE_DAY, precedence().alias("claim"))
+    claims = lines.select(*COPY)
     if history is not None:
         claims = stack([claims, history.select(*EMPLOYEE_DAY)], fill_missing=True)
-    sources = claims.groupBy(*EMPLOYEE_DAY).agg(
-        F.min("claim")["path"].alias("file_path"), F.bool_or(F.isnull("claim")).alias("in_history")
-    )
-    return sources.where(F.isnotnull("file_path"))
+    in_history = F.bool_or(F.isnull("priority"))
+    best = claims.groupBy(*EMPLOYEE_DAY).agg(F.when(~in_history, F.min("priority")).alias("priority"))
+    return known(best, "priority")
 
 
-def lines_of(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """The lines that each employee-day has in the file chosen for it."""
-    return null_safe_join(lines, sources.select(*FILE_DAY), FILE_DAY, "left_semi")
+def lines_of(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """All lines of the given copies. Spark splits this join where one employee-day is hot."""
+    return null_safe_join(lines, copies, COPY, "left_semi").drop("priority")
 
 
 def contest(held: DataFrame, arrived: DataFrame, history: DataFrame) -> DataFrame:
@@ -97,9 +109,9 @@ def contest(held: DataFrame, arrived: DataFrame, history: DataFrame) -> DataFram
     All lines come back with ``held`` and ``wins``; where the two differ, the merged timecards change.
     Earlier losers are not needed, because a line that has lost can never win again.
     """
-    lines = stack([held.withColumn("held", F.lit(True)), arrived.withColumn("held", F.lit(False))])
-    judged = null_safe_join(lines, best_sources(lines, history), FILE_DAY, "left")
-    return judged.withColumn("wins", F.expr("in_history <=> false")).drop("in_history")
+    lines = with_priority(stack([held.withColumn("held", F.lit(True)), arrived.withColumn("held", F.lit(False))]))
+    judged = null_safe_join(lines, winning_copies(lines, history).withColumn("wins", F.lit(True)), COPY, "left")
+    return judged.withColumn("wins", F.isnotnull("wins")).drop("priority")
 
 
 def as_history_rows(lines: DataFrame) -> DataFrame:
@@ -107,15 +119,19 @@ def as_history_rows(lines: DataFrame) -> DataFrame:
     return lines.withColumn("source_file", F.col("file_path")).drop("line_id", "file_path")
 
 
-def export_additions(history: DataFrame, exports: DataFrame, count: int | None = rules.RECENT_EXPORTS) -> DataFrame:
+def export_additions(
+    history: DataFrame, exports: DataFrame, count: int | None = rules.RECENT_EXPORTS, as_of: date | None = None
+) -> DataFrame:
     """The cleaned lines of the employee-days that the ``count`` latest raw exports have and the history lacks.
 
     Exports repeat each other, so most lines lose. Only the winners have their times and hours read.
     """
     require_columns(history.columns, EMPLOYEE_DAY, "the timecard history")
-    lines = clean_employee_day(recent_exports(exports, count))
-    sources = best_sources(lines, on_dates_of(history, exports)).where("NOT in_history")
-    return clean_details(lines_of(lines, sources))
+    dated = look_up_work_dates(exports)
+    lines = clean_employee_day(recent_exports(dated, count, as_of))
+    # Once they are stored, Spark knows the size of the winners, and shuffles the lines only if they are many.
+    copies = materialize(winning_copies(lines, on_dates_of(history, dated)), "winning-copies")
+    return clean_details(lines_of(lines, copies))
 
 
 def append_exports(history: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,0 +1,36 @@
+"""Parsing text that repeats: a billion timecard lines spell only a few hundred different work dates."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shiftledger.operators.relational import computed_once, known
+from shiftledger.operators.sizing import MEGABYTE, estimated_bytes
+from shiftledger.storage.scratch import materialize
+
+# As stored. This holds some 500,000 spellings, which is every minute of a year.
+MAX_BROADCAST_BYTES = 6 * MEGABYTE
+
+
+def parse_by_spelling(
+    rows: DataFrame, columns: Sequence[str], parser: Callable[[str], Column], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Replace text columns by what ``parser`` reads from them, parsing each distinct spelling only once.
+
+    The readable spellings are stored now and broadcast as a lookup. If they outgrow ``max_bytes``,
+    every row is parsed instead, with the same result.
+    """
+    spellings = rows.select(F.explode(F.array(*columns)).alias("_text")).distinct()
+    parsed = computed_once(spellings.withColumn("_value", parser("_text")), "_value")
+    lookup = materialize(known(parsed, "_value"), "spellings")
+    if estimated_bytes(lookup) > max_bytes:
+        return rows.withColumns({column: parser(column) for column in columns})
+
+    looked_up = rows
+    for column in columns:
+        looked_up = looked_up.join(F.broadcast(lookup.toDF(column, "_value")), column, "left")
+        looked_up = looked_up.drop(column).withColumnRenamed("_value", column)
+    return looked_up.selectExpr(*[f"`{name}`" for name in rows.columns])

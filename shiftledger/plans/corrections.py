@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.cleaning import clean_details, clean_employee_day, has_employee_day, unattributed_lines
+from shiftledger.operators.cleaning import (
+    clean_details,
+    clean_employee_day,
+    has_employee_day,
+    keep_raw,
+    look_up_work_dates,
+)
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import as_history_rows, best_sources, eligible_exports, lines_of
+from shiftledger.operators.snapshots import as_history_rows, lines_of, winning_copies, with_priority
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EMPLOYEE_DAY
 from shiftledger.sources.inputs import Inputs
@@ -35,10 +41,11 @@ def apply_corrections(inputs: Inputs, output: str) -> DataFrame:
         history = inputs.history.withColumn("source_file", F.lit(None).cast("string"))
         store.commit(store.draft(TABLE, history, month_partition()))
 
-    exports = eligible_exports(inputs.exports)
-    replace_table(unattributed_lines(exports), output_path(inputs, output, "uncorrectable_lines"))
-    lines = clean_employee_day(exports).where(has_employee_day())
-    changes = clean_details(lines_of(lines, best_sources(lines)))
+    lines = clean_employee_day(look_up_work_dates(keep_raw(inputs.eligible_exports)))
+    unattributed = lines.where(~has_employee_day()).select("line_id", "file_path", "raw.*")
+    replace_table(unattributed, output_path(inputs, output, "uncorrectable_lines"))
+    lines = with_priority(lines.where(has_employee_day()).drop("raw"))
+    changes = clean_details(lines_of(lines, winning_copies(lines)))
     changes = materialize(as_history_rows(changes), "corrections")
 
     key = list(EMPLOYEE_DAY)

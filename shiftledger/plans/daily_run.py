@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.operators.relational import stack
-from shiftledger.operators.reports import daily_report
 from shiftledger.plans import derived
 from shiftledger.schemas import HOURS
 from shiftledger.sources.inputs import Inputs
@@ -46,8 +45,8 @@ def run_daily(
         "forecast": lambda: derived.forecast_rates(inputs),
         "actuals": lambda: derived.actuals_with_overtime(inputs, store.read("merge")),
         "departures": lambda: derived.departures(inputs),
-        "report": lambda: daily_report(
-            *map(store.read, ("actuals", "forecast", "departures")), inputs.lookups.report_bins(), run_date
+        "report": lambda: derived.report_from(
+            inputs, store.read("actuals"), store.read("forecast"), store.read("departures"), run_date
         ),
     }
     for stage in pending:

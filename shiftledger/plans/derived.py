@@ -14,7 +14,8 @@ from shiftledger.storage.scratch import materialize
 
 
 def merged_timecards(inputs: Inputs) -> DataFrame:
-    return merge_snapshots(inputs.history, inputs.exports)
+    """The history plus the latest exports."""
+    return merge_snapshots(inputs.history, inputs.eligible_exports, inputs.rules.recent_exports)
 
 
 def classified(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
@@ -23,32 +24,55 @@ def classified(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
 
 
 def daily_actuals(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
-    return actuals.daily_actuals(classified(inputs, lines))
+    """Whole hours per cell, of the history or of other lines."""
+    return actuals.daily_actuals(classified(inputs, lines), inputs.rules.skip_null_hours)
 
 
 def actuals_with_overtime(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
-    return actuals.add_total_overtime(daily_actuals(inputs, lines))
+    """The same with the overtime subtotal."""
+    return actuals.actuals_with_overtime(classified(inputs, lines), inputs.rules.skip_null_hours)
+
+
+def hours_forecast_cells(inputs: Inputs) -> DataFrame:
+    """The hours forecasts with one row per cell."""
+    rules = inputs.rules
+    return forecasts.hours_forecast_long(inputs.hours_sheets, rules.forecast_departments, rules.forecast_categories)
+
+
+def overtime_forecast_cells(inputs: Inputs) -> DataFrame:
+    """The overtime forecasts with one row per cell."""
+    rules = inputs.rules
+    return forecasts.overtime_forecast_long(inputs.overtime_sheets, rules.forecast_titles, rules.job_key_overrides)
 
 
 def forecast_cells(inputs: Inputs) -> DataFrame:
-    hours = forecasts.hours_forecast_long(inputs.hours_sheets)
-    return hours.unionByName(forecasts.overtime_forecast_long(inputs.overtime_sheets))
+    """The cells of all forecast sheets."""
+    return hours_forecast_cells(inputs).unionByName(overtime_forecast_cells(inputs))
 
 
 def forecast_rates(inputs: Inputs) -> DataFrame:
-    return forecasts.daily_forecast(forecast_cells(inputs))
+    """Forecast hours per day."""
+    return forecasts.daily_forecast(forecast_cells(inputs), inputs.rules.combine_forecasts)
 
 
-def station_legs(inputs: Inputs) -> DataFrame:
-    return flights.station_legs(inputs.flights, inputs.stations)
+def station_legs(inputs: Inputs, records: DataFrame | None = None) -> DataFrame:
+    """The legs that leave a listed station, of the flight history or of other crew records."""
+    records = inputs.flights if records is None else records
+    return flights.station_legs(records, inputs.stations, inputs.rules.flights_after, inputs.rules.crew_position)
 
 
 def departures(inputs: Inputs) -> DataFrame:
-    return flights.daily_departures(inputs.flights, inputs.stations)
+    """Legs per day and station."""
+    return flights.count_departures(station_legs(inputs))
 
 
 def daily_report(inputs: Inputs, lines: DataFrame, run_date: date) -> DataFrame:
     """The daily report over merged timecard lines, which are read once."""
     cells = materialize(actuals_with_overtime(inputs, lines), "actuals")
-    bins = inputs.lookups.report_bins()
-    return reports.daily_report(cells, forecast_rates(inputs), departures(inputs), bins, run_date)
+    return report_from(inputs, cells, forecast_rates(inputs), departures(inputs), run_date)
+
+
+def report_from(inputs: Inputs, cells: DataFrame, rates: DataFrame, flown: DataFrame, run_date: date) -> DataFrame:
+    """The daily report over stored actuals, daily rates and departures."""
+    bins, rules = inputs.lookups.report_bins(), inputs.rules
+    return reports.daily_report(cells, rates, flown, bins, run_date, rules.report_months, rules.always_forecast_bins)

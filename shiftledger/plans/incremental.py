@@ -14,9 +14,9 @@ from shiftledger.functions.aggregates import total_hours
 from shiftledger.operators.actuals import as_actuals
 from shiftledger.operators.cleaning import clean_timecards
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import FILE_DAY, contest, eligible_exports
+from shiftledger.operators.snapshots import contest
 from shiftledger.plans import derived
-from shiftledger.schemas import CELL, CODE_PAIR, HOURS
+from shiftledger.schemas import CELL, CODE_PAIR, EMPLOYEE_DAY, HOURS
 from shiftledger.sources.inputs import Inputs
 from shiftledger.storage.scratch import materialize
 from shiftledger.storage.store import TableStore, month_partition, months_of, spanning_months
@@ -24,7 +24,7 @@ from shiftledger.storage.store import TableStore, month_partition, months_of, sp
 STORE = "current_actuals"
 CELLS, HELD_LINES, APPLIED_FILES = "cells", "held_lines", "applied_files"
 # All that a line needs in order to compete and to be classified.
-_LINE = (*FILE_DAY, HOURS, *CODE_PAIR, "dept", "job_desc")
+_LINE = (*EMPLOYEE_DAY, "file_path", HOURS, *CODE_PAIR, "dept", "job_desc")
 
 
 def _tallies(classified: DataFrame) -> DataFrame:
@@ -37,27 +37,29 @@ def _tallies(classified: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(tallies: DataFrame) -> DataFrame:
+def _add_up(tallies: DataFrame, skip_nulls: bool) -> DataFrame:
     cells = tallies.groupBy(*CELL).agg(
         total_hours("hours").alias("hours"), F.sum("lines").alias("lines"), F.sum("null_lines").alias("null_lines")
     )
-    return cells.where("lines > 0").withColumn("actual_hours", F.expr("if(null_lines = 0, CAST(hours AS BIGINT), NULL)"))
+    is_known = F.expr("null_lines < lines" if skip_nulls else "null_lines = 0")
+    return cells.where("lines > 0").withColumn("actual_hours", F.when(is_known, F.col("hours").cast("long")))
 
 
 def update_actuals(inputs: Inputs, output: str, exports: DataFrame | None = None) -> DataFrame:
-    """Apply the eligible files, of the whole archive or of ``exports``, that no earlier run has applied.
+    """Apply the eligible files of the archive, or the files in ``exports``, that no earlier run has applied.
 
     Cells, held lines and the list of applied files change in one commit, and only in the months
-    that the files affect. Returns the stored daily actuals. The history and lookups must be those
-    of the first run; after changing them, start a new output folder.
+    that the files affect. Returns the stored daily actuals. The history, lookups and rules
+    must be those of the first run; after changing them, start a new output folder.
     """
     store = TableStore(inputs.spark, f"{output}/{STORE}")
-    offered = clean_timecards(eligible_exports(inputs.exports if exports is None else exports)).select(*_LINE)
+    offered = clean_timecards(inputs.eligible_exports if exports is None else exports).select(*_LINE)
     if CELLS not in store:
         store.create(HELD_LINES, offered.schema)
         store.create(APPLIED_FILES, offered.select("file_path").schema)
         history = derived.classified(inputs).withColumn("wins", F.lit(True))
-        store.commit(store.draft(CELLS, _add_up(_tallies(history)), month_partition()))
+        cells = _add_up(_tallies(history), inputs.rules.skip_null_hours)
+        store.commit(store.draft(CELLS, cells, month_partition()))
 
     arrived = materialize(offered.join(store.read(APPLIED_FILES), "file_path", "left_anti"), "arrived-lines")
     if months := months_of(arrived):
@@ -72,7 +74,8 @@ def _apply(store: TableStore, inputs: Inputs, arrived: DataFrame, months: list[s
     drafts = [store.draft(APPLIED_FILES, arrived.select("file_path").distinct(), f"after-commit-{store.version}")]
     if changed := months_of(changes):
         held = judged.where(F.col("wins") & month_partition().isin(changed)).drop("held", "wins")
-        tallies = stack([store.read(CELLS, changed).drop("actual_hours"), _tallies(derived.classified(inputs, changes))])
+        tallies = [store.read(CELLS, changed).drop("actual_hours"), _tallies(derived.classified(inputs, changes))]
+        cells = _add_up(stack(tallies), inputs.rules.skip_null_hours)
         drafts.append(store.draft(HELD_LINES, held, month_partition(), replaces=changed))
-        drafts.append(store.draft(CELLS, _add_up(tallies), month_partition(), replaces=changed))
+        drafts.append(store.draft(CELLS, cells, month_partition(), replaces=changed))
     store.commit(*drafts)

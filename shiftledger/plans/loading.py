@@ -6,10 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shiftledger import rules
 from shiftledger.analytics.export_checks import with_faults
-from shiftledger.operators.cleaning import clean_keeping_raw, clean_timecards
-from shiftledger.operators.relational import spread_if_small
+from shiftledger.operators.cleaning import clean_timecards, keep_raw, look_up_dates_and_times
+from shiftledger.operators.sizing import spread_if_small
 from shiftledger.operators.snapshots import append_exports, export_additions
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EXPORT_FIELDS
@@ -33,18 +32,22 @@ def backfill_history(inputs: Inputs, output: str) -> DataFrame:
     return replace_table(lines, output_path(inputs, output, "backfilled_history"), "year_month", rebalance=True)
 
 
-def refresh_timecards(inputs: Inputs, output: str, file_count: int | None = rules.RECENT_EXPORTS) -> DataFrame:
-    """Write the history plus the latest exports as CSV to ``refreshed_timecards``, leaving the history as it is."""
-    additions = materialize(export_additions(inputs.history, inputs.exports, file_count), "additions")
+def refresh_timecards(inputs: Inputs, output: str, file_count: int | None = None) -> DataFrame:
+    """Write the history plus the latest exports as CSV to ``refreshed_timecards``, leaving the history as it is.
+
+    ``file_count`` overrides the number of exports in the rules.
+    """
+    file_count = inputs.rules.recent_exports if file_count is None else file_count
+    additions = materialize(export_additions(inputs.history, inputs.eligible_exports, file_count), "additions")
     merged = append_exports(inputs.history, additions)
-    write_csv(merged, output_path(inputs, output, "refreshed_timecards"))
+    write_csv(spread_if_small(merged), output_path(inputs, output, "refreshed_timecards"))
     return merged
 
 
 def archive_history(inputs: Inputs, output: str, run_date: date) -> DataFrame:
-    """Add a CSV copy of the history to ``history_archive``, replacing only that of the same date; returns all copies."""
+    """Add a CSV copy of the history to ``history_archive``, in place of any of that date; returns all copies."""
     archive = output_path(inputs, output, "history_archive")
-    write_dated_copy(inputs.history, archive, run_date)
+    write_dated_copy(spread_if_small(inputs.history), archive, run_date)
     return read_dated_copies(inputs.spark, archive, inputs.history.schema)
 
 
@@ -54,7 +57,8 @@ def quarantine_exports(inputs: Inputs, output: str) -> DataFrame:
     One write fills both, so each line lands in exactly one. Returns the quarantine, whose lines
     carry their ``faults`` and their ``raw`` text.
     """
-    checked = with_faults(clean_keeping_raw(spread_if_small(inputs.exports)), inputs.time_codes, inputs.stations)
+    lines = clean_timecards(look_up_dates_and_times(keep_raw(inputs.exports)))
+    checked = with_faults(lines, inputs.time_codes, inputs.stations)
     sorted_lines = checked.selectExpr(
         "* EXCEPT (raw)",
         "if(size(faults) > 0, raw, NULL) AS raw",

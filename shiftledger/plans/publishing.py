@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.aggregates import sum_or_zero
+from shiftledger.functions.headers import snake_case
 from shiftledger.operators import actuals, reports
 from shiftledger.operators.budget import daily_budget
+from shiftledger.operators.relational import stack
 from shiftledger.plans import derived
 from shiftledger.plans.outputs import output_path, replace_table
+from shiftledger.rules import BROAD_CATEGORIES
 from shiftledger.schemas import WORK_DATE
 from shiftledger.sinks.workbooks import export_workbooks, serial_to_date
 from shiftledger.sources.file_tree import load_files
@@ -42,7 +45,9 @@ def publish_budget_report(inputs: Inputs, output: str, run_date: date) -> DataFr
 
 def publish_workgroup_hours(inputs: Inputs, output: str) -> DataFrame:
     """Publish ``workgroup_hours``: the whole history by workgroup."""
-    return _publish(inputs, output, "workgroup_hours", actuals.workgroup_hours(inputs.history, inputs.lookups))
+    excluded_codes, skip_nulls = inputs.rules.workgroup_excluded_codes, inputs.rules.skip_null_hours
+    hours = actuals.workgroup_hours(inputs.history, inputs.lookups, excluded_codes, skip_nulls)
+    return _publish(inputs, output, "workgroup_hours", hours)
 
 
 def publish_month_to_date(inputs: Inputs, output: str, run_date: date) -> DataFrame:
@@ -51,6 +56,18 @@ def publish_month_to_date(inputs: Inputs, output: str, run_date: date) -> DataFr
     return replace_table(report, output_path(inputs, output, "month_to_date"), partition_by="broad_cat")
 
 
+def export_month_to_date(inputs: Inputs, output: str, run_date: date) -> DataFrame:
+    """Store ``month_to_date`` and export its worked, unworked and training hours as workbooks; returns their list."""
+    report = publish_month_to_date(inputs, output, run_date)
+
+    def export(category: str) -> DataFrame:
+        name = snake_case(category)
+        written = export_workbooks(report.where(F.col("broad_cat") == category), f"{output}/{name}_workbooks", name)
+        return written.select(F.lit(category).alias("broad_cat"), "*")
+
+    return stack(map(export, BROAD_CATEGORIES))
+
+
 def export_daily_actuals(inputs: Inputs, output: str) -> DataFrame:
     """Export the daily actuals to ``daily_actuals_workbooks`` and return control totals read back from each file."""
     folder = f"{output}/daily_actuals_workbooks"

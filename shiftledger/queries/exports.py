@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shiftledger.analytics import changes, export_checks
 from shiftledger.operators import cleaning, snapshots
-from shiftledger.operators.relational import spread_if_small
 from shiftledger.plans import loading
 from shiftledger.plans.corrections import apply_corrections
 from shiftledger.plans.daily_run import describe_run, run_daily
@@ -20,20 +19,34 @@ from shiftledger.sources.inputs import Inputs
 from shiftledger.storage.scratch import materialize, scratch_folder
 
 
+def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of the export archive with the date in its name and whether it may be loaded."""
+    inputs = Inputs(spark, data_dir)
+    eligible = snapshots.is_eligible(F.col("file_path"), inputs.rules.excluded_exports).alias("eligible")
+    return snapshots.export_files(inputs.exports).select("file_path", "file_date", eligible, "line_count")
+
+
+def eligible_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the archive without dummy files, month-end copies and retired years."""
+    return Inputs(spark, data_dir).eligible_exports
+
+
 def recent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest daily exports of the archive, ranked."""
-    return snapshots.recent_snapshots(Inputs(spark, data_dir).exports)
+    inputs = Inputs(spark, data_dir)
+    return snapshots.recent_snapshots(inputs.eligible_exports, inputs.rules.recent_exports)
 
 
 def clean_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line with its dates, times and numbers typed."""
-    return cleaning.clean_timecards(spread_if_small(Inputs(spark, data_dir).exports))
+    return cleaning.clean_timecards(cleaning.look_up_dates_and_times(Inputs(spark, data_dir).exports))
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """All export lines numbered by work date and then by arrival."""
-    numbered = cleaning.sort_by_date(clean_timecards(spark, data_dir).select("line_id", WORK_DATE, "employee_id", HOURS))
-    return numbered.select("line_id", "sort_no", WORK_DATE, "employee_id", HOURS)
+    lines = cleaning.clean_timecards(cleaning.look_up_work_dates(Inputs(spark, data_dir).exports))
+    shown = [WORK_DATE, "employee_id", HOURS]
+    return cleaning.sort_by_date(lines.select("line_id", *shown)).select("line_id", "sort_no", *shown)
 
 
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,29 +63,37 @@ def export_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_employee_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee-days that have fallen between the history and the latest exports."""
     inputs = Inputs(spark, data_dir)
-    return export_checks.lost_employee_days(inputs.history, inputs.exports)
+    return export_checks.lost_employee_days(inputs.history, inputs.eligible_exports, inputs.rules.recent_exports)
 
 
 def export_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days timecards take to first reach an export."""
-    return export_checks.arrival_lag(Inputs(spark, data_dir).exports)
+    return export_checks.arrival_lag(Inputs(spark, data_dir).eligible_exports)
 
 
 def employee_day_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each employee-day changed from export to export."""
-    return changes.employee_day_versions(Inputs(spark, data_dir).exports)
+    return changes.employee_day_versions(Inputs(spark, data_dir).eligible_exports)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections in the latest exports that the daily refresh ignores because the history wins."""
     inputs = Inputs(spark, data_dir)
-    return changes.ignored_corrections(inputs.history, inputs.exports)
+    return changes.ignored_corrections(inputs.history, inputs.eligible_exports, inputs.rules.recent_exports)
 
 
 def actuals_restatement(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The daily actuals that were added, changed or removed since the run of a week earlier."""
-    inputs, last_week = Inputs(spark, data_dir), run_date - timedelta(weeks=1)
-    return changes.actuals_restatement(inputs.history, inputs.exports, inputs.lookups, last_week, run_date)
+    inputs = Inputs(spark, data_dir)
+    return changes.actuals_restatement(
+        inputs.history,
+        inputs.eligible_exports,
+        inputs.lookups,
+        old_run=run_date - timedelta(weeks=1),
+        new_run=run_date,
+        count=inputs.rules.recent_exports,
+        skip_nulls=inputs.rules.skip_null_hours,
+    )
 
 
 def corrected_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +104,7 @@ def corrected_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_actuals(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The stored daily actuals after catching up with the whole archive, in order of arrival, over several runs."""
     inputs, output = Inputs(spark, data_dir), scratch_folder(spark, "incremental")
-    files = snapshots.eligible_exports(inputs.exports).groupBy("file_path").agg(F.min("line_id").alias("arrival"))
+    files = inputs.eligible_exports.groupBy("file_path").agg(F.min("line_id").alias("arrival"))
     files = materialize(files, "arrivals")
     for latest in files.approxQuantile("arrival", [run / runs for run in range(1, runs)], 0.01):
         arrived = files.where(F.col("arrival") <= latest)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import year_month
+from shiftledger.operators.cleaning import clean_numbers
+from shiftledger.operators.sizing import spread_if_small
 from shiftledger.plans import loading, publishing
 from shiftledger.queries import DEFAULT_RUN_DATE
-from shiftledger.schemas import TIMECARD_HISTORY, WORK_DATE
+from shiftledger.schemas import EXPORT_FIELDS, TIMECARD_HISTORY, WORK_DATE
 from shiftledger.sinks.csv_files import RUN_STAMP, read_csv, write_csv
 from shiftledger.sources import dropped_csv, workbooks
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.intake import check_intake
-from shiftledger.sources.share import EXPORT
+from shiftledger.sources.share import EXPORT, WORKBOOK
 from shiftledger.storage.scratch import scratch_folder
 
 
@@ -50,6 +52,12 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_cells(loading.load_workbooks(Inputs(spark, data_dir), scratch_folder(spark, "workbooks")))
 
 
+def workbook_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all month-end workbooks with the same number types in every file, and dates still as written."""
+    blocks = workbooks.decode_workbooks(Inputs(spark, data_dir).share.contents(WORKBOOK))
+    return clean_numbers(workbooks.workbook_records(blocks, EXPORT_FIELDS))
+
+
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned timecard history that the month-end workbooks hold."""
     return loading.backfill_history(Inputs(spark, data_dir), scratch_folder(spark, "backfill"))
@@ -58,7 +66,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as the next job sees it after a hand-over as CSV."""
     folder = scratch_folder(spark, "history-csv")
-    write_csv(Inputs(spark, data_dir).history, folder)
+    write_csv(spread_if_small(Inputs(spark, data_dir).history), folder)
     return read_csv(spark, folder, TIMECARD_HISTORY)
 
 
@@ -74,3 +82,9 @@ def dated_copy_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 def exported_workbook_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each station's workbook holds after an export of the daily actuals."""
     return publishing.export_daily_actuals(Inputs(spark, data_dir), scratch_folder(spark, "actuals-export"))
+
+
+def category_workbooks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The rows in each station's workbook after an export of the worked, unworked and training reports."""
+    output = scratch_folder(spark, "category-export")
+    return publishing.export_month_to_date(Inputs(spark, data_dir), output, run_date).drop("file_name")

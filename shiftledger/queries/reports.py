@@ -38,7 +38,7 @@ def workgroup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_report(spark: SparkSession, data_dir: str, run_date: date = date(2024, 12, 31)) -> DataFrame:
     """Exact hours against the forecast on every calendar day of twelve months of the history."""
     inputs = Inputs(spark, data_dir)
-    period = Period.rolling_months(run_date)
+    period = Period.rolling_months(run_date, inputs.rules.report_months)
     return reports.calendar_report(derived.classified(inputs), derived.forecast_rates(inputs), period)
 
 
@@ -66,12 +66,12 @@ def actuals_in_forecast_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hours_forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours forecasts with one row per month, under timecard labels."""
-    return forecasts.hours_forecast_long(Inputs(spark, data_dir).hours_sheets)
+    return derived.hours_forecast_cells(Inputs(spark, data_dir))
 
 
 def overtime_forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overtime forecasts with one row per month, each job under its department."""
-    return forecasts.overtime_forecast_long(Inputs(spark, data_dir).overtime_sheets)
+    return derived.overtime_forecast_cells(Inputs(spark, data_dir))
 
 
 def daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,6 @@ def daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered row per flight leg that has a captain."""
-    return flights.number_legs(flights.crew_records(Inputs(spark, data_dir).flights))
+    inputs = Inputs(spark, data_dir)
+    records = flights.crew_records(inputs.flights, inputs.rules.flights_after, inputs.rules.crew_position)
+    return flights.number_legs(records)

@@ -1,3 +1,4 @@
+-- Monthly actuals in twelve month columns.
 SELECT * FROM (
   SELECT year(work_summary_work_date)::INTEGER AS work_year, station, department, as_task_bins,
     'hours_' || lower(strftime(work_summary_work_date, '%b')) AS heading, actual_hours

@@ -1,3 +1,4 @@
+-- The cells that differ between the runs of two dates.
 WITH keyed AS (
   SELECT run, struct_pack(work_summary_work_date, as_task_bins, broad_cat, station, department) AS cell, actual_hours
   FROM merged_actuals

@@ -1,3 +1,4 @@
+-- Every daily actual beside its forecast rate.
 SELECT a.*, f.forecast_hours
 FROM total_overtime a
 LEFT JOIN daily_forecast f

@@ -1,3 +1,4 @@
+-- Each employee's runs of days with one cost centre and title.
 WITH assigned AS (
   SELECT employee_id, work_summary_work_date AS worked_on, dept, job_desc
   FROM timecard_history

@@ -1,3 +1,4 @@
+-- The twenty employee-days with the lowest tickets per station and month.
 WITH units AS (
   SELECT station, strftime(work_summary_work_date, '%Y-%m') AS year_month, employee_id, work_summary_work_date,
     sha256('audit|' || employee_id || '|' || work_summary_work_date) AS ticket,

@@ -1,9 +1,12 @@
+-- Every cell of the run's year, once with its actual and once with its budgeted hours.
 WITH actuals AS (
   SELECT * FROM merged_actuals WHERE run = 'latest'
 ), days AS (
   SELECT DISTINCT work_summary_work_date, year_month FROM actuals WHERE year(work_summary_work_date) = 2025
 ), with_bins AS (
-  SELECT *, unnest((SELECT list(DISTINCT {as_task_bins: as_categories, broad_cat: broad_cat}) FROM hour_bins), recursive := true)
+  SELECT *, unnest(
+    (SELECT list(DISTINCT {as_task_bins: as_categories, broad_cat: broad_cat}) FROM hour_bins), recursive := true
+  )
   FROM days
 ), with_stations AS (
   SELECT *, unnest((SELECT list(DISTINCT station) FROM actuals)) AS station FROM with_bins

@@ -1,3 +1,4 @@
+-- Exact hours against the forecast on every day of 2024.
 WITH series AS (
   SELECT *, unnest(['Regular Hours', 'Sick Leave', 'Training', 'Vacation', 'Total Overtime']) AS as_task_bins
   FROM (SELECT DISTINCT station, department FROM classified_timecards)

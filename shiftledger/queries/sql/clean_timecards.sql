@@ -1,3 +1,4 @@
+-- Export lines with their dates, times and numbers typed.
 WITH trimmed AS (
   SELECT line_id, file_path, dept,
     nullif(nullif(trim(COLUMNS(* EXCLUDE (line_id, file_path, dept)), ' ' || chr(9)), ''), 'NA')

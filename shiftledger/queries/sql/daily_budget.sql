@@ -1,3 +1,4 @@
+-- Budgeted hours per day for each station, department, month and bin.
 WITH squished AS (
   SELECT *, trim(regexp_replace(budget_month, '[\s\pZ\x0b\x85]+', ' ', 'g')) AS written
   FROM labor_budget

@@ -1,3 +1,4 @@
+-- Daily actuals over five median absolute deviations from their weekday's median.
 WITH centred AS (
   SELECT * EXCLUDE (year_month), median(actual_hours) OVER (
     PARTITION BY station, department, as_task_bins, broad_cat, isodow(work_summary_work_date)

@@ -1,3 +1,4 @@
+-- Worked hours per departure for each day and station.
 WITH worked AS (
   SELECT work_summary_work_date, station, sum(work_detail_hours) AS total
   FROM classified_timecards

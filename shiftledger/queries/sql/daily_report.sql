@@ -1,18 +1,5 @@
-SELECT c.work_summary_work_date,
-  CASE as_task_bins
-    WHEN 'Regular Hours' THEN 'Regular' WHEN 'Overtime 1.5' THEN 'OT 1.5' WHEN 'Overtime 2.0' THEN 'OT 2.0'
-    WHEN 'Total Overtime' THEN 'Total OT' WHEN 'Sick Leave' THEN 'Sick' ELSE as_task_bins
-  END AS as_task_bins,
-  c.station, department, broad_cat, year_month, coalesce(actual_hours, 0) AS actual_hours,
-  CASE
-    WHEN c.as_task_bins IN (
-      'All Other', 'Holiday Not Worked', 'Holiday Worked', 'Overtime 1.5', 'Overtime 2.0',
-      'Trainers', 'Coaches', 'Schedulers'
-    ) THEN NULL
-    WHEN has_actuals OR c.as_task_bins = 'Training' THEN coalesce(rate, 0)
-    ELSE 0
-  END AS forecast_hours,
-  DATE '2025-02-15' AS date_data, dep_flights_per_day
-FROM report_cells c
+-- The daily report: its finished cells with the run date and the station's departures.
+SELECT c.*, DATE '2025-02-15' AS date_data, dep_flights_per_day
+FROM captioned_cells c
 LEFT JOIN daily_departures d
   ON c.work_summary_work_date = d.work_summary_work_date AND c.station IS NOT DISTINCT FROM d.station

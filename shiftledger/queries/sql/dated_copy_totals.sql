@@ -1,3 +1,4 @@
+-- Monthly totals of the history under each of two run stamps.
 SELECT unnest(['20250214', '20250215']) AS run_stamp, *
 FROM (
   SELECT strftime(work_summary_work_date, '%Y-%m') AS year_month, count(*) AS line_count,

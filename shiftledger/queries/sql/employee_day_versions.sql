@@ -1,3 +1,4 @@
+-- The successive contents of each employee-day in the dated exports.
 WITH copies AS (
   SELECT employee_id, work_summary_work_date, file_path, file_date, priority,
     list_sort(list([hour_type_name, time_code_name, dept::VARCHAR, work_detail_hours::VARCHAR])) AS content,

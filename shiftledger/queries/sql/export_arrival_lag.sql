@@ -1,3 +1,4 @@
+-- Employee-days by how many days they took to reach an export.
 SELECT lag_days, count(*) AS employee_days,
   sum(count(*)) OVER (ORDER BY lag_days) / sum(count(*)) OVER () AS cumulative_share
 FROM (

@@ -1,3 +1,4 @@
+-- Export lines with each of their faults.
 SELECT line_id, unnest(list_filter([
     if(employee_id IS NULL, 'no_employee', NULL),
     if(work_summary_work_date IS NULL, 'no_work_date', NULL),

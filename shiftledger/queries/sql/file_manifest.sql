@@ -1,3 +1,4 @@
+-- The files of the share with their kind, date and size.
 SELECT file_path, string_split(file_path, '/')[-1] AS file_name,
   CASE
     WHEN file_path IN ('month_end/final/' || file_name, 'month_end/final/archive/' || file_name)

@@ -1,3 +1,4 @@
+-- Each forecast cell with its status and the figures of its group.
 SELECT *,
   CASE
     WHEN monthly_hours IS NOT NULL THEN 'used'

@@ -1,3 +1,4 @@
+-- The months in which a team used up a forecast.
 WITH running AS (
   SELECT f.*, work_summary_work_date, work_detail_hours, sum(work_detail_hours) OVER (
     PARTITION BY f.year_month, f.station, f.department, f.as_task_bins ORDER BY work_summary_work_date

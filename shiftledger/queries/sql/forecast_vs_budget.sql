@@ -1,3 +1,4 @@
+-- Daily forecast rates beside daily budget rates.
 SELECT coalesce(b.year_month, f.year_month) AS year_month, coalesce(b.station, f.station) AS station,
   coalesce(b.department, f.department) AS department, coalesce(b.as_task_bins, f.as_task_bins) AS as_task_bins,
   b.forecast_hours AS budget_hours, f.forecast_hours,

@@ -1,3 +1,4 @@
+-- The history with what a trip through CSV changes.
 WITH tidied AS (
   SELECT work_summary_work_date, work_detail_hours, dept, project_code, date_trunc('second', COLUMNS('_time$')),
     nullif(nullif(trim(COLUMNS('employee_id|year_month|_name$|job_desc'), ' ' || chr(9)), ''), 'NA')

@@ -1,3 +1,4 @@
+-- Minutes worked and people present per team and clock hour.
 SELECT station, department, hour_start,
   sum(epoch_us(least(ends, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(starts, hour_start))) / 60e6
     AS staff_minutes,

@@ -1,3 +1,4 @@
+-- The hours forecasts with one row per month, under timecard labels.
 WITH cells AS (
   SELECT station, department, category, strptime(heading, 'x%y_%b') AS first_day, raw_value
   FROM hours_forecast_2024 UNPIVOT INCLUDE NULLS (raw_value FOR heading IN (COLUMNS('^x24_')))
@@ -5,16 +6,10 @@ WITH cells AS (
   SELECT station, department, category, strptime(heading, '%b_%y'), raw_value
   FROM hours_forecast_2025 UNPIVOT INCLUDE NULLS (raw_value FOR heading IN (COLUMNS('_25$')))
 )
-SELECT station,
-  CASE department
-    WHEN 'Wt/Bal' THEN 'WEIGHT' WHEN 'LS' THEN 'LINE SERVICEMAN' WHEN 'Cabin' THEN 'CLEANER'
-    WHEN 'CSA' THEN 'GS' WHEN 'CSR' THEN 'GS' WHEN 'Ramp' THEN 'RAMP' ELSE department
-  END AS department,
-  CASE category
-    WHEN 'Sick Hours' THEN 'Sick Leave' WHEN 'Total Hours' THEN 'Regular Hours' WHEN 'Cabin' THEN 'Cleaner'
-    ELSE category
-  END AS as_task_bins,
+SELECT station, l.department, as_task_bins,
   strftime(first_day, '%Y-%m') AS year_month, day(last_day(first_day))::INTEGER AS days_in_month, raw_value,
   TRY_CAST(regexp_extract(replace(trim(raw_value, ' ' || chr(9)), ',', ''), '^[0-9]+$') AS INTEGER)::BIGINT
     AS monthly_hours
-FROM cells
+FROM cells c
+JOIN (SELECT DISTINCT * EXCLUDE (station) FROM planner_labels) l
+  ON c.department IS NOT DISTINCT FROM department_label AND c.category IS NOT DISTINCT FROM category_label

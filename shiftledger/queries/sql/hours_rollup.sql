@@ -1,3 +1,4 @@
+-- Lines, hours and headcount at every depth of the drill-down.
 SELECT (5 - bit_count(grouping(year_month, station, department, broad_cat, as_task_bins)))::INTEGER AS depth,
   year_month, station, department, broad_cat, as_task_bins, count(*) AS line_count,
   coalesce(sum(work_detail_hours), 0)::DECIMAL(28, 6) AS hours, count(DISTINCT employee_id) AS employees

@@ -1,3 +1,4 @@
+-- Hours by code on which the best recent export disagrees with the history.
 WITH shared AS (
   SELECT DISTINCT employee_id, work_summary_work_date, source_file
   FROM best_export_lines

@@ -1,3 +1,4 @@
+-- Cost centres with the lowest one that they are linked to through shared staff.
 WITH RECURSIVE postings AS (
   SELECT DISTINCT employee_id, dept FROM timecard_history WHERE dept IS NOT NULL
 ), homes AS (

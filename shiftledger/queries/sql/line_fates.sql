@@ -1,3 +1,4 @@
+-- Lines and hours per month by the step of classification that drops them.
 SELECT *, line_count / sum(line_count) OVER (PARTITION BY year_month) AS line_share
 FROM (
   SELECT strftime(work_summary_work_date, '%Y-%m') AS year_month,

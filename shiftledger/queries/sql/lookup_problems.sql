@@ -1,3 +1,4 @@
+-- Lookup keys that are repeated, null or lead nowhere.
 WITH entries (lookup, key_1, key_2, has_null, has_target) AS (
   SELECT 'time_codes', hour_type_name, time_code_name, hour_type_name IS NULL OR time_code_name IS NULL,
     EXISTS (SELECT 1 FROM hour_bins b WHERE b.bin_key IS NOT DISTINCT FROM c.as_code_key)
@@ -7,7 +8,8 @@ WITH entries (lookup, key_1, key_2, has_null, has_target) AS (
   UNION ALL
   SELECT 'stations', dept_name::VARCHAR, NULL, dept_name IS NULL, station IS NOT NULL FROM stations
 )
-SELECT lookup, 'repeated_key' AS problem, key_1, key_2, count(*) AS row_count FROM entries GROUP BY ALL HAVING count(*) > 1
+SELECT lookup, 'repeated_key' AS problem, key_1, key_2, count(*) AS row_count
+FROM entries GROUP BY ALL HAVING count(*) > 1
 UNION ALL
 SELECT lookup, 'null_key', key_1, key_2, count(*) FROM entries WHERE has_null GROUP BY ALL
 UNION ALL

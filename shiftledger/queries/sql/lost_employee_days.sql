@@ -1,3 +1,4 @@
+-- Employee-days that only exports older than the latest 45 hold.
 SELECT employee_id, work_summary_work_date, source_file, count(*) AS line_count,
   coalesce(sum(work_detail_hours), 0)::DECIMAL(28, 6) AS hours
 FROM unstored_export_lines

@@ -1,3 +1,4 @@
+-- Where the running month will end against its forecast.
 WITH spent AS (
   SELECT station, department, as_task_bins, forecast_hours AS rate, (
     SELECT coalesce(sum(actual_hours), 0)::BIGINT FROM current_actuals a

@@ -1,3 +1,4 @@
+-- The daily report by measure, with running totals and the over-forecast flag.
 WITH measures AS (
   SELECT * EXCLUDE (actual_hours, forecast_hours),
     unnest(['Actual Hours', 'Forecast Hours']) AS actual_vs_forecast,

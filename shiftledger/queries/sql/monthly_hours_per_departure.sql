@@ -1,3 +1,4 @@
+-- Worked hours per departure for each month and team, and for the network.
 WITH teams AS (
   SELECT strftime(work_summary_work_date, '%Y-%m') AS year_month, station, department,
     coalesce(sum(work_detail_hours), 0)::DECIMAL(28, 6) AS worked_hours

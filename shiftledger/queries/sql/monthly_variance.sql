@@ -1,3 +1,4 @@
+-- Monthly actual against forecast hours, including either without the other.
 WITH sides AS (
   SELECT *, 'actual_only' AS side FROM total_overtime
   WHERE year_month IS NOT NULL

@@ -1,3 +1,4 @@
+-- The overtime forecasts with one row per month, each job under its department.
 WITH cells AS (
   SELECT station, job_desc, job_key, strptime(heading, '%b_%Y') AS first_day, raw_value
   FROM overtime_forecast_2024 UNPIVOT INCLUDE NULLS (raw_value FOR heading IN (COLUMNS('_2024$')))
@@ -5,18 +6,10 @@ WITH cells AS (
   SELECT station, job_desc, job_key, strptime(heading, '%b_%y'), raw_value
   FROM overtime_forecast_2025 UNPIVOT INCLUDE NULLS (raw_value FOR heading IN (COLUMNS('_25$')))
 )
-SELECT station,
-  CASE
-    WHEN job_key IS NULL THEN NULL
-    WHEN job_key = 'QHNK700200R6P' THEN 'GS'
-    WHEN contains(job_desc, 'Line') THEN 'LINE SERVICEMAN'
-    WHEN contains(job_desc, 'Weight') THEN 'WEIGHT'
-    WHEN regexp_matches(job_desc, 'CSR|Customer|Agent/Specialist') THEN 'GS'
-    WHEN contains(job_desc, 'Cleaner') THEN 'CLEANER'
-    WHEN contains(job_desc, 'Ramp') THEN 'RAMP'
-  END AS department,
-  'Total Overtime' AS as_task_bins,
+SELECT station, department, 'Total Overtime' AS as_task_bins,
   strftime(first_day, '%Y-%m') AS year_month, day(last_day(first_day))::INTEGER AS days_in_month, raw_value,
   TRY_CAST(regexp_extract(replace(trim(raw_value, ' ' || chr(9)), ',', ''), '^[0-9]+$') AS INTEGER)::BIGINT
     AS monthly_hours
-FROM cells
+FROM cells c
+JOIN (SELECT DISTINCT job_desc, job_key, department FROM planned_job_departments) j
+  ON c.job_desc IS NOT DISTINCT FROM j.job_desc AND c.job_key IS NOT DISTINCT FROM j.job_key

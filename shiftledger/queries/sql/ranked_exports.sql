@@ -1,11 +1,5 @@
 -- All eligible export files, best first.
 SELECT file_path, file_date, row_number() OVER (ORDER BY file_date DESC NULLS LAST, file_path)::INTEGER AS priority,
   line_count
-FROM (
-  SELECT file_path, try_strptime(regexp_extract(file_path, '_(\d{8})\.csv$', 1), '%Y%m%d')::DATE AS file_date,
-    count(*) AS line_count
-  FROM timecard_exports
-  WHERE file_path LIKE '%.csv' AND file_path NOT LIKE '%Fake Data.csv'
-    AND file_path NOT LIKE '%EOM Archive%' AND file_path NOT LIKE '%/2022/%'
-  GROUP BY file_path
-)
+FROM archive_files
+WHERE eligible

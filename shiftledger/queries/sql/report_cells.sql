@@ -4,7 +4,9 @@ WITH days AS (
   FROM current_actuals
   WHERE work_summary_work_date BETWEEN DATE '2024-03-01' AND DATE '2025-02-28'
 ), with_bins AS (
-  SELECT *, unnest((SELECT list(DISTINCT {as_task_bins: as_categories, broad_cat: broad_cat}) FROM hour_bins), recursive := true)
+  SELECT *, unnest(
+    (SELECT list(DISTINCT {as_task_bins: as_categories, broad_cat: broad_cat}) FROM hour_bins), recursive := true
+  )
   FROM days
 ), with_stations AS (
   SELECT *, unnest((SELECT list(DISTINCT station) FROM current_actuals)) AS station FROM with_bins

@@ -1,3 +1,4 @@
+-- Control totals of the five stages of a daily run that took two attempts.
 SELECT 'merge' AS stage, 1 AS stage_no, 1 AS attempt, count(*) AS row_count,
   coalesce(sum(work_detail_hours), 0)::DECIMAL(28, 6) AS total
 FROM merged_timecards

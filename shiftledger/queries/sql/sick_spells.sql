@@ -1,3 +1,4 @@
+-- Each employee's runs of sick days.
 WITH recorded AS (
   SELECT employee_id, work_summary_work_date AS worked_on,
     coalesce(sum(work_detail_hours) FILTER (as_task_bins = 'Sick Leave'), 0) AS sick

@@ -1,3 +1,4 @@
+-- The people on the clock at each scheduled departure.
 WITH departures AS (
   SELECT departing_city AS station,
     sched_departure_date + try_strptime(lpad(replace(sched_departure_time_raw, ':', ''), 4, '0'), '%H%M')::TIME

@@ -1,3 +1,4 @@
+-- Each team's least-squares fit of daily hours on departures.
 WITH observations AS (
   SELECT station, department, work_summary_work_date, dep_flights_per_day AS x, sum(work_detail_hours)::DOUBLE AS y
   FROM classified_timecards

@@ -1,3 +1,4 @@
+-- The ten employees with the most overtime per station and month.
 WITH people AS (
   SELECT strftime(work_summary_work_date, '%Y-%m') AS year_month, station, employee_id,
     sum(work_detail_hours)::DECIMAL(28, 6) AS overtime_hours

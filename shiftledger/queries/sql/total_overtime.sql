@@ -1,3 +1,4 @@
+-- The daily actuals with the subtotal of the overtime bins.
 SELECT * FROM daily_actuals WHERE as_task_bins <> 'Total Overtime'
 UNION ALL
 SELECT work_summary_work_date, year_month, 'Total Overtime', broad_cat, station, department,

@@ -1,3 +1,4 @@
+-- Overtime as a share of the hours worked in the trailing 28 days.
 SELECT DISTINCT station, department, work_summary_work_date,
   coalesce(sum(work_detail_hours) OVER recent, 0)::DECIMAL(28, 6) AS worked_hours,
   coalesce(sum(work_detail_hours) FILTER (as_task_bins IN ('Overtime 1.5', 'Overtime 2.0')) OVER recent, 0)

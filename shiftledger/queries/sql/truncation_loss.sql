@@ -1,3 +1,4 @@
+-- Logged hours split into those reported, truncated away and wiped out by nulls.
 SELECT year_month, station, department, sum(logged)::DECIMAL(28, 6) AS logged_hours,
   sum(if(is_whole, trunc(logged), 0))::BIGINT AS reported_hours, count(*) FILTER (NOT is_whole) AS null_cells,
   sum(if(is_whole, 0, logged))::DECIMAL(28, 6) AS lost_to_nulls,

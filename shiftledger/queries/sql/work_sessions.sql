@@ -1,3 +1,4 @@
+-- Each employee's continuous duty periods.
 WITH spans AS (
   SELECT employee_id, work_detail_start_time AS starts, work_detail_end_time AS ends, work_detail_hours
   FROM worked_lines

@@ -1,3 +1,4 @@
+-- Each month's hours and year to date beside the same a year earlier.
 WITH totals AS (
   SELECT year_month, year(work_summary_work_date) AS y, month(work_summary_work_date) AS m,
     station, department, as_task_bins, coalesce(sum(actual_hours), 0)::BIGINT AS hours

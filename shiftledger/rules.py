@@ -1,9 +1,14 @@
-"""Business rules: the names, labels and thresholds that jobs use unless given others."""
+"""Business rules: the names, labels and thresholds that jobs use, and :class:`Rules` for changing them."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import tomllib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from typing import Literal
+
+from shiftledger.errors import InputError
 
 
 @dataclass(frozen=True)
@@ -11,8 +16,12 @@ class TitleRule:
     """Gives a department to job titles that contain, or equal, one of some texts. Case matters."""
 
     department: str
-    contains: tuple[str, ...] = ()
-    equals: tuple[str, ...] = ()
+    contains: Sequence[str] = ()
+    equals: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if isinstance(self.contains, str) or isinstance(self.equals, str):
+            raise TypeError(f"the texts of the rule for {self.department} must be given as a list")
 
 
 # Departments by job title, as the time clock spells titles. The last rule that fits wins.
@@ -107,3 +116,48 @@ WORKGROUP_EXCLUDED_CODES = ("CHIEF",)
 # Departures are counted from the records of this crew position, after this day.
 CAPTAIN = "CA"
 FLIGHTS_AFTER = date(2022, 12, 31)
+
+
+@dataclass(frozen=True)
+class Rules:
+    """What a site may set otherwise. The defaults give the reports as they have always been."""
+
+    timecard_titles: Sequence[TitleRule] = TIMECARD_TITLE_RULES
+    forecast_titles: Sequence[TitleRule] = FORECAST_TITLE_RULES
+    job_key_overrides: Mapping[str, str] = field(default_factory=JOB_KEY_OVERRIDES.copy)
+    forecast_departments: Mapping[str, str] = field(default_factory=FORECAST_DEPARTMENT_LABELS.copy)
+    forecast_categories: Mapping[str, str] = field(default_factory=FORECAST_CATEGORY_LABELS.copy)
+    combine_forecasts: Literal["mean", "sum"] = "mean"
+    always_forecast_bins: Sequence[str] = ALWAYS_FORECAST_BINS
+    skip_null_hours: bool = False
+    report_months: int = REPORT_MONTHS
+    workgroup_excluded_codes: Sequence[str] = WORKGROUP_EXCLUDED_CODES
+    recent_exports: int = RECENT_EXPORTS
+    excluded_exports: Sequence[str] = EXCLUDED_EXPORTS
+    extra_timecard_columns: Sequence[str] = ()
+    crew_position: str = CAPTAIN
+    flights_after: date = FLIGHTS_AFTER
+
+    def __post_init__(self) -> None:
+        if self.combine_forecasts not in ("mean", "sum"):
+            raise ValueError("combine_forecasts must be 'mean' or 'sum'")
+        if self.report_months < 1 or self.recent_exports < 0:
+            raise ValueError("report_months must be at least 1, and recent_exports at least 0")
+
+    @classmethod
+    def from_toml(cls, text: str) -> Rules:
+        """Rules from a file that sets any of the fields. A misspelt name or a value of the wrong kind is refused."""
+        try:
+            return cls(**{name: cls._setting(name, value) for name, value in tomllib.loads(text).items()})
+        except (TypeError, ValueError) as error:
+            raise InputError(f"the rules file is not valid: {error}") from error
+
+    @classmethod
+    def _setting(cls, name: str, value: object) -> object:
+        defaults = vars(cls())
+        if name not in defaults:
+            raise ValueError(f"there is no rule {name}; the rules are {', '.join(defaults)}")
+        value = tuple(value) if isinstance(value, list) else value
+        if type(value) is not type(defaults[name]):
+            raise TypeError(f"{name} must be of the same kind as its default, {defaults[name]!r}")
+        return tuple(TitleRule(**rule) for rule in value) if name.endswith("_titles") else value

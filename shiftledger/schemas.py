@@ -100,3 +100,13 @@ FLIGHT_HISTORY = struct(
 
 # The columns that identify a flight leg, whoever crews it.
 LEG_KEY = tuple(name for name in FLIGHT_HISTORY.names if not name.startswith("crew_"))
+
+# Other headers under which hand-kept CSV files carry a declared column.
+HEADER_ALIASES = {"key": "bin_key", "month": "budget_month", "position": "crew_position"}
+# Declared columns that no report needs, and that are null if an input lacks them.
+OPTIONAL_COLUMNS = ("crew_id",)
+
+
+def required_columns(schema: StructType) -> list[str]:
+    """The declared columns without which an input is refused."""
+    return [name for name in schema.names if name not in OPTIONAL_COLUMNS]

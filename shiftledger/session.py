@@ -20,18 +20,31 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CLUSTER_SETTINGS = {
+    # Streams set no watermark, so their state must be able to outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
     # Local files are cheap to open, so small ones are worth splitting over all cores.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
 }
+# A local run, like a cluster, tries a failed task again.
+_LOCAL_TASK_ATTEMPTS = 2
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Join the cluster that submitted the job, or run on ``local_cores`` of this machine."""
     builder = SparkSession.builder.appName("shiftledger").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.master(f"local[{local_cores},{_LOCAL_TASK_ATTEMPTS}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

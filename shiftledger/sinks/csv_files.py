@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftledger.functions.text import NULL_TEXT, clean_text
-from shiftledger.operators.relational import spread_if_small
 
 RUN_STAMP = "run_stamp"
 
@@ -30,7 +29,7 @@ _ROWS_PER_FILE = 1_000_000
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of the folder's last one. Text loses outer spaces and tabs, and is null if empty."""
     texts = {name: clean_text(name) for name, data_type in rows.dtypes if data_type == "string"}
-    writer = spread_if_small(rows).withColumns(texts).write.options(**_DIALECT, **_FORMATS)
+    writer = rows.withColumns(texts).write.options(**_DIALECT, **_FORMATS)
     writer = writer.options(maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
     writer.save(folder, "csv", "overwrite", list(partition_by) or None)
 

@@ -10,20 +10,21 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, NumericType, StructField, TimestampNTZType
 
 from shiftledger import rules
-from shiftledger.functions.dates import MICROS_PER_HOUR, to_micros
-from shiftledger.operators.relational import spread
+from shiftledger.functions.dates import MICROS_PER_DAY, to_micros
+from shiftledger.operators.sizing import spread
 from shiftledger.sinks.xlsx import DATE_STYLE, TIME_STYLE, write_workbook
 from shiftledger.sources.file_tree import list_files
 from shiftledger.storage.files import Location, open_in_task
@@ -47,7 +48,7 @@ def _cell_xml(column: StructField) -> Column:
     if isinstance(kind, DateType):
         opening, value = f'<c s="{DATE_STYLE}"><v>', F.unix_date(value) + _SERIAL_OF_1970
     elif isinstance(kind, TimestampNTZType):
-        opening, value = f'<c s="{TIME_STYLE}"><v>', to_micros(value) / (24 * MICROS_PER_HOUR) + _SERIAL_OF_1970
+        opening, value = f'<c s="{TIME_STYLE}"><v>', to_micros(value) / MICROS_PER_DAY + _SERIAL_OF_1970
     elif isinstance(kind, BooleanType):
         opening, value = '<c t="b"><v>', value.cast("int")
     elif isinstance(kind, (DoubleType, FloatType)):
@@ -60,6 +61,14 @@ def _cell_xml(column: StructField) -> Column:
     return F.coalesce(F.concat(F.lit(opening), value.cast("string"), F.lit(closing)), F.lit("<c/>"))
 
 
+def _group_runs(batch: pa.RecordBatch) -> Iterator[tuple[str | None, pa.Array]]:
+    """The rendered rows of a sorted batch, group by group."""
+    runs = pc.run_end_encode(batch["group"])
+    ends = runs.run_ends.to_pylist()
+    for group, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+        yield group, batch["xml"][start:end]
+
+
 @dataclass(frozen=True)
 class _Export:
     """What the tasks of one export need to know."""
@@ -81,24 +90,24 @@ class _Export:
     def file_pattern(self) -> str:
         return rf"^\Q{self.name}\E-\w*-[0-9a-f]{{16}}\.xlsx\z"
 
-    def publish(self, file_name: str, rows: Iterator[str]) -> int:
+    def publish(self, file_name: str, chunks: Iterable[pa.Array]) -> int:
         system, base = open_in_task(self.folder)
         draft = f"{base}/{self.drafts}/{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
-            count = write_workbook(stream, self.header, rows, self.rows_per_sheet)
+            count = write_workbook(stream, self.header, chunks, self.rows_per_sheet)
         system.move(draft, f"{base}/{file_name}")
         return count
 
     def write_groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["group"].to_pylist(), batch["xml"].to_pylist()))
-        for group, members in groupby(rows, itemgetter(0)):
-            count = self.publish(self.file_name(group), map(itemgetter(1), members))
+        runs = (run for batch in batches for run in _group_runs(batch))
+        for group, members in groupby(runs, itemgetter(0)):
+            count = self.publish(self.file_name(group), (xml for _, xml in members))
             yield pa.record_batch([[group], [self.file_name(group)], [count]], schema=_WRITTEN)
 
     def write_empty(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_name in batch["file_name"].to_pylist():
-                self.publish(file_name, iter(()))
+                self.publish(file_name, [])
             yield batch
 
 

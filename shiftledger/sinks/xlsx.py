@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import chain, islice
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from zipfile import ZIP_DEFLATED, ZipFile
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 DATE_STYLE, TIME_STYLE = 1, 2
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -23,29 +28,50 @@ _STYLES = (
     "</cellXfs></styleSheet>"
 )
 # XML cannot carry these characters; the format spells them _xHHHH_.
-_UNWRITABLE = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
-_ROWS_PER_WRITE = 2_000
+_UNWRITABLE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]")
 
 
-def write_workbook(stream: BinaryIO, header: str, rows: Iterator[str], rows_per_sheet: int) -> int:
-    """Stream rows into as many sheets as they need, each under the header, and return how many there were."""
+def write_workbook(stream: BinaryIO, header: str, chunks: Iterable[pa.Array], rows_per_sheet: int) -> int:
+    """Stream chunks of rows into as many sheets as they need, each under the header, and count the rows."""
     with ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=1) as package:
-        counts = [_write_sheet(package, 1, header, islice(rows, rows_per_sheet))]
-        for overflow in rows:
-            further = chain([overflow], islice(rows, rows_per_sheet - 1))
-            counts.append(_write_sheet(package, len(counts) + 1, header, further))
+        counts = [
+            _write_sheet(package, sheet_no, header, (chunk for _, chunk in numbered))
+            for sheet_no, numbered in groupby(_with_sheet_no(chunks, rows_per_sheet), itemgetter(0))
+        ]
+        if not counts:
+            counts.append(_write_sheet(package, 1, header, []))
         for name, xml in _other_parts(len(counts)).items():
             package.writestr(name, _PROLOG + xml)
     return sum(counts)
 
 
-def _write_sheet(package: ZipFile, sheet_no: int, header: str, rows: Iterator[str]) -> int:
+def _with_sheet_no(chunks: Iterable[pa.Array], rows_per_sheet: int) -> Iterator[tuple[int, pa.Array]]:
+    """Cut chunks where a sheet is full."""
+    row_count = 0
+    for chunk in chunks:
+        while len(chunk):
+            full_sheets, used = divmod(row_count, rows_per_sheet)
+            fitting, chunk = chunk[: rows_per_sheet - used], chunk[rows_per_sheet - used :]
+            row_count += len(fitting)
+            yield full_sheets + 1, fitting
+
+
+def _as_bytes(chunk: pa.Array) -> bytes:
+    """Join rows without making a Python string of each. Printable ASCII, the usual case, needs no second look."""
+    one_list = pa.ListArray.from_arrays([0, len(chunk)], chunk.cast(pa.binary()))
+    joined = pc.binary_join(one_list, b"")[0].as_py()
+    if np.frombuffer(joined, np.int8).min() >= ord(" "):
+        return joined
+    return _UNWRITABLE.sub(lambda found: f"_x{ord(found[0]):04X}_", joined.decode(errors="replace")).encode()
+
+
+def _write_sheet(package: ZipFile, sheet_no: int, header: str, chunks: Iterable[pa.Array]) -> int:
     count = 0
     with package.open(f"xl/worksheets/sheet{sheet_no}.xml", "w") as part:
         part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}">'.encode())
         part.write(f'<sheetFormatPr defaultColWidth="22" defaultRowHeight="15"/><sheetData>{header}'.encode())
-        while chunk := list(islice(rows, _ROWS_PER_WRITE)):
-            part.write(_UNWRITABLE.sub(lambda found: f"_x{ord(found[0]):04X}_", "".join(chunk)).encode())
+        for chunk in chunks:
+            part.write(_as_bytes(chunk))
             count += len(chunk)
         part.write(b"</sheetData></worksheet>")
     return count

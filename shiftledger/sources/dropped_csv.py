@@ -48,7 +48,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
     Files are UTF-8 with LF or CRLF line ends. Invalid bytes are replaced and empty lines are skipped.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), r"^﻿|\r(?=\n)", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), r"^\uFEFF|\r(?=\n)", "")
     split = files.select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     headed = split.select(
         "file_path",
@@ -81,7 +81,7 @@ def _column_widths(files: DataFrame) -> DataFrame:
     """Every column of every file, with the place in ``_TYPES_BY_WIDTH`` of the type that holds all its values."""
 
     def widen(width: Column, field: Column) -> Column:
-        is_number = clean_text(field).rlike(PLAIN_NUMBER)
+        is_number = clean_text(field).rlike(rf"^{PLAIN_NUMBER}\z")
         return F.greatest(width, F.when(is_number, 1).when(~is_number, 2))
 
     widths = F.aggregate(

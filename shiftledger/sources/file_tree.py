@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
-from shiftledger.operators.relational import spread
+from shiftledger.operators.sizing import spread
 from shiftledger.storage.files import Location, open_in_task
 
 _ENTRIES = "file_path string, size_bytes long"

@@ -8,73 +8,80 @@ be read from their start.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
-from shiftledger.functions.text import base_name, clean_text
+from shiftledger.functions.text import clean_text
 from shiftledger.operators.relational import require_columns, stack
 from shiftledger.sources.dropped_csv import read_records, split_files
 from shiftledger.sources.file_tree import list_files, load_files
 from shiftledger.storage.files import Location
 
 MAX_FILES = 1_000_000
-_HEADER_BYTES = 256 * 1024
+_HEADER_BYTES = 64 * 1024
 
 
 def _is_csv(path: Column) -> Column:
-    return path.endswith(".csv")
+    """Whether a path is that of a CSV file, other than one that a Spark job has not finished writing."""
+    return path.endswith(".csv") & ~path.contains("/_temporary/")
 
 
 def read_headed_csv(
-    spark: SparkSession, location: str, required: Sequence[str] = (), chosen: Callable[[Column], Column] = _is_csv
+    spark: SparkSession,
+    location: str,
+    required: Sequence[str] = (),
+    chosen: Callable[[Column], Column] = _is_csv,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One file, or the ``chosen`` files of a folder tree, as text columns under snake_case names.
 
     Values lose outer spaces and tabs, and are null if empty, ``NA`` or absent from their file.
-    ``file_path`` starts with the location's own name. Any file without a ``required`` column stops the job.
+    ``file_path`` starts with the location's own name. ``aliases`` rename a file's column unless it
+    has one of the new name. Any file that then lacks a ``required`` column stops the job.
     """
     parent, _, name = Location(spark, location).qualified().rpartition("/")
-    if name.endswith(".csv") and Location(spark, location).child_names() == [name]:
-        files = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path"))
-    else:
+    if Location(spark, location).is_folder():
         files = list_files(spark, location).select(F.concat(F.lit(f"{name}/"), "file_path").alias("file_path"))
-    layouts = _paths_by_header(files.where(chosen(F.col("file_path"))), parent)
-    if not layouts:
+    else:
+        files = _as_listing(spark, [name])
+    headers = _headers(files.where(chosen(F.col("file_path"))), parent)
+    if not headers:
         raise InputError(f"{location} holds no headed CSV file")
-    for columns, paths in layouts.items():
-        require_columns(columns, required, paths[0])
-
-    everything = [path for paths in layouts.values() for path in paths]
-    hidden = {path for path in everything if path.rpartition("/")[2].startswith(("_", "."))}
-    multi_line = _with_quoted_line_breaks(spark, parent, [path for path in everything if path not in hidden])
-    scans = [
-        _scan(spark, parent, group, columns, whole_files)
-        for columns, paths in layouts.items()
-        for whole_files in (False, True)
-        if (group := [path for path in paths if path not in hidden and (path in multi_line) == whole_files])
-    ]
-    if hidden:
-        # Spark's CSV source passes over these names even when it is asked for them.
-        passed_over = files.where(chosen(F.col("file_path")) & base_name("file_path").rlike("^[_.]"))
-        columns = list(dict.fromkeys(column for layout in layouts for column in layout))
-        scans.append(read_records(load_files(passed_over, parent), columns).drop("record_no").toDF("file_path", *columns))
+
+    multi_line = _with_quoted_line_breaks(spark, parent, [path for path in headers if not _is_hidden(path)])
+    groups = defaultdict(list)
+    for path, columns in headers.items():
+        groups[columns, _is_hidden(path), path in multi_line].append(path)
+
+    scans = []
+    for (columns, hidden, whole_files), paths in groups.items():
+        scan = _load(spark, parent, paths, columns) if hidden else _scan(spark, parent, paths, columns, whole_files)
+        scan = scan.withColumnsRenamed({old: new for old, new in (aliases or {}).items() if new not in columns})
+        require_columns(scan.columns, required, paths[0])
+        scans.append(scan)
     return stack(scans, fill_missing=True)
 
 
-def _paths_by_header(files: DataFrame, parent: str) -> dict[tuple[str, ...], list[str]]:
-    """Only paths are gathered here, as Spark does for any file scan."""
+def _is_hidden(path: str) -> bool:
+    """Whether Spark's CSV source passes over a file even when it is asked for it."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def _as_listing(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame([[path] for path in paths], "file_path string")
+
+
+def _headers(files: DataFrame, parent: str) -> dict[str, tuple[str, ...]]:
+    """The column names of each file that has any. Only these are gathered, as Spark gathers the paths of any scan."""
     headers = split_files(load_files(files, parent, _HEADER_BYTES)).select("file_path", "column_names")
-    found = headers.limit(MAX_FILES + 1).collect()
+    found = headers.orderBy("file_path").take(MAX_FILES + 1)
     if len(found) > MAX_FILES:
         raise InputError(f"{parent} holds over {MAX_FILES} CSV files; read so many small files as a share")
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, columns in sorted(found):
-        if columns:
-            layouts.setdefault(tuple(columns), []).append(path)
-    return layouts
+    return {path: tuple(columns) for path, columns in found if columns}
 
 
 def _literal_paths(parent: str, paths: Sequence[str]) -> list[str]:
@@ -103,4 +110,13 @@ def _scan(
 ) -> DataFrame:
     schema = ", ".join(f"`{name}` string" for name in columns)
     text = spark.read.csv(_literal_paths(parent, paths), schema, header=True, escape='"', multiLine=whole_files)
-    return text.select(_relative_path(parent), *[clean_text(name).alias(name) for name in columns if name != "file_path"])
+    return text.select(_relative_path(parent), *[clean_text(name).alias(_own_name(name)) for name in columns])
+
+
+def _load(spark: SparkSession, parent: str, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    records = read_records(load_files(_as_listing(spark, paths), parent), columns)
+    return records.drop("record_no").toDF("file_path", *map(_own_name, columns))
+
+
+def _own_name(column: str) -> str:
+    return "file_path_in_file" if column == "file_path" else column

@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 from shiftledger import schemas
 from shiftledger.errors import InputError
 from shiftledger.operators.classification import Lookups
+from shiftledger.operators.relational import with_columns_present
+from shiftledger.operators.snapshots import eligible_exports
+from shiftledger.rules import Rules
 from shiftledger.sources.share import Share, ShareLayout
-from shiftledger.sources.tables import is_parquet, read_catalog, read_csv_archive, read_table
+from shiftledger.sources.tables import is_parquet, read_arrivals, read_catalog, read_csv_archive, read_table
 from shiftledger.sources.warehouse import Warehouse, fetch_crew_records
 from shiftledger.storage.files import Location
 
@@ -27,7 +30,13 @@ INPUT_NAMES = (
     "forecasts",
     "labor_budget",
     "flight_history",
+    "rules",
 )
+_ARRIVING = {
+    "timecard_history": schemas.TIMECARD_HISTORY,
+    "timecard_exports": schemas.TIMECARD_EXPORTS,
+    "flight_history": schemas.FLIGHT_HISTORY,
+}
 
 
 @dataclass(frozen=True)
@@ -37,14 +46,14 @@ class Inputs:
     An input is looked for in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``, unless
     ``locations`` places it elsewhere. Forecast sheets are the CSV files of ``forecasts`` or, without
     that, the tables ``hours_forecast_*`` and ``overtime_forecast_*``. Flights come from the
-    ``warehouse`` if there is one.
+    ``warehouse`` if there is one. A ``rules.toml`` is optional.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
     warehouse: Warehouse | None = None
-    share_layout: ShareLayout = ShareLayout()
+    share_layout: ShareLayout | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.locations) - set(INPUT_NAMES)):
@@ -56,26 +65,50 @@ class Inputs:
         plain = f"{self.folder}/{name}"
         return next((plain + end for end in (".parquet", ".csv") if Location(self.spark, plain + end).exists()), plain)
 
+    @cached_property
+    def rules(self) -> Rules:
+        file = Location(self.spark, self.locations.get("rules", f"{self.folder}/rules.toml"))
+        if file.exists():
+            return Rules.from_toml(file.read_text())
+        if "rules" in self.locations:
+            raise InputError(f"there is no input at {self.locations['rules']}")
+        return Rules()
+
     def _table(self, name: str, schema: StructType, keep_others: bool = False) -> DataFrame:
         return read_table(self.spark, self.location(name), schema, keep_others)
 
+    def _with_extra_columns(self, lines: DataFrame, schema: StructType) -> DataFrame:
+        """The declared columns, followed by those that the rules carry along as text."""
+        extras = self.rules.extra_timecard_columns
+        as_text = [f"CAST(`{name}` AS STRING)" for name in extras]
+        return with_columns_present(lines, extras).selectExpr(*schema.names, *as_text)
+
     @cached_property
     def history(self) -> DataFrame:
-        return self._table("timecard_history", schemas.TIMECARD_HISTORY)
+        lines = self._table("timecard_history", schemas.TIMECARD_HISTORY, keep_others=True)
+        return self._with_extra_columns(lines, schemas.TIMECARD_HISTORY)
 
     @cached_property
     def exports(self) -> DataFrame:
+        """The raw lines of the archive. Of a folder of CSV files, only the eligible ones are opened."""
         location = self.location("timecard_exports")
         if is_parquet(self.spark, location):
-            return read_table(self.spark, location, schemas.TIMECARD_EXPORTS)
-        return read_csv_archive(self.spark, location)
+            lines = read_table(self.spark, location, schemas.TIMECARD_EXPORTS, keep_others=True)
+        else:
+            lines = read_csv_archive(self.spark, location, self.rules.excluded_exports)
+        return self._with_extra_columns(lines, schemas.TIMECARD_EXPORTS)
+
+    @cached_property
+    def eligible_exports(self) -> DataFrame:
+        return eligible_exports(self.exports, self.rules.excluded_exports)
 
     @cached_property
     def share(self) -> Share:
         location = self.location("share_files")
+        layout = self.share_layout or ShareLayout(excluded_exports=self.rules.excluded_exports)
         if location.rstrip("/").endswith(".parquet"):
-            return Share(read_table(self.spark, location, schemas.SHARE_FILES), self.share_layout)
-        return Share.in_folder(self.spark, location, self.share_layout)
+            return Share(read_table(self.spark, location, schemas.SHARE_FILES), layout)
+        return Share.in_folder(self.spark, location, layout)
 
     @cached_property
     def time_codes(self) -> DataFrame:
@@ -91,7 +124,7 @@ class Inputs:
 
     @cached_property
     def lookups(self) -> Lookups:
-        return Lookups(self.time_codes, self.hour_bins, self.stations)
+        return Lookups(self.time_codes, self.hour_bins, self.stations, self.rules.timecard_titles)
 
     @cached_property
     def budget(self) -> DataFrame:
@@ -100,9 +133,16 @@ class Inputs:
     @cached_property
     def flights(self) -> DataFrame:
         if self.warehouse:
-            return fetch_crew_records(self.spark, self.warehouse)
+            return fetch_crew_records(self.spark, self.warehouse, self.rules.flights_after, self.rules.crew_position)
         return self._table("flight_history", schemas.FLIGHT_HISTORY)
 
+    def arrivals(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The history, the exports or the flights as a stream of the Parquet files that land in their folder."""
+        folder = Location(self.spark, self.location(name))
+        if not folder.is_folder():
+            raise InputError(f"there is no folder {self.location(name)} for {name} to arrive in")
+        return read_arrivals(self.spark, self.location(name), _ARRIVING[name], max_files_per_batch)
+
     @cached_property
     def hours_sheets(self) -> list[DataFrame]:
         return self._sheets("hours_forecast", told_by="category")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.functions.dates import file_date
 from shiftledger.functions.text import base_name, matches_any
-from shiftledger.operators.relational import MEGABYTE, spread_if_small
+from shiftledger.operators.sizing import MEGABYTE, spread_if_small
 from shiftledger.sources.file_tree import list_files, load_files
 
 WORKBOOK, EXPORT, SKIPPED = "workbook", "export", "skipped"

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftledger import rules
 from shiftledger.errors import InputError
 from shiftledger.functions.headers import column_names
-from shiftledger.operators.relational import require_columns
+from shiftledger.operators.relational import require_columns, with_columns_present
 from shiftledger.operators.snapshots import is_eligible
-from shiftledger.schemas import EMPLOYEE_DAY, EXPORT_FIELDS
+from shiftledger.schemas import EMPLOYEE_DAY, EXPORT_FIELDS, HEADER_ALIASES, required_columns
 from shiftledger.sources.headed_csv import read_headed_csv
+from shiftledger.sources.text_types import from_text, guess_types
 from shiftledger.storage.files import Location
 
 
@@ -32,25 +34,40 @@ def read_table(spark: SparkSession, location: str, schema: StructType, keep_othe
     """A table under its declared schema. A missing column stops the job; left to Spark it would read as null."""
     if is_parquet(spark, location):
         found = spark.read.parquet(location).schema
-        require_columns(found.names, schema.names, location)
+        require_columns(found.names, required_columns(schema), location)
         columns = [*schema, *(column for column in found if keep_others and column.name not in schema.names)]
         table = spark.read.schema(StructType(columns)).parquet(location)
         # Spark moves partition columns to the end.
         return table.selectExpr(*[f"`{column.name}`" for column in columns])
-    text = read_headed_csv(spark, location, schema.names).drop("file_path")
+    aliases = {header: name for header, name in HEADER_ALIASES.items() if name in schema.names}
+    text = read_headed_csv(spark, location, required_columns(schema), aliases=aliases).drop("file_path")
     others = [name for name in text.columns if keep_others and name not in schema.names]
-    return text.select(*[F.col(column.name).try_cast(column.dataType) for column in schema], *others)
+    typed = [from_text(column.name, column.dataType).alias(column.name) for column in schema]
+    return with_columns_present(text, schema.names).select(*typed, *others)
 
 
-def read_csv_archive(spark: SparkSession, location: str) -> DataFrame:
+def read_undeclared_csv(spark: SparkSession, location: str) -> DataFrame:
+    """A headed CSV file or folder for which there is no schema, with snake_case names and guessed types."""
+    return guess_types(read_headed_csv(spark, location).drop("file_path"))
+
+
+def read_csv_archive(spark: SparkSession, location: str, excluded: Sequence[str] = rules.EXCLUDED_EXPORTS) -> DataFrame:
     """The eligible daily exports of a folder tree as raw lines with a unique ``line_id``.
 
     Every file must have the employee and the work date. Other fields that it lacks are null.
     """
-    text = read_headed_csv(spark, location, EMPLOYEE_DAY, is_eligible)
-    absent = {name: F.lit(None).cast("string") for name in EXPORT_FIELDS if name not in text.columns}
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return text.withColumns(absent).select(line_id, "file_path", *EXPORT_FIELDS)
+    text = read_headed_csv(spark, location, EMPLOYEE_DAY, lambda path: is_eligible(path, excluded))
+    return with_columns_present(text, EXPORT_FIELDS).withColumn("line_id", F.monotonically_increasing_id())
+
+
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land anywhere below a folder, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(folder)
 
 
 def read_catalog(spark: SparkSession, folder: str, patterns: Sequence[str] = ("*.csv",)) -> dict[str, DataFrame]:

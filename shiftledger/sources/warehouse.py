@@ -15,23 +15,28 @@ from pyspark.sql import functions as F
 
 from shiftledger import rules
 from shiftledger.errors import InputError, WarehouseError
-from shiftledger.operators.relational import require_columns
-from shiftledger.schemas import FLIGHT_HISTORY
+from shiftledger.operators.relational import require_columns, with_columns_present
+from shiftledger.schemas import FLIGHT_HISTORY, required_columns
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the flight table is. Credentials go in ``properties``, which are never printed."""
+    """Where the flight table is. Credentials go in ``properties``, which are never printed.
+
+    ``split_column`` holds whole numbers by which the records of a very busy day can be divided.
+    """
 
     url: str = field(repr=False)
     schema: str
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    position_column: str = "crew_position"
+    split_column: str = "crew_id"
     max_connections: int = 16
     max_rows_per_fetch: int = 5_000_000
 
     def __post_init__(self) -> None:
-        for name in (self.schema, self.table):
+        for name in (self.schema, self.table, self.position_column, self.split_column):
             if not re.fullmatch(r"[A-Za-z_][\w$]*", name):
                 raise InputError(f"{name!r} is not a plain SQL name")
 
@@ -44,11 +49,11 @@ def _sql_date(day: date) -> str:
     return f"{{d '{day.isoformat()}'}}"
 
 
-def slice_conditions(rows_per_day: Sequence[tuple[date, int]], rows_per_slice: int) -> list[str]:
+def slice_conditions(rows_per_day: Sequence[tuple[date, int]], rows_per_slice: int, split_column: str) -> list[str]:
     """SQL conditions that divide all dated rows, without overlap, into slices of about the given size.
 
-    Runs of light days share a slice, and a day too heavy for one is divided by crew member. The
-    first and last slice are open-ended, so rows added since the count are not lost.
+    Runs of light days share a slice, and a day too heavy for one is divided by ``split_column``.
+    The first and last slice are open-ended, so rows added since the count are not lost.
     """
     starts: list[date] = []
     sizes: list[int] = []
@@ -64,30 +69,38 @@ def slice_conditions(rows_per_day: Sequence[tuple[date, int]], rows_per_slice: i
         bounds += [f"flight_date < {_sql_date(end)}" for end in starts[index + 1 : index + 2]]
         parts = math.ceil(size / rows_per_slice)
         for part in range(parts):
-            crew = [f"ABS(MOD(COALESCE(crew_id, 0), {parts})) = {part}"] if parts > 1 else []
-            conditions.append(" AND ".join(bounds + crew) or "1 = 1")
+            share = [f"ABS(MOD(COALESCE({split_column}, 0), {parts})) = {part}"] if parts > 1 else []
+            conditions.append(" AND ".join(bounds + share) or "1 = 1")
     return conditions or ["1 = 1"]
 
 
+def _fetch_in_slices(spark: SparkSession, warehouse: Warehouse, wanted: str) -> DataFrame:
+    """Only a count per day is gathered here, from which the slices are planned."""
+    url, table, properties = warehouse.url, warehouse.qualified_table, {"fetchsize": "10000", **warehouse.properties}
+    per_day = f"(SELECT flight_date, COUNT(*) AS records FROM {table} WHERE {wanted} GROUP BY flight_date) per_day"
+    counts = [(day, int(rows)) for day, rows in spark.read.jdbc(url, per_day, properties=properties).collect()]
+    even_share = math.ceil(sum(rows for _, rows in counts) / warehouse.max_connections)
+    slices = slice_conditions(counts, min(even_share, warehouse.max_rows_per_fetch), warehouse.split_column)
+    predicates = [f"{wanted} AND {condition}" for condition in slices]
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties).coalesce(warehouse.max_connections)
+
+
 def fetch_crew_records(
     spark: SparkSession, warehouse: Warehouse, after: date = rules.FLIGHTS_AFTER, position: str = rules.CAPTAIN
 ) -> DataFrame:
     """The records of one crew position on flights after a day. The database applies both conditions."""
-    table, properties = warehouse.qualified_table, {"fetchsize": "10000", **warehouse.properties}
     quoted_position = position.replace("'", "''")
-    wanted = f"flight_date > {_sql_date(after)} AND crew_position = '{quoted_position}'"
-    per_day = f"(SELECT flight_date, COUNT(*) AS records FROM {table} WHERE {wanted} GROUP BY flight_date) per_day"
+    wanted = f"flight_date > {_sql_date(after)} AND {warehouse.position_column} = '{quoted_position}'"
     try:
-        counts = [(day, int(rows)) for day, rows in spark.read.jdbc(warehouse.url, per_day, properties=properties).collect()]
-        even_share = math.ceil(sum(rows for _, rows in counts) / warehouse.max_connections)
-        slices = slice_conditions(counts, min(even_share, warehouse.max_rows_per_fetch))
-        predicates = [f"{wanted} AND {condition}" for condition in slices]
-        fetched = spark.read.jdbc(warehouse.url, table, predicates=predicates, properties=properties)
+        fetched = _fetch_in_slices(spark, warehouse, wanted)
     except (Py4JJavaError, PySparkException) as error:
         reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-        raise WarehouseError(f"cannot read {table} from the warehouse: {reason}") from error
+        raise WarehouseError(f"cannot read {warehouse.qualified_table} from the warehouse: {reason}") from error
 
-    require_columns([name.lower() for name in fetched.columns], FLIGHT_HISTORY.names, table)
-    typed = fetched.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in FLIGHT_HISTORY])
+    named = fetched.withColumnRenamed(warehouse.position_column, "crew_position")
+    named = named.toDF(*map(str.lower, named.columns))
+    require_columns(named.columns, required_columns(FLIGHT_HISTORY), warehouse.qualified_table)
+    typed = [F.col(column.name).cast(column.dataType) for column in FLIGHT_HISTORY]
+    records = with_columns_present(named, FLIGHT_HISTORY.names).select(typed)
     # Many databases ignore case or trailing spaces when they compare text, so the bytes decide.
-    return typed.where(F.col("crew_position").cast("binary") == position.encode()).coalesce(warehouse.max_connections)
+    return records.where(F.col("crew_position").cast("binary") == position.encode())

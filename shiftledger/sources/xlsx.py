@@ -16,6 +16,7 @@ TEXT, NUMBER, BOOLEAN, ERROR = "text", "number", "boolean", "error"
 SheetRow = tuple[int, list[str | None], list[str | None]]
 
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
+_BYTES_PER_READ = 16 * 1024
 
 
 def read_sheets(content: bytes) -> Iterator[Iterator[SheetRow]]:
@@ -24,10 +25,10 @@ def read_sheets(content: bytes) -> Iterator[Iterator[SheetRow]]:
     workbook = next(part for kind, part in _links(package, "").values() if kind == "officeDocument")
     links = _links(package, workbook)
     shared = [
-        _string(item, namespace)
+        _string(item, _namespace(item))
         for kind, part in links.values()
         if kind == "sharedStrings"
-        for item, namespace in _elements(package, part, "si")
+        for item in _children(package, part, "{*}sst")
     ]
     for sheet in ElementTree.fromstring(package.read(workbook)).iterfind("{*}sheets/{*}sheet"):
         link = next(value for name, value in sheet.items() if name.endswith("}id"))
@@ -46,26 +47,38 @@ def _links(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(package: ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Stream the elements of one name, each with its namespace."""
-    ending = "}" + name
+def _children(package: ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of a part, dropping each from the tree once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element, element.tag.removesuffix(name)
-                element.clear()
+        while chunk := stream.read(_BYTES_PER_READ):
+            parser.feed(chunk)
+            for parent in document.iterfind(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
+
+
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
 
 def _string(item: ElementTree.Element, namespace: str) -> str:
     """Plain text or joined formatted runs, without phonetic guides."""
-    text = "".join(run.findtext(f"{namespace}t", "") for run in [item, *item.findall(f"{namespace}r")])
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _cell(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tuple[str, str]:
     stored_as = cell.get("t", "n")
     if stored_as == "inlineStr":
-        return TEXT, "".join(_string(item, namespace) for item in cell.findall(f"{namespace}is"))
+        item = cell.find(f"{namespace}is")
+        return TEXT, "" if item is None else _string(item, namespace)
     value = cell.findtext(f"{namespace}v", "")
     if not value:
         return TEXT, ""
@@ -91,8 +104,8 @@ def _column_no(address: str) -> int:
 def _rows(package: ZipFile, part: str, shared: list[str]) -> Iterator[SheetRow]:
     """Rows and cells without an address follow the one before them."""
     row_no = 0
-    for row, namespace in _elements(package, part, "row"):
-        row_no = int(row.get("r", row_no + 1))
+    for row in _children(package, part, "{*}worksheet/{*}sheetData"):
+        row_no, namespace = int(row.get("r", row_no + 1)), _namespace(row)
         column_no, types, values = 0, {}, {}
         for cell in row.findall(f"{namespace}c"):
             column_no = _column_no(address) if (address := cell.get("r")) else column_no + 1

@@ -26,6 +26,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
+
     def child_names(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():

@@ -8,7 +8,8 @@ folder of every partition::
     <folder>/<table>/<write id>/part=2025-01/*.parquet
     <folder>/commits/0000000007.json
 
-Data that no commit names is never read. Nothing is removed. A store has one writer at a time.
+Data that no commit names is never read. Nothing is removed, because a reader may still be on
+an earlier commit; :meth:`TableStore.unused_folders` says what can go. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        commits = [name for name in Location(spark, f"{folder}/commits").child_names() if name.endswith(".json")]
+        commits = [name for name in self._names_in("commits") if name.endswith(".json")]
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
         latest = json.loads(self._commit_file(self.version).read_text()) if commits else {}
         self._tables: dict[str, dict[str, Any]] = latest.get("tables", {})
@@ -99,8 +100,7 @@ class TableStore:
             return Draft(table, rows.schema, {partition: path}, replaces)
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
         rows.withColumn(_PART, partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
-        written = [name for name in Location(self.spark, target).child_names() if name.startswith(f"{_PART}=")]
-        return Draft(table, rows.schema, {name.partition("=")[2]: f"{path}/{name}" for name in written}, replaces)
+        return Draft(table, rows.schema, self._partitions_in(path), replaces)
 
     def commit(self, *drafts: Draft, **notes: Any) -> None:
         """Publish drafts and notes in one step."""
@@ -118,5 +118,22 @@ class TableStore:
         if table not in self:
             self.commit(Draft(table, schema, {}, ()))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that later commits have replaced or a stopped run left. Delete them while no job runs."""
+        current = {path for table in self._tables.values() for path in table["folders"].values()}
+        writes = {f"{table}/{write}" for table in self._tables for write in self._names_in(table)}
+        unused: set[str] = set()
+        for write in writes - current:
+            partitions = set(self._partitions_in(write).values())
+            unused |= partitions - current if partitions & current else {write}
+        return [f"{self.folder}/{path}" for path in sorted(unused)]
+
+    def _names_in(self, path: str) -> list[str]:
+        return Location(self.spark, f"{self.folder}/{path}").child_names()
+
+    def _partitions_in(self, path: str) -> dict[str, str]:
+        prefix = f"{_PART}="
+        return {name.removeprefix(prefix): f"{path}/{name}" for name in self._names_in(path) if name.startswith(prefix)}
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/commits/{version:010d}.json")

@@ -17,30 +17,28 @@ from shiftledger.operators.cleaning import (
     unattributed_lines,
 )
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import FILE_DAY, as_history_rows, best_sources, eligible_exports, lines_of
+from shiftledger.operators.snapshots import COPY, as_history_rows, lines_of, winning_copies, with_priority
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of, spanning_months
 from shiftledger.streaming.live_table import CURRENT, LiveTable, start_query
 
 
 @dataclass(frozen=True)
 class LiveCleanExports:
-    """Appends each line of an eligible file, exactly once, to ``accepted`` or, as exported, to ``quarantine``."""
+    """Appends each export line, exactly once, to ``accepted`` or, as exported, to ``quarantine``."""
 
     exports: DataFrame
     folder: str
 
     def _accepted(self) -> DataFrame:
-        return clean_timecards(eligible_exports(self.exports)).where(has_employee_day())
+        return clean_timecards(self.exports).where(has_employee_day())
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         writers = {
-            "accepted": self._accepted().writeStream.partitionBy("year_month"),
-            "quarantine": unattributed_lines(eligible_exports(self.exports)).writeStream,
+            "accepted": self._accepted().writeStream.format("parquet").partitionBy("year_month"),
+            "quarantine": unattributed_lines(self.exports).writeStream.format("parquet"),
         }
         return [
-            start_query(
-                writer.format("parquet").option("path", f"{self.folder}/{name}"), f"{self.folder}/progress/{name}", trigger
-            )
+            start_query(writer.option("path", f"{self.folder}/{name}"), f"{self.folder}/progress/{name}", trigger)
             for name, writer in writers.items()
         ]
 
@@ -65,10 +63,11 @@ def live_merged_timecards(exports: DataFrame, history: DataFrame, folder: str) -
 
     def fold(store: TableStore, arrived: DataFrame) -> list[Draft]:
         months = months_of(arrived)
-        held = store.read(CURRENT, months).withColumnRenamed("source_file", "file_path")
-        claims = stack(lines.select(*FILE_DAY) for lines in (held, arrived))
-        sources = best_sources(claims, history.where(spanning_months(months))).where("NOT in_history")
-        winners = stack([lines_of(held, sources), clean_details(lines_of(arrived, sources))])
+        held = with_priority(store.read(CURRENT, months).withColumnRenamed("source_file", "file_path"))
+        claims = stack([held.select(*COPY), arrived.select(*COPY)])
+        copies = winning_copies(claims, history.where(spanning_months(months)))
+        winners = stack([lines_of(held, copies), clean_details(lines_of(arrived, copies))], fill_missing=True)
         return [store.draft(CURRENT, as_history_rows(winners), month_partition())]
 
-    return LiveTable(clean_employee_day(eligible_exports(exports)).drop("line_id"), folder, prepare, fold)
+    lines = with_priority(clean_employee_day(exports)).drop("line_id")
+    return LiveTable(lines, folder, prepare, fold)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from shiftledger.operators.relational import null_safe_join, stack
 from shiftledger.storage.files import Location
@@ -27,16 +27,6 @@ class StreamJob(Protocol):
         """The result as of the last finished batch."""
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land anywhere below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
-
-
 def start_query(writer: DataStreamWriter, progress_folder: str, trigger: dict[str, Any]) -> StreamingQuery:
     """Start a query from the progress saved in a folder."""
     writer = writer.option("checkpointLocation", progress_folder)
@@ -57,8 +47,9 @@ class LiveTable:
     fold: Callable[[TableStore, DataFrame], Sequence[Draft]]
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
-        self.prepare(self.store())
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        store = self.store()
+        self.prepare(store)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(partial(self._apply_batch, store))
         return [start_query(writer, f"{self.folder}/progress", trigger)]
 
     def read(self) -> DataFrame:
@@ -67,8 +58,7 @@ class LiveTable:
     def store(self) -> TableStore:
         return TableStore(self.stream.sparkSession, self.folder)
 
-    def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        store = self.store()
+    def _apply_batch(self, store: TableStore, batch: DataFrame, batch_no: int) -> None:
         with Location(store.spark, self.folder).temporary_child() as name:
             # Spark commits its own state as a batch is computed, so that must happen once, also on a replay.
             saved = f"{self.folder}/{name}/batch"

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.workforce import SESSION_GAP_MINUTES, join_sessions, lines_as_sessions
-from shiftledger.operators.classification import Lookups, with_worked_code
 from shiftledger.operators.relational import stack
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
 from shiftledger.streaming.live_table import CURRENT, LiveTable
 
 
-def live_work_sessions(
-    lines: DataFrame, lookups: Lookups, folder: str, gap_minutes: int = SESSION_GAP_MINUTES
-) -> LiveTable:
+def live_work_sessions(worked_lines: DataFrame, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> LiveTable:
     """Every employee's duty periods so far, open ones included, divided by the month in which they end.
 
     Spark's session windows emit a session only once a watermark has closed it, and drop later lines.
@@ -28,10 +25,14 @@ def live_work_sessions(
             F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(session_end) + {gap} AS latest")
         )
         # Stored sessions lie more than a gap apart, so only those within reach of a new line can change.
-        near = store.read(CURRENT).join(reach, "employee_id").where("session_end >= earliest AND session_start <= latest")
+        first_month = min(months_of(pieces.selectExpr(f"session_start - {gap} AS earliest"), "earliest"), default=None)
+        if first_month is None:
+            return []
+        reachable = store.read(CURRENT, [month for month in store.partitions(CURRENT) if month >= first_month])
+        near = reachable.join(reach, "employee_id").where("session_end >= earliest AND session_start <= latest")
         months = months_of(stack([near.select("session_end"), pieces.select("session_end")]), "session_end")
         sessions = join_sessions(stack([store.read(CURRENT, months), pieces]), gap_minutes)
         return [store.draft(CURRENT, sessions, end_month, replaces=months)]
 
-    stream = lines_as_sessions(with_worked_code(lines, lookups))
+    stream = lines_as_sessions(worked_lines)
     return LiveTable(stream, folder, lambda store: store.create(CURRENT, stream.schema), fold)

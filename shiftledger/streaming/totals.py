@@ -1,7 +1,7 @@
 """Live daily totals. These are the batch operators applied to streams, with Spark holding the running sums.
 
 State grows with the report, except that the flight streams also remember every leg, to count it
-once. On a large network, run those with Spark's RocksDB state store.
+once. That is why :mod:`shiftledger.session` keeps state in RocksDB on a cluster.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from shiftledger.analytics.staffing import daily_hours_per_departure
 from shiftledger.analytics.variance import forecast_overruns, planned_daily_hours
 from shiftledger.operators.actuals import daily_actuals
-from shiftledger.operators.classification import Lookups, classify_timecards
-from shiftledger.operators.flights import daily_departures, station_legs
+from shiftledger.operators.flights import count_departures
 from shiftledger.schemas import BIN, CELL, TEAM, WORK_DATE
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
 from shiftledger.streaming.live_table import CURRENT, LiveTable, live_totals, with_updates
@@ -21,29 +20,28 @@ _STATION_DAY = (WORK_DATE, "station")
 _DAILY_HOURS, _RATES = "daily_hours", "rates"
 
 
-def live_daily_actuals(lines: DataFrame, lookups: Lookups, folder: str) -> LiveTable:
-    """The daily actuals of a stream of timecard lines. Sums stay exact in the state and are truncated on output."""
-    return live_totals(daily_actuals(classify_timecards(lines, lookups)), CELL, folder)
+def live_daily_actuals(classified: DataFrame, folder: str, skip_nulls: bool = False) -> LiveTable:
+    """The daily actuals of a stream of classified lines. Sums stay exact in the state and are truncated on output."""
+    return live_totals(daily_actuals(classified, skip_nulls), CELL, folder)
 
 
-def live_daily_departures(flights: DataFrame, stations: DataFrame, folder: str) -> LiveTable:
-    """Departures per day and station from a stream of crew records."""
-    return live_totals(daily_departures(flights, stations), _STATION_DAY, folder)
+def live_daily_departures(legs: DataFrame, folder: str) -> LiveTable:
+    """Departures per day and station from a stream of distinct legs."""
+    return live_totals(count_departures(legs), _STATION_DAY, folder)
 
 
-def live_hours_per_departure(lines: DataFrame, flights: DataFrame, lookups: Lookups, folder: str) -> LiveTable:
+def live_hours_per_departure(classified: DataFrame, legs: DataFrame, folder: str) -> LiveTable:
     """Worked hours per departure for each day and station, updated by either of two streams."""
-    totals = daily_hours_per_departure(classify_timecards(lines, lookups), station_legs(flights, lookups.stations))
-    return live_totals(totals, _STATION_DAY, folder)
+    return live_totals(daily_hours_per_departure(classified, legs), _STATION_DAY, folder)
 
 
-def live_forecast_overruns(lines: DataFrame, lookups: Lookups, rates: DataFrame, folder: str) -> LiveTable:
+def live_forecast_overruns(classified: DataFrame, rates: DataFrame, folder: str) -> LiveTable:
     """The open alerts for months that have used up their forecast, by the rates given at the first start.
 
     Each batch judges its months anew from their daily hours, so a late line can move an alert's
     date and a negative one can withdraw the alert.
     """
-    daily_hours = planned_daily_hours(classify_timecards(lines, lookups))
+    daily_hours = planned_daily_hours(classified)
 
     def prepare(store: TableStore) -> None:
         if _RATES not in store:
@@ -54,9 +52,10 @@ def live_forecast_overruns(lines: DataFrame, lookups: Lookups, rates: DataFrame,
     def fold(store: TableStore, updates: DataFrame) -> list[Draft]:
         months = months_of(updates)
         days = with_updates(store, _DAILY_HOURS, updates, [WORK_DATE, *TEAM, BIN], months)
+        alerts = forecast_overruns(days, store.read(_RATES))
         return [
             store.draft(_DAILY_HOURS, days, month_partition()),
-            store.draft(CURRENT, forecast_overruns(days, store.read(_RATES)), month_partition("first_over_date"), months),
+            store.draft(CURRENT, alerts, month_partition("first_over_date"), months),
         ]
 
     return LiveTable(daily_hours, folder, prepare, fold)

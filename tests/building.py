@@ -132,8 +132,8 @@ def workbook(*sheets: str, shared: str = "") -> bytes:
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(targets: Mapping[str, str]) -> str:
-        listed = "".join(f'<Relationship Id="{to}" Type="{kinds}/{kind}" Target="{to}"/>' for to, kind in targets.items())
-        return f"<Relationships>{listed}</Relationships>"
+        listed = [f'<Relationship Id="{to}" Type="{kinds}/{kind}" Target="{to}"/>' for to, kind in targets.items()]
+        return f"<Relationships>{''.join(listed)}</Relationships>"
 
     names = [f"worksheets/sheet{len(sheets) - place}.xml" for place in range(len(sheets))]
     tabs = "".join(f'<sheet r:id="{name}"/>' for name in names)

@@ -34,7 +34,11 @@ _AWKWARD = {
     "total_hours_bud": [float("nan"), float("inf"), -12.5],
     "sched_departure_time_raw": ["230", "2:30", "0000", "2359", "2360", "30", "06:3"],
 }
-_AWKWARD_STARTS = [datetime(2024, 3, 10, 2, 30, 20, 500), datetime(2024, 11, 3, 1, 30), datetime(2024, 1, 31, 23, 59, 30)]
+_AWKWARD_STARTS = [
+    datetime(2024, 3, 10, 2, 30, 20, 500),
+    datetime(2024, 11, 3, 1, 30),
+    datetime(2024, 1, 31, 23, 59, 30),
+]
 
 
 def _roughen(table: pa.Table, chance: random.Random) -> pa.Table:

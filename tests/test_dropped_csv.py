@@ -13,7 +13,7 @@ import pytest
 from shiftledger.errors import InputError
 from shiftledger.functions.headers import column_names
 from shiftledger.queries import files
-from shiftledger.schemas import EXPORT_FIELDS
+from shiftledger.schemas import EXPORT_FIELDS, HOURS, WORK_DATE
 from shiftledger.sources.dropped_csv import DROP_COLUMNS, describe_headers, read_records, stack_all_columns
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.share import EXPORT
@@ -79,7 +79,8 @@ def test_the_intake_check_of_the_share(spark, small_tables, dropped):
 
 def test_random_bytes_are_split_as_python_splits_them(spark):
     # Deliberately corrupted files, made up for the test.
-    pieces = [b'"', b'"', b",", b",", b"\n", b"\r\n", b" ", b"a", b"b", b"1", b"NA", b"\\", b"\xff", b"\xe2\x82", b"\xc3\xa9"]
+    pieces = [b'"', b'"', b",", b",", b"\n", b"\r\n", b" ", b"a", b"b", b"1", b"NA", b"\\"]
+    pieces += [b"\xff", b"\xe2\x82", b"\xc3\xa9"]
     chance = random.Random(0)
     starts = [b"", b"a,b\n", b'\xef\xbb\xbf"b",,a\r\n']
     contents = {str(no): chance.choice(starts) + b"".join(chance.choices(pieces, k=no % 40)) for no in range(1500)}
@@ -103,6 +104,6 @@ def test_columns_that_come_and_go_get_one_type(spark):
     others = [("bonus", "double"), ("file_path_in_file", "string"), ("gate", "string"), ("unused", "string")]
     assert stacked.dtypes[-4:] == others
     expected = [("old.csv", None, Decimal("7.5"), "12", 3.0), ("new.csv", date(2025, 1, 5), None, "B4", None)]
-    assert bag(stacked, "file_path", "work_summary_work_date", "work_detail_hours", "gate", "bonus") == Counter(expected)
+    assert bag(stacked, "file_path", WORK_DATE, HOURS, "gate", "bonus") == Counter(expected)
     with pytest.raises(InputError, match="over 3 different columns"):
         stack_all_columns(file_table(spark, contents), max_columns=3)

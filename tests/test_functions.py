@@ -1,5 +1,8 @@
 """Parsing and arithmetic on single values."""
 
+import contextlib
+import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -41,10 +44,46 @@ def test_times_are_read_in_every_layout_and_keep_their_face_value(spark):
         "3/10/2024 2:30": datetime(2024, 3, 10, 2, 30),
     }
     unreadable = ["1/14/2025", "1/5/2025 24:00", "1/5/2025 13:00PM", "1/5/2025 0:30AM", "1/5/2025 6:60", "########"]
-    unreadable += ["1/5/2025 6:30:15", "2/30/2025 6:30", "Foo 5 2025 6:30", "1,5,2025,6,30", "1/5/2025 6:30\nx", "", None]
+    unreadable += ["1/5/2025 6:30:15", "2/30/2025 6:30", "Foo 5 2025 6:30", "1,5,2025,6,30"]
+    unreadable += ["1/5/2025 6:30\nx", "", None]
     assert_gives(spark, dates.parse_timestamp, expected | dict.fromkeys(unreadable))
 
 
+def read_with_strptime(written, time_formats):
+    written = " ".join(written.split())
+    for date_format in ["%b %d %Y", "%m/%d/%Y", "%m-%d-%Y"]:
+        for time_format in time_formats:
+            with contextlib.suppress(ValueError):
+                if not re.search("[/-] ", written) and not re.search(r":\d(?!\d)", written):
+                    with_century = re.sub(r"^(\d+/\d+/)(\d\d)\b", r"\g<1>20\2", written)
+                    return datetime.strptime(with_century, date_format + time_format)
+    return None
+
+
+def test_mistyped_dates_and_times_are_read_as_python_reads_them(spark):
+    # Deliberately corrupted text, made up for the test.
+    sound = ["Jan  5 2025 12:00AM", "Feb 28 2024  6:30PM", "1/5/25 2:30 pm", "12-31-2024 23:59", "01/05/2025 0:00"]
+    chance, texts = random.Random(0), set()
+    for _ in range(6_000):
+        written = chance.choice(sound)
+        for _ in range(chance.choice([1, 1, 2])):
+            place = chance.randrange(len(written))
+            typo = chance.choice(["", *"00112239 \t\xa0/-:aPmM"])
+            written = written[:place] + typo + written[place + chance.randrange(2) :]
+        texts.add(written)
+
+    times = {written: read_with_strptime(written, [" %I:%M%p", " %I:%M %p", " %H:%M"]) for written in texts}
+    assert_gives(spark, dates.parse_timestamp, times)
+    days = {written: read_with_strptime(" ".join(written.split())[:11], [""]) for written in texts}
+    assert_gives(spark, dates.parse_work_date, {written: day and day.date() for written, day in days.items()})
+    assert sum(map(bool, times.values())) > 200
+
+
+def test_patterns_match_whole_texts_and_know_only_the_star(spark):
+    expected = {"a/b_1%.csv": True, "a/bx1%.csv": False, "a/b_12.csv": False, "b_1%.csv.tmp": False, "x\\y\nz": True}
+    assert_gives(spark, lambda path: text.matches_any(F.col(path), ["*_1%.csv", "x\\*z"]), expected)
+
+
 def test_a_file_is_dated_only_by_a_real_date_at_the_end_of_its_name(spark):
     undated = ["a_20250230.csv", "a_20250105 (2).csv", "a20250105.csv", "a_20250105.CSV", "a_20250105.csv/b.csv"]
     assert_gives(spark, dates.file_date, {"x/a_20250105.csv": date(2025, 1, 5)} | dict.fromkeys(undated))

@@ -54,6 +54,23 @@ def test_a_store_shows_only_committed_partitions(spark, tmp_path):
         rival.commit(step=2)
 
 
+def test_a_store_lists_exactly_the_files_that_it_no_longer_reads(spark, tmp_path):
+    def lines(*days):
+        return table(spark, [line("1", day, 8) for day in days], schemas.TIMECARD_HISTORY)
+
+    def files_in(folders):
+        return Counter(path for folder in folders for path in Path(folder).rglob("*.parquet"))
+
+    store = TableStore(spark, str(tmp_path))
+    store.commit(store.draft("lines", lines(JANUARY, FEBRUARY), month_partition()), store.draft("all", lines(MARCH)))
+    assert store.unused_folders() == []
+    store.draft("lines", lines(MARCH), month_partition())
+    store.commit(store.draft("lines", lines(FEBRUARY), month_partition()), store.draft("all", lines(None)))
+    in_use = [*store.partitions("lines").values(), *store.partitions("all").values()]
+    assert len(store.unused_folders()) == 3
+    assert files_in(store.unused_folders()) + files_in(in_use) == files_in([tmp_path])
+
+
 def test_temporary_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with temporary_scratch(spark):
         stored = Path(materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file://"))
@@ -183,6 +200,13 @@ def test_the_command_line_runs_streams_and_queries(spark, command, tmp_path):
     assert bag(live) == bag(spark.read.parquet(str(tmp_path / "saved"))) != Counter()
 
 
+@pytest.mark.parametrize("name", [name for name, job in cli.JOBS.items() if job.result_table])
+def test_the_command_line_stores_what_a_job_returns(spark, command, tiny_tables, tmp_path, name):
+    cutoff = ["--cutoff", "2024-10-01"] if "cutoff" in cli.JOBS[name].options else []
+    assert command(name, "--data", tiny_tables, "--output", tmp_path, *cutoff) == 0
+    assert spark.read.parquet(str(tmp_path / cli.JOBS[name].result_table)).count() > 0
+
+
 def test_the_command_line_reports_a_missing_input_in_one_line(command, tmp_path, capsys):
     assert command("refresh", "--data", tmp_path / "none", "--output", tmp_path) == 1
     assert capsys.readouterr().err.startswith("shiftledger: there is no input at")

@@ -124,16 +124,17 @@ def test_overtime_features_ignore_the_day_itself_and_later_days(spark):
 
 
 def test_overtime_risk_without_any_training_days(spark, tmp_path):
-    scored = predict_overtime(classified(spark, [line("1", "2025-01-06", 8)]), date(2025, 1, 1), str(tmp_path / "model"))
+    lines = classified(spark, [line("1", "2025-01-06", 8)])
+    scored = predict_overtime(lines, date(2025, 1, 1), str(tmp_path / "model"))
     assert scored.first().probability == pytest.approx(0.5)
 
 
 @pytest.mark.parametrize("tables", ["rough_tables", "large_tables"])
 def test_shift_clusters_are_settled_and_tight(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
-    shifts = connect(folder).sql("SELECT DISTINCT employee_id, work_summary_start_time FROM timecard_history").fetchall()
+    shifts = connect(folder).sql("SELECT DISTINCT employee_id, work_summary_start_time FROM timecard_history")
     counts = defaultdict(lambda: np.zeros(6))
-    for employee, start in shifts:
+    for employee, start in shifts.fetchall():
         if employee is not None and start is not None:
             counts[employee][start.hour // 4] += 1
     rows = modelling.find_shift_patterns(Inputs(spark, folder), str(tmp_path)).collect()

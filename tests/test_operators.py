@@ -12,7 +12,7 @@ from shiftledger.errors import InputError
 from shiftledger.operators.components import component_roots
 from shiftledger.operators.ordering import number_rows
 from shiftledger.operators.relational import drop_matching, null_safe_join, repeat_along
-from shiftledger.operators.snapshots import merge_snapshots, recent_snapshots
+from shiftledger.operators.snapshots import eligible_exports, merge_snapshots, recent_snapshots
 from tests.building import bag, exported, line, table
 
 # Best first: newer before older, the lower path among equals, undated last.
@@ -62,7 +62,7 @@ def test_the_merge_names_a_missing_key_column(spark):
 
 def test_fewer_files_than_asked_for_are_all_ranked(spark):
     files = dict.fromkeys([*reversed(STAMPS), "Fake Data", "x/2022/a_20250109"], [line("1", "2025-01-05", 8)])
-    ranked = recent_snapshots(table(spark, exported(files), schemas.TIMECARD_EXPORTS))
+    ranked = recent_snapshots(eligible_exports(table(spark, exported(files), schemas.TIMECARD_EXPORTS)))
     expected = [(f"archive/hours_{stamp}.csv", priority) for priority, stamp in enumerate(STAMPS, 1)]
     assert bag(ranked, "file_path", "priority") == Counter(expected)
 

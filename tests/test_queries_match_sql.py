@@ -2,7 +2,7 @@
 
 import pytest
 
-from shiftledger.queries import analyses, audits, exports, files, models, reports
+from shiftledger.queries import analyses, audits, exports, files, models, reports, steps
 from shiftledger.queries.sql import plain_sql
 from tests.comparing import assert_matches_sql
 
@@ -23,6 +23,20 @@ STATEMENTS = {
     reports.attach_forecast: "actuals_with_forecast",
     reports.daily_departures: "daily_departures",
     reports.number_flight_legs: "numbered_flight_legs",
+    steps.binned_lines: "binned_timecards",
+    steps.stationed_lines: "stationed_timecards",
+    steps.lines_with_department: "timecards_with_department",
+    steps.planned_job_departments: "planned_job_departments",
+    steps.planner_labels: "planner_labels",
+    steps.planned_value_readings: "planned_value_readings",
+    steps.actuals_of_report_months: "actuals_of_report_months",
+    steps.filled_cells: "filled_cells",
+    steps.cells_with_training_forecast: "cells_with_training_forecast",
+    steps.masked_cells: "masked_cells",
+    steps.captioned_cells: "captioned_cells",
+    exports.eligible_export_lines: "eligible_export_lines",
+    exports.archive_files: "archive_files",
+    files.category_workbooks: "category_workbook_rows",
     files.file_manifest: "file_manifest",
     files.history_via_csv: "history_via_csv",
     files.dated_copy_totals: "dated_copy_totals",

@@ -9,7 +9,7 @@ from shiftledger import rules, schemas
 from shiftledger.analytics.lookup_checks import lookup_problems
 from shiftledger.errors import InputError
 from shiftledger.operators import forecasts
-from shiftledger.operators.actuals import add_total_overtime, daily_actuals
+from shiftledger.operators.actuals import actuals_with_overtime, daily_actuals
 from shiftledger.operators.budget import daily_budget
 from shiftledger.operators.classification import Lookups, classify_timecards
 from shiftledger.operators.flights import daily_departures
@@ -58,7 +58,7 @@ def report_of(spark):
     merged = merge_snapshots(
         table(spark, HISTORY, schemas.TIMECARD_HISTORY), table(spark, exported(EXPORTS), schemas.TIMECARD_EXPORTS)
     )
-    actuals = materialize(add_total_overtime(daily_actuals(classify_timecards(merged, lookups(spark)))), "actuals")
+    actuals = materialize(actuals_with_overtime(classify_timecards(merged, lookups(spark))), "actuals")
     crew = [
         {"flight_no": flight, "flight_date": date(2025, 1, 5), "departing_city": "AAA", "crew_position": position}
         for flight, position in [("1", "CA"), ("1", "CA"), ("2", "CA"), ("3", "FO")]
@@ -109,6 +109,27 @@ def test_hours_are_truncated_after_an_exact_sum(spark):
     assert bag(daily_actuals(classified, skip_nulls=True), "actual_hours") == Counter([(1,), (-1,), (4,), (15,)])
 
 
+def test_the_overtime_subtotal_adds_truncated_parts_and_is_unknown_if_one_is(spark):
+    days = {1: {"X15": 1.75, "X20": 0.75}, 2: {"X20": 3}, 3: {"X15": None, "X20": 2}, 4: {"STD": 8}}
+    lines = [
+        line("1", f"2025-01-0{day}", hours, f"{rate}/DUTY")
+        for day, rates in days.items()
+        for rate, hours in rates.items()
+    ]
+    cells = actuals_with_overtime(classify_timecards(table(spark, lines, schemas.TIMECARD_HISTORY), lookups(spark)))
+    assert sorted((row[0].day, row.as_task_bins, row.actual_hours) for row in cells.collect()) == [
+        (1, "Overtime 1.5", 1),
+        (1, "Overtime 2.0", 0),
+        (1, "Total Overtime", 1),
+        (2, "Overtime 2.0", 3),
+        (2, "Total Overtime", 3),
+        (3, "Overtime 1.5", None),
+        (3, "Overtime 2.0", 2),
+        (3, "Total Overtime", None),
+        (4, "Regular Hours", 8),
+    ]
+
+
 def test_forecast_cells_can_be_added_instead_of_averaged(spark):
     rates = forecasts.daily_forecast(forecast_cells(spark), combine="sum", bins=[rules.TOTAL_OVERTIME])
     assert bag(rates) == Counter([("AAA", "RAMP", "2025-01", "Total Overtime", 5)])

@@ -18,7 +18,8 @@ def test_headcounts_are_within_five_percent(spark, rough_tables):
     exact = connect(rough_tables).sql(
         f"""SELECT station, period, count(DISTINCT employee_id), count(*)
         FROM (
-          SELECT *, unnest([strftime(work_summary_work_date, '%Y-%m'), year(work_summary_work_date)::TEXT, 'all']) AS period
+          SELECT *, unnest([strftime(work_summary_work_date, '%Y-%m'), year(work_summary_work_date)::TEXT, 'all'])
+            AS period
           FROM {LINES}
         ) GROUP BY ALL"""
     )

@@ -7,15 +7,16 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from shiftledger import schemas
+from shiftledger import rules, schemas
 from shiftledger.errors import InputError, WarehouseError
+from shiftledger.operators.budget import daily_budget
 from shiftledger.plans import derived
 from shiftledger.sinks.csv_files import read_dated_copies, write_csv, write_dated_copy
 from shiftledger.sources.dropped_csv import read_records
 from shiftledger.sources.headed_csv import read_headed_csv
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.share import EXPORT, Share, ShareLayout
-from shiftledger.sources.tables import read_catalog, read_csv_archive, read_table
+from shiftledger.sources.tables import read_catalog, read_csv_archive, read_table, read_undeclared_csv
 from shiftledger.sources.warehouse import Warehouse, fetch_crew_records, slice_conditions
 from tests.building import bag, file_table, line, save, save_files, table
 
@@ -102,6 +103,42 @@ def test_csv_is_written_in_the_agreed_form_and_reads_back_as_an_input(spark, tmp
     assert bag(history, schemas.LINE_START, schemas.HOURS, "job_desc", "project_code") == Counter([expected])
 
 
+def test_hand_kept_files_are_read_under_their_own_headers(spark, tmp_path):
+    leg = ",".join(name.upper() for name in schemas.LEG_KEY)
+    contents = {
+        "hour_bins.csv": "Key,AS Categories,broad_cat\n1,Regular Hours,Worked Hours\n",
+        "stations.csv": 'Dept Name,Station,Workgroup\n1e+05,A,\n"1,240",B,\n510.0,C,\n510.5,D,\n"1,2",E,\n',
+        "flight_history.csv": f"{leg},POSITION\n7,2025-01-05,A,B,1,,0630,,,CA\n",
+        "labor_budget.csv": f"Station,Department,Month,Days in Month,FT Heads,{','.join(rules.BUDGET_BINS)}\n"
+        'A,GS,1/1/2025,31,4,"3,100",31,62,93\n',
+    }
+    inputs = Inputs(spark, save_files(tmp_path, contents))
+    assert bag(inputs.hour_bins) == Counter([("1", "Regular Hours", "Worked Hours")])
+    depts = {"A": 100_000, "B": 1_240, "C": 510, "D": None, "E": None}
+    assert dict(inputs.stations.select("station", "dept_name").collect()) == depts
+    assert bag(derived.departures(inputs)) == Counter([(date(2025, 1, 5), "A", 1)])
+    assert bag(daily_budget(inputs.budget), "forecast_hours") == Counter([(100,), (1,), (2,), (3,)])
+
+
+def test_types_are_guessed_from_all_values(spark, tmp_path):
+    columns = {
+        "flag": (["TRUE", "false"], "boolean", False),
+        "count": (["7", '"1,240"'], "bigint", 1240),
+        "huge": (["7", "1" + "0" * 20], "double", 1e20),
+        "hours": (["7", "-7.5"], "double", -7.5),
+        "day": (["2025-01-05", "2024-02-29"], "date", date(2024, 2, 29)),
+        "time": (["2025-01-05", "2024-03-10T02:30:00"], "timestamp_ntz", datetime(2024, 3, 10, 2, 30)),
+        "code": (["1200", "0630"], "string", "0630"),
+        "no_day": (["2025-01-05", "2025-02-30"], "string", "2025-02-30"),
+        "blank": (["", "NA"], "string", None),
+    }
+    usual, last = (",".join(values[place] for values, _, _ in columns.values()) for place in (0, 1))
+    save_files(tmp_path, {"mixed.csv": "\n".join([",".join(columns), *[usual] * 2_000, last])})
+    typed = read_undeclared_csv(spark, str(tmp_path / "mixed.csv"))
+    assert typed.dtypes == [(name, kind) for name, (_, kind, _) in columns.items()]
+    assert bag(typed.where("NOT flag")) == Counter([tuple(value for _, _, value in columns.values())])
+
+
 def test_a_dated_copy_replaces_only_its_own_date(spark, tmp_path):
     for day, hours in [(14, 1), (15, 2), (15, 3)]:
         rows = table(spark, [[hours]], "hours int")
@@ -117,7 +154,7 @@ def test_warehouse_slices_cover_every_row_once_and_divide_a_hot_day():
         FROM range(3000) numbers (n)"""
     )
     counts = connection.sql("SELECT flight_date, count(*) FROM flights GROUP BY ALL").fetchall()
-    conditions = [text.replace("{d ", "DATE ").replace("}", "") for text in slice_conditions(counts, 200)]
+    conditions = [text.replace("{d ", "DATE ").replace("}", "") for text in slice_conditions(counts, 200, "crew_id")]
     connection.execute("INSERT INTO flights VALUES ('2020-01-01', 1), ('2030-01-01', NULL)")
     slices = [connection.sql(f"SELECT rowid FROM flights WHERE {condition}").fetchall() for condition in conditions]
     assert sorted(row_id for rows in slices for (row_id,) in rows) == list(range(3002))

@@ -4,16 +4,25 @@ import uuid
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from shiftledger import schemas
-from shiftledger.streaming import totals
-from shiftledger.streaming.exports import LiveCleanExports, live_merged_timecards
-from shiftledger.streaming.live_table import CURRENT, read_arrivals
-from shiftledger.streaming.sessions import live_work_sessions
-from tests.building import bag, exported, line, lookups, save, table
+from shiftledger.plans import derived, live
+from shiftledger.sources.inputs import Inputs
+from shiftledger.sources.tables import read_arrivals
+from shiftledger.streaming.exports import live_merged_timecards
+from shiftledger.streaming.live_table import CURRENT
+from shiftledger.streaming.totals import live_forecast_overruns
+from tests.building import bag, exported, line, save, save_inputs, table
 
 JANUARY, FEBRUARY = "2025-01-05", "2025-02-05"
 
 
+@pytest.fixture
+def inputs(spark, tmp_path):
+    return Inputs(spark, save_inputs(tmp_path / "in", [], []))
+
+
 class Landing:
     """A folder that files land in, and the stream that reads it."""
 
@@ -43,9 +52,9 @@ def captain(flight_no, day=date(2025, 1, 5), city="AAA"):
     return {"flight_no": flight_no, "flight_date": day, "departing_city": city, "crew_position": "CA"}
 
 
-def test_fractions_add_up_across_batches_and_other_months_stay(spark, tmp_path):
+def test_fractions_add_up_across_batches_and_other_months_stay(spark, inputs, tmp_path):
     lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
-    job = totals.live_daily_actuals(lines.stream, lookups(spark), str(tmp_path / "live"))
+    job = live.daily_actuals(inputs, str(tmp_path / "live"), lines.stream)
     assert catch_up(job, "*") == Counter()
     lines.land([line("1", JANUARY, 7.5), line("1", FEBRUARY, 8), line("1", None, 2)])
     assert set(catch_up(job, "year_month", "actual_hours")) == {("2025-01", 7), ("2025-02", 8), (None, 2)}
@@ -57,29 +66,30 @@ def test_fractions_add_up_across_batches_and_other_months_stay(spark, tmp_path):
     assert job.store().partitions(CURRENT)["2025-02"] == february
 
 
-def test_a_leg_counts_once_across_a_restart(spark, tmp_path):
+def test_a_leg_counts_once_across_a_restart(spark, inputs, tmp_path):
     flights = Landing(spark, tmp_path, schemas.FLIGHT_HISTORY)
-    job = totals.live_daily_departures(flights.stream, lookups(spark).stations, str(tmp_path / "live"))
+    job = live.daily_departures(inputs, str(tmp_path / "live"), flights.stream)
     flights.land([captain("1"), captain(None), captain("9", city="ZZZ")])
     assert catch_up(job, "dep_flights_per_day") == Counter([(2,)])
     flights.land([captain("1"), captain(None), captain("2")])
     assert catch_up(job, "dep_flights_per_day") == Counter([(3,)])
 
 
-def test_either_stream_may_run_ahead(spark, tmp_path):
-    lines, flights = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY), Landing(spark, tmp_path, schemas.FLIGHT_HISTORY)
-    job = totals.live_hours_per_departure(lines.stream, flights.stream, lookups(spark), str(tmp_path / "live"))
+def test_either_stream_may_run_ahead(spark, inputs, tmp_path):
+    lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
+    flights = Landing(spark, tmp_path, schemas.FLIGHT_HISTORY)
+    job = live.hours_per_departure(inputs, str(tmp_path / "live"), lines.stream, flights.stream)
     lines.land([line("1", JANUARY, 9)])
     assert catch_up(job, "worked_hours", "departures", "hours_per_departure") == Counter([(9, 0, None)])
     flights.land([captain("1"), captain("2")])
     assert catch_up(job, "worked_hours", "departures", "hours_per_departure") == Counter([(9, 2, 4.5)])
 
 
-def test_a_late_line_moves_an_alert_and_a_negative_one_withdraws_it(spark, tmp_path):
+def test_a_late_line_moves_an_alert_and_a_negative_one_withdraws_it(spark, inputs, tmp_path):
     lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
     columns = "station string, department string, year_month string, as_task_bins string, forecast_hours long"
     rates = table(spark, [("AAA", "RAMP", "2025-01", "Total Overtime", 1)], columns)
-    job = totals.live_forecast_overruns(lines.stream, lookups(spark), rates, str(tmp_path / "live"))
+    job = live_forecast_overruns(derived.classified(inputs, lines.stream), rates, str(tmp_path / "live"))
     lines.land([line("1", "2025-01-10", 20, "X15/DUTY"), line("1", "2025-01-20", 12, "X20/DUTY")])
     assert catch_up(job, "month_hours", "day(first_over_date)") == Counter([(32, 20)])
     lines.land([line("1", "2025-01-02", 12, "X15/DUTY")])
@@ -88,10 +98,11 @@ def test_a_late_line_moves_an_alert_and_a_negative_one_withdraws_it(spark, tmp_p
     assert catch_up(job, "*") == Counter()
 
 
-def test_each_export_line_is_appended_exactly_once(spark, tmp_path):
+def test_each_export_line_is_appended_exactly_once(spark, inputs, tmp_path):
     exports = Landing(spark, tmp_path, schemas.TIMECARD_EXPORTS)
-    job = LiveCleanExports(exports.stream, str(tmp_path / "live"))
-    exports.land(exported({"20250106": [line("1", JANUARY, 1), line(None, JANUARY, 2)], "Fake Data": [line("1", None, 3)]}))
+    job = live.clean_exports(inputs, str(tmp_path / "live"), exports.stream)
+    files = {"20250106": [line("1", JANUARY, 1), line(None, JANUARY, 2)], "Fake Data": [line("1", None, 3)]}
+    exports.land(exported(files))
     catch_up(job, "*")
     forget_last_batch(tmp_path / "live/progress/accepted")
     exports.land(exported({"20250107": [line("1", JANUARY, 1), line("1", None, 4)]}))
@@ -107,17 +118,21 @@ def test_the_best_file_wins_whenever_its_lines_arrive(spark, tmp_path):
     assert catch_up(job, schemas.HOURS) == Counter([(1,), (3,), (4,)])
 
     forget_last_batch(tmp_path / "live/progress")
-    files = {"20250106": [line("2", JANUARY, 5)], "20250107": [line("2", JANUARY, 3)], "20250108": [line(None, None, 6)]}
+    files = {
+        "20250106": [line("2", JANUARY, 5)],
+        "20250107": [line("2", JANUARY, 3)],
+        "20250108": [line(None, None, 6)],
+    }
     exports.land(exported(files))
     assert catch_up(job, schemas.HOURS) == Counter([(1,), (3,), (3,), (6,)])
 
 
-def test_a_late_line_unites_sessions_of_different_months(spark, tmp_path):
+def test_a_late_line_unites_sessions_of_different_months(spark, inputs, tmp_path):
     def shift(start, end, employee="1"):
         return line(employee, None, 1, start=f"2025-{start}", end=f"2025-{end}")
 
     lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
-    job = live_work_sessions(lines.stream, lookups(spark), str(tmp_path / "live"))
+    job = live.work_sessions(inputs, str(tmp_path / "live"), lines.stream)
     lines.land([shift("01-31 15:00", "01-31 23:00"), shift("02-01 04:00", "02-01 08:00")])
     lines.land([shift("01-31 15:00", "01-31 23:00", "2"), shift("03-01 06:00", "03-01 14:00", "2")])
     assert catch_up(job, "line_count") == {(1,): 4}

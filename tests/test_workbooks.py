@@ -42,7 +42,8 @@ def cells_by_search(content):
 
 def test_the_cells_and_rows_of_the_share(spark, small_tables):
     contents = Inputs(spark, small_tables).share.contents(WORKBOOK).collect()
-    cells = [(path, *cell) for path, content in contents if is_zipfile(io.BytesIO(content)) for cell in cells_by_search(content)]
+    readable = [(path, content) for path, content in contents if is_zipfile(io.BytesIO(content))]
+    cells = [(path, *cell) for path, content in readable for cell in cells_by_search(content)]
     assert bag(files.workbook_cells(spark, small_tables)) == Counter(cells)
 
     rows = sorted({cell[:2] for cell in cells})
@@ -50,10 +51,18 @@ def test_the_cells_and_rows_of_the_share(spark, small_tables):
     assert bag(files.backfill_history(spark, small_tables), "file_path", "row_no") == Counter(below_header)
 
 
+def test_workbook_lines_have_the_numbers_of_the_backfill_and_their_dates_as_written(spark, tiny_tables):
+    lines, numbers = files.workbook_lines(spark, tiny_tables), ["work_detail_hours", "dept", "project_code"]
+    history = files.backfill_history(spark, tiny_tables)
+    assert bag(lines, "file_path", "row_no", *numbers) == bag(history, "file_path", "row_no", *numbers)
+    assert [name for name, kind in lines.dtypes if kind != "string"] == ["row_no", *numbers]
+
+
 def test_every_kind_of_cell_on_the_first_tab(spark):
     shared = '<si><r><t xml:space="preserve"> a </t></r><r><t>b_x000D_</t></r><rPh><t>guide</t></rPh></si><si><t/></si>'
     first = (
-        '<row r="2"><c r="B2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="b"><v>1</v></c><c r="AA2"><v>1E-3</v></c></row>'
+        '<row r="2"><c r="B2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="b"><v>1</v></c>'
+        '<c r="AA2"><v>1E-3</v></c></row>'
         '<row r="3"><c r="A3" s="1"/></row>'
         '<row><c t="e"><v>#N/A</v></c><c t="str"><f>A1</f><v>sum</v></c><c s="1"><v>45662</v></c></row>'
     )
@@ -79,16 +88,16 @@ def test_a_long_sheet_is_read_whole_or_not_at_all(spark):
 
 def test_the_backfill_binds_by_name_skips_bad_files_and_can_be_rerun(spark, tmp_path):
     header = ["Dept", "Employee ID", "Work Detail Hours", 1, "Work Summary Work Date"]
-    good = workbook(
-        sheet([], header, [510.0, 1e21, 7.5, "stray", "Jan  5 2024 12:00AM"], [None], [510.5, "#N/A", "7.5", None, 45662])
-    )
+    rows = [[510.0, 1e21, 7.5, "stray", "Jan  5 2024 12:00AM"], [None], [510.5, "#N/A", "7.5", None, 45662]]
+    good = workbook(sheet([], header, *rows))
     share = {"2024/jan é.xlsx": good, "2024/~$jan.xlsx": "lock", "2024/cut.xlsx": good[:99], "2024/drafts/x.xlsx": good}
     locations = {"share_files": save_files(tmp_path / "share", share)}
     inputs = Inputs(spark, str(tmp_path / "in"), locations, share_layout=ShareLayout(["2024"]))
     for _ in range(2):
         history = backfill_history(inputs, str(tmp_path / "out"))
     expected = [(3, "1" + "0" * 21, "2024-01", Decimal("7.5"), 510, None), (5, None, None, Decimal("7.5"), None, None)]
-    assert bag(history, "row_no", "employee_id", "year_month", "work_detail_hours", "dept", "job_desc") == Counter(expected)
+    columns = ["row_no", "employee_id", "year_month", "work_detail_hours", "dept", "job_desc"]
+    assert bag(history, *columns) == Counter(expected)
     assert (tmp_path / "out/backfilled_history/year_month=2024-01").is_dir()
     assert spark.read.parquet(str(tmp_path / "out/unreadable_workbooks")).first().file_path == "2024/cut.xlsx"
 
@@ -104,7 +113,8 @@ def test_the_intake_check_gives_each_file_the_first_status_that_applies(spark):
         "drops/empty.csv": "",
         "drops/read me.txt": "",
     }
-    assert {row[0].rpartition("/")[2]: row[1:] for row in check_intake(Share(file_table(spark, contents))).collect()} == {
+    checked = check_intake(Share(file_table(spark, contents))).collect()
+    assert {row[0].rpartition("/")[2]: row[1:] for row in checked} == {
         "ok.xlsx": ("workbook", "ok", 2, "", "approved,x1"),
         "blank.xlsx": ("workbook", "empty", 0, everything, ""),
         "cut.xlsx": ("workbook", "unreadable", None, None, None),
@@ -121,7 +131,8 @@ def sheets_of(path):
 def test_exported_values_come_back_with_their_types(spark, tmp_path):
     text = " <a & b> _x0041_ \x07\r\n夜 "
     row = ("AAA", text, date(2025, 1, 5), datetime(2025, 1, 5, 18), None, float("nan"), Decimal("-7.5"), True)
-    columns = "station string, note string, day date, at timestamp_ntz, actual_hours long, x double, h decimal(9,2), ok boolean"
+    columns = "station string, note string, day date, at timestamp_ntz, "
+    columns += "actual_hours long, x double, h decimal(9,2), ok boolean"
     written = export_workbooks(table(spark, [row], columns), str(tmp_path), "report").first()
     assert sheets_of(tmp_path / written.file_name) == [
         [

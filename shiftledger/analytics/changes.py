@@ -14,7 +14,8 @@ from shiftledger.operators.actuals import whole_hours
 from shiftledger.operators.classification import Lookups, classify_timecards
 from shiftledger.operators.cleaning import clean_timecards, has_employee_day, look_up_work_dates
 from shiftledger.operators.relational import computed_once, known, stack
-from shiftledger.operators.snapshots import export_additions, on_dates_of, recent_exports
+from shiftledger.operators.snapshots import export_additions, recent_exports
+from shiftledger.periods import around_dates_of
 from shiftledger.schemas import CELL, CODE_PAIR, EMPLOYEE_DAY, HOURS, TOTAL_HOURS_TYPE
 
 _CONTENT = (*CODE_PAIR, "dept", HOURS)
@@ -66,11 +67,10 @@ def ignored_corrections(history: DataFrame, exports: DataFrame, count: int = rul
 
     Lines are summed per source and code first, so a window holds a few rows however hot its employee-day is.
     """
-    dated = look_up_work_dates(exports)
+    exported = clean_timecards(look_up_work_dates(recent_exports(exports, count))).where(has_employee_day())
+    stored = known(history, "employee_id").where(around_dates_of(exported))
     compared = [*EMPLOYEE_DAY, *CODE_PAIR, HOURS]
-    exported = clean_timecards(recent_exports(dated, count)).select(*compared, "priority", "file_path")
-    stored = on_dates_of(history, dated).select(*compared)
-    lines = stack([exported, stored], fill_missing=True).where(has_employee_day())
+    lines = stack([exported.select(*compared, "priority", "file_path"), stored.select(*compared)], fill_missing=True)
     codes = lines.groupBy(*EMPLOYEE_DAY, *CODE_PAIR, "priority", "file_path").agg(F.sum(HOURS).alias("hours"))
 
     day = Window.partitionBy(*EMPLOYEE_DAY)
@@ -99,10 +99,10 @@ def actuals_restatement(
 ) -> DataFrame:
     """The cells of the daily actuals that differ between two runs, each using the files dated by then.
 
-    Only dates that occur in the exports can differ, so the rest of the history is never aggregated.
+    Only dates that occur in the exports can differ, so the rest of the history is not read.
     """
     dated = look_up_work_dates(exports)
-    parts = [on_dates_of(history, dated).withColumn("run", F.explode(F.lit(["old", "new"])))]
+    parts = [history.where(around_dates_of(dated)).withColumn("run", F.explode(F.lit(["old", "new"])))]
     for run, day in (("old", old_run), ("new", new_run)):
         parts.append(export_additions(history, dated, count, as_of=day).withColumn("run", F.lit(run)))
     merged = stack(parts, fill_missing=True)

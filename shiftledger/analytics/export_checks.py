@@ -11,7 +11,8 @@ from shiftledger.functions.dates import file_date
 from shiftledger.operators.cleaning import clean_employee_day, clean_timecards, has_employee_day, look_up_work_dates
 from shiftledger.operators.ordering import first_per_group
 from shiftledger.operators.relational import known, null_safe_join
-from shiftledger.operators.snapshots import on_dates_of, precedence, recent_snapshots
+from shiftledger.operators.snapshots import precedence, recent_snapshots
+from shiftledger.periods import around_dates_of
 from shiftledger.schemas import CLOCK_TIMES, CODE_PAIR, EMPLOYEE_DAY, HOURS, LINE_END, LINE_START, WORK_DATE
 
 _FAULTS = {
@@ -41,14 +42,13 @@ def list_faults(checked: DataFrame) -> DataFrame:
 
 def lost_employee_days(history: DataFrame, exports: DataFrame, count: int = rules.RECENT_EXPORTS) -> DataFrame:
     """Employee-days that were exported but are in neither the history nor the ``count`` latest files."""
-    dated = look_up_work_dates(exports)
-    lines = clean_timecards(dated).where(has_employee_day())
+    lines = clean_timecards(look_up_work_dates(exports)).where(has_employee_day())
     copies = lines.groupBy(*EMPLOYEE_DAY, "file_path").agg(
         F.count("*").alias("line_count"), total_hours().alias("hours")
     )
     best = first_per_group(copies, EMPLOYEE_DAY, [precedence()], 1, "rank").drop("rank")
     too_old = best.join(F.broadcast(recent_snapshots(exports, count).select("file_path")), "file_path", "left_anti")
-    stored = on_dates_of(history, dated).select(*EMPLOYEE_DAY).distinct()
+    stored = history.where(around_dates_of(lines)).select(*EMPLOYEE_DAY).distinct()
     return too_old.join(stored, list(EMPLOYEE_DAY), "left_anti").withColumnRenamed("file_path", "source_file")
 
 

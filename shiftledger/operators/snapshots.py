@@ -19,7 +19,8 @@ from shiftledger.functions.dates import file_date
 from shiftledger.functions.text import matches_any
 from shiftledger.operators.cleaning import clean_details, clean_employee_day, look_up_work_dates
 from shiftledger.operators.relational import computed_once, known, null_safe_join, require_columns, stack
-from shiftledger.schemas import EMPLOYEE_DAY, WORK_DATE
+from shiftledger.periods import around_dates_of
+from shiftledger.schemas import EMPLOYEE_DAY
 from shiftledger.storage.scratch import materialize
 
 # One file's copy of an employee-day: the unit that wins or loses. The lowest ``priority`` wins.
@@ -69,30 +70,26 @@ def recent_snapshots(exports: DataFrame, count: int = rules.RECENT_EXPORTS, as_o
 def recent_exports(
     exports: DataFrame, count: int | None = rules.RECENT_EXPORTS, as_of: date | None = None
 ) -> DataFrame:
-    """The rows of the :func:`recent_snapshots` with their file's ``priority``. A count of ``None`` takes all files."""
-    if count is None:
-        return with_priority(exports.where(file_date("file_path") <= as_of) if as_of else exports)
-    files = recent_snapshots(exports, count, as_of).select("file_path", "priority")
-    return exports.join(F.broadcast(files), "file_path")
-
+    """The rows of the :func:`recent_snapshots` with their file's ``priority``. A count of ``None`` takes all files.
 
-def on_dates_of(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """The part of the history that shares a work date with some lines, found without shuffling it.
-
-    The dates are broadcast: however many lines there are, the calendar bounds their number.
+    The ``count`` paths are fetched now, so that scans can skip the rest of the archive.
     """
-    return null_safe_join(history, F.broadcast(lines.select(WORK_DATE).distinct()), [WORK_DATE], "left_semi")
+    if count is None:
+        return with_priority(exports.where(file_date("file_path") <= as_of) if as_of else exports)
+    files = recent_snapshots(exports, count, as_of).select("file_path", "priority").toArrow()
+    chosen = exports.where(F.col("file_path").isin(files["file_path"].to_pylist()))
+    return chosen.join(F.broadcast(exports.sparkSession.createDataFrame(files)), "file_path")
 
 
 def winning_copies(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The best ``priority`` of each employee-day of some export lines, unless the history holds that day.
 
-    Only keys are shuffled, and they are combined before the shuffle, so the cost depends neither
-    on the number of files nor on how many lines share one employee-day.
+    Only keys are shuffled, and of the history only those around the lines' dates. They are combined
+    before the shuffle, so it does not matter how many lines share one employee-day.
     """
     claims = lines.select(*COPY)
     if history is not None:
-        claims = stack([claims, history.select(*EMPLOYEE_DAY)], fill_missing=True)
+        claims = stack([claims, history.where(around_dates_of(lines)).select(*EMPLOYEE_DAY)], fill_missing=True)
     in_history = F.bool_or(F.isnull("priority"))
     best = claims.groupBy(*EMPLOYEE_DAY).agg(F.when(~in_history, F.min("priority")).alias("priority"))
     return known(best, "priority")
@@ -127,10 +124,9 @@ def export_additions(
     Exports repeat each other, so most lines lose. Only the winners have their times and hours read.
     """
     require_columns(history.columns, EMPLOYEE_DAY, "the timecard history")
-    dated = look_up_work_dates(exports)
-    lines = clean_employee_day(recent_exports(dated, count, as_of))
+    lines = clean_employee_day(look_up_work_dates(recent_exports(exports, count, as_of)))
     # Once they are stored, Spark knows the size of the winners, and shuffles the lines only if they are many.
-    copies = materialize(winning_copies(lines, on_dates_of(history, dated)), "winning-copies")
+    copies = materialize(winning_copies(lines, history), "winning-copies")
     return clean_details(lines_of(lines, copies))
 
 

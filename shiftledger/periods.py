@@ -1,17 +1,22 @@
-"""The spans of days that reports cover."""
+"""The spans of days that reports and exports cover."""
 
 from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger import rules
 from shiftledger.schemas import WORK_DATE
 
+# More date ranges than this would make a slow filter, so one range then stands for them all.
+_MAX_RANGES = 60
+
 
 @dataclass(frozen=True)
 class Period:
@@ -38,8 +43,21 @@ class Period:
 
     def holds(self, day: str = WORK_DATE) -> Column:
         """Whether a date column lies in the period, in a form that file scans can apply."""
-        return F.col(day).between(self.first, self.last)
+        return F.expr(f"{day} BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
 
     def days(self) -> Column:
         """Every day of the period, as an array."""
         return F.sequence(F.lit(self.first), F.lit(self.last))
+
+
+def around_dates_of(lines: DataFrame) -> Column:
+    """A test that every work date of some lines passes, and few others, in a form that lets scans skip whole files.
+
+    It is worked out now, from the first and last date of each month. The calendar bounds their number.
+    """
+    months = lines.groupBy(F.trunc(WORK_DATE, "month")).agg(F.min(WORK_DATE), F.max(WORK_DATE)).collect()
+    ranges = [Period(first, last) for _, first, last in sorted(month for month in months if month[0])]
+    has_undated = len(ranges) < len(months)
+    if len(ranges) > _MAX_RANGES:
+        ranges = [Period(ranges[0].first, ranges[-1].last)]
+    return reduce(or_, (days.holds() for days in ranges), F.isnull(WORK_DATE) if has_undated else F.lit(False))

@@ -6,16 +6,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shiftledger.operators import actuals, flights, forecasts, reports
+from shiftledger.operators import actuals, flights, forecasts, reports, snapshots
 from shiftledger.operators.classification import classify_timecards
-from shiftledger.operators.snapshots import merge_snapshots
 from shiftledger.sources.inputs import Inputs
 from shiftledger.storage.scratch import materialize
 
 
+def export_additions(inputs: Inputs, file_count: int | None = None) -> DataFrame:
+    """What the latest exports add to the history. ``file_count`` overrides their number in the rules."""
+    count = inputs.rules.recent_exports if file_count is None else file_count
+    exports = inputs.needed_exports(lambda files: snapshots.recent_snapshots(files, count))
+    return snapshots.export_additions(inputs.history, exports, count)
+
+
 def merged_timecards(inputs: Inputs) -> DataFrame:
     """The history plus the latest exports."""
-    return merge_snapshots(inputs.history, inputs.eligible_exports, inputs.rules.recent_exports)
+    return snapshots.append_exports(inputs.history, export_additions(inputs))
 
 
 def classified(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.operators.actuals import as_actuals
-from shiftledger.operators.cleaning import clean_timecards
+from shiftledger.operators.cleaning import clean_timecards, look_up_work_dates
 from shiftledger.operators.relational import stack
 from shiftledger.operators.snapshots import contest
 from shiftledger.plans import derived
-from shiftledger.schemas import CELL, CODE_PAIR, EMPLOYEE_DAY, HOURS
+from shiftledger.schemas import CELL, CODE_PAIR, EMPLOYEE_DAY, HOURS, struct
 from shiftledger.sources.inputs import Inputs
 from shiftledger.storage.scratch import materialize
-from shiftledger.storage.store import TableStore, month_partition, months_of, spanning_months
+from shiftledger.storage.store import TableStore, month_partition, months_of
 
 STORE = "current_actuals"
 CELLS, HELD_LINES, APPLIED_FILES = "cells", "held_lines", "applied_files"
@@ -53,22 +54,25 @@ def update_actuals(inputs: Inputs, output: str, exports: DataFrame | None = None
     must be those of the first run; after changing them, start a new output folder.
     """
     store = TableStore(inputs.spark, f"{output}/{STORE}")
-    offered = clean_timecards(inputs.eligible_exports if exports is None else exports).select(*_LINE)
     if CELLS not in store:
-        store.create(HELD_LINES, offered.schema)
-        store.create(APPLIED_FILES, offered.select("file_path").schema)
+        store.create(APPLIED_FILES, struct(file_path=StringType()))
         history = derived.classified(inputs).withColumn("wins", F.lit(True))
         cells = _add_up(_tallies(history), inputs.rules.skip_null_hours)
         store.commit(store.draft(CELLS, cells, month_partition()))
 
-    arrived = materialize(offered.join(store.read(APPLIED_FILES), "file_path", "left_anti"), "arrived-lines")
+    def unapplied(rows: DataFrame) -> DataFrame:
+        return rows.join(store.read(APPLIED_FILES), "file_path", "left_anti")
+
+    offered = unapplied(inputs.needed_exports(unapplied) if exports is None else exports)
+    arrived = materialize(clean_timecards(look_up_work_dates(offered)).select(*_LINE), "arrived-lines")
+    store.create(HELD_LINES, arrived.schema)
     if months := months_of(arrived):
         _apply(store, inputs, arrived, months)
     return as_actuals(store.read(CELLS))
 
 
 def _apply(store: TableStore, inputs: Inputs, arrived: DataFrame, months: list[str]) -> None:
-    judged = contest(store.read(HELD_LINES, months), arrived, inputs.history.where(spanning_months(months)))
+    judged = contest(store.read(HELD_LINES, months), arrived, inputs.history)
     judged = materialize(judged, "contested-lines")
     changes = judged.where("held != wins")
     drafts = [store.draft(APPLIED_FILES, arrived.select("file_path").distinct(), f"after-commit-{store.version}")]

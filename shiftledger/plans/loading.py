@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from shiftledger.analytics.export_checks import with_faults
 from shiftledger.operators.cleaning import clean_timecards, keep_raw, look_up_dates_and_times
 from shiftledger.operators.sizing import spread_if_small
-from shiftledger.operators.snapshots import append_exports, export_additions
+from shiftledger.operators.snapshots import append_exports
+from shiftledger.plans import derived
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EXPORT_FIELDS
 from shiftledger.sinks.csv_files import read_dated_copies, write_csv, write_dated_copy
@@ -37,9 +38,7 @@ def refresh_timecards(inputs: Inputs, output: str, file_count: int | None = None
 
     ``file_count`` overrides the number of exports in the rules.
     """
-    file_count = inputs.rules.recent_exports if file_count is None else file_count
-    additions = materialize(export_additions(inputs.history, inputs.eligible_exports, file_count), "additions")
-    merged = append_exports(inputs.history, additions)
+    merged = append_exports(inputs.history, materialize(derived.export_additions(inputs, file_count), "additions"))
     write_csv(spread_if_small(merged), output_path(inputs, output, "refreshed_timecards"))
     return merged
 

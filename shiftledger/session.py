@@ -16,8 +16,10 @@ SETTINGS = {
     # Split the join partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression dominates planning time.
+    # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batches, and the jobs of one session, repeat more generated code than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CLUSTER_SETTINGS = {
@@ -32,8 +34,9 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
-    # Local files are cheap to open, so small ones are worth splitting over all cores.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Local tasks are cheap to start, so small files and shuffles are worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 # A local run, like a cluster, tries a failed task again.
 _LOCAL_TASK_ATTEMPTS = 2

@@ -6,8 +6,10 @@ share that people drop files into, those are inputs like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from operator import methodcaller
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -49,8 +51,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.where(F.isnotnull("size_bytes"))
 
 
-def load_files(listing: DataFrame, root: str, first_bytes: int | None = None) -> DataFrame:
-    """The ``file_bytes`` of listed files: all of them, or only enough to see a header."""
+def load_files(listing: DataFrame, root: str, read: Callable[[BinaryIO], bytes] = methodcaller("read")) -> DataFrame:
+    """The ``file_bytes`` of listed files: all of them, or those that ``read`` takes."""
     qualified = Location(listing.sparkSession, root).qualified()
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,6 +60,6 @@ def load_files(listing: DataFrame, root: str, first_bytes: int | None = None) ->
         for batch in batches:
             for path in batch["file_path"].to_pylist():
                 with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    yield pa.record_batch({"file_path": [path], "file_bytes": [stream.read(first_bytes)]})
+                    yield pa.record_batch({"file_path": [path], "file_bytes": [read(stream)]})
 
     return spread(listing.select("file_path"), "file_path").mapInArrow(load, "file_path string, file_bytes binary")

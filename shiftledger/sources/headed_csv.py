@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,35 +24,45 @@ from shiftledger.sources.file_tree import list_files, load_files
 from shiftledger.storage.files import Location
 
 MAX_FILES = 1_000_000
-_HEADER_BYTES = 64 * 1024
+_BYTES_PER_READ = 4 * 1024
+_FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?+[\r\n]*+(?:[^"\n]++|"[^"]*+")++\n')
 
 
-def _is_csv(path: Column) -> Column:
-    """Whether a path is that of a CSV file, other than one that a Spark job has not finished writing."""
-    return path.endswith(".csv") & ~path.contains("/_temporary/")
+def csv_files_in(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_path`` of one file, or of the CSV files of a folder tree, starting with the location's own name."""
+    place = Location(spark, location)
+    name = place.qualified().rpartition("/")[2]
+    if not place.is_folder():
+        return _as_listing(spark, [name])
+    # Spark keeps what a job has not finished writing in a folder of this name.
+    files = list_files(spark, location).where("endswith(file_path, '.csv') AND file_path NOT RLIKE '(^|/)_temporary/'")
+    return files.select(F.concat(F.lit(f"{name}/"), "file_path").alias("file_path"))
 
 
 def read_headed_csv(
-    spark: SparkSession,
-    location: str,
-    required: Sequence[str] = (),
-    chosen: Callable[[Column], Column] = _is_csv,
-    aliases: Mapping[str, str] | None = None,
+    spark: SparkSession, location: str, required: Sequence[str] = (), aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One file, or the ``chosen`` files of a folder tree, as text columns under snake_case names.
+    """All :func:`csv_files_in` a location, as :func:`read_listed_csv` reads them. There must be one with a header."""
+    text = read_listed_csv(csv_files_in(spark, location), location, required, aliases)
+    if text.columns == ["file_path"]:
+        raise InputError(f"{location} holds no headed CSV file")
+    return text
+
+
+def read_listed_csv(
+    files: DataFrame, location: str, required: Sequence[str] = (), aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Some of the :func:`csv_files_in` a location, as ``file_path`` and text columns under snake_case names.
 
     Values lose outer spaces and tabs, and are null if empty, ``NA`` or absent from their file.
-    ``file_path`` starts with the location's own name. ``aliases`` rename a file's column unless it
-    has one of the new name. Any file that then lacks a ``required`` column stops the job.
+    ``aliases`` rename a file's column unless it has one of the new name. Any file that then lacks
+    a ``required`` column stops the job.
     """
-    parent, _, name = Location(spark, location).qualified().rpartition("/")
-    if Location(spark, location).is_folder():
-        files = list_files(spark, location).select(F.concat(F.lit(f"{name}/"), "file_path").alias("file_path"))
-    else:
-        files = _as_listing(spark, [name])
-    headers = _headers(files.where(chosen(F.col("file_path"))), parent)
+    spark = files.sparkSession
+    parent = Location(spark, location).qualified().rpartition("/")[0]
+    headers = _headers(files, parent)
     if not headers:
-        raise InputError(f"{location} holds no headed CSV file")
+        return _as_listing(spark, [])
 
     multi_line = _with_quoted_line_breaks(spark, parent, [path for path in headers if not _is_hidden(path)])
     groups = defaultdict(list)
@@ -71,19 +83,27 @@ def _is_hidden(path: str) -> bool:
     return path.rpartition("/")[2].startswith(("_", "."))
 
 
-def _as_listing(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame([[path] for path in paths], "file_path string")
+def _as_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
 def _headers(files: DataFrame, parent: str) -> dict[str, tuple[str, ...]]:
     """The column names of each file that has any. Only these are gathered, as Spark gathers the paths of any scan."""
-    headers = split_files(load_files(files, parent, _HEADER_BYTES)).select("file_path", "column_names")
+    headers = split_files(load_files(files, parent, _past_header)).select("file_path", "column_names")
     found = headers.orderBy("file_path").take(MAX_FILES + 1)
     if len(found) > MAX_FILES:
         raise InputError(f"{parent} holds over {MAX_FILES} CSV files; read so many small files as a share")
     return {path: tuple(columns) for path, columns in found if columns}
 
 
+def _past_header(stream: BinaryIO) -> bytes:
+    """Enough of a file to hold its first record, which ends at the first line break outside quotes."""
+    start = b""
+    while not _FIRST_RECORD.match(start) and (more := stream.read(max(len(start), _BYTES_PER_READ))):
+        start += more
+    return start
+
+
 def _literal_paths(parent: str, paths: Sequence[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{parent}/{path}") for path in paths]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -91,17 +91,26 @@ class Inputs:
     @cached_property
     def exports(self) -> DataFrame:
         """The raw lines of the archive. Of a folder of CSV files, only the eligible ones are opened."""
-        location = self.location("timecard_exports")
-        if is_parquet(self.spark, location):
-            lines = read_table(self.spark, location, schemas.TIMECARD_EXPORTS, keep_others=True)
-        else:
-            lines = read_csv_archive(self.spark, location, self.rules.excluded_exports)
+        if not is_parquet(self.spark, self.location("timecard_exports")):
+            return self.needed_exports(lambda files: files)
+        lines = self._table("timecard_exports", schemas.TIMECARD_EXPORTS, keep_others=True)
         return self._with_extra_columns(lines, schemas.TIMECARD_EXPORTS)
 
     @cached_property
     def eligible_exports(self) -> DataFrame:
         return eligible_exports(self.exports, self.rules.excluded_exports)
 
+    def needed_exports(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The eligible exports for a job that will use only the files that ``choose`` keeps of a listing.
+
+        Other CSV files are then never opened. A table is returned whole, for the job's own filters to prune.
+        """
+        location, excluded = self.location("timecard_exports"), self.rules.excluded_exports
+        if is_parquet(self.spark, location):
+            return self.eligible_exports
+        lines = read_csv_archive(self.spark, location, lambda files: choose(eligible_exports(files, excluded)))
+        return self._with_extra_columns(lines, schemas.TIMECARD_EXPORTS)
+
     @cached_property
     def share(self) -> Share:
         location = self.location("share_files")

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftledger import rules
 from shiftledger.errors import InputError
 from shiftledger.functions.headers import column_names
 from shiftledger.operators.relational import require_columns, with_columns_present
-from shiftledger.operators.snapshots import is_eligible
+from shiftledger.operators.snapshots import eligible_exports
 from shiftledger.schemas import EMPLOYEE_DAY, EXPORT_FIELDS, HEADER_ALIASES, required_columns
-from shiftledger.sources.headed_csv import read_headed_csv
+from shiftledger.sources.headed_csv import csv_files_in, read_headed_csv, read_listed_csv
 from shiftledger.sources.text_types import from_text, guess_types
 from shiftledger.storage.files import Location
+from shiftledger.storage.scratch import materialize
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
@@ -51,13 +51,17 @@ def read_undeclared_csv(spark: SparkSession, location: str) -> DataFrame:
     return guess_types(read_headed_csv(spark, location).drop("file_path"))
 
 
-def read_csv_archive(spark: SparkSession, location: str, excluded: Sequence[str] = rules.EXCLUDED_EXPORTS) -> DataFrame:
-    """The eligible daily exports of a folder tree as raw lines with a unique ``line_id``.
+def read_csv_archive(
+    spark: SparkSession, location: str, choose: Callable[[DataFrame], DataFrame] = eligible_exports
+) -> DataFrame:
+    """The daily exports of a folder tree as raw lines with a unique ``line_id``.
 
-    Every file must have the employee and the work date. Other fields that it lacks are null.
+    Only the files that ``choose`` keeps of the listing are opened. They are read once, now, and stored
+    by column. Every file must have the employee and the work date; other fields that it lacks are null.
     """
-    text = read_headed_csv(spark, location, EMPLOYEE_DAY, lambda path: is_eligible(path, excluded))
-    return with_columns_present(text, EXPORT_FIELDS).withColumn("line_id", F.monotonically_increasing_id())
+    text = read_listed_csv(choose(csv_files_in(spark, location)), location, EMPLOYEE_DAY)
+    lines = with_columns_present(text, EXPORT_FIELDS).withColumn("line_id", F.monotonically_increasing_id())
+    return materialize(lines, "export-lines")
 
 
 def read_arrivals(

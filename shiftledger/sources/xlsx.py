@@ -15,7 +15,7 @@ TEXT, NUMBER, BOOLEAN, ERROR = "text", "number", "boolean", "error"
 # A row's number, and its cells' types and values by column, with None where a cell holds nothing.
 SheetRow = tuple[int, list[str | None], list[str | None]]
 
-_ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
+_ESCAPED_CHARACTERS = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 _BYTES_PER_READ = 16 * 1024
 
 
@@ -71,7 +71,11 @@ def _string(item: ElementTree.Element, namespace: str) -> str:
     text = item.findtext(f"{namespace}t", "")
     for run in item.findall(f"{namespace}r"):
         text += run.findtext(f"{namespace}t", "")
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    return _ESCAPED_CHARACTERS.sub(_unescape, text) if "_x" in text else text
+
+
+def _unescape(codes: re.Match[str]) -> str:
+    return bytes.fromhex(re.sub("[_x]", "", codes[0])).decode("utf-16-be", "replace")
 
 
 def _cell(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tuple[str, str]:

@@ -43,14 +43,6 @@ def months_of(rows: DataFrame, day: str = WORK_DATE) -> list[str]:
     return sorted(row[0] for row in months.select(month_partition(day)).collect())
 
 
-def spanning_months(months: Collection[str], day: str = WORK_DATE) -> Column:
-    """A test that all rows of these month partitions pass, in a form that lets file scans skip most others."""
-    dated = sorted(set(months) - {_UNDATED})
-    tests = [f"{day} BETWEEN DATE '{dated[0]}-01' AND last_day(DATE '{dated[-1]}-01')"] if dated else []
-    tests += [f"{day} IS NULL"] if _UNDATED in months else []
-    return F.expr(" OR ".join(tests) or "false")
-
-
 @dataclass(frozen=True)
 class Draft:
     """Partitions that are written but not yet part of their table."""

@@ -18,7 +18,7 @@ from shiftledger.operators.cleaning import (
 )
 from shiftledger.operators.relational import stack
 from shiftledger.operators.snapshots import COPY, as_history_rows, lines_of, winning_copies, with_priority
-from shiftledger.storage.store import Draft, TableStore, month_partition, months_of, spanning_months
+from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
 from shiftledger.streaming.live_table import CURRENT, LiveTable, start_query
 
 
@@ -65,7 +65,7 @@ def live_merged_timecards(exports: DataFrame, history: DataFrame, folder: str) -
         months = months_of(arrived)
         held = with_priority(store.read(CURRENT, months).withColumnRenamed("source_file", "file_path"))
         claims = stack([held.select(*COPY), arrived.select(*COPY)])
-        copies = winning_copies(claims, history.where(spanning_months(months)))
+        copies = winning_copies(claims, history)
         winners = stack([lines_of(held, copies), clean_details(lines_of(arrived, copies))], fill_missing=True)
         return [store.draft(CURRENT, as_history_rows(winners), month_partition())]
 

@@ -85,6 +85,7 @@ def test_the_refresh_takes_csv_inputs_and_leaves_the_history_alone(spark, tmp_pa
         "timecard_exports/2025/hours_20250107.csv": header + "1/5/2025,1,9\n1/5/2025,2,8\n",
         "timecard_exports/2025/hours_20250106.csv": header + "1/5/2025,2,1\n1/5/2025,3,2\n",
         "timecard_exports/2025/hours_20250105.csv": header + "1/5/2025,4,3\n",
+        "timecard_exports/2024/hours_20240101.csv": "too old,to be opened\n",
         "timecard_exports/2022/hours_20250108.csv": "not,an,export\n",
     }
     inputs = Inputs(spark, save_files(tmp_path / "in", contents))
@@ -162,6 +163,18 @@ def test_incremental_actuals_withdraw_superseded_hours(spark, tmp_path, monkeypa
     assert (store().version, store().read(incremental.APPLIED_FILES).count()) == (version, 3)
 
 
+def test_incremental_actuals_open_only_the_csv_files_that_are_new(spark, tmp_path):
+    header = "Employee ID,Work Summary Work Date,Work Detail Hours,Hour Type Name,Time Code Name,Dept,Job Desc\n"
+    folder = save_inputs(tmp_path / "in", [line("1", JANUARY, 1)], [])
+
+    def run(files):
+        inputs = Inputs(spark, folder, {"timecard_exports": save_files(tmp_path / "archive", files)})
+        return bag(incremental.update_actuals(inputs, str(tmp_path / "out")), "actual_hours")
+
+    assert run({"a_20250106.csv": header + "2,1/5/2025,2,STD,DUTY,100,RAMP\n"}) == Counter([(3,)])
+    assert run({"a_20250106.csv": "no longer,an export\n"}) == Counter([(3,)])
+
+
 def test_a_daily_run_resumes_without_its_first_inputs_and_then_rests(spark, tiny_tables, tmp_path):
     run_date = date(2025, 2, 15)
     stopped = daily_run.run_daily(Inputs(spark, tiny_tables), str(tmp_path), run_date, "departures".__eq__)

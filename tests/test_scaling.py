@@ -19,6 +19,7 @@ from shiftledger.functions.dates import parse_timestamp
 from shiftledger.operators.sizing import spread_if_small
 from shiftledger.operators.snapshots import lines_of, winning_copies
 from shiftledger.operators.spellings import parse_by_spelling
+from shiftledger.periods import around_dates_of
 from shiftledger.plans import derived
 from shiftledger.queries import analyses, audits, exports, files, reports, steps
 from shiftledger.queries.sql import plain_sql
@@ -86,6 +87,21 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, tiny_tables):
     assert "GreaterThan(flight_date,2022-12-31), EqualTo(crew_position,CA)" in plan
 
 
+def test_the_merge_skips_old_exports_and_history_far_from_their_dates(spark, tiny_tables):
+    plan = plan_of(exports.ignored_corrections(spark, tiny_tables), "formatted")
+    assert "In(file_path, [" in plan and f"GreaterThanOrEqual({schemas.WORK_DATE}," in plan
+
+
+def test_dates_scattered_over_centuries_all_pass_one_short_filter(spark):
+    def days(*values):
+        return table(spark, [[value] for value in values], f"{schemas.WORK_DATE} date")
+
+    scattered = days(None, date.min, date.max, *(date(year, 6, 15) for year in range(1500, 2500)))
+    assert scattered.where(around_dates_of(scattered)).count() == 1_003
+    assert scattered.where(around_dates_of(days(date(1582, 6, 15), date(2025, 6, 15)))).count() == 2
+    assert scattered.where(around_dates_of(days())).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -58,6 +58,12 @@ def test_headed_files_are_bound_by_name_even_when_split(spark, tmp_path, configu
     }
 
 
+def test_a_header_of_any_length_is_found(spark, tmp_path):
+    header = "\ufeff" + "\r\n" * 3_000 + '"Note' + "\n" * 9_000 + '",Id\n'
+    rows = read_headed_csv(spark, save_files(tmp_path, {"_long.csv": header + "x,1\n"}))
+    assert bag(rows, "note", "id") == Counter([("x", "1")])
+
+
 def test_an_export_without_a_key_column_is_named(spark, tmp_path):
     contents = {"a_20250105.csv": "Employee ID,Work Summary Work Date\n", "b_20250106.csv": "Employee ID\n1\n"}
     with pytest.raises(InputError, match="b_20250106.csv lacks .*work_summary_work_date"):

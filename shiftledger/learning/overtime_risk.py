@@ -1,7 +1,8 @@
 """The chance that an employee's working day runs into overtime.
 
 A logistic regression weighs what is known on the morning of the day: how often the employee has
-had overtime before, and how often the station has had it on that weekday.
+had overtime before, how often the station has had it on that weekday, and how common it has been
+across the network lately, which follows the seasons.
 """
 
 from __future__ import annotations
@@ -19,14 +20,31 @@ from shiftledger.operators.relational import known
 from shiftledger.schemas import EMPLOYEE_DAY, WORK_DATE
 from shiftledger.storage.scratch import materialize
 
-FEATURES = ("own_odds", "own_novelty", "station_odds", "station_novelty")
+FEATURES = ("own_odds", "own_novelty", "station_odds", "station_novelty", "season_odds")
+_SEASON_DAYS = 21
+
+
+def _log_odds(overtime: Column, days: Column) -> Column:
+    """Smoothed toward one day in four."""
+    return F.log((overtime + 1) / (days - overtime + 3))
 
 
 def _track_record(name: str, group: list[Column | str], overtime: Column, days: Column) -> dict[str, Column]:
-    """The smoothed log odds of overtime on a group's earlier dates, and how little they rest on."""
+    """The log odds of overtime on a group's earlier dates, and how little they rest on."""
     earlier = Window.partitionBy(*group).orderBy(WORK_DATE).rowsBetween(Window.unboundedPreceding, -1)
     overtime, days = sum_or_zero(overtime, earlier), sum_or_zero(days, earlier)
-    return {f"{name}_odds": F.log((overtime + 1) / (days - overtime + 3)), f"{name}_novelty": 4 / (days + 4)}
+    return {f"{name}_odds": _log_odds(overtime, days), f"{name}_novelty": 4 / (days + 4)}
+
+
+def _overtime_counts(days: DataFrame, *group: str) -> DataFrame:
+    return days.groupBy(*group).agg(F.count_if("had_overtime").alias("overtime_days"), F.count("*").alias("days"))
+
+
+def _seasons(days: DataFrame) -> DataFrame:
+    """Per date, the log odds of overtime across the network in the weeks before it."""
+    following = F.sequence(F.date_add(WORK_DATE, 1), F.date_add(WORK_DATE, _SEASON_DAYS))
+    counted = _overtime_counts(days, WORK_DATE).withColumn(WORK_DATE, F.explode(following))
+    return counted.groupBy(WORK_DATE).agg(_log_odds(F.sum("overtime_days"), F.sum("days")).alias("season_odds"))
 
 
 def employee_day_features(classified: DataFrame) -> DataFrame:
@@ -36,9 +54,10 @@ def employee_day_features(classified: DataFrame) -> DataFrame:
     days = days.agg(F.bool_or(is_overtime()).alias("had_overtime"), F.min(F.xxhash64("station")).alias("site"))
     days = materialize(days, "employee-days")
 
-    sites = days.groupBy("site", WORK_DATE).agg(F.count_if("had_overtime").alias("long"), F.count("*").alias("all"))
-    sites = sites.withColumn("weekday", F.weekday(WORK_DATE))
-    sites = sites.withColumns(_track_record("station", ["site", "weekday"], F.col("long"), F.col("all")))
+    sites = _overtime_counts(days, "site", WORK_DATE).withColumn("weekday", F.weekday(WORK_DATE))
+    sites = sites.withColumns(_track_record("station", ["site", "weekday"], F.col("overtime_days"), F.col("days")))
+    sites = sites.join(_seasons(days), WORK_DATE, "left")
+    sites = sites.withColumn("season_odds", F.coalesce("season_odds", "station_odds"))
     people = days.withColumns(_track_record("own", ["employee_id"], F.col("had_overtime").cast("int"), F.lit(1)))
     return people.join(sites, ["site", WORK_DATE]).select(*EMPLOYEE_DAY, "had_overtime", *FEATURES)
 

@@ -23,9 +23,6 @@ from shiftledger.periods import around_dates_of
 from shiftledger.schemas import EMPLOYEE_DAY
 from shiftledger.storage.scratch import materialize
 
-# One file's copy of an employee-day: the unit that wins or loses. The lowest ``priority`` wins.
-COPY = (*EMPLOYEE_DAY, "priority")
-
 _UNDATED_AGE = 2**31 - 1
 
 
@@ -45,11 +42,6 @@ def precedence() -> Column:
     return F.struct(age.alias("age"), "file_path")
 
 
-def with_priority(lines: DataFrame) -> DataFrame:
-    """Give lines of any number of files their :func:`precedence` as ``priority``."""
-    return computed_once(lines.withColumn("priority", precedence()), "priority")
-
-
 def export_files(exports: DataFrame) -> DataFrame:
     """Each file with the date in its name and its number of lines."""
     return exports.groupBy("file_path").agg(file_date("file_path").alias("file_date"), F.count("*").alias("line_count"))
@@ -67,27 +59,23 @@ def recent_snapshots(exports: DataFrame, count: int = rules.RECENT_EXPORTS, as_o
     return files.orderBy(precedence()).limit(count).select("file_path", "file_date", priority, "line_count")
 
 
-def recent_exports(
-    exports: DataFrame, count: int | None = rules.RECENT_EXPORTS, as_of: date | None = None
-) -> DataFrame:
-    """The rows of the :func:`recent_snapshots` with their file's ``priority``. A count of ``None`` takes all files.
+def recent_exports(exports: DataFrame, count: int = rules.RECENT_EXPORTS, as_of: date | None = None) -> DataFrame:
+    """The rows of the :func:`recent_snapshots`, with their file's ``priority``.
 
     The ``count`` paths are fetched now, so that scans can skip the rest of the archive.
     """
-    if count is None:
-        return with_priority(exports.where(file_date("file_path") <= as_of) if as_of else exports)
     files = recent_snapshots(exports, count, as_of).select("file_path", "priority").toArrow()
     chosen = exports.where(F.col("file_path").isin(files["file_path"].to_pylist()))
     return chosen.join(F.broadcast(exports.sparkSession.createDataFrame(files)), "file_path")
 
 
-def winning_copies(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The best ``priority`` of each employee-day of some export lines, unless the history holds that day.
+def _best_priorities(lines: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The lowest ``priority`` of each employee-day of some export lines, unless the history holds that day.
 
     Only keys are shuffled, and of the history only those around the lines' dates. They are combined
     before the shuffle, so it does not matter how many lines share one employee-day.
     """
-    claims = lines.select(*COPY)
+    claims = lines.select(*EMPLOYEE_DAY, "priority")
     if history is not None:
         claims = stack([claims, history.where(around_dates_of(lines)).select(*EMPLOYEE_DAY)], fill_missing=True)
     in_history = F.bool_or(F.isnull("priority"))
@@ -95,20 +83,30 @@ def winning_copies(lines: DataFrame, history: DataFrame | None = None) -> DataFr
     return known(best, "priority")
 
 
-def lines_of(lines: DataFrame, copies: DataFrame) -> DataFrame:
-    """All lines of the given copies. Spark splits this join where one employee-day is hot."""
-    return null_safe_join(lines, copies, COPY, "left_semi").drop("priority")
+def winning_files(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The best ``file_path`` of each employee-day that the history does not hold, among any number of files.
+
+    They are stored now. Spark then knows their size, and shuffles the lines to meet them only if they are many.
+    """
+    best = _best_priorities(lines.withColumn("priority", precedence()), history)
+    return materialize(best.select(*EMPLOYEE_DAY, "priority.file_path"), "winners")
+
+
+def lines_of(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """All lines that each employee-day has in its winning file. Spark splits this join where one day is hot."""
+    return null_safe_join(lines, winners, winners.columns, "left_semi")
 
 
 def contest(held: DataFrame, arrived: DataFrame, history: DataFrame) -> DataFrame:
     """Set newly arrived export lines against those that have won so far.
 
-    All lines come back with ``held`` and ``wins``; where the two differ, the merged timecards change.
-    Earlier losers are not needed, because a line that has lost can never win again.
+    Every line that was ``held`` or now ``wins`` comes back; where the two differ, the merged timecards
+    change. Earlier losers are not needed, because a line that has lost can never win again.
     """
-    lines = with_priority(stack([held.withColumn("held", F.lit(True)), arrived.withColumn("held", F.lit(False))]))
-    judged = null_safe_join(lines, winning_copies(lines, history).withColumn("wins", F.lit(True)), COPY, "left")
-    return judged.withColumn("wins", F.isnotnull("wins")).drop("priority")
+    lines = stack([held.withColumn("held", F.lit(True)), arrived.withColumn("held", F.lit(False))])
+    winners = winning_files(lines, history)
+    judged = null_safe_join(lines, winners.withColumn("wins", F.lit(True)), winners.columns, "left")
+    return judged.withColumn("wins", F.isnotnull("wins")).where("held OR wins")
 
 
 def as_history_rows(lines: DataFrame) -> DataFrame:
@@ -122,12 +120,16 @@ def export_additions(
     """The cleaned lines of the employee-days that the ``count`` latest raw exports have and the history lacks.
 
     Exports repeat each other, so most lines lose. Only the winners have their times and hours read.
+    A count of ``None`` takes all files.
     """
     require_columns(history.columns, EMPLOYEE_DAY, "the timecard history")
+    if count is None:
+        lines = clean_employee_day(look_up_work_dates(exports))
+        lines = lines.where(file_date("file_path") <= as_of) if as_of else lines
+        return clean_details(lines_of(lines, winning_files(lines, history)))
     lines = clean_employee_day(look_up_work_dates(recent_exports(exports, count, as_of)))
-    # Once they are stored, Spark knows the size of the winners, and shuffles the lines only if they are many.
-    copies = materialize(winning_copies(lines, history), "winning-copies")
-    return clean_details(lines_of(lines, copies))
+    winners = materialize(_best_priorities(lines, history), "winners")
+    return clean_details(lines_of(lines, winners).drop("priority"))
 
 
 def append_exports(history: DataFrame, lines: DataFrame) -> DataFrame:

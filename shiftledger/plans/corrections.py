@@ -13,7 +13,7 @@ from shiftledger.operators.cleaning import (
     look_up_work_dates,
 )
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import as_history_rows, lines_of, winning_copies, with_priority
+from shiftledger.operators.snapshots import as_history_rows, lines_of, winning_files
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EMPLOYEE_DAY
 from shiftledger.sources.inputs import Inputs
@@ -44,8 +44,8 @@ def apply_corrections(inputs: Inputs, output: str) -> DataFrame:
     lines = clean_employee_day(look_up_work_dates(keep_raw(inputs.eligible_exports)))
     unattributed = lines.where(~has_employee_day()).select("line_id", "file_path", "raw.*")
     replace_table(unattributed, output_path(inputs, output, "uncorrectable_lines"))
-    lines = with_priority(lines.where(has_employee_day()).drop("raw"))
-    changes = clean_details(lines_of(lines, winning_copies(lines)))
+    lines = lines.where(has_employee_day()).drop("raw")
+    changes = clean_details(lines_of(lines, winning_files(lines)))
     changes = materialize(as_history_rows(changes), "corrections")
 
     key = list(EMPLOYEE_DAY)

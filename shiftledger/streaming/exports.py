@@ -17,7 +17,8 @@ from shiftledger.operators.cleaning import (
     unattributed_lines,
 )
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import COPY, as_history_rows, lines_of, winning_copies, with_priority
+from shiftledger.operators.snapshots import as_history_rows, lines_of, winning_files
+from shiftledger.schemas import EMPLOYEE_DAY
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
 from shiftledger.streaming.live_table import CURRENT, LiveTable, start_query
 
@@ -63,11 +64,9 @@ def live_merged_timecards(exports: DataFrame, history: DataFrame, folder: str) -
 
     def fold(store: TableStore, arrived: DataFrame) -> list[Draft]:
         months = months_of(arrived)
-        held = with_priority(store.read(CURRENT, months).withColumnRenamed("source_file", "file_path"))
-        claims = stack([held.select(*COPY), arrived.select(*COPY)])
-        copies = winning_copies(claims, history)
-        winners = stack([lines_of(held, copies), clean_details(lines_of(arrived, copies))], fill_missing=True)
-        return [store.draft(CURRENT, as_history_rows(winners), month_partition())]
-
-    lines = with_priority(clean_employee_day(exports)).drop("line_id")
-    return LiveTable(lines, folder, prepare, fold)
+        held = store.read(CURRENT, months).withColumnRenamed("source_file", "file_path")
+        winners = winning_files(stack(lines.select(*EMPLOYEE_DAY, "file_path") for lines in (held, arrived)), history)
+        kept = stack([lines_of(held, winners), clean_details(lines_of(arrived, winners))], fill_missing=True)
+        return [store.draft(CURRENT, as_history_rows(kept), month_partition())]
+
+    return LiveTable(clean_employee_day(exports).drop("line_id"), folder, prepare, fold)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shiftledger.operators.relational import null_safe_join, stack
-from shiftledger.storage.files import Location
+from shiftledger.storage.scratch import scratch_folder, temporary_scratch
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
 
 CURRENT = "current"
@@ -59,9 +59,9 @@ class LiveTable:
         return TableStore(self.stream.sparkSession, self.folder)
 
     def _apply_batch(self, store: TableStore, batch: DataFrame, batch_no: int) -> None:
-        with Location(store.spark, self.folder).temporary_child() as name:
+        with temporary_scratch(store.spark):
             # Spark commits its own state as a batch is computed, so that must happen once, also on a replay.
-            saved = f"{self.folder}/{name}/batch"
+            saved = scratch_folder(store.spark, "batch")
             batch.write.parquet(saved)
             if batch_no > store.notes.get("batch_no", -1):
                 rows = store.spark.read.schema(batch.schema).parquet(saved)

@@ -17,7 +17,7 @@ from shiftledger import schemas
 from shiftledger.errors import InputError
 from shiftledger.functions.dates import parse_timestamp
 from shiftledger.operators.sizing import spread_if_small
-from shiftledger.operators.snapshots import lines_of, winning_copies
+from shiftledger.operators.snapshots import lines_of, winning_files
 from shiftledger.operators.spellings import parse_by_spelling
 from shiftledger.periods import around_dates_of
 from shiftledger.plans import derived
@@ -123,10 +123,10 @@ def test_an_employee_day_with_a_third_of_all_lines_is_merged_by_many_tasks(spark
         "sha(string(id)) AS line_id",
         "if(id % 3 = 0, NULL, string(id)) AS employee_id",
         f"DATE '2025-01-05' AS {schemas.WORK_DATE}",
-        "1 AS priority",
+        "'hours_20250106.csv' AS file_path",
     )
     lines = materialize(lines, "lines")
-    winners = lines_of(lines, materialize(winning_copies(lines), "copies"))
+    winners = lines_of(lines, winning_files(lines))
     assert winners.count() == 120_000
     assert largest_task_share(winners) < 0.1
 

@@ -99,7 +99,7 @@ def actuals_restatement(
 ) -> DataFrame:
     """The cells of the daily actuals that differ between two runs, each using the files dated by then.
 
-    Only dates that occur in the exports can differ, so the rest of the history is not read.
+    Only dates that occur in the exports can differ, so the scan leaves out the rest of the history.
     """
     dated = look_up_work_dates(exports)
     parts = [history.where(around_dates_of(dated)).withColumn("run", F.explode(F.lit(["old", "new"])))]

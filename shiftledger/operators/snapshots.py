@@ -89,7 +89,7 @@ def winning_files(lines: DataFrame, history: DataFrame | None = None) -> DataFra
     They are stored now. Spark then knows their size, and shuffles the lines to meet them only if they are many.
     """
     best = _best_priorities(lines.withColumn("priority", precedence()), history)
-    return materialize(best.select(*EMPLOYEE_DAY, "priority.file_path"), "winners")
+    return materialize(best.select(*EMPLOYEE_DAY, "priority.file_path"), "winners", true_size=True)
 
 
 def lines_of(lines: DataFrame, winners: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def export_additions(
         lines = lines.where(file_date("file_path") <= as_of) if as_of else lines
         return clean_details(lines_of(lines, winning_files(lines, history)))
     lines = clean_employee_day(look_up_work_dates(recent_exports(exports, count, as_of)))
-    winners = materialize(_best_priorities(lines, history), "winners")
+    winners = materialize(_best_priorities(lines, history), "winners", true_size=True)
     return clean_details(lines_of(lines, winners).drop("priority"))
 
 

@@ -11,8 +11,8 @@ from shiftledger.operators.relational import computed_once, known
 from shiftledger.operators.sizing import MEGABYTE, estimated_bytes
 from shiftledger.storage.scratch import materialize
 
-# As stored. This holds some 500,000 spellings, which is every minute of a year.
-MAX_BROADCAST_BYTES = 6 * MEGABYTE
+# Some 500,000 spellings, which is every minute of a year.
+MAX_BROADCAST_BYTES = 16 * MEGABYTE
 
 
 def parse_by_spelling(
@@ -25,7 +25,7 @@ def parse_by_spelling(
     """
     spellings = rows.select(F.explode(F.array(*columns)).alias("_text")).distinct()
     parsed = computed_once(spellings.withColumn("_value", parser("_text")), "_value")
-    lookup = materialize(known(parsed, "_value"), "spellings")
+    lookup = materialize(known(parsed, "_value"), "spellings", true_size=True)
     if estimated_bytes(lookup) > max_bytes:
         return rows.withColumns({column: parser(column) for column in columns})
 

@@ -9,35 +9,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These have to be set before Spark starts.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split the join partition of a hot key even where that costs another shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream's batches, and the jobs of one session, repeat more generated code than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-
-CLUSTER_SETTINGS = {
-    # Streams set no watermark, so their state must be able to outgrow memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULTS = {
+    # Split the join partition of a hot key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+LOCAL_DEFAULTS = {
     # Local tasks are cheap to start, so small files and shuffles are worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+CLUSTER_DEFAULTS = {
+    # Streams set no watermark, so their state must be able to outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A local run, like a cluster, tries a failed task again.
 _LOCAL_TASK_ATTEMPTS = 2
 
@@ -45,9 +48,12 @@ _LOCAL_TASK_ATTEMPTS = 2
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Join the cluster that submitted the job, or run on ``local_cores`` of this machine."""
     builder = SparkSession.builder.appName("shiftledger").config(map=SETTINGS)
+    defaults = DEFAULTS | CLUSTER_DEFAULTS
     if local_cores:
         builder = builder.master(f"local[{local_cores},{_LOCAL_TASK_ATTEMPTS}]").config(map=LOCAL_SETTINGS)
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    else:
-        builder = builder.config(map=CLUSTER_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        defaults = DEFAULTS | LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(local_cores)}
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

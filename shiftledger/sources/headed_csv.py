@@ -15,8 +15,10 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftledger.errors import InputError
+from shiftledger.functions.headers import column_names
 from shiftledger.functions.text import clean_text
 from shiftledger.operators.relational import require_columns, stack
 from shiftledger.sources.dropped_csv import read_records, split_files
@@ -66,18 +68,23 @@ def read_listed_csv(
 
     multi_line = _with_quoted_line_breaks(spark, parent, [path for path in headers if not _is_hidden(path)])
     groups = defaultdict(list)
-    for path, columns in headers.items():
-        groups[columns, _is_hidden(path), path in multi_line].append(path)
+    for path, header in headers.items():
+        groups[header, _is_hidden(path), path in multi_line].append(path)
 
     scans = []
-    for (columns, hidden, whole_files), paths in groups.items():
-        scan = _load(spark, parent, paths, columns) if hidden else _scan(spark, parent, paths, columns, whole_files)
-        scan = scan.withColumnsRenamed({old: new for old, new in (aliases or {}).items() if new not in columns})
+    for (header, hidden, whole_files), paths in groups.items():
+        text = _load(spark, parent, paths, header) if hidden else _scan(spark, parent, paths, header, whole_files)
+        scan = text.toDF("file_path", *_names_of(header, {"file_path": "file_path_in_file", **(aliases or {})}))
         require_columns(scan.columns, required, paths[0])
         scans.append(scan)
     return stack(scans, fill_missing=True)
 
 
+def _names_of(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
+    names = column_names(header)
+    return [name if aliases.get(name, name) in names else aliases[name] for name in names]
+
+
 def _is_hidden(path: str) -> bool:
     """Whether Spark's CSV source passes over a file even when it is asked for it."""
     return path.rpartition("/")[2].startswith(("_", "."))
@@ -88,12 +95,12 @@ def _as_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _headers(files: DataFrame, parent: str) -> dict[str, tuple[str, ...]]:
-    """The column names of each file that has any. Only these are gathered, as Spark gathers the paths of any scan."""
-    headers = split_files(load_files(files, parent, _past_header)).select("file_path", "column_names")
+    """The header of each file that has one. Only these are gathered, as Spark gathers the paths of any scan."""
+    headers = split_files(load_files(files, parent, _past_header)).select("file_path", "header")
     found = headers.orderBy("file_path").take(MAX_FILES + 1)
     if len(found) > MAX_FILES:
         raise InputError(f"{parent} holds over {MAX_FILES} CSV files; read so many small files as a share")
-    return {path: tuple(columns) for path, columns in found if columns}
+    return {path: tuple(header) for path, header in found if header}
 
 
 def _past_header(stream: BinaryIO) -> bytes:
@@ -126,17 +133,16 @@ def _with_quoted_line_breaks(spark: SparkSession, parent: str, paths: Sequence[s
 
 
 def _scan(
-    spark: SparkSession, parent: str, paths: Sequence[str], columns: Sequence[str], whole_files: bool
+    spark: SparkSession, parent: str, paths: Sequence[str], header: Sequence[str], whole_files: bool
 ) -> DataFrame:
-    schema = ", ".join(f"`{name}` string" for name in columns)
+    names = column_names(header)
+    # Spark warns of every file whose header differs from the schema, but refuses a schema that repeats a name.
+    is_unique = len({field.lower() for field in header}) == len(header)
+    schema = StructType([StructField(field, StringType()) for field in (header if is_unique else names)])
     text = spark.read.csv(_literal_paths(parent, paths), schema, header=True, escape='"', multiLine=whole_files)
-    return text.select(_relative_path(parent), *[clean_text(name).alias(_own_name(name)) for name in columns])
-
-
-def _load(spark: SparkSession, parent: str, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    records = read_records(load_files(_as_listing(spark, paths), parent), columns)
-    return records.drop("record_no").toDF("file_path", *map(_own_name, columns))
+    fields = [f"field_{place}" for place in range(len(header))]
+    return text.select(_relative_path(parent), "*").toDF("path", *fields).select("path", *map(clean_text, fields))
 
 
-def _own_name(column: str) -> str:
-    return "file_path_in_file" if column == "file_path" else column
+def _load(spark: SparkSession, parent: str, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    return read_records(load_files(_as_listing(spark, paths), parent), column_names(header)).drop("record_no")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.errors import InputError
 from shiftledger.storage.files import Location
 
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 _temporary_parent: ContextVar[str | None] = ContextVar("temporary_parent", default=None)
 
 
@@ -49,12 +50,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _temporary_parent.reset(token)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, true_size: bool = False) -> DataFrame:
     """Compute rows once, now, for a plan that reads them several times or needs them to stay fixed.
 
-    The rows come back from a Parquet table, which also tells the optimizer their true size.
+    The rows come back from a Parquet table. Spark goes by the size of its files in deciding whether to
+    broadcast it, and repetitive rows can shrink a hundredfold there; ``true_size`` stores them unpacked.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**(_UNPACKED if true_size else {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftledger import schemas
 from shiftledger.errors import InputError
 from shiftledger.functions.dates import parse_timestamp
-from shiftledger.operators.sizing import spread_if_small
+from shiftledger.operators.sizing import estimated_bytes, spread_if_small
 from shiftledger.operators.snapshots import lines_of, winning_files
 from shiftledger.operators.spellings import parse_by_spelling
 from shiftledger.periods import around_dates_of
@@ -148,6 +148,14 @@ def test_spellings_that_are_too_many_to_broadcast_are_parsed_in_place(spark, rou
     assert bag(looked_up) == bag(in_place)
 
 
+def test_winners_do_not_look_smaller_than_they_are(spark):
+    path = "a long path that repeats on every row/hours_20250106.csv"
+    lines = spark.range(50_000).selectExpr(
+        "'1' AS employee_id", f"date_from_unix_date(int(id)) AS {schemas.WORK_DATE}", f"'{path}' AS file_path"
+    )
+    assert estimated_bytes(winning_files(lines)) > 50_000 * len(path)
+
+
 def test_only_small_tables_are_shuffled_to_keep_cores_busy(spark, small_tables):
     history = Inputs(spark, small_tables).history
     assert "Exchange" in plan_of(spread_if_small(history))

@@ -47,6 +47,8 @@ def test_headed_files_are_bound_by_name_even_when_split(spark, tmp_path, configu
         "a+b [1] é.csv": "﻿Id,Note\r\n" + "1, plain \r\n" * 200,
         "deep/swapped.csv": "note,ID,Extra\n" + '"two\nlines, ""quoted""",2,x\n' * 50,
         "_hidden.csv": "id\n3\n",
+        "dotted.csv": "i.d,`id`,,File Path\na,4,b,c\n",
+        "repeated.csv": "ID,id,,\n5,a,b,c\n",
         "empty.csv": "",
         "other.txt": "id\n4\n",
     }
@@ -55,6 +57,8 @@ def test_headed_files_are_bound_by_name_even_when_split(spark, tmp_path, configu
         ("my files/a+b [1] é.csv", "1", "plain", None): 200,
         ("my files/deep/swapped.csv", "2", 'two\nlines, "quoted"', "x"): 50,
         ("my files/_hidden.csv", "3", None, None): 1,
+        ("my files/dotted.csv", "4", None, None): 1,
+        ("my files/repeated.csv", "5", None, None): 1,
     }
 
 

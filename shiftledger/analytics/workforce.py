@@ -13,7 +13,7 @@ from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import MICROS_PER_MINUTE, floor_div, to_micros
 from shiftledger.operators.components import component_roots
 from shiftledger.operators.intervals import earlier_end, plausible_spans, run_number
-from shiftledger.operators.relational import known
+from shiftledger.operators.relational import known, null_safe_join
 from shiftledger.schemas import BIN, EMPLOYEE_DAY, HOURS, LINE_END, LINE_START, WORK_DATE
 from shiftledger.storage.scratch import materialize
 
@@ -101,11 +101,11 @@ def labor_pools(lines: DataFrame) -> DataFrame:
     """
     postings = materialize(known(lines, "dept").select("employee_id", "dept").distinct(), "postings")
     homes = known(postings, "employee_id").groupBy("employee_id").agg(F.min("dept").alias("home"))
-    ties = postings.join(homes, "employee_id", "left").groupBy("dept", "home").agg(F.count("*").alias("people"))
-    ties = materialize(ties, "ties")
+    homed = null_safe_join(postings, homes, _EMPLOYEE, "left")
+    ties = materialize(homed.groupBy("dept", "home").agg(F.count("*").alias("people")), "ties")
 
     roots = component_roots(known(ties, "home").select("dept", "home")).toDF("dept", "root")
     depts = ties.groupBy("dept").agg(F.sum(F.expr("if(dept = home, people, 0)")).alias("people"))
     pooled = depts.join(roots, "dept", "left").withColumn("pool_id", F.coalesce("root", "dept"))
     pools = pooled.groupBy("pool_id").agg(F.count("*").alias("pool_depts"), F.sum("people").alias("pool_employees"))
-    return pooled.join(pools, "pool_id").select("dept", "pool_id", "pool_depts", "pool_employees")
+    return null_safe_join(pooled, pools, ["pool_id"]).select("dept", "pool_id", "pool_depts", "pool_employees")

@@ -49,9 +49,9 @@ def suggest_departments(lines: DataFrame, title_rules: Sequence[TitleRule] = rul
 
     titles = labelled.groupBy("title", "label").agg(F.sum("line_count").alias("line_count"))
     piece_counts = _pieces(titles).groupBy("piece").agg(counts.alias("lines")).withColumn("prior", prior)
-    known_pieces = _pieces(unlabelled.select("title").distinct()).join(piece_counts, "piece")
+    known_pieces = null_safe_join(_pieces(unlabelled.select("title").distinct()), piece_counts, ["piece"])
     evidence = F.expr(per_department("avg(ln(lines[{d}] / prior[{d}] + 1))")).alias("evidence")
-    scored = unlabelled.join(known_pieces.groupBy("title").agg(evidence), "title", "left")
+    scored = null_safe_join(unlabelled, known_pieces.groupBy("title").agg(evidence), ["title"], "left")
     scored = null_safe_join(scored, labelled.groupBy("dept").agg(shares.alias("colleagues")), ["dept"], "left")
 
     score = (

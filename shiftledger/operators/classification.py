@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger import rules
-from shiftledger.operators.relational import known, null_safe_join
+from shiftledger.operators.relational import known, null_safe_join, stack
 from shiftledger.rules import TitleRule
 from shiftledger.schemas import BIN, CODE_PAIR
 
@@ -100,13 +100,11 @@ def flag_matches(lines: DataFrame, lookups: Lookups) -> DataFrame:
 
     Adds ``has_code``, ``has_bin``, ``has_station`` and ``has_department``, none of them null.
     """
-    listed_keys = {
-        "has_code": lookups.time_codes.select(*CODE_PAIR),
-        "has_bin": lookups.binned_codes().select(*CODE_PAIR),
-        "has_station": lookups.stations.select(F.col("dept_name").alias("dept")),
-    }
-    for flag, keys in listed_keys.items():
-        lines = null_safe_join(lines, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left")
-    flags = {flag: F.isnotnull(flag) for flag in listed_keys}
-    flags["has_department"] = F.isnotnull(department_of(F.col("job_desc"), lookups.title_rules))
-    return lines.withColumns(flags)
+    binned = lookups.binned_codes().selectExpr(*CODE_PAIR, "true AS has_bin")
+    listed = stack([lookups.time_codes.select(*CODE_PAIR), binned], fill_missing=True)
+    codes = listed.groupBy(*CODE_PAIR).agg(F.lit(True).alias("has_code"), F.max("has_bin").alias("has_bin"))
+    depts = lookups.stations.selectExpr("dept_name AS dept", "true AS has_station").distinct()
+    matched = null_safe_join(null_safe_join(lines, codes, CODE_PAIR, "left"), depts, ["dept"], "left")
+    matched = matched.withColumn("has_department", department_of(F.col("job_desc"), lookups.title_rules))
+    flags = ["has_code", "has_bin", "has_station", "has_department"]
+    return matched.withColumns({flag: F.isnotnull(flag) for flag in flags})

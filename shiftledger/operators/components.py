@@ -10,22 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.operators.relational import null_safe_join
 from shiftledger.storage.scratch import materialize
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` neighbour of the node at one end of each link; null if all its neighbours are higher."""
+    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return null_safe_join(links, lowest, {end: "node"}, "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link to that node's own lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links), F.expr("low = node"), "left")
-    return moved.selectExpr("high", "coalesce(lowest, low) AS low")
+    return _with_lowest_neighbour(links, "low").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    around = links.join(_lowest_neighbours(links), F.expr("high = node"))
+    around = _with_lowest_neighbour(links, "high")
     return around.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

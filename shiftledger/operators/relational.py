@@ -33,7 +33,9 @@ def null_safe_join(
 
     ``on`` lists shared names or maps left names to right ones. No strategy is forced: Spark
     broadcasts a side whose measured size is under its threshold, and otherwise shuffles both and
-    splits the partitions of hot keys.
+    splits the partitions of hot keys. It does so even where ``right`` is an aggregate by the same
+    keys. A plain join would reuse that aggregate's partitions, which cannot be split, so this is also
+    the way to join group figures back onto their rows.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     twins = {name: f"_right_{name}" for name in pairs}

@@ -12,7 +12,7 @@ from shiftledger.operators.cleaning import (
     keep_raw,
     look_up_work_dates,
 )
-from shiftledger.operators.relational import stack
+from shiftledger.operators.relational import null_safe_join, stack
 from shiftledger.operators.snapshots import as_history_rows, lines_of, winning_files
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EMPLOYEE_DAY
@@ -45,14 +45,13 @@ def apply_corrections(inputs: Inputs, output: str) -> DataFrame:
     unattributed = lines.where(~has_employee_day()).select("line_id", "file_path", "raw.*")
     replace_table(unattributed, output_path(inputs, output, "uncorrectable_lines"))
     lines = lines.where(has_employee_day()).drop("raw")
-    changes = clean_details(lines_of(lines, winning_files(lines)))
-    changes = materialize(as_history_rows(changes), "corrections")
+    winners = winning_files(lines)
+    changes = materialize(as_history_rows(clean_details(lines_of(lines, winners))), "corrections")
 
-    key = list(EMPLOYEE_DAY)
-    days = changes.select(*key).distinct()
-    replaced = store.read(TABLE, months_of(changes)).join(days, key, "left_semi")
+    days = winners.select(*EMPLOYEE_DAY)
+    replaced = null_safe_join(store.read(TABLE, months_of(days)), days, EMPLOYEE_DAY, "left_semi")
     if months := months_of(_differing(replaced, changes)):
-        kept = store.read(TABLE, months).join(days, key, "left_anti")
+        kept = null_safe_join(store.read(TABLE, months), days, EMPLOYEE_DAY, "left_anti")
         rows = stack([changes.where(month_partition().isin(months)), kept])
         store.commit(store.draft(TABLE, rows, month_partition()))
     return store.read(TABLE)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftledger import schemas
 from shiftledger.errors import InputError
 from shiftledger.functions.dates import parse_timestamp
+from shiftledger.operators.relational import null_safe_join
 from shiftledger.operators.sizing import estimated_bytes, spread_if_small
 from shiftledger.operators.snapshots import lines_of, winning_files
 from shiftledger.operators.spellings import parse_by_spelling
@@ -36,7 +37,9 @@ NOTHING_IS_SMALL = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "11",
 }
+# Spark's own rules for splitting hot keys, scaled down to small tables.
 SPLIT_EARLY = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.shuffle.partitions": "40",
@@ -131,6 +134,13 @@ def test_an_employee_day_with_a_third_of_all_lines_is_merged_by_many_tasks(spark
     assert largest_task_share(winners) < 0.1
 
 
+def test_the_figures_of_a_hot_group_are_joined_back_by_many_tasks(spark, configure):
+    configure(NOTHING_IS_SMALL | SPLIT_EARLY)
+    rows = spark.range(120_000, numPartitions=8)
+    rows = materialize(rows.selectExpr("sha(string(id)) AS line_id", "if(id % 3 = 0, NULL, id) AS key"), "rows")
+    assert largest_task_share(null_safe_join(rows, rows.groupBy("key").count(), ["key"])) < 0.1
+
+
 def test_a_cost_centre_with_a_third_of_all_lines_is_classified_by_many_tasks(spark, large_tables, configure):
     configure(NOTHING_IS_SMALL | SPLIT_EARLY)
     inputs = Inputs(spark, large_tables)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 NULL_TEXT = "NA"
+# Quotes are doubled. Without the second option, Spark drops NUL characters from text that holds a quote.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def strip_padding(text: Column | str) -> Column:

@@ -7,8 +7,8 @@ people by their commonest block.
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,31 +19,43 @@ BLOCKS = range(6)
 _BLOCK_HOURS = 4
 _START = "work_summary_start_time"
 
-Centres = list[list[float]]
-
 
 def shift_profiles(lines: DataFrame) -> DataFrame:
     """Per employee, the ``shift_count`` and a ``profile``: the shares of shifts starting in each block of the day."""
     shifts = known(lines, "employee_id", _START).select("employee_id", _START).distinct()
-    shares = [F.expr(f"count_if(hour({_START}) div {_BLOCK_HOURS} = {block}) / count(*)") for block in BLOCKS]
+    shifts = shifts.withColumn("block", F.expr(f"hour({_START}) div {_BLOCK_HOURS}"))
+    shares = [F.expr(f"count_if(block = {block}) / count(*)") for block in BLOCKS]
     return shifts.groupBy("employee_id").agg(F.count("*").alias("shift_count"), F.array(*shares).alias("profile"))
 
 
-def _squared_distances(centres: Centres) -> str:
-    """SQL for a profile's distances to all centres. As one JSON value they keep the plan of each pass small."""
-    squares = " + ".join(f"pow(profile[{block}] - centre[{block}], 2)" for block in BLOCKS)
-    return f"transform(from_json('{json.dumps(centres)}', 'array<array<double>>'), centre -> {squares})"
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to each profile. As Spark expressions, every pass would be compiled anew."""
 
+    @F.arrow_udf("int")
+    def nearest(profiles: pa.Array) -> pa.Array:
+        points = profiles.flatten().to_numpy().reshape(-1, 1, len(BLOCKS))
+        return pa.array(np.square(points - centres).sum(axis=2).argmin(axis=1), pa.int32())
 
-def _nearest(centres: Centres) -> Column:
-    numbered = f"transform({_squared_distances(centres)}, (distance, id) -> named_struct('by', distance, 'id', id))"
-    return F.expr(f"array_min({numbered}).id")
+    return nearest("profile")
 
 
 def _mean_profile() -> Column:
     return F.expr(f"array({', '.join(f'avg(profile[{block}])' for block in BLOCKS)})").alias("mean_profile")
 
 
+def _one_pass(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
+    """The means of the clusters around some centres, and the share of profiles that ``earlier`` ones placed alike."""
+    placed = profiles.withColumns({"cluster_id": _nearest(centres), "earlier_id": _nearest(earlier)})
+    clusters = placed.groupBy("cluster_id").agg(
+        _mean_profile(), F.count("*").alias("size"), F.count_if(F.expr("cluster_id = earlier_id")).alias("stayed")
+    )
+    means, size, stayed = centres.copy(), 0, 0
+    for cluster in clusters.collect():
+        means[cluster.cluster_id] = cluster.mean_profile
+        size, stayed = size + cluster.size, stayed + cluster.stayed
+    return means, stayed / size if size else 1.0
+
+
 def cluster_employees(lines: DataFrame, settled_share: float = 0.995) -> DataFrame:
     """Add ``cluster_id`` and the ``distance`` to that cluster's mean to each employee's profile.
 
@@ -51,18 +63,18 @@ def cluster_employees(lines: DataFrame, settled_share: float = 0.995) -> DataFra
     pass is one aggregation, of which only the six means are fetched.
     """
     profiles = materialize(shift_profiles(lines), "shift-profiles")
-    assigned_by: Centres | None = None
-    means = [[float(block == cluster) for block in BLOCKS] for cluster in BLOCKS]
+    centres = np.identity(len(BLOCKS))
+    means, _ = _one_pass(profiles, centres, centres)
     while True:
-        stays = F.col("cluster_id") == _nearest(assigned_by) if assigned_by else F.lit(False)
-        clusters = profiles.withColumn("cluster_id", _nearest(means)).groupBy("cluster_id")
-        found = clusters.agg(_mean_profile(), F.count("*").alias("size"), F.count_if(stays).alias("stay")).collect()
-        if assigned_by and sum(row.stay for row in found) >= settled_share * sum(row.size for row in found):
+        next_means, settled = _one_pass(profiles, means, centres)
+        if settled >= settled_share:
             break
-        moved = {row.cluster_id: row.mean_profile for row in found}
-        assigned_by, means = means, [moved.get(cluster, means[cluster]) for cluster in BLOCKS]
-    clustered = profiles.withColumn("cluster_id", _nearest(assigned_by))
-    return clustered.withColumn("distance", F.expr(f"sqrt({_squared_distances(means)}[cluster_id])"))
+        centres, means = means, next_means
+
+    own_mean = F.get(F.lit(means.tolist()), "cluster_id")
+    squares = F.zip_with("profile", own_mean, lambda share, mean: (share - mean) * (share - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return profiles.withColumn("cluster_id", _nearest(centres)).withColumn("distance", distance)
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from shiftledger.operators.snapshots import append_exports
 from shiftledger.plans import derived
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.schemas import EXPORT_FIELDS
-from shiftledger.sinks.csv_files import read_dated_copies, write_csv, write_dated_copy
+from shiftledger.sinks.csv_files import write_csv, write_dated_copy
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.share import WORKBOOK
 from shiftledger.sources.workbooks import decode_workbooks, unreadable_workbooks, workbook_records
@@ -43,11 +43,11 @@ def refresh_timecards(inputs: Inputs, output: str, file_count: int | None = None
     return merged
 
 
-def archive_history(inputs: Inputs, output: str, run_date: date) -> DataFrame:
-    """Add a CSV copy of the history to ``history_archive``, in place of any of that date; returns all copies."""
+def archive_history(inputs: Inputs, output: str, run_date: date) -> str:
+    """Add a CSV copy of the history to ``history_archive``, in place of any of that date; returns that folder."""
     archive = output_path(inputs, output, "history_archive")
     write_dated_copy(spread_if_small(inputs.history), archive, run_date)
-    return read_dated_copies(inputs.spark, archive, inputs.history.schema)
+    return archive
 
 
 def quarantine_exports(inputs: Inputs, output: str) -> DataFrame:

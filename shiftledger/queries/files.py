@@ -13,8 +13,8 @@ from shiftledger.operators.cleaning import clean_numbers
 from shiftledger.operators.sizing import spread_if_small
 from shiftledger.plans import loading, publishing
 from shiftledger.queries import DEFAULT_RUN_DATE
-from shiftledger.schemas import EXPORT_FIELDS, TIMECARD_HISTORY, WORK_DATE
-from shiftledger.sinks.csv_files import RUN_STAMP, read_csv, write_csv
+from shiftledger.schemas import EXPORT_FIELDS, WORK_DATE
+from shiftledger.sinks.csv_files import RUN_STAMP, read_csv, read_dated_copies, write_csv
 from shiftledger.sources import dropped_csv, workbooks
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.intake import check_intake
@@ -65,16 +65,17 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as the next job sees it after a hand-over as CSV."""
-    folder = scratch_folder(spark, "history-csv")
-    write_csv(spread_if_small(Inputs(spark, data_dir).history), folder)
-    return read_csv(spark, folder, TIMECARD_HISTORY)
+    history, folder = Inputs(spark, data_dir).history, scratch_folder(spark, "history-csv")
+    write_csv(spread_if_small(history), folder)
+    return read_csv(spark, folder, history.schema)
 
 
 def dated_copy_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Monthly totals of an archive of history copies, after yesterday's run, today's, and a rerun of today's."""
     inputs, output = Inputs(spark, data_dir), scratch_folder(spark, "history-archive")
     for day in (run_date - timedelta(days=1), run_date, run_date):
-        copies = loading.archive_history(inputs, output, day)
+        archive = loading.archive_history(inputs, output, day)
+    copies = read_dated_copies(spark, archive, inputs.history.schema)
     months = copies.groupBy(RUN_STAMP, year_month(WORK_DATE).alias("year_month"))
     return months.agg(F.count("*").alias("line_count"), total_hours().alias("hours"))
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shiftledger.functions.text import NULL_TEXT, clean_text
+from shiftledger.functions.text import CSV_QUOTING, NULL_TEXT, clean_text
 
 RUN_STAMP = "run_stamp"
 
 _DIALECT = {
     "header": True,
     "nullValue": NULL_TEXT,
-    "escape": '"',
+    **CSV_QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -26,17 +25,17 @@ _FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:m
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a table in place of the folder's last one. Text loses outer spaces and tabs, and is null if empty."""
     texts = {name: clean_text(name) for name, data_type in rows.dtypes if data_type == "string"}
     writer = rows.withColumns(texts).write.options(**_DIALECT, **_FORMATS)
-    writer = writer.options(maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.save(folder, "csv", "overwrite", list(partition_by) or None)
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(folder, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Load what :func:`write_csv` wrote. A header or a value that does not fit the schema fails the read."""
-    return spark.read.load(folder, "csv", schema, **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_dated_copy(rows: DataFrame, archive: str, run_date: date) -> None:

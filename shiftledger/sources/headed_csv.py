@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftledger.errors import InputError
 from shiftledger.functions.headers import column_names
-from shiftledger.functions.text import clean_text
+from shiftledger.functions.text import CSV_QUOTING, clean_text
 from shiftledger.operators.relational import require_columns, stack
 from shiftledger.sources.dropped_csv import read_records, split_files
 from shiftledger.sources.file_tree import list_files, load_files
@@ -139,7 +139,8 @@ def _scan(
     # Spark warns of every file whose header differs from the schema, but refuses a schema that repeats a name.
     is_unique = len({field.lower() for field in header}) == len(header)
     schema = StructType([StructField(field, StringType()) for field in (header if is_unique else names)])
-    text = spark.read.csv(_literal_paths(parent, paths), schema, header=True, escape='"', multiLine=whole_files)
+    reader = spark.read.schema(schema).options(header=True, multiLine=whole_files, **CSV_QUOTING)
+    text = reader.csv(_literal_paths(parent, paths))
     fields = [f"field_{place}" for place in range(len(header))]
     return text.select(_relative_path(parent), "*").toDF("path", *fields).select("path", *map(clean_text, fields))
 

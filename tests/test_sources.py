@@ -1,5 +1,6 @@
 """Reading inputs from folders and CSV files, and handing tables over as CSV."""
 
+import random
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,7 +12,7 @@ from shiftledger import rules, schemas
 from shiftledger.errors import InputError, WarehouseError
 from shiftledger.operators.budget import daily_budget
 from shiftledger.plans import derived
-from shiftledger.sinks.csv_files import read_dated_copies, write_csv, write_dated_copy
+from shiftledger.sinks.csv_files import read_csv, read_dated_copies, write_csv, write_dated_copy
 from shiftledger.sources.dropped_csv import read_records
 from shiftledger.sources.headed_csv import read_headed_csv
 from shiftledger.sources.inputs import Inputs
@@ -113,6 +114,29 @@ def test_csv_is_written_in_the_agreed_form_and_reads_back_as_an_input(spark, tmp
     assert bag(history, schemas.LINE_START, schemas.HOURS, "job_desc", "project_code") == Counter([expected])
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r", "\n\r"])
+def test_any_text_survives_a_trip_through_csv(spark, tmp_path, line_breaks):
+    # Deliberately awkward text, made up for the test.
+    pieces, chance = [*'a"",\\# \t\x00\x1f\x85\xa0\ufeff\U0001f6eb' + line_breaks, "NA"], random.Random(0)
+    rows = [["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(3)] for _ in range(3_000)]
+    written = table(spark, rows, "a string, b string, c string")
+    write_csv(written, str(tmp_path))
+    tidied = [[text.strip(" \t") for text in row] for row in rows]
+    expected = Counter(tuple(None if text in ("", "NA") else text for text in row) for row in tidied)
+    assert bag(read_csv(spark, str(tmp_path), written.schema)) == expected
+
+
+def test_extreme_dates_and_numbers_survive_a_trip_through_csv(spark, tmp_path):
+    rows = [
+        (date.min, datetime.min, Decimal("0.000001"), 5e-324),
+        (date(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59), Decimal(0), -0.0),
+        (date.max, datetime(9999, 12, 31, 23, 59, 59), Decimal("-999999999999.999999"), float("-inf")),
+    ]
+    written = table(spark, rows, "day date, time timestamp_ntz, hours decimal(18,6), code double")
+    write_csv(written, str(tmp_path))
+    assert read_csv(spark, str(tmp_path), written.schema).sort("day").toArrow() == written.toArrow()
+
+
 def test_hand_kept_files_are_read_under_their_own_headers(spark, tmp_path):
     leg = ",".join(name.upper() for name in schemas.LEG_KEY)
     contents = {

@@ -2,14 +2,15 @@
 
 A naive Bayes model learns from the lines that the rules do classify. It looks at the three-letter
 pieces of a title, which survive typos, and at who else works in the cost centre. The model is a
-pair of count tables that are joined to the titles, so it can be as large as the data.
+pair of count tables that are joined to the titles, so it can be as large as the data. Its figures
+are arrays with one entry per department, and a line's ``label`` is its department's place in them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger import rules
@@ -30,42 +31,51 @@ def _pieces(titles: DataFrame) -> DataFrame:
     return titles.withColumn("piece", F.explode(F.array_distinct(pieces)))
 
 
+def _lines_with(label: int) -> Column:
+    return F.expr(f"sum(if(label = {label}, line_count, 0))")
+
+
+def _shares(labels: range) -> Column:
+    """The share of a group's lines that each department has."""
+    return F.array(*[_lines_with(label) / F.sum("line_count") for label in labels])
+
+
+def _title_evidence(labelled: DataFrame, titles: DataFrame, prior: Column, labels: range) -> DataFrame:
+    """Per title, the mean log likelihood of its pieces in each department, up to a constant."""
+    examples = labelled.groupBy("title", "label").agg(F.sum("line_count").alias("line_count"))
+    counts = _pieces(examples).groupBy("piece").agg(F.array(*map(_lines_with, labels)).alias("lines"))
+    seen = null_safe_join(_pieces(titles), counts.withColumn("prior", prior), ["piece"])
+    evidence = [F.expr(f"avg(ln(lines[{label}] / prior[{label}] + 1))") for label in labels]
+    return seen.groupBy("title").agg(F.array(*evidence).alias("evidence"))
+
+
+def _log_score(label: int) -> Column:
+    """How well a department explains a title and its cost centre. Either clue may be missing."""
+    prior, colleagues, evidence = (F.get(name, label) for name in ("prior", "colleagues", "evidence"))
+    in_cost_centre = _STRAY_SHARE * prior + (1 - _STRAY_SHARE) * F.coalesce(colleagues, prior)
+    return _CLUES_PER_TITLE * F.coalesce(evidence, F.lit(0.0)) + F.log(in_cost_centre)
+
+
 def suggest_departments(lines: DataFrame, title_rules: Sequence[TitleRule] = rules.TIMECARD_TITLE_RULES) -> DataFrame:
     """One row per unclassified title and cost centre, with the likeliest department and its probability."""
     departments = list(dict.fromkeys(rule.department for rule in title_rules))
-
-    def per_department(template: str) -> str:
-        return f"array({', '.join(template.format(d=place) for place in range(len(departments)))})"
-
+    labels = range(len(departments))
     label = F.array_position(F.lit(departments), department_of(F.col("job_desc"), title_rules)) - 1
     pairs = known(lines, "job_desc").groupBy("job_desc", "dept").agg(F.count("*").alias("line_count"))
     pairs = materialize(pairs.withColumns({"label": label, "title": F.upper(squish("job_desc"))}), "titles")
     labelled, unlabelled = pairs.where("label IS NOT NULL"), pairs.where("label IS NULL")
 
-    counts = F.expr(per_department("sum(if(label = {d}, line_count, 0))"))
-    shares = F.expr(per_department("sum(if(label = {d}, line_count, 0)) / sum(line_count)"))
     # Departments that never occur get no prior, and so no score.
-    prior = labelled.agg(F.transform(shares, F.nullifzero)).scalar()
-
-    titles = labelled.groupBy("title", "label").agg(F.sum("line_count").alias("line_count"))
-    piece_counts = _pieces(titles).groupBy("piece").agg(counts.alias("lines")).withColumn("prior", prior)
-    known_pieces = null_safe_join(_pieces(unlabelled.select("title").distinct()), piece_counts, ["piece"])
-    evidence = F.expr(per_department("avg(ln(lines[{d}] / prior[{d}] + 1))")).alias("evidence")
-    scored = null_safe_join(unlabelled, known_pieces.groupBy("title").agg(evidence), ["title"], "left")
-    scored = null_safe_join(scored, labelled.groupBy("dept").agg(shares.alias("colleagues")), ["dept"], "left")
-
-    score = (
-        f"{_CLUES_PER_TITLE} * coalesce(evidence[{{d}}], 0)"
-        f" + ln({_STRAY_SHARE} * prior[{{d}}] + {1 - _STRAY_SHARE} * coalesce(colleagues[{{d}}], prior[{{d}}]))"
-    )
-    scored = scored.withColumn("prior", prior).withColumn("scores", F.expr(per_department(score)))
+    prior = labelled.agg(F.transform(_shares(labels), F.nullifzero)).scalar()
+    evidence = _title_evidence(labelled, unlabelled.select("title").distinct(), prior, labels)
+    colleagues = labelled.groupBy("dept").agg(_shares(labels).alias("colleagues"))
+    clues = null_safe_join(null_safe_join(unlabelled, evidence, ["title"], "left"), colleagues, ["dept"], "left")
+    scored = clues.withColumn("prior", prior).withColumn("scores", F.array(*map(_log_score, labels)))
+
     best = F.array_max("scores")
+    suggestion = F.get(F.lit(departments), F.array_position("scores", best).cast("int") - 1)
+    all_to_best = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    confidence = F.try_divide(F.lit(1.0), all_to_best)
     return scored.select(
-        "job_desc",
-        "dept",
-        "line_count",
-        F.get(F.lit(departments), F.array_position("scores", best).cast("int") - 1).alias("suggested_department"),
-        F.try_divide(
-            F.lit(1.0), F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda odds, one: odds + F.exp(one - best))
-        ).alias("confidence"),
+        "job_desc", "dept", "line_count", suggestion.alias("suggested_department"), confidence.alias("confidence")
     )

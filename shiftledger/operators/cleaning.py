@@ -5,7 +5,7 @@ Every step types only the fields that are still text, so the steps can follow on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,20 +38,19 @@ def _parse_each_line(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     return raw.withColumns({name: _PARSERS.get(name, clean_text)(name) for name in _still_text(raw, fields)})
 
 
-def _look_up(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _look_up(raw: DataFrame, fields: Sequence[str], parser: Callable[[str], Column]) -> DataFrame:
     as_text = _still_text(raw, fields)
-    return parse_by_spelling(raw, as_text, _PARSERS[as_text[0]]) if as_text else raw
+    return parse_by_spelling(raw, as_text, parser) if as_text else raw
 
 
 def look_up_work_dates(stored: DataFrame) -> DataFrame:
     """Type the work dates of a stored table, which is far cheaper to read twice than to parse line by line."""
-    return _look_up(stored, [WORK_DATE])
+    return _look_up(stored, [WORK_DATE], parse_work_date)
 
 
 def look_up_dates_and_times(stored: DataFrame) -> DataFrame:
     """:func:`look_up_work_dates`, and the same for the four clock times."""
-    typed_dates = look_up_work_dates(stored)
-    return _look_up(typed_dates, CLOCK_TIMES)
+    return _look_up(look_up_work_dates(stored), CLOCK_TIMES, parse_timestamp)
 
 
 def clean_numbers(raw: DataFrame) -> DataFrame:

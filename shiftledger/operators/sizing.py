@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.session import is_local
+
 MEGABYTE = 2**20
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep all cores busy. A cluster may yet grow, so it gets at least one per shuffle partition."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,8 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are small but each cause much work, which Spark would otherwise give to few tasks."""
-    spark = rows.sparkSession
-    return rows.repartition(max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def spread_if_small(rows: DataFrame, bytes_per_task: int = 2 * MEGABYTE) -> DataFrame:

@@ -119,8 +119,8 @@ def export_additions(
 ) -> DataFrame:
     """The cleaned lines of the employee-days that the ``count`` latest raw exports have and the history lacks.
 
-    Exports repeat each other, so most lines lose. Only the winners have their times and hours read.
-    A count of ``None`` takes all files.
+    Exports repeat each other, so most lines lose. The winners are found now, and only they have their
+    times and hours read. A count of ``None`` takes all files.
     """
     require_columns(history.columns, EMPLOYEE_DAY, "the timecard history")
     if count is None:

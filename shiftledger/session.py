@@ -45,6 +45,11 @@ CLUSTER_DEFAULTS = {
 _LOCAL_TASK_ATTEMPTS = 2
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of a session run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Join the cluster that submitted the job, or run on ``local_cores`` of this machine."""
     builder = SparkSession.builder.appName("shiftledger").config(map=SETTINGS)

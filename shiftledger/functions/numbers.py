@@ -43,7 +43,7 @@ def parse_planned_hours(text: Column | str) -> Column:
 
 def daily_rate(monthly: Column | str, days: Column | str) -> Column:
     """Whole hours per day, rounded half to even; null without days to divide by."""
-    return F.bround(F.try_divide(monthly, days), 0).try_cast("long")
+    return F.rint(F.try_divide(monthly, days)).try_cast("long")
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

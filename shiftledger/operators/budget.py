@@ -31,8 +31,9 @@ def daily_budget(budget: DataFrame, bins: Mapping[str, str] = rules.BUDGET_BINS)
     parts = lines.groupBy(*TEAM, "budget_month", "days_in_month").agg(*sums)
     parts = parts.withColumn("year_month", year_month(parse_date("budget_month")))
 
-    month = [*TEAM, "year_month"]
-    whole_month = Window.partitionBy(*month)
-    totals = [strict_sum(measure, whole_month).cast("double").alias(name) for measure, name in bins.items()]
-    per_bin = parts.select(*month, "days_in_month", *totals).unpivot([*month, "days_in_month"], None, BIN, "hours")
+    whole_month = Window.partitionBy(*TEAM, "year_month")
+    totals = parts.withColumns({measure: strict_sum(measure, whole_month).cast("double") for measure in bins})
+    # Unlike unpivot, a generator keeps the window's partitioning, so removing repeats needs no further shuffle.
+    planned = [F.struct(F.lit(name).alias(BIN), F.col(measure).alias("hours")) for measure, name in bins.items()]
+    per_bin = totals.select("*", F.inline(F.array(*planned)))
     return per_bin.select(*PLAN_KEY, daily_rate("hours", "days_in_month").alias("forecast_hours")).distinct()

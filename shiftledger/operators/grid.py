@@ -36,8 +36,11 @@ def attach_daily(grid: DataFrame, daily: DataFrame, on: Sequence[str], value: st
 
 
 def one_row_per_day(grid: DataFrame) -> DataFrame:
-    """Open a monthly grid into its days. Read packed values with :func:`of_the_day`."""
-    return grid.withColumn(WORK_DATE, F.explode("days")).drop("days")
+    """Open a monthly grid into its days. Read packed values with :func:`of_the_day`.
+
+    After a shuffled join Spark would size the tasks by the months, so the teams are dealt out again first.
+    """
+    return spread(grid, *TEAM).withColumn(WORK_DATE, F.explode("days")).drop("days")
 
 
 def of_the_day(packed: str) -> Column:

@@ -10,6 +10,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shiftledger.errors import InputError
 from shiftledger.operators.relational import null_safe_join, stack
 from shiftledger.storage.scratch import scratch_folder, temporary_scratch
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
@@ -59,11 +60,14 @@ class LiveTable:
         return TableStore(self.stream.sparkSession, self.folder)
 
     def _apply_batch(self, store: TableStore, batch: DataFrame, batch_no: int) -> None:
+        last_applied = store.notes.get("batch_no", -1)
+        if batch_no < last_applied:
+            raise InputError(f"the saved progress in {self.folder} is older than its tables; start a new folder")
         with temporary_scratch(store.spark):
             # Spark commits its own state as a batch is computed, so that must happen once, also on a replay.
             saved = scratch_folder(store.spark, "batch")
             batch.write.parquet(saved)
-            if batch_no > store.notes.get("batch_no", -1):
+            if batch_no > last_applied:
                 rows = store.spark.read.schema(batch.schema).parquet(saved)
                 store.commit(*self.fold(store, rows), batch_no=batch_no)
 

@@ -66,6 +66,7 @@ def largest_task_share(rows):
         (reports.daily_actuals, 1),
         (reports.total_overtime, 1),
         (reports.daily_forecast, 1),
+        (reports.daily_budget, 2),
         (analyses.hourly_staffing, 2),
         (audits.overlapping_punches, 2),
         (files.dropped_records, 1),

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shiftledger import schemas
 from shiftledger.plans import derived, live
@@ -75,6 +76,15 @@ def test_a_leg_counts_once_across_a_restart(spark, inputs, tmp_path):
     assert catch_up(job, "dep_flights_per_day") == Counter([(3,)])
 
 
+def test_a_stream_whose_progress_is_behind_its_tables_stops_instead_of_skipping_rows(spark, inputs, tmp_path):
+    flights = Landing(spark, tmp_path, schemas.FLIGHT_HISTORY)
+    job = live.daily_departures(inputs, str(tmp_path / "live"), flights.stream)
+    job.store().commit(batch_no=5)
+    flights.land([captain("1")])
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        catch_up(job, "*")
+
+
 def test_either_stream_may_run_ahead(spark, inputs, tmp_path):
     lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
     flights = Landing(spark, tmp_path, schemas.FLIGHT_HISTORY)

@@ -99,6 +99,8 @@ def test_the_backfill_binds_by_name_skips_bad_files_and_can_be_rerun(spark, tmp_
     columns = ["row_no", "employee_id", "year_month", "work_detail_hours", "dept", "job_desc"]
     assert bag(history, *columns) == Counter(expected)
     assert (tmp_path / "out/backfilled_history/year_month=2024-01").is_dir()
+    as_input = Inputs(spark, str(tmp_path / "in"), {"timecard_history": str(tmp_path / "out/backfilled_history")})
+    assert bag(as_input.history) == bag(history.drop("file_path", "row_no"))
     assert spark.read.parquet(str(tmp_path / "out/unreadable_workbooks")).first().file_path == "2024/cut.xlsx"
 
 

@@ -24,6 +24,7 @@ from shiftledger.schemas import EMPLOYEE_DAY
 from shiftledger.storage.scratch import materialize
 
 _UNDATED_AGE = 2**31 - 1
+_MAX_LISTED_FILES = 1_000
 
 
 def is_eligible(path: Column, excluded: Sequence[str] = rules.EXCLUDED_EXPORTS) -> Column:
@@ -69,6 +70,14 @@ def recent_exports(exports: DataFrame, count: int = rules.RECENT_EXPORTS, as_of:
     return chosen.join(F.broadcast(exports.sparkSession.createDataFrame(files)), "file_path")
 
 
+def without_files(exports: DataFrame, files: DataFrame, max_listed: int = _MAX_LISTED_FILES) -> DataFrame:
+    """The rows of all other files. If those are few, their paths are fetched now, so that scans can skip the rest."""
+    others = exports.select("file_path").distinct().join(files, "file_path", "left_anti").take(max_listed + 1)
+    if len(others) > max_listed:
+        return exports.join(files, "file_path", "left_anti")
+    return exports.where(F.col("file_path").isin([file.file_path for file in others]))
+
+
 def _best_priorities(lines: DataFrame, history: DataFrame | None) -> DataFrame:
     """The lowest ``priority`` of each employee-day of some export lines, unless the history holds that day.
 

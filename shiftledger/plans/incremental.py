@@ -7,6 +7,8 @@ stored too, to know what to withdraw when a better file brings the same employee
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,7 +17,7 @@ from shiftledger.functions.aggregates import total_hours
 from shiftledger.operators.actuals import as_actuals
 from shiftledger.operators.cleaning import clean_timecards, look_up_work_dates
 from shiftledger.operators.relational import stack
-from shiftledger.operators.snapshots import contest
+from shiftledger.operators.snapshots import contest, without_files
 from shiftledger.plans import derived
 from shiftledger.schemas import CELL, CODE_PAIR, EMPLOYEE_DAY, HOURS, struct
 from shiftledger.sources.inputs import Inputs
@@ -60,9 +62,7 @@ def update_actuals(inputs: Inputs, output: str, exports: DataFrame | None = None
         cells = _add_up(_tallies(history), inputs.rules.skip_null_hours)
         store.commit(store.draft(CELLS, cells, month_partition()))
 
-    def unapplied(rows: DataFrame) -> DataFrame:
-        return rows.join(store.read(APPLIED_FILES), "file_path", "left_anti")
-
+    unapplied = partial(without_files, files=store.read(APPLIED_FILES))
     offered = unapplied(inputs.needed_exports(unapplied) if exports is None else exports)
     arrived = materialize(clean_timecards(look_up_work_dates(offered)).select(*_LINE), "arrived-lines")
     store.create(HELD_LINES, arrived.schema)

@@ -12,7 +12,7 @@ from shiftledger.errors import InputError
 from shiftledger.operators.components import component_roots
 from shiftledger.operators.ordering import number_rows
 from shiftledger.operators.relational import drop_matching, null_safe_join, repeat_along
-from shiftledger.operators.snapshots import eligible_exports, merge_snapshots, recent_snapshots
+from shiftledger.operators.snapshots import eligible_exports, merge_snapshots, recent_snapshots, without_files
 from tests.building import bag, exported, line, table
 
 # Best first: newer before older, the lower path among equals, undated last.
@@ -67,6 +67,13 @@ def test_fewer_files_than_asked_for_are_all_ranked(spark):
     assert bag(ranked, "file_path", "priority") == Counter(expected)
 
 
+@pytest.mark.parametrize("max_listed", [1, 2])
+def test_the_other_files_are_found_whether_they_are_few_or_many(spark, max_listed):
+    exports = table(spark, [["a"], ["b"], ["b"], ["c"]], "file_path string")
+    others = without_files(exports, table(spark, [["a"], ["z"]], "file_path string"), max_listed)
+    assert bag(others) == {("b",): 2, ("c",): 1}
+
+
 def test_null_keys_match_and_repeated_keys_multiply(spark):
     left = table(spark, [(None, "a"), (1, "b")], "key int, name string")
     right = table(spark, [(None, "x"), (None, "y"), (2, "z")], "code int, label string")

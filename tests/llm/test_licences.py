@@ -54,6 +54,7 @@ def test_an_own_catalogue_and_repeated_rows(spark):
 
 def test_the_query_finds_the_notices_in_stored_documents(spark, small_tables):
     texts = by_id(queries.read_corpus_table(spark, small_tables, "documents"), "text")
-    wordings = {text: licence for licence, _, text in known_texts()}
-    expected = {key: sorted({wordings[line] for line in wordings.keys() & text.split("\n")}) for key, text in texts.items()}
+    wordings = {text.lower(): licence for licence, _, text in known_texts()}
+    notices = {key: wordings.keys() & text.lower().split("\n") for key, text in texts.items()}
+    expected = {key: sorted({wordings[line] for line in lines}) for key, lines in notices.items()}
     assert any(expected.values()) and by_id(queries.document_licences(spark, small_tables), "licences") == expected

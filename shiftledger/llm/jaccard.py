@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shiftledger.errors import InputError
 from shiftledger.llm.block_product import Tile, map_tiles, needed_tiles, reaches
 from shiftledger.llm.incidence import private_counts, set_summary, shingle_set
-from shiftledger.llm.tables import stored, unused_name, with_fields
+from shiftledger.llm.tables import sift, stored, unused_name, with_fields
 from shiftledger.operators.components import component_roots
 from shiftledger.operators.ordering import first_per_group
 from shiftledger.operators.relational import known, null_safe_join
@@ -35,12 +35,12 @@ def _text_hash() -> Column:
 def _group_equal_sets(docs: DataFrame, width: int) -> DataFrame:
     """Each document's set ``size``, and the ``representative`` and number of ``copies`` of that set.
 
-    ``entries`` adds up the sizes of all rows that carry the document's id.
+    ``row_count`` rows carry the document's id, and their sizes add up to ``entries``.
     """
     rows = with_fields(docs, set_summary("text", width))
     chosen = F.min(F.struct("text_hash", "size", "digest")).alias("chosen")
-    sets = rows.groupBy("doc_id").agg(chosen, F.sum("size").alias("entries"))
-    sets = stored(sets.select("doc_id", "entries", "chosen.*"), "shingle-sets")
+    sets = rows.groupBy("doc_id").agg(chosen, F.sum("size").alias("entries"), F.count("*").alias("row_count"))
+    sets = stored(sets.select("doc_id", "entries", "row_count", "chosen.*"), "shingle-sets")
     groups = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("count"))
     members = null_safe_join(sets, groups, ["digest"], "left").selectExpr(
         "* EXCEPT (digest, lowest, count)", "coalesce(lowest, doc_id) AS representative", "coalesce(count, 1) AS copies"
@@ -134,7 +134,9 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each class, that of its lowest ``doc_id``, with all its columns. Rows without an id all stay."""
-    firsts = jaccard_join(docs, shingle_words, threshold).classes().where("doc_id = component_id").select("doc_id")
+    join = jaccard_join(docs, shingle_words, threshold)
+    losers = stored(join.classes().where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    doubtful, clear = sift(docs, losers.union(join.members.where("row_count > 1").select("doc_id")))
     place = unused_name(docs, "place")
-    kept = first_per_group(docs.join(firsts, "doc_id", "left_semi"), ["doc_id"], [_text_hash()], 1, place)
-    return docs.where("doc_id IS NULL").unionByName(kept.drop(place))
+    kept = first_per_group(doubtful.join(losers, "doc_id", "left_anti"), ["doc_id"], [_text_hash()], 1, place)
+    return clear.unionByName(kept.drop(place))

@@ -16,9 +16,9 @@ from shiftledger.schemas import BIN, CELL, EMPLOYEE_DAY, LINE_END, LINE_START, P
 from shiftledger.storage.scratch import materialize
 
 
-def truncation_loss(classified: DataFrame) -> DataFrame:
+def truncation_loss(classified: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Per month and team, logged hours split into those reported, cut off as fractions, and wiped out by nulls."""
-    cells = classified.groupBy(*CELL).agg(total_hours().alias("logged"), whole_hours().alias("reported"))
+    cells = classified.groupBy(*CELL).agg(total_hours().alias("logged"), whole_hours(skip_nulls).alias("reported"))
     return cells.groupBy(year_month(WORK_DATE).alias("year_month"), *TEAM).agg(
         total_hours("logged").alias("logged_hours"),
         sum_or_zero("reported").alias("reported_hours"),

@@ -12,10 +12,10 @@ from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import file_date
 from shiftledger.operators.actuals import whole_hours
 from shiftledger.operators.classification import Lookups, classify_timecards
-from shiftledger.operators.cleaning import clean_timecards, has_employee_day, look_up_work_dates
+from shiftledger.operators.cleaning import clean_employee_day, clean_timecards, has_employee_day
 from shiftledger.operators.relational import computed_once, known, stack
 from shiftledger.operators.snapshots import export_additions, recent_exports
-from shiftledger.periods import around_dates_of
+from shiftledger.periods import on_dates_of
 from shiftledger.schemas import CELL, CODE_PAIR, EMPLOYEE_DAY, HOURS, TOTAL_HOURS_TYPE
 
 _CONTENT = (*CODE_PAIR, "dept", HOURS)
@@ -33,7 +33,7 @@ def _content_digest() -> Column:
 
 def employee_day_versions(exports: DataFrame) -> DataFrame:
     """The successive contents of each employee-day in the dated exports, with the dates each was valid."""
-    lines = clean_timecards(look_up_work_dates(exports)).where(has_employee_day())
+    lines = clean_timecards(exports).where(has_employee_day())
     copies = lines.groupBy(*EMPLOYEE_DAY, "file_path").agg(
         file_date("file_path").alias("file_date"),
         _content_digest().alias("content"),
@@ -67,8 +67,8 @@ def ignored_corrections(history: DataFrame, exports: DataFrame, count: int = rul
 
     Lines are summed per source and code first, so a window holds a few rows however hot its employee-day is.
     """
-    exported = clean_timecards(look_up_work_dates(recent_exports(exports, count))).where(has_employee_day())
-    stored = known(history, "employee_id").where(around_dates_of(exported))
+    exported = clean_timecards(recent_exports(exports, count)).where(has_employee_day())
+    stored = known(history, "employee_id").where(on_dates_of(exported))
     compared = [*EMPLOYEE_DAY, *CODE_PAIR, HOURS]
     lines = stack([exported.select(*compared, "priority", "file_path"), stored.select(*compared)], fill_missing=True)
     codes = lines.groupBy(*EMPLOYEE_DAY, *CODE_PAIR, "priority", "file_path").agg(F.sum(HOURS).alias("hours"))
@@ -101,10 +101,10 @@ def actuals_restatement(
 
     Only dates that occur in the exports can differ, so the scan leaves out the rest of the history.
     """
-    dated = look_up_work_dates(exports)
-    parts = [history.where(around_dates_of(dated)).withColumn("run", F.explode(F.lit(["old", "new"])))]
+    dated = clean_employee_day(exports)
+    parts = [history.where(on_dates_of(dated)).withColumn("run", F.explode(F.lit(["old", "new"])))]
     for run, day in (("old", old_run), ("new", new_run)):
-        parts.append(export_additions(history, dated, count, as_of=day).withColumn("run", F.lit(run)))
+        parts.append(export_additions(history, exports, count, as_of=day).withColumn("run", F.lit(run)))
     merged = stack(parts, fill_missing=True)
 
     runs = classify_timecards(merged, lookups).groupBy(*CELL, "run").agg(whole_hours(skip_nulls).alias("hours"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import file_date
-from shiftledger.operators.cleaning import clean_employee_day, clean_timecards, has_employee_day, look_up_work_dates
+from shiftledger.operators.cleaning import clean_employee_day, clean_timecards, has_employee_day
 from shiftledger.operators.ordering import first_per_group
 from shiftledger.operators.relational import known, null_safe_join
 from shiftledger.operators.snapshots import precedence, recent_snapshots
-from shiftledger.periods import around_dates_of
+from shiftledger.periods import on_dates_of
 from shiftledger.schemas import CLOCK_TIMES, CODE_PAIR, EMPLOYEE_DAY, HOURS, LINE_END, LINE_START, WORK_DATE
 
 _FAULTS = {
@@ -42,13 +42,13 @@ def list_faults(checked: DataFrame) -> DataFrame:
 
 def lost_employee_days(history: DataFrame, exports: DataFrame, count: int = rules.RECENT_EXPORTS) -> DataFrame:
     """Employee-days that were exported but are in neither the history nor the ``count`` latest files."""
-    lines = clean_timecards(look_up_work_dates(exports)).where(has_employee_day())
+    lines = clean_timecards(exports).where(has_employee_day())
     copies = lines.groupBy(*EMPLOYEE_DAY, "file_path").agg(
         F.count("*").alias("line_count"), total_hours().alias("hours")
     )
     best = first_per_group(copies, EMPLOYEE_DAY, [precedence()], 1, "rank").drop("rank")
     too_old = best.join(F.broadcast(recent_snapshots(exports, count).select("file_path")), "file_path", "left_anti")
-    stored = history.where(around_dates_of(lines)).select(*EMPLOYEE_DAY).distinct()
+    stored = history.where(on_dates_of(lines)).select(*EMPLOYEE_DAY).distinct()
     return too_old.join(stored, list(EMPLOYEE_DAY), "left_anti").withColumnRenamed("file_path", "source_file")
 
 
@@ -59,7 +59,7 @@ def arrival_lag(exports: DataFrame) -> DataFrame:
     """
     exported_on = file_date("file_path")
     first_file = exports.select("file_path").distinct().agg(F.min(exported_on)).scalar()
-    lines = known(clean_employee_day(look_up_work_dates(exports)), "employee_id").where(F.col(WORK_DATE) >= first_file)
+    lines = known(clean_employee_day(exports), "employee_id").where(F.col(WORK_DATE) >= first_file)
     days = lines.groupBy(*EMPLOYEE_DAY).agg(F.datediff(F.min(exported_on), WORK_DATE).alias("lag_days"))
     lags = known(days, "lag_days").groupBy("lag_days").agg(F.count("*").alias("employee_days"))
     so_far = Window.orderBy("lag_days")

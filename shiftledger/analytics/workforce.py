@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from shiftledger import rules
 from shiftledger.functions.aggregates import total_hours
-from shiftledger.functions.dates import MICROS_PER_MINUTE, floor_div, to_micros
+from shiftledger.functions.dates import MICROS_PER_MINUTE, floor_div, to_micros, year_month
 from shiftledger.operators.components import component_roots
 from shiftledger.operators.intervals import earlier_end, plausible_spans, run_number
 from shiftledger.operators.relational import known, null_safe_join
-from shiftledger.schemas import BIN, EMPLOYEE_DAY, HOURS, LINE_END, LINE_START, WORK_DATE
+from shiftledger.schemas import BIN, EMPLOYEE_DAY, HOURS, LINE_END, LINE_START, TEAM, WORK_DATE
 from shiftledger.storage.scratch import materialize
 
 SESSION_GAP_MINUTES = 120
@@ -56,6 +56,43 @@ def sick_spells(classified: DataFrame) -> DataFrame:
     ).drop("healthy_days")
 
 
+def _monthly_homes(classified: DataFrame) -> DataFrame:
+    """Each employee's ``home`` in each ``month`` with lines: the team with most of them, and of equals the lowest."""
+    month = F.trunc(WORK_DATE, "month").alias("month")
+    counted = known(classified, *EMPLOYEE_DAY).groupBy(*_EMPLOYEE, month, *TEAM).count()
+    busiest_first = F.struct(F.negate("count"), F.isnull("station"), *TEAM)
+    return counted.groupBy(*_EMPLOYEE, "month").agg(F.min_by(F.struct(*TEAM), busiest_first).alias("home"))
+
+
+def headcount_movements(classified: DataFrame) -> DataFrame:
+    """Each team's opening and closing headcount per month, and the joiners, transfers and leavers between them.
+
+    An employee stays at home through months without lines, and leaves in the month after their last line.
+    """
+    homes = materialize(_monthly_homes(classified), "homes")
+    career = Window.partitionBy(*_EMPLOYEE).orderBy("month")
+    stays = homes.withColumns(
+        {
+            "came_from": F.lag("home").over(career),
+            "went_to": F.lead("home").over(career),
+            "ended": F.coalesce(F.lead("month").over(career), F.add_months("month", 1)),
+        }
+    )
+    months = stays.withColumn("step", F.explode(F.expr("sequence(0, int(months_between(ended, month)))")))
+    months = months.withColumn("now", F.add_months("month", "step"))
+    months = months.where(F.col("now") <= homes.agg(F.max("month")).scalar())
+    movements = {
+        "opening": "now > month",
+        "joiners": "now = month AND came_from IS NULL",
+        "transfers_in": "now = month AND came_from != home",
+        "transfers_out": "now = ended AND went_to != home",
+        "leavers": "now = ended AND went_to IS NULL",
+        "closing": "now < ended",
+    }
+    teams = months.groupBy(year_month("now").alias("year_month"), *[f"home.{name}" for name in TEAM])
+    return teams.agg(*[F.count_if(F.expr(test)).alias(name) for name, test in movements.items()])
+
+
 def join_sessions(pieces: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Unite an employee's sessions that overlap or lie at most ``gap_minutes`` apart.
 

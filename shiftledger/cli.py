@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics.lookup_checks import lookup_problems
 from shiftledger.errors import InputError, WarehouseError
-from shiftledger.plans import corrections, daily_run, incremental, live, loading, modelling, publishing
+from shiftledger.plans import corrections, daily_run, incremental, live, loading, modelling, publishing, rebuilding
 from shiftledger.plans.outputs import output_path, replace_table
 from shiftledger.queries import analyses, audits, exports, files, models, reports, steps
 from shiftledger.session import build_session
@@ -36,7 +36,7 @@ class Job:
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming job and the inputs that it reads as streams."""
+    """A streaming job and the tables that it is given as streams."""
 
     build: Callable[..., StreamJob]
     arriving: Sequence[str]
@@ -44,6 +44,8 @@ class Stream:
 
 JOBS = {
     "backfill": Job(loading.backfill_history),
+    "load-stations": Job(loading.load_station_workbooks),
+    "rebuild": Job(rebuilding.rebuild_timecards, ["stored_history"]),
     "refresh": Job(loading.refresh_timecards, ["file_count"]),
     "quarantine": Job(loading.quarantine_exports),
     "archive-history": Job(loading.archive_history, ["run_date"]),
@@ -63,6 +65,7 @@ JOBS = {
 STREAMS = {
     "clean-exports": Stream(live.clean_exports, ["timecard_exports"]),
     "merged-timecards": Stream(live.merged_timecards, ["timecard_exports"]),
+    "export-files": Stream(live.export_files, []),
     "daily-actuals": Stream(live.daily_actuals, ["timecard_history"]),
     "daily-departures": Stream(live.daily_departures, ["flight_history"]),
     "hours-per-departure": Stream(live.hours_per_departure, ["timecard_history", "flight_history"]),
@@ -94,6 +97,8 @@ def _add_options(command: argparse.ArgumentParser, options: Sequence[str]) -> No
         command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="today if not given")
     if "cutoff" in options:
         command.add_argument("--cutoff", type=date.fromisoformat, help="learn from the days before this one")
+    if "stored_history" in options:
+        command.add_argument("--stored-history", action="store_true", help="use timecard_history, not the workbooks")
     if "file_count" in options:
         command.add_argument("--file-count", type=int, help="how many of the latest exports to merge")
 
@@ -120,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         help=f"take one input from elsewhere: {', '.join(INPUT_NAMES)}",
     )
     writing.add_argument("--strict-lookups", action="store_true", help="stop if a lookup repeats a key")
+    writing.add_argument("--export-folder", help="the folder of CSV exports within the share")
     batch = argparse.ArgumentParser(add_help=False, parents=[writing])
     batch.add_argument("--workbook-folder", action="append", help="a folder of workbooks within the share")
     batch.add_argument(
@@ -166,6 +172,9 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     inputs = Inputs(spark, args.data, dict(args.input))
+    if args.export_folder:
+        exports_below = [f"{args.export_folder.strip('/')}/*.csv"]
+        inputs = replace(inputs, share_layout=replace(inputs.layout, export_paths=exports_below))
     if args.strict_lookups:
         lookup_problems(inputs.lookups, strict=True)
     return inputs
@@ -176,7 +185,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.flight_table:
         inputs = replace(inputs, warehouse=_warehouse(args))
     if args.workbook_folder:
-        inputs = replace(inputs, share_layout=replace(inputs.share.layout, workbook_folders=args.workbook_folder))
+        inputs = replace(inputs, share_layout=replace(inputs.layout, workbook_folders=args.workbook_folder))
     result = job.run(inputs, args.output, **_chosen_options(args, job.options))
     if job.result_table:
         replace_table(result, output_path(inputs, args.output, job.result_table))

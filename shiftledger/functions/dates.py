@@ -6,15 +6,18 @@ so a punch inside a daylight-saving gap keeps its face value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import WHITE_SPACE
+from shiftledger.functions.text import WHITE_SPACE, squish
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_FULL_MONTH_NAMES = "january february march april may june july august september october november december".split()
 
+_SECONDS_TO_YEAR_10000 = 253_402_300_800
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -77,6 +80,32 @@ def parse_timestamp(column: str) -> Column:
     return F.expr(rf"if({column} RLIKE r'^{_CLOCK_DATE} {_CLOCK_TIME}\z', {usual}, {other})")
 
 
+def parse_spelled_out(column: str, needs_time: bool) -> Column:
+    """Read ``January 5, 2025`` or ``Jan 5, 2025`` in any case, with or without the comma, and then a time of day."""
+    month = "|".join([*_FULL_MONTH_NAMES, *MONTH_NAMES])
+    opening = rf"(?i)^ *(?=(...))(?:{month}) +(\d\d?),? ".replace(" ", WHITE_SPACE)
+    layout = rf"[A-Za-z]{{3}} +\d\d? +{_YEAR}(?: +{_ANY_TIME}){'' if needs_time else '?'}"
+    return F.expr(_by_words(f"regexp_replace({column}, r'{opening}', '$1 $2 ')", layout))
+
+
+def parse_layouts(column: str, layouts: Sequence[str]) -> Column:
+    """Read squished text by the first of some Spark datetime patterns that it fits, such as ``dd.MM.yyyy HH:mm``."""
+    in_utc = F.concat(squish(column), F.lit(" Z"))
+    readings = [F.unix_micros(F.try_to_timestamp(in_utc, F.lit(f"{layout} X"))) for layout in layouts]
+    return from_micros(F.coalesce(*readings, F.lit(None).cast("long")))
+
+
+def from_serial(serial: Column, from_1904: Column) -> Column:
+    """The time, to the second, that a workbook stores as days since the end of 1899 or the start of 1904.
+
+    Numbers below 61 are times of day or fall before the leap day that spreadsheets give 1900. They give null,
+    as does anything beyond the year 9999.
+    """
+    days_before_1970 = F.when(from_1904, 24_107).otherwise(25_569).cast("long")
+    seconds = F.floor(F.when(serial.between(61, 3_000_000), serial) * 86_400 + 0.5) - days_before_1970 * 86_400
+    return from_micros(F.when(seconds < _SECONDS_TO_YEAR_10000, seconds) * 1_000_000)
+
+
 def file_date(path_column: str) -> Column:
     """The date in a final ``_YYYYMMDD.csv``; null if that is absent or no real date."""
     ending = f"substr({path_column}, -13)"

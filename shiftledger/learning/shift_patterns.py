@@ -7,8 +7,9 @@ people by their commonest block.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +29,20 @@ def shift_profiles(lines: DataFrame) -> DataFrame:
     return shifts.groupBy("employee_id").agg(F.count("*").alias("shift_count"), F.array(*shares).alias("profile"))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre nearest to each profile. As Spark expressions, every pass would be compiled anew."""
+def _as_column(points: np.ndarray) -> Column:
+    """Points as one constant, which generated code takes by reference, so that no pass has to be compiled anew."""
+    return F.from_json(F.lit(json.dumps(points.tolist())), "array<array<double>>")
+
 
-    @F.arrow_udf("int")
-    def nearest(profiles: pa.Array) -> pa.Array:
-        points = profiles.flatten().to_numpy().reshape(-1, 1, len(BLOCKS))
-        return pa.array(np.square(points - centres).sum(axis=2).argmin(axis=1), pa.int32())
+def _squared_distance(point: Column) -> Column:
+    squares = F.zip_with("profile", point, lambda share, other: (share - other) * (share - other))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return nearest("profile")
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to each profile, the lowest among equals."""
+    distances = F.transform(_as_column(centres), lambda centre, no: F.struct(_squared_distance(centre), no.alias("no")))
+    return F.array_min(distances)["no"]
 
 
 def _mean_profile() -> Column:
@@ -71,9 +77,7 @@ def cluster_employees(lines: DataFrame, settled_share: float = 0.995) -> DataFra
             break
         centres, means = means, next_means
 
-    own_mean = F.get(F.lit(means.tolist()), "cluster_id")
-    squares = F.zip_with("profile", own_mean, lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(_squared_distance(F.get(_as_column(means), "cluster_id")))
     return profiles.withColumn("cluster_id", _nearest(centres)).withColumn("distance", distance)
 
 

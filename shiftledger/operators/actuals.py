@@ -8,20 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger import rules
-from shiftledger.functions.aggregates import strict_sum
 from shiftledger.functions.dates import MONTH_NAMES, year_month
-from shiftledger.operators.classification import Lookups, attach_station, bin_time_codes, planned_bin
+from shiftledger.operators.classification import Lookups, attach_department, attach_station, bin_time_codes, planned_bin
 from shiftledger.operators.relational import known
 from shiftledger.schemas import BIN, CELL, HOURS, TEAM, WORK_DATE
 
 
+def _at_stations(binned: DataFrame, lookups: Lookups, *kept: str) -> DataFrame:
+    """Sum lines per cost centre before they meet the stations, the one lookup that may be too large to broadcast.
+
+    Lines without hours make a row of their own, so the sums add up just as the lines would.
+    """
+    groups = binned.groupBy(WORK_DATE, BIN, "broad_cat", "dept", *kept, F.isnull(HOURS).alias("unknown"))
+    return attach_station(groups.agg(F.sum(HOURS).alias(HOURS)).drop("unknown"), lookups)
+
+
+def classified_hours(lines: DataFrame, lookups: Lookups) -> DataFrame:
+    """What the actuals need of the classified lines, as partial sums. No line and no job title is shuffled."""
+    return _at_stations(attach_department(bin_time_codes(lines, lookups), lookups.title_rules), lookups, "department")
+
+
 def whole_hours(skip_nulls: bool = False, only: Column | None = None) -> Column:
     """The hours of a group, or of ``only`` some of its lines, truncated toward zero after summing.
 
     One line without hours makes the group's hours unknown, unless ``skip_nulls`` is set.
     """
-    hours = F.col(HOURS) if only is None else F.when(only, F.col(HOURS)).otherwise(0)
-    return (F.sum(hours) if skip_nulls else strict_sum(hours)).cast("long")
+    counts = F.lit(True) if only is None else only
+    total = F.sum(F.when(counts, F.col(HOURS))).cast("long")
+    return total if skip_nulls else F.when(~F.bool_or(counts & F.isnull(HOURS)), total)
 
 
 def as_actuals(cells: DataFrame) -> DataFrame:
@@ -49,12 +63,14 @@ def actuals_with_overtime(classified: DataFrame, skip_nulls: bool = False) -> Da
         F.bool_or(in_second).alias("has_second"),
         whole_hours(skip_nulls, only=in_second).alias("second"),
     )
+    strictly = "if(has_own, own, 0) + if(has_second, second, 0)"
+    subtotal = "coalesce(own + second, own, second)" if skip_nulls else strictly
     cells = groups.withColumn("is_subtotal", F.col("group") == rules.TOTAL_OVERTIME).selectExpr(
         "*",
         f"""stack(3,
             has_own, if(is_subtotal, '{first}', group), own,
             has_second, '{second}', second,
-            is_subtotal, group, own + second
+            is_subtotal, group, {subtotal}
         ) AS (occurs, {BIN}, actual_hours)""",
     )
     return as_actuals(cells.where("occurs"))
@@ -68,7 +84,7 @@ def workgroup_hours(
 ) -> DataFrame:
     """Whole hours per day, bin, station and workgroup, for all titles. Lines without a time code are left out."""
     counted = known(lines, "time_code_name").where(~F.col("time_code_name").isin(list(excluded_codes)))
-    placed = attach_station(bin_time_codes(counted, lookups), lookups)
+    placed = _at_stations(bin_time_codes(counted, lookups), lookups)
     groups = placed.groupBy(WORK_DATE, BIN, "broad_cat", "station", "workgroup")
     return groups.agg(whole_hours(skip_nulls).alias("hours"))
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger import rules
-from shiftledger.operators.relational import known, null_safe_join, stack
+from shiftledger.operators.relational import known, look_up, null_safe_join, stack
 from shiftledger.rules import TitleRule
-from shiftledger.schemas import BIN, CODE_PAIR
+from shiftledger.schemas import BIN, CODE_PAIR, EMPLOYEE_DAY, LINE_START
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ def bin_time_codes(lines: DataFrame, lookups: Lookups) -> DataFrame:
 
 def attach_station(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Add each line's station and workgroup; lines of unlisted cost centres are dropped."""
-    return null_safe_join(lines, lookups.stations.select("dept_name", "station", "workgroup"), {"dept": "dept_name"})
+    stations = lookups.stations.select("dept_name", "station", "workgroup")
+    return look_up(lines, stations, {"dept": "dept_name"}, varied=[*EMPLOYEE_DAY, LINE_START])
 
 
 def attach_department(lines: DataFrame, title_rules: Sequence[TitleRule] = rules.TIMECARD_TITLE_RULES) -> DataFrame:

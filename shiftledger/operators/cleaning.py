@@ -5,18 +5,17 @@ Every step types only the fields that are still text, so the steps can follow on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shiftledger.functions.dates import parse_timestamp, parse_work_date, year_month
+from shiftledger.functions.dates import parse_layouts, parse_timestamp, parse_work_date, year_month
 from shiftledger.functions.numbers import parse_double, parse_hours, parse_whole
 from shiftledger.functions.text import clean_text
 from shiftledger.operators.ordering import number_rows
 from shiftledger.operators.relational import computed_once, require_columns
-from shiftledger.operators.spellings import parse_by_spelling
 from shiftledger.schemas import CLOCK_TIMES, EMPLOYEE_DAY, EXPORT_FIELDS, HOURS, TIMECARD_HISTORY, WORK_DATE
 
 # Fields that are not listed stay text and are only tidied.
@@ -38,19 +37,16 @@ def _parse_each_line(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     return raw.withColumns({name: _PARSERS.get(name, clean_text)(name) for name in _still_text(raw, fields)})
 
 
-def _look_up(raw: DataFrame, fields: Sequence[str], parser: Callable[[str], Column]) -> DataFrame:
-    as_text = _still_text(raw, fields)
-    return parse_by_spelling(raw, as_text, parser) if as_text else raw
+def respell_dates(raw: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Rewrite dates and times that only one of some further layouts can read, to the minute, so that cleaning can."""
 
+    def respelled(name: str) -> Column:
+        time = parse_layouts(name, layouts)
+        usual = "%d/%d/%04d" if name == WORK_DATE else "%d/%d/%04d %d:%02d"
+        text = F.format_string(usual, F.month(time), F.day(time), F.year(time), F.hour(time), F.minute(time))
+        return F.when(F.isnull(_PARSERS[name](name)) & time.isNotNull(), text).otherwise(F.col(name))
 
-def look_up_work_dates(stored: DataFrame) -> DataFrame:
-    """Type the work dates of a stored table, which is far cheaper to read twice than to parse line by line."""
-    return _look_up(stored, [WORK_DATE], parse_work_date)
-
-
-def look_up_dates_and_times(stored: DataFrame) -> DataFrame:
-    """:func:`look_up_work_dates`, and the same for the four clock times."""
-    return _look_up(look_up_work_dates(stored), CLOCK_TIMES, parse_timestamp)
+    return raw.withColumns({name: respelled(name) for name in (WORK_DATE, *CLOCK_TIMES)}) if layouts else raw
 
 
 def clean_numbers(raw: DataFrame) -> DataFrame:

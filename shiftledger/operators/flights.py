@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftledger import rules
 from shiftledger.operators.ordering import number_rows
-from shiftledger.operators.relational import null_safe_join
+from shiftledger.operators.relational import look_up
 from shiftledger.schemas import LEG_KEY, WORK_DATE
 
 
@@ -24,7 +24,7 @@ def station_legs(
     """Each leg that leaves a listed station, once, however many records it has in the table or stream."""
     records = crew_records(flights, after, position).select(*LEG_KEY)
     listed = stations.select("station").distinct()
-    return null_safe_join(records, listed, {"departing_city": "station"}, "left_semi").distinct()
+    return look_up(records, listed, {"departing_city": "station"}, LEG_KEY, "left_semi").distinct()
 
 
 def count_departures(legs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from shiftledger.operators.relational import null_safe_join, repeat_along
 from shiftledger.operators.sizing import spread
 from shiftledger.periods import Period
 from shiftledger.schemas import TEAM, WORK_DATE
+from shiftledger.storage.scratch import materialize
 
 
 def monthly_grid(teams: DataFrame, bins: DataFrame, days: DataFrame) -> DataFrame:
@@ -38,9 +39,10 @@ def attach_daily(grid: DataFrame, daily: DataFrame, on: Sequence[str], value: st
 def one_row_per_day(grid: DataFrame) -> DataFrame:
     """Open a monthly grid into its days. Read packed values with :func:`of_the_day`.
 
-    After a shuffled join Spark would size the tasks by the months, so the teams are dealt out again first.
+    The months are stored now and dealt out by station. Any number of outputs can then be made from the days,
+    a workbook per station among them, without another join and without shuffling a day.
     """
-    return spread(grid, *TEAM).withColumn(WORK_DATE, F.explode("days")).drop("days")
+    return spread(materialize(grid, "monthly-grid"), "station").withColumn(WORK_DATE, F.explode("days")).drop("days")
 
 
 def of_the_day(packed: str) -> Column:

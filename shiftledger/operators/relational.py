@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
+from shiftledger.storage.scratch import materialize
 
-MAX_AXIS_VALUES = 100_000
+_STREAM_SALTS = 32
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
@@ -46,6 +47,22 @@ def null_safe_join(
     return joined.drop(*twins.values())
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], varied: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`null_safe_join` of a table or a stream with a lookup.
+
+    Spark splits no hot key inside a stream. There the lookup is stored many times over, now, and a hash of
+    the ``varied`` columns deals the rows of one key out to its copies.
+    """
+    if not rows.isStreaming:
+        return null_safe_join(rows, lookup, on, how)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*varied), F.lit(_STREAM_SALTS)))
+    copies = materialize(copies, "salted-lookup", true_size=True)
+    return null_safe_join(salted, copies, {**on, "_salt": "_salt"}, how).drop("_salt")
+
+
 def compare_sides(left: DataFrame, right: DataFrame, on: Sequence[str], left_only: str, right_only: str) -> DataFrame:
     """A full null-safe join whose ``coverage`` column reads ``both`` or names the one side present."""
     joined = null_safe_join(left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True)), on, "full")
@@ -77,13 +94,9 @@ def drop_matching(rows: DataFrame, pattern: str) -> DataFrame:
     return rows.drop(*[name for name in rows.columns if re.search(pattern, name, re.IGNORECASE)])
 
 
-def repeat_along(rows: DataFrame, axis: DataFrame, max_values: int = MAX_AXIS_VALUES) -> DataFrame:
-    """Repeat each row for every distinct row of a short report axis, such as its months or bins.
+def repeat_along(rows: DataFrame, axis: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct row of a report axis that the calendar or the rules bound.
 
-    The axis reaches the tasks as one array and the rows expand where they are. Its length is
-    checked before it is sent, and the job fails rather than leave out a value.
+    The axis, such as the months or the bins, reaches the tasks as one array, and the rows expand where they are.
     """
-    values = F.collect_set(F.struct(*axis.columns))
-    too_long = F.raise_error(f"the report axis ({', '.join(axis.columns)}) has over {max_values} values")
-    checked = axis.agg(F.when(F.size(values) > max_values, too_long).otherwise(values))
-    return rows.select("*", F.inline(checked.scalar()))
+    return rows.select("*", F.inline(axis.agg(F.collect_set(F.struct(*axis.columns))).scalar()))

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.functions.dates import file_date
 from shiftledger.functions.text import matches_any
-from shiftledger.operators.cleaning import clean_details, clean_employee_day, look_up_work_dates
-from shiftledger.operators.relational import computed_once, known, null_safe_join, require_columns, stack
-from shiftledger.periods import around_dates_of
+from shiftledger.operators.cleaning import clean_details, clean_employee_day
+from shiftledger.operators.relational import computed_once, null_safe_join, require_columns, stack
+from shiftledger.periods import on_dates_of
 from shiftledger.schemas import EMPLOYEE_DAY
 from shiftledger.storage.scratch import materialize
 
 _UNDATED_AGE = 2**31 - 1
-_MAX_LISTED_FILES = 1_000
 
 
 def is_eligible(path: Column, excluded: Sequence[str] = rules.EXCLUDED_EXPORTS) -> Column:
@@ -70,35 +69,31 @@ def recent_exports(exports: DataFrame, count: int = rules.RECENT_EXPORTS, as_of:
     return chosen.join(F.broadcast(exports.sparkSession.createDataFrame(files)), "file_path")
 
 
-def without_files(exports: DataFrame, files: DataFrame, max_listed: int = _MAX_LISTED_FILES) -> DataFrame:
-    """The rows of all other files. If those are few, their paths are fetched now, so that scans can skip the rest."""
-    others = exports.select("file_path").distinct().join(files, "file_path", "left_anti").take(max_listed + 1)
-    if len(others) > max_listed:
-        return exports.join(files, "file_path", "left_anti")
-    return exports.where(F.col("file_path").isin([file.file_path for file in others]))
+def without_files(exports: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of all other files. Their first and last path are fetched now, so that scans can skip the rest."""
+    others = exports.select("file_path").distinct().join(files, "file_path", "left_anti")
+    first, last = others.agg(F.min("file_path"), F.max("file_path")).first()
+    return exports.where(F.col("file_path").between(first, last)).join(files, "file_path", "left_anti")
 
 
 def _best_priorities(lines: DataFrame, history: DataFrame | None) -> DataFrame:
     """The lowest ``priority`` of each employee-day of some export lines, unless the history holds that day.
 
-    Only keys are shuffled, and of the history only those around the lines' dates. They are combined
-    before the shuffle, so it does not matter how many lines share one employee-day.
+    The lines are read once, now, and stored as a row per day. Spark then knows how many those are, and shuffles
+    lines to meet them only if they are many. Of the history, only the keys on those dates are shuffled. Both
+    sides are combined before their shuffle, so it does not matter how many lines share one employee-day.
     """
-    claims = lines.select(*EMPLOYEE_DAY, "priority")
-    if history is not None:
-        claims = stack([claims, history.where(around_dates_of(lines)).select(*EMPLOYEE_DAY)], fill_missing=True)
-    in_history = F.bool_or(F.isnull("priority"))
-    best = claims.groupBy(*EMPLOYEE_DAY).agg(F.when(~in_history, F.min("priority")).alias("priority"))
-    return known(best, "priority")
+    best = materialize(lines.groupBy(*EMPLOYEE_DAY).agg(F.min("priority").alias("priority")), "claims", true_size=True)
+    if history is None:
+        return best
+    stored = history.where(on_dates_of(best)).select(*EMPLOYEE_DAY).distinct()
+    return null_safe_join(best, stored, EMPLOYEE_DAY, "left_anti")
 
 
 def winning_files(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The best ``file_path`` of each employee-day that the history does not hold, among any number of files.
-
-    They are stored now. Spark then knows their size, and shuffles the lines to meet them only if they are many.
-    """
+    """The best ``file_path`` of each employee-day that the history does not hold, among any number of files."""
     best = _best_priorities(lines.withColumn("priority", precedence()), history)
-    return materialize(best.select(*EMPLOYEE_DAY, "priority.file_path"), "winners", true_size=True)
+    return best.select(*EMPLOYEE_DAY, "priority.file_path")
 
 
 def lines_of(lines: DataFrame, winners: DataFrame) -> DataFrame:
@@ -133,12 +128,11 @@ def export_additions(
     """
     require_columns(history.columns, EMPLOYEE_DAY, "the timecard history")
     if count is None:
-        lines = clean_employee_day(look_up_work_dates(exports))
+        lines = clean_employee_day(exports)
         lines = lines.where(file_date("file_path") <= as_of) if as_of else lines
         return clean_details(lines_of(lines, winning_files(lines, history)))
-    lines = clean_employee_day(look_up_work_dates(recent_exports(exports, count, as_of)))
-    winners = materialize(_best_priorities(lines, history), "winners", true_size=True)
-    return clean_details(lines_of(lines, winners).drop("priority"))
+    lines = clean_employee_day(recent_exports(exports, count, as_of))
+    return clean_details(lines_of(lines, _best_priorities(lines, history)).drop("priority"))
 
 
 def append_exports(history: DataFrame, lines: DataFrame) -> DataFrame:

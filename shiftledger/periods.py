@@ -5,8 +5,6 @@ from __future__ import annotations
 import calendar
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +12,6 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.schemas import WORK_DATE
 
-# More date ranges than this would make a slow filter, so one range then stands for them all.
-_MAX_RANGES = 60
-
 
 @dataclass(frozen=True)
 class Period:
@@ -50,14 +45,12 @@ class Period:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
 
-def around_dates_of(lines: DataFrame) -> Column:
-    """A test that every work date of some lines passes, and few others, in a form that lets scans skip whole files.
+def on_dates_of(lines: DataFrame) -> Column:
+    """A test that exactly the work dates of some lines pass, in a form that lets scans skip whole files.
 
-    It is worked out now, from the first and last date of each month. The calendar bounds their number.
+    The dates are fetched now. The calendar bounds their number, and Spark looks them up in a hash set.
     """
-    months = lines.groupBy(F.trunc(WORK_DATE, "month")).agg(F.min(WORK_DATE), F.max(WORK_DATE)).collect()
-    ranges = [Period(first, last) for _, first, last in sorted(month for month in months if month[0])]
-    has_undated = len(ranges) < len(months)
-    if len(ranges) > _MAX_RANGES:
-        ranges = [Period(ranges[0].first, ranges[-1].last)]
-    return reduce(or_, (days.holds() for days in ranges), F.isnull(WORK_DATE) if has_undated else F.lit(False))
+    days = [day for (day,) in lines.select(WORK_DATE).distinct().select(F.col(WORK_DATE).cast("string")).collect()]
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
+    is_listed = F.expr(f"{WORK_DATE} IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.isnull(WORK_DATE) if None in days else is_listed

@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.cleaning import (
-    clean_details,
-    clean_employee_day,
-    has_employee_day,
-    keep_raw,
-    look_up_work_dates,
-)
+from shiftledger.operators.cleaning import clean_details, clean_employee_day, has_employee_day, keep_raw
 from shiftledger.operators.relational import null_safe_join, stack
 from shiftledger.operators.snapshots import as_history_rows, lines_of, winning_files
 from shiftledger.plans.outputs import output_path, replace_table
@@ -41,7 +35,7 @@ def apply_corrections(inputs: Inputs, output: str) -> DataFrame:
         history = inputs.history.withColumn("source_file", F.lit(None).cast("string"))
         store.commit(store.draft(TABLE, history, month_partition()))
 
-    lines = clean_employee_day(look_up_work_dates(keep_raw(inputs.eligible_exports)))
+    lines = clean_employee_day(keep_raw(inputs.eligible_exports))
     unattributed = lines.where(~has_employee_day()).select("line_id", "file_path", "raw.*")
     replace_table(unattributed, output_path(inputs, output, "uncorrectable_lines"))
     lines = lines.where(has_employee_day()).drop("raw")

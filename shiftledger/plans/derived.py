@@ -29,14 +29,18 @@ def classified(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
     return classify_timecards(inputs.history if lines is None else lines, inputs.lookups)
 
 
+def _classified_hours(inputs: Inputs, lines: DataFrame | None) -> DataFrame:
+    return actuals.classified_hours(inputs.history if lines is None else lines, inputs.lookups)
+
+
 def daily_actuals(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
     """Whole hours per cell, of the history or of other lines."""
-    return actuals.daily_actuals(classified(inputs, lines), inputs.rules.skip_null_hours)
+    return actuals.daily_actuals(_classified_hours(inputs, lines), inputs.rules.skip_null_hours)
 
 
 def actuals_with_overtime(inputs: Inputs, lines: DataFrame | None = None) -> DataFrame:
     """The same with the overtime subtotal."""
-    return actuals.actuals_with_overtime(classified(inputs, lines), inputs.rules.skip_null_hours)
+    return actuals.actuals_with_overtime(_classified_hours(inputs, lines), inputs.rules.skip_null_hours)
 
 
 def hours_forecast_cells(inputs: Inputs) -> DataFrame:

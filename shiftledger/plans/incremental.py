@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.operators.actuals import as_actuals
-from shiftledger.operators.cleaning import clean_timecards, look_up_work_dates
+from shiftledger.operators.cleaning import clean_timecards
 from shiftledger.operators.relational import stack
 from shiftledger.operators.snapshots import contest, without_files
 from shiftledger.plans import derived
@@ -64,7 +64,7 @@ def update_actuals(inputs: Inputs, output: str, exports: DataFrame | None = None
 
     unapplied = partial(without_files, files=store.read(APPLIED_FILES))
     offered = unapplied(inputs.needed_exports(unapplied) if exports is None else exports)
-    arrived = materialize(clean_timecards(look_up_work_dates(offered)).select(*_LINE), "arrived-lines")
+    arrived = materialize(clean_timecards(offered).select(*_LINE), "arrived-lines")
     store.create(HELD_LINES, arrived.schema)
     if months := months_of(arrived):
         _apply(store, inputs, arrived, months)

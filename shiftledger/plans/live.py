@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.operators.classification import with_worked_code
+from shiftledger.operators.cleaning import respell_dates
 from shiftledger.operators.snapshots import eligible_exports
 from shiftledger.plans import derived
+from shiftledger.schemas import EXPORT_FIELDS
+from shiftledger.sources.dropped_csv import read_records
 from shiftledger.sources.inputs import Inputs
 from shiftledger.streaming import totals
-from shiftledger.streaming.exports import LiveCleanExports, live_merged_timecards
+from shiftledger.streaming.exports import LiveCleanExports, live_export_additions, live_merged_timecards
 from shiftledger.streaming.live_table import LiveTable
 from shiftledger.streaming.sessions import live_work_sessions
 
@@ -24,6 +27,12 @@ def merged_timecards(inputs: Inputs, folder: str, exports: DataFrame) -> LiveTab
     return live_merged_timecards(eligible_exports(exports, inputs.rules.excluded_exports), inputs.history, folder)
 
 
+def export_files(inputs: Inputs, folder: str) -> LiveTable:
+    """Watch the share's folder for raw CSV exports, and keep the timecards that the history lacks current."""
+    records = read_records(inputs.dropped_exports(f"{folder}/arrivals"), EXPORT_FIELDS)
+    return live_export_additions(respell_dates(records, inputs.rules.date_layouts), inputs.history, folder)
+
+
 def daily_actuals(inputs: Inputs, folder: str, lines: DataFrame) -> LiveTable:
     """Keep the whole hours per day, bin, station and department current."""
     return totals.live_daily_actuals(derived.classified(inputs, lines), folder, inputs.rules.skip_null_hours)

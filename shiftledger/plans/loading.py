@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shiftledger.analytics.export_checks import with_faults
-from shiftledger.operators.cleaning import clean_timecards, keep_raw, look_up_dates_and_times
+from shiftledger.operators.cleaning import clean_timecards, keep_raw
 from shiftledger.operators.sizing import spread_if_small
 from shiftledger.operators.snapshots import append_exports
 from shiftledger.plans import derived
@@ -16,15 +16,34 @@ from shiftledger.schemas import EXPORT_FIELDS
 from shiftledger.sinks.csv_files import write_csv, write_dated_copy
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.share import WORKBOOK
-from shiftledger.sources.workbooks import decode_workbooks, unreadable_workbooks, workbook_records
+from shiftledger.sources.workbooks import (
+    decode_workbooks,
+    records_with_typed_dates,
+    unreadable_workbooks,
+    workbook_records,
+)
 from shiftledger.storage.scratch import materialize
 
 
+def _decode(files: DataFrame, failures_path: str) -> DataFrame:
+    blocks = materialize(decode_workbooks(files), "workbook-rows")
+    replace_table(unreadable_workbooks(blocks), failures_path)
+    return blocks
+
+
 def load_workbooks(inputs: Inputs, output: str) -> DataFrame:
     """Decode the share's workbooks once, listing those that fail in ``unreadable_workbooks`` and going on."""
-    blocks = materialize(decode_workbooks(inputs.share.contents(WORKBOOK)), "workbook-rows")
-    replace_table(unreadable_workbooks(blocks), output_path(inputs, output, "unreadable_workbooks"))
-    return blocks
+    return _decode(inputs.share.contents(WORKBOOK), output_path(inputs, output, "unreadable_workbooks"))
+
+
+def load_station_workbooks(inputs: Inputs, output: str) -> DataFrame:
+    """Build ``station_timecards``, divided by month, from workbooks whose dates are date cells or spelled out.
+
+    Those that cannot be read are listed in ``unreadable_station_workbooks``.
+    """
+    blocks = _decode(inputs.station_workbooks, output_path(inputs, output, "unreadable_station_workbooks"))
+    lines = clean_timecards(records_with_typed_dates(blocks, inputs.rules.date_layouts))
+    return replace_table(lines, output_path(inputs, output, "station_timecards"), "year_month", rebalance=True)
 
 
 def backfill_history(inputs: Inputs, output: str) -> DataFrame:
@@ -56,7 +75,7 @@ def quarantine_exports(inputs: Inputs, output: str) -> DataFrame:
     One write fills both, so each line lands in exactly one. Returns the quarantine, whose lines
     carry their ``faults`` and their ``raw`` text.
     """
-    lines = clean_timecards(look_up_dates_and_times(keep_raw(inputs.exports)))
+    lines = clean_timecards(keep_raw(inputs.exports))
     checked = with_faults(lines, inputs.time_codes, inputs.stations)
     sorted_lines = checked.selectExpr(
         "* EXCEPT (raw)",

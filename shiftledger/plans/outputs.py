@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
 from shiftledger.sources.inputs import Inputs
@@ -30,3 +31,33 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None, r
     writer = (rows.hint("rebalance", partition_by) if rebalance else rows).write
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _partition_digests(rows: DataFrame, partition_by: str) -> dict[object, tuple]:
+    """A 128-bit digest of each partition that ignores the order of its rows but not their repeats."""
+    values = [F.col(f"`{name}`") for name in rows.columns]
+    # Spark's hash skips nulls, so which fields are null is hashed too.
+    hashes = [F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)) for seed in (1, 2)]
+    digests = rows.groupBy(partition_by).agg(*[F.sum(hashed.cast("decimal(28,0)")) for hashed in hashes])
+    return {row[0]: row[1:] for row in digests.collect()}
+
+
+def update_table(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """:func:`replace_table`, leaving alone the partitions that already hold the right rows. No row is shuffled.
+
+    Partitions are compared by content, so the run after a stopped one mends whatever that left undone. The table
+    is written whole if it is new, if its columns have changed, or if one of its partitions has to go.
+    """
+    spark = rows.sparkSession
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        return replace_table(rows, path, partition_by)
+    reader = spark.read.schema(rows.schema)
+    before = _partition_digests(reader.parquet(path).select(*rows.columns), partition_by)
+    after = _partition_digests(rows, partition_by)
+    if not before or before.keys() - after.keys() or set(spark.read.parquet(path).columns) != set(rows.columns):
+        return replace_table(rows, path, partition_by)
+    if changed := [name for name, digest in after.items() if before.get(name) != digest]:
+        is_changed = F.coalesce(F.col(partition_by).isin(changed), F.isnull(partition_by) & F.lit(None in changed))
+        writer = rows.where(is_changed).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, "overwrite", partition_by)
+    return reader.parquet(path).select(*rows.columns)

@@ -13,7 +13,7 @@ from shiftledger.operators import actuals, reports
 from shiftledger.operators.budget import daily_budget
 from shiftledger.operators.relational import stack
 from shiftledger.plans import derived
-from shiftledger.plans.outputs import output_path, replace_table
+from shiftledger.plans.outputs import output_path, replace_table, update_table
 from shiftledger.rules import BROAD_CATEGORIES
 from shiftledger.schemas import WORK_DATE
 from shiftledger.sinks.workbooks import export_workbooks, serial_to_date
@@ -23,16 +23,21 @@ from shiftledger.sources.workbooks import decode_workbooks, workbook_records
 from shiftledger.storage.scratch import materialize
 
 
-def _publish(inputs: Inputs, output: str, name: str, report: DataFrame) -> DataFrame:
-    """Store a report as the table ``name`` and export that to ``<name>_workbooks``, one per station."""
-    stored = replace_table(report, output_path(inputs, output, name))
-    export_workbooks(stored, f"{output}/{name}_workbooks", name)
+def _workbook_folder(inputs: Inputs, output: str, name: str) -> str:
+    return output_path(inputs, output, f"{name}_workbooks")
+
+
+def _publish(inputs: Inputs, output: str, name: str, grid: DataFrame) -> DataFrame:
+    """Store a report grid, which comes divided by station, as the table ``name`` and as a workbook per station."""
+    stored = replace_table(grid, output_path(inputs, output, name))
+    export_workbooks(grid, _workbook_folder(inputs, output, name), name, already_grouped=True)
     return stored
 
 
 def publish_daily_report(inputs: Inputs, output: str, run_date: date) -> DataFrame:
-    """Merge the latest exports, store them as ``merged_timecards``, and publish ``daily_report``."""
-    merged = replace_table(derived.merged_timecards(inputs), output_path(inputs, output, "merged_timecards"))
+    """Merge the latest exports, store the months that changed in ``merged_timecards``, and publish ``daily_report``."""
+    merged_path = output_path(inputs, output, "merged_timecards")
+    merged = update_table(derived.merged_timecards(inputs), merged_path, "year_month")
     return _publish(inputs, output, "daily_report", derived.daily_report(inputs, merged, run_date))
 
 
@@ -47,7 +52,9 @@ def publish_workgroup_hours(inputs: Inputs, output: str) -> DataFrame:
     """Publish ``workgroup_hours``: the whole history by workgroup."""
     excluded_codes, skip_nulls = inputs.rules.workgroup_excluded_codes, inputs.rules.skip_null_hours
     hours = actuals.workgroup_hours(inputs.history, inputs.lookups, excluded_codes, skip_nulls)
-    return _publish(inputs, output, "workgroup_hours", hours)
+    stored = replace_table(hours, output_path(inputs, output, "workgroup_hours"))
+    export_workbooks(stored, _workbook_folder(inputs, output, "workgroup_hours"), "workgroup_hours")
+    return stored
 
 
 def publish_month_to_date(inputs: Inputs, output: str, run_date: date) -> DataFrame:
@@ -62,7 +69,8 @@ def export_month_to_date(inputs: Inputs, output: str, run_date: date) -> DataFra
 
     def export(category: str) -> DataFrame:
         name = snake_case(category)
-        written = export_workbooks(report.where(F.col("broad_cat") == category), f"{output}/{name}_workbooks", name)
+        rows = report.where(F.col("broad_cat") == category)
+        written = export_workbooks(rows, _workbook_folder(inputs, output, name), name)
         return written.select(F.lit(category).alias("broad_cat"), "*")
 
     return stack(map(export, BROAD_CATEGORIES))
@@ -70,7 +78,7 @@ def export_month_to_date(inputs: Inputs, output: str, run_date: date) -> DataFra
 
 def export_daily_actuals(inputs: Inputs, output: str) -> DataFrame:
     """Export the daily actuals to ``daily_actuals_workbooks`` and return control totals read back from each file."""
-    folder = f"{output}/daily_actuals_workbooks"
+    folder = _workbook_folder(inputs, output, "daily_actuals")
     written = export_workbooks(derived.daily_actuals(inputs), folder, "daily_actuals")
     files = load_files(written.select(F.col("file_name").alias("file_path")), folder)
     rows = workbook_records(decode_workbooks(files, sheet_count=None), [WORK_DATE, "actual_hours"])

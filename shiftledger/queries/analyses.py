@@ -89,6 +89,11 @@ def employee_assignment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.assignment_spells(Inputs(spark, data_dir).history)
 
 
+def headcount_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in every team's headcount, explained by joiners, leavers and transfers."""
+    return workforce.headcount_movements(derived.classified(Inputs(spark, data_dir)))
+
+
 def sick_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken spells of sickness per employee."""
     return workforce.sick_spells(derived.classified(Inputs(spark, data_dir)))

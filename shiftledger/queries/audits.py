@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.analytics import audits, lookup_checks
+from shiftledger.analytics import audits, lookup_checks, lookup_revisions
 from shiftledger.operators.classification import with_worked_code
 from shiftledger.plans import derived
+from shiftledger.sources import lookup_sheets
 from shiftledger.sources.inputs import Inputs
 
 
@@ -15,6 +18,19 @@ def lookup_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_checks.lookup_problems(Inputs(spark, data_dir).lookups)
 
 
+def lookup_sheet_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time codes and the bins that each of the planners' code sheets holds side by side."""
+    return lookup_sheets.split_sheets(Inputs(spark, data_dir).code_sheets)
+
+
+def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the history that would enter or leave each bin if the newest code sheet were adopted."""
+    inputs = Inputs(spark, data_dir)
+    newest = lookup_sheets.newest_entries(inputs.code_sheets)
+    revised = replace(inputs.lookups, **{name: lookup_sheets.lookup_in(newest, name) for name in lookup_sheets.HALVES})
+    return lookup_revisions.change_impact(inputs.history, inputs.lookups, revised)
+
+
 def dropped_hours_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history line accounted for: reported, or dropped at which step."""
     inputs = Inputs(spark, data_dir)
@@ -29,7 +45,8 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged against reported hours, and where the difference went."""
-    return audits.truncation_loss(derived.classified(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return audits.truncation_loss(derived.classified(inputs), inputs.rules.skip_null_hours)
 
 
 def overlapping_punches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,12 +39,12 @@ def recent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line with its dates, times and numbers typed."""
-    return cleaning.clean_timecards(cleaning.look_up_dates_and_times(Inputs(spark, data_dir).exports))
+    return cleaning.clean_timecards(Inputs(spark, data_dir).exports)
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """All export lines numbered by work date and then by arrival."""
-    lines = cleaning.clean_timecards(cleaning.look_up_work_dates(Inputs(spark, data_dir).exports))
+    lines = cleaning.clean_timecards(Inputs(spark, data_dir).exports)
     shown = [WORK_DATE, "employee_id", HOURS]
     return cleaning.sort_by_date(lines.select("line_id", *shown)).select("line_id", "sort_no", *shown)
 

@@ -11,7 +11,7 @@ from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import year_month
 from shiftledger.operators.cleaning import clean_numbers
 from shiftledger.operators.sizing import spread_if_small
-from shiftledger.plans import loading, publishing
+from shiftledger.plans import loading, publishing, rebuilding
 from shiftledger.queries import DEFAULT_RUN_DATE
 from shiftledger.schemas import EXPORT_FIELDS, WORK_DATE
 from shiftledger.sinks.csv_files import RUN_STAMP, read_csv, read_dated_copies, write_csv
@@ -63,6 +63,16 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.backfill_history(Inputs(spark, data_dir), scratch_folder(spark, "backfill"))
 
 
+def station_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned timecards of the stations' own workbooks, whose dates are date cells or spelled out."""
+    return loading.load_station_workbooks(Inputs(spark, data_dir), scratch_folder(spark, "station-workbooks"))
+
+
+def rebuilt_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-end workbooks merged with all dropped exports, with every column that any file has."""
+    return rebuilding.rebuild_timecards(Inputs(spark, data_dir), scratch_folder(spark, "rebuild"))
+
+
 def history_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as the next job sees it after a hand-over as CSV."""
     history, folder = Inputs(spark, data_dir).history, scratch_folder(spark, "history-csv")

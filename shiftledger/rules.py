@@ -135,6 +135,9 @@ class Rules:
     recent_exports: int = RECENT_EXPORTS
     excluded_exports: Sequence[str] = EXCLUDED_EXPORTS
     extra_timecard_columns: Sequence[str] = ()
+    keep_all_columns: bool = False
+    date_layouts: Sequence[str] = ()
+    single_line_csv: Sequence[str] = ()
     crew_position: str = CAPTAIN
     flights_after: date = FLIGHTS_AFTER
 

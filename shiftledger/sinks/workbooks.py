@@ -12,12 +12,14 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, NumericType, StructField, TimestampNTZType
@@ -26,7 +28,7 @@ from shiftledger import rules
 from shiftledger.functions.dates import MICROS_PER_DAY, to_micros
 from shiftledger.operators.sizing import spread
 from shiftledger.sinks.xlsx import DATE_STYLE, TIME_STYLE, write_workbook
-from shiftledger.sources.file_tree import list_files
+from shiftledger.sources.file_tree import list_entries
 from shiftledger.storage.files import Location, open_in_task
 from shiftledger.storage.scratch import materialize
 
@@ -87,8 +89,9 @@ class _Export:
         return f"{self.name}-{readable}-{hashlib.sha256(group.encode()).hexdigest()[:16]}.xlsx"
 
     @property
-    def file_pattern(self) -> str:
-        return rf"^\Q{self.name}\E-\w*-[0-9a-f]{{16}}\.xlsx\z"
+    def own_entries(self) -> str:
+        """A pattern for the workbooks of any run of this export, and for its folders of drafts."""
+        return rf"^(?:\Q{self.name}\E-\w*-[0-9a-f]{{16}}\.xlsx|\.writing-\w+)\z"
 
     def publish(self, file_name: str, chunks: Iterable[pa.Array]) -> int:
         system, base = open_in_task(self.folder)
@@ -104,10 +107,14 @@ class _Export:
             count = self.publish(self.file_name(group), (xml for _, xml in members))
             yield pa.record_batch([[group], [self.file_name(group)], [count]], schema=_WRITTEN)
 
-    def write_empty(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def set_aside(self, shelf: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, base), (_, shelf) = open_in_task(self.folder), open_in_task(shelf)
         for batch in batches:
-            for file_name in batch["file_name"].to_pylist():
-                self.publish(file_name, [])
+            for name in batch["file_name"].to_pylist():
+                # A retried task finds some of its entries moved already.
+                if system.get_file_info(f"{base}/{name}").type != FileType.NotFound:
+                    system.create_dir(shelf)
+                    system.move(f"{base}/{name}", f"{shelf}/{name}")
             yield batch
 
 
@@ -119,26 +126,29 @@ def export_workbooks(
     order_by: Sequence[str] = (),
     captions: Mapping[str, str] = rules.MEASURE_CAPTIONS,
     rows_per_sheet: int = ROWS_PER_SHEET,
+    already_grouped: bool = False,
 ) -> DataFrame:
     """Write one workbook per value of ``by``, now, and return each one's ``file_name`` and ``data_rows``.
 
-    The workbooks replace those of the last export of the same ``name``. One whose group has since
-    disappeared is rewritten with only its header, so that links to it keep working and show no stale rows.
+    Afterwards the folder holds these workbooks and nothing else of an export of this ``name``. Those of groups that
+    have disappeared, and the drafts of a killed run, are kept in ``<folder>_superseded``. One export writes to a
+    folder at a time. ``already_grouped`` says that each group lies in one partition, which saves the shuffle.
     """
     spark = rows.sparkSession
     target = Location(spark, folder)
     exported_before = target.exists()
     titles = "".join(escape(captions.get(column, column)).join(_TEXT_CELL) for column in rows.columns)
     xml = F.concat(F.lit("<row>"), *map(_cell_xml, rows.schema), F.lit("</row>"))
-    ordered = spread(rows, by).sortWithinPartitions(by, *(order_by or rows.columns))
+    ordered = (rows if already_grouped else spread(rows, by)).sortWithinPartitions(by, *(order_by or rows.columns))
     rendered = ordered.select(F.col(by).cast("string").alias("group"), xml.alias("xml"))
 
     with target.temporary_child() as drafts:
         export = _Export(target.qualified(), drafts, name, f"<row>{titles}</row>", rows_per_sheet)
         written = rendered.mapInArrow(export.write_groups, "group string, file_name string, data_rows long")
         written = materialize(written, "workbooks")
-        if exported_before:
-            present = list_files(spark, folder).select(F.col("file_path").alias("file_name"))
-            stale = present.where(F.col("file_name").rlike(export.file_pattern)).join(written, "file_name", "left_anti")
-            stale.mapInArrow(export.write_empty, stale.schema).write.save(format="noop", mode="append")
+    if exported_before:
+        present = list_entries(spark, folder).select(F.col("file_path").alias("file_name"))
+        stale = present.where(F.col("file_name").rlike(export.own_entries)).join(written, "file_name", "left_anti")
+        set_aside = partial(export.set_aside, f"{target.qualified()}_superseded/{uuid.uuid4().hex}")
+        stale.mapInArrow(set_aside, stale.schema).write.save(format="noop", mode="append")
     return written.withColumnRenamed("group", by)

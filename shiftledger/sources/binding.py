@@ -6,7 +6,7 @@ picks its fields by position. Files of any layout thus share one plan, without a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,20 @@ def places_of(wanted: Sequence[str]) -> Column:
 def bound_fields(wanted: Sequence[str]) -> dict[str, Column]:
     """The text of each wanted column, given a record's ``fields`` and its file's ``places``."""
     return {name: F.expr(f"get(fields, places[{index}])") for index, name in enumerate(wanted)}
+
+
+def extra_entry(name: Column, text: Column, number: Column) -> Column:
+    """One item of ``extra_columns``."""
+    return F.struct(name.alias("name"), text.alias("text_value"), number.alias("number_value"))
+
+
+def other_columns(declared: Sequence[str]) -> Column:
+    """The ``name`` and ``place`` of each of a file's other columns, from left to right."""
+    columns = F.arrays_zip(F.col("column_names").alias("name"), F.col("column_places").alias("place"))
+    return F.filter(columns, lambda column: ~column["name"].isin(*declared))
+
+
+def extra_columns(values_at: Callable[[Column], tuple[Column, Column]]) -> Column:
+    """A record's text and number under each of its file's ``others``. Being a list, it has room for any columns."""
+    entries = F.transform("others", lambda column: extra_entry(column["name"], *values_at(column["place"])))
+    return entries.alias("extra_columns")

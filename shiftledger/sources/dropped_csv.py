@@ -12,16 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.errors import InputError
 from shiftledger.functions.headers import column_names_of
 from shiftledger.functions.numbers import PLAIN_NUMBER, parse_double
 from shiftledger.functions.text import clean_text, strip_padding
 from shiftledger.operators.cleaning import clean_timecards
 from shiftledger.schemas import EXPORT_FIELDS
-from shiftledger.sources.binding import bound_fields, places_of
+from shiftledger.sources.binding import bound_fields, extra_columns, other_columns, places_of
 
 DROP_COLUMNS = (*EXPORT_FIELDS, "leads_note_free_text")
-MAX_COLUMNS = 2_000
 
 # A quote opens only at the start of a field and, if never closed, runs to the end of the file.
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
@@ -59,20 +57,28 @@ def split_files(files: DataFrame) -> DataFrame:
     return headed.withColumns({"column_names": column_names_of("header"), "column_places": places})
 
 
-def read_records(files: DataFrame, columns: Sequence[str] = DROP_COLUMNS) -> DataFrame:
+def read_records(files: DataFrame, columns: Sequence[str] = DROP_COLUMNS, keep_others: bool = False) -> DataFrame:
     """One row per record with ``file_path``, ``record_no`` and the text under each of the named headers.
 
     A column is null where the file lacks it, the record ends early, or the text is empty or ``NA``.
     A header that takes the name of a column added here, or in cleaning, gets ``_in_file`` after it.
+    ``keep_others`` adds all other columns of the record's file as ``extra_columns``.
     """
     placed = split_files(files).withColumn("places", places_of(columns))
+    values = [clean_text(field).alias(_free_name(name)) for name, field in bound_fields(columns).items()]
+    if keep_others:
+        placed = placed.withColumn("others", other_columns(columns))
+        values.append(extra_columns(_text_and_number))
     # A plain explode would let Spark test each file for records first, and so split it twice.
-    records = placed.select("file_path", "places", F.posexplode_outer("records").alias("index", "record"))
+    records = placed.select("*", F.posexplode_outer("records").alias("index", "record"))
     records = records.where(F.isnotnull("index")).withColumn("fields", _fields(F.col("record")))
-    values = [clean_text(field).alias(_free_name(name)) for name, field in bound_fields(columns).items()]
     return records.select("file_path", (F.col("index") + 1).alias("record_no"), *values)
 
 
+def _text_and_number(place: Column) -> tuple[Column, Column]:
+    return clean_text(F.get("fields", place)), parse_double(F.get("fields", place))
+
+
 def _free_name(name: str) -> str:
     return f"{name}_in_file" if name in _OWN_COLUMNS else name
 
@@ -103,20 +109,11 @@ def describe_headers(files: DataFrame) -> DataFrame:
     return _column_widths(files).withColumn("guessed_type", F.get(F.lit(list(_TYPES_BY_WIDTH)), "width")).drop("width")
 
 
-def stack_all_columns(files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """All records as one typed table that has every column of any file, null where a file lacks it.
+def stack_all_columns(files: DataFrame) -> DataFrame:
+    """All records as one typed table that loses no column of any file, in one pass.
 
-    Timecard fields are cleaned as usual. The other columns follow in name order, as doubles if all
-    their values in all files are numbers and as text otherwise.
+    Timecard fields are cleaned as usual, and are null where a file lacks them. ``extra_columns`` lists the file's
+    other columns from left to right, each with its ``name``, its ``text_value`` and, if that is one, a ``number_value``.
     """
-    others = _column_widths(files).where(~F.col("column_name").isin(*EXPORT_FIELDS))
-    widths = dict(others.groupBy("column_name").agg(F.max("width")).orderBy("column_name").take(max_columns + 1))
-    if len(widths) > max_columns:
-        raise InputError(f"the files hold over {max_columns} different columns; do some lack their header?")
-    lines = clean_timecards(read_records(files, [*EXPORT_FIELDS, *widths]))
-    names = [_free_name(name) for name in widths]
-    typed = [
-        parse_double(name).alias(name) if _TYPES_BY_WIDTH[width] == "number" else name
-        for name, width in zip(names, widths.values())
-    ]
-    return lines.select(*[name for name in lines.columns if name not in names], *typed)
+    lines = clean_timecards(read_records(files, EXPORT_FIELDS, keep_others=True))
+    return lines.selectExpr("* EXCEPT (extra_columns)", "extra_columns")

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
+from shiftledger.functions.dates import from_micros
 from shiftledger.operators.sizing import spread
 from shiftledger.storage.files import Location, open_in_task
 
-_ENTRIES = "file_path string, size_bytes long"
-_ARROW_ENTRIES = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64())])
+_ENTRIES = "file_path string, size_bytes long, modified_ns long"
+_ARROW_ENTRIES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
 # Folders down to this depth are dealt out to tasks, and each task lists everything below its own.
 _FAN_OUT_DEPTH = 2
 
@@ -35,20 +36,27 @@ def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
             found = system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
             found = [entry for entry in found if entry.type in (FileType.File, FileType.Directory)]
             paths = [entry.path[len(base) + 1 :] for entry in found]
-            yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ARROW_ENTRIES)
+            sizes, times = [entry.size for entry in found], [entry.mtime_ns for entry in found]
+            yield pa.record_batch([paths, sizes, times], schema=_ARROW_ENTRIES)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file at any depth: its ``file_path``, relative to the root and unescaped, and ``size_bytes``."""
+def list_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` of each file and folder that lies directly in a folder."""
     location = Location(spark, root)
     if not location.exists():
         raise InputError(f"there is no folder {root}")
-    entries = spark.sql("SELECT '' AS file_path, CAST(NULL AS BIGINT) AS size_bytes")
-    for _ in range(_FAN_OUT_DEPTH):
-        entries = entries.mapInArrow(partial(_open_folders, location.qualified(), False), _ENTRIES)
-        entries = spread(entries, "file_path")
-    entries = entries.mapInArrow(partial(_open_folders, location.qualified(), True), _ENTRIES)
-    return entries.where(F.isnotnull("size_bytes"))
+    top = spark.sql("SELECT '' AS file_path, bigint(NULL) AS size_bytes, bigint(NULL) AS modified_ns")
+    return top.mapInArrow(partial(_open_folders, location.qualified(), False), _ENTRIES)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file at any depth: its relative, unescaped ``file_path``, ``size_bytes`` and ``modified_at`` in UTC."""
+    entries, qualified = list_entries(spark, root), Location(spark, root).qualified()
+    for depth in range(1, _FAN_OUT_DEPTH + 1):
+        open_folders = partial(_open_folders, qualified, depth == _FAN_OUT_DEPTH)
+        entries = spread(entries, "file_path").mapInArrow(open_folders, _ENTRIES)
+    modified_at = from_micros(F.expr("modified_ns div 1000")).alias("modified_at")
+    return entries.where(F.isnotnull("size_bytes")).select("file_path", "size_bytes", modified_at)
 
 
 def load_files(listing: DataFrame, root: str, read: Callable[[BinaryIO], bytes] = methodcaller("read")) -> DataFrame:

@@ -1,31 +1,29 @@
 """Reading headed CSV files of any size with Spark's CSV source, binding their columns by name.
 
 One scan binds all its files by position, so files are grouped by header and each group gets its
-own. Large files are split over tasks, except those with line breaks inside quotes, which can only
-be read from their start.
+own. A file that may have line breaks inside quotes can only be read from its start, by one task.
+Files that are declared ``single_line`` are split over many. Either way a file is read once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftledger.errors import InputError
 from shiftledger.functions.headers import column_names
-from shiftledger.functions.text import CSV_QUOTING, clean_text
-from shiftledger.operators.relational import require_columns, stack
+from shiftledger.functions.text import CSV_QUOTING, clean_text, matches_any
+from shiftledger.operators.relational import computed_once, require_columns, stack
 from shiftledger.sources.dropped_csv import read_records, split_files
 from shiftledger.sources.file_tree import list_files, load_files
 from shiftledger.storage.files import Location
 
-MAX_FILES = 1_000_000
 _BYTES_PER_READ = 4 * 1024
 _FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?+[\r\n]*+(?:[^"\n]++|"[^"]*+")++\n')
 
@@ -42,42 +40,41 @@ def csv_files_in(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_headed_csv(
-    spark: SparkSession, location: str, required: Sequence[str] = (), aliases: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    required: Sequence[str] = (),
+    aliases: Mapping[str, str] | None = None,
+    single_line: Sequence[str] = (),
 ) -> DataFrame:
     """All :func:`csv_files_in` a location, as :func:`read_listed_csv` reads them. There must be one with a header."""
-    text = read_listed_csv(csv_files_in(spark, location), location, required, aliases)
+    text = read_listed_csv(csv_files_in(spark, location), location, required, aliases, single_line)
     if text.columns == ["file_path"]:
         raise InputError(f"{location} holds no headed CSV file")
     return text
 
 
 def read_listed_csv(
-    files: DataFrame, location: str, required: Sequence[str] = (), aliases: Mapping[str, str] | None = None
+    files: DataFrame,
+    location: str,
+    required: Sequence[str] = (),
+    aliases: Mapping[str, str] | None = None,
+    single_line: Sequence[str] = (),
 ) -> DataFrame:
     """Some of the :func:`csv_files_in` a location, as ``file_path`` and text columns under snake_case names.
 
     Values lose outer spaces and tabs, and are null if empty, ``NA`` or absent from their file.
     ``aliases`` rename a file's column unless it has one of the new name. Any file that then lacks
-    a ``required`` column stops the job.
+    a ``required`` column stops the job. ``single_line`` has patterns for the paths of files with a line per record.
     """
     spark = files.sparkSession
     parent = Location(spark, location).qualified().rpartition("/")[0]
-    headers = _headers(files, parent)
-    if not headers:
-        return _as_listing(spark, [])
-
-    multi_line = _with_quoted_line_breaks(spark, parent, [path for path in headers if not _is_hidden(path)])
-    groups = defaultdict(list)
-    for path, header in headers.items():
-        groups[header, _is_hidden(path), path in multi_line].append(path)
-
     scans = []
-    for (header, hidden, whole_files), paths in groups.items():
+    for header, hidden, whole_files, paths in _layouts(files, parent, single_line):
         text = _load(spark, parent, paths, header) if hidden else _scan(spark, parent, paths, header, whole_files)
         scan = text.toDF("file_path", *_names_of(header, {"file_path": "file_path_in_file", **(aliases or {})}))
         require_columns(scan.columns, required, paths[0])
         scans.append(scan)
-    return stack(scans, fill_missing=True)
+    return stack(scans, fill_missing=True) if scans else _as_listing(spark, [])
 
 
 def _names_of(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
@@ -85,22 +82,17 @@ def _names_of(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
     return [name if aliases.get(name, name) in names else aliases[name] for name in names]
 
 
-def _is_hidden(path: str) -> bool:
-    """Whether Spark's CSV source passes over a file even when it is asked for it."""
-    return path.rpartition("/")[2].startswith(("_", "."))
-
-
 def _as_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
-def _headers(files: DataFrame, parent: str) -> dict[str, tuple[str, ...]]:
-    """The header of each file that has one. Only these are gathered, as Spark gathers the paths of any scan."""
-    headers = split_files(load_files(files, parent, _past_header)).select("file_path", "header")
-    found = headers.orderBy("file_path").take(MAX_FILES + 1)
-    if len(found) > MAX_FILES:
-        raise InputError(f"{parent} holds over {MAX_FILES} CSV files; read so many small files as a share")
-    return {path: tuple(header) for path, header in found if header}
+def _layouts(files: DataFrame, parent: str, single_line: Sequence[str]) -> list[Row]:
+    """Each header once per way of reading it, with the paths that Spark has to be given for its scan."""
+    headed = computed_once(split_files(load_files(files, parent, _past_header)), "header").where("size(header) > 0")
+    # Spark's CSV source passes over a file with such a name even when it is asked for it.
+    hidden = F.col("file_path").rlike(r"(?:^|/)[_.][^/]*\z").alias("hidden")
+    layouts = headed.groupBy("header", hidden, (~matches_any(F.col("file_path"), single_line)).alias("whole_files"))
+    return sorted(layouts.agg(F.sort_array(F.collect_list("file_path"))).collect(), key=lambda layout: layout[-1][0])
 
 
 def _past_header(stream: BinaryIO) -> bytes:
@@ -123,15 +115,6 @@ def _relative_path(parent: str) -> Column:
     return F.substr(F.regexp_replace(unescaped, scheme, ""), F.lit(start)).alias("file_path")
 
 
-def _with_quoted_line_breaks(spark: SparkSession, parent: str, paths: Sequence[str]) -> set[str]:
-    """The files in which some line leaves a quote open."""
-    if not paths:
-        return set()
-    lines = spark.read.text(_literal_paths(parent, paths))
-    left_open = lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
-    return {row.file_path for row in left_open.select(_relative_path(parent)).distinct().collect()}
-
-
 def _scan(
     spark: SparkSession, parent: str, paths: Sequence[str], header: Sequence[str], whole_files: bool
 ) -> DataFrame:

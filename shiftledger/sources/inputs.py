@@ -7,31 +7,45 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftledger import schemas
 from shiftledger.errors import InputError
+from shiftledger.functions.text import matches_any
 from shiftledger.operators.classification import Lookups
+from shiftledger.operators.cleaning import respell_dates
 from shiftledger.operators.relational import with_columns_present
 from shiftledger.operators.snapshots import eligible_exports
 from shiftledger.rules import Rules
-from shiftledger.sources.share import Share, ShareLayout
+from shiftledger.sources.file_tree import load_files
+from shiftledger.sources.headed_csv import csv_files_in
+from shiftledger.sources.lookup_sheets import lookup_in, split_sheets
+from shiftledger.sources.share import EXPORT, Share, ShareLayout
 from shiftledger.sources.tables import is_parquet, read_arrivals, read_catalog, read_csv_archive, read_table
 from shiftledger.sources.warehouse import Warehouse, fetch_crew_records
+from shiftledger.sources.watched_folder import watch_folder
 from shiftledger.storage.files import Location
+from shiftledger.storage.scratch import materialize
 
 INPUT_NAMES = (
     "timecard_history",
     "timecard_exports",
     "share_files",
+    "station_workbooks",
+    "planning_files",
     "time_codes",
     "hour_bins",
+    "lookup_sheet",
     "stations",
     "forecasts",
     "labor_budget",
     "flight_history",
     "rules",
 )
+_CODE_SHEETS = ("codes/*.csv",)
+# Columns that the jobs add themselves. An undeclared column of such a name is kept with ``_in_file`` after it.
+_ADDED_COLUMNS = {*schemas.CELL, *"workgroup as_code_key year_month line_id file_path priority source_file".split()}
 _ARRIVING = {
     "timecard_history": schemas.TIMECARD_HISTORY,
     "timecard_exports": schemas.TIMECARD_EXPORTS,
@@ -46,7 +60,8 @@ class Inputs:
     An input is looked for in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``, unless
     ``locations`` places it elsewhere. Forecast sheets are the CSV files of ``forecasts`` or, without
     that, the tables ``hours_forecast_*`` and ``overtime_forecast_*``. Flights come from the
-    ``warehouse`` if there is one. A ``rules.toml`` is optional.
+    ``warehouse`` if there is one. A ``lookup_sheet``, one CSV file with both lookups side by side, takes the
+    place of ``time_codes`` and ``hour_bins``. A ``rules.toml`` is optional.
     """
 
     spark: SparkSession
@@ -75,18 +90,28 @@ class Inputs:
         return Rules()
 
     def _table(self, name: str, schema: StructType, keep_others: bool = False) -> DataFrame:
-        return read_table(self.spark, self.location(name), schema, keep_others)
+        return read_table(self.spark, self.location(name), schema, keep_others, self.rules.single_line_csv)
 
     def _with_extra_columns(self, lines: DataFrame, schema: StructType) -> DataFrame:
         """The declared columns, followed by those that the rules carry along as text."""
         extras = self.rules.extra_timecard_columns
         as_text = [f"CAST(`{name}` AS STRING)" for name in extras]
+        if self.rules.keep_all_columns:
+            others = [name for name in lines.columns if name not in (*schema.names, *extras)]
+            as_text += [f"string(`{name}`) AS `{name}{'_in_file' if name in _ADDED_COLUMNS else ''}`" for name in others]
         return with_columns_present(lines, extras).selectExpr(*schema.names, *as_text)
 
+    def _as_exports(self, lines: DataFrame) -> DataFrame:
+        return respell_dates(self._with_extra_columns(lines, schemas.TIMECARD_EXPORTS), self.rules.date_layouts)
+
+    @cached_property
+    def history_as_stored(self) -> DataFrame:
+        """The history with all its columns, whatever the rules say."""
+        return self._table("timecard_history", schemas.TIMECARD_HISTORY, keep_others=True)
+
     @cached_property
     def history(self) -> DataFrame:
-        lines = self._table("timecard_history", schemas.TIMECARD_HISTORY, keep_others=True)
-        return self._with_extra_columns(lines, schemas.TIMECARD_HISTORY)
+        return self._with_extra_columns(self.history_as_stored, schemas.TIMECARD_HISTORY)
 
     @cached_property
     def exports(self) -> DataFrame:
@@ -94,7 +119,7 @@ class Inputs:
         if not is_parquet(self.spark, self.location("timecard_exports")):
             return self.needed_exports(lambda files: files)
         lines = self._table("timecard_exports", schemas.TIMECARD_EXPORTS, keep_others=True)
-        return self._with_extra_columns(lines, schemas.TIMECARD_EXPORTS)
+        return self._as_exports(lines)
 
     @cached_property
     def eligible_exports(self) -> DataFrame:
@@ -108,24 +133,59 @@ class Inputs:
         location, excluded = self.location("timecard_exports"), self.rules.excluded_exports
         if is_parquet(self.spark, location):
             return self.eligible_exports
-        lines = read_csv_archive(self.spark, location, lambda files: choose(eligible_exports(files, excluded)))
-        return self._with_extra_columns(lines, schemas.TIMECARD_EXPORTS)
+        lines = read_csv_archive(
+            self.spark, location, lambda files: choose(eligible_exports(files, excluded)), self.rules.single_line_csv
+        )
+        return self._as_exports(lines)
 
     @cached_property
-    def share(self) -> Share:
-        location = self.location("share_files")
-        layout = self.share_layout or ShareLayout(excluded_exports=self.rules.excluded_exports)
+    def layout(self) -> ShareLayout:
+        return self.share_layout or ShareLayout(excluded_exports=self.rules.excluded_exports)
+
+    def _files(self, name: str) -> Share:
+        location = self.location(name)
         if location.rstrip("/").endswith(".parquet"):
-            return Share(read_table(self.spark, location, schemas.SHARE_FILES), layout)
-        return Share.in_folder(self.spark, location, layout)
+            return Share(read_table(self.spark, location, schemas.SHARE_FILES), self.layout)
+        return Share.in_folder(self.spark, location, self.layout)
+
+    @cached_property
+    def share(self) -> Share:
+        return self._files("share_files")
+
+    @cached_property
+    def station_workbooks(self) -> DataFrame:
+        return self._files("station_workbooks").all_workbooks()
+
+    @cached_property
+    def code_sheets(self) -> DataFrame:
+        """The revisions of the two code lookups among the planners' files, with their bytes and ``modified_at``."""
+        planning, is_sheet = self._files("planning_files"), matches_any(F.col("file_path"), _CODE_SHEETS)
+        listed = planning.files.where(is_sheet)
+        return planning.contents_where(is_sheet).join(listed, "file_path") if planning.root else listed
+
+    @cached_property
+    def _sheet_entries(self) -> DataFrame | None:
+        location = self.location("lookup_sheet")
+        sheet = Location(self.spark, location)
+        if sheet.exists():
+            files = load_files(csv_files_in(self.spark, location), sheet.qualified().rpartition("/")[0])
+            return materialize(split_sheets(files), "lookup-sheet")
+        if "lookup_sheet" in self.locations:
+            raise InputError(f"there is no input at {location}")
+        return None
+
+    def _lookup(self, name: str, schema: StructType) -> DataFrame:
+        if self._sheet_entries is None:
+            return self._table(name, schema)
+        return lookup_in(self._sheet_entries, name).select(*schema.names)
 
     @cached_property
     def time_codes(self) -> DataFrame:
-        return self._table("time_codes", schemas.TIME_CODES)
+        return self._lookup("time_codes", schemas.TIME_CODES)
 
     @cached_property
     def hour_bins(self) -> DataFrame:
-        return self._table("hour_bins", schemas.HOUR_BINS)
+        return self._lookup("hour_bins", schemas.HOUR_BINS)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -150,7 +210,13 @@ class Inputs:
         folder = Location(self.spark, self.location(name))
         if not folder.is_folder():
             raise InputError(f"there is no folder {self.location(name)} for {name} to arrive in")
-        return read_arrivals(self.spark, self.location(name), _ARRIVING[name], max_files_per_batch)
+        rows = read_arrivals(self.spark, self.location(name), _ARRIVING[name], max_files_per_batch)
+        return respell_dates(rows, self.rules.date_layouts) if name == "timecard_exports" else rows
+
+    def dropped_exports(self, journal: str) -> DataFrame:
+        """The raw CSV exports that land in the share's folder, as a stream that notes what it has seen in ``journal``."""
+        files = watch_folder(self.spark, self.location("share_files"), journal, ".csv")
+        return files.where(self.layout.kind_of(F.col("file_path")) == EXPORT)
 
     @cached_property
     def hours_sheets(self) -> list[DataFrame]:

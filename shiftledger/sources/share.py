@@ -30,11 +30,15 @@ class ShareLayout:
     export_paths: Sequence[str] = ("drops/*.csv",)
     excluded_exports: Sequence[str] = rules.EXCLUDED_EXPORTS
 
+    def names_a_workbook(self, path: Column) -> Column:
+        name = base_name(path)
+        return matches_any(name, self.workbook_names) & ~matches_any(name, self.excluded_workbooks)
+
     def kind_of(self, path: Column) -> Column:
         """``workbook``, ``export`` or ``skipped``."""
-        folder, name = F.regexp_extract(path, "(?s)^(.*)/", 1), base_name(path)
+        folder = F.regexp_extract(path, "(?s)^(.*)/", 1)
         in_folder = folder.isin([listed.strip("/") for listed in self.workbook_folders])
-        is_workbook = in_folder & matches_any(name, self.workbook_names) & ~matches_any(name, self.excluded_workbooks)
+        is_workbook = in_folder & self.names_a_workbook(path)
         is_export = matches_any(path, self.export_paths) & ~matches_any(path, self.excluded_exports)
         return F.when(is_workbook, WORKBOOK).when(is_export, EXPORT).otherwise(SKIPPED)
 
@@ -63,8 +67,16 @@ class Share:
         )
 
     def contents(self, kind: str) -> DataFrame:
-        """The paths and bytes of the files of one kind, dealt out over the cluster for decoding."""
-        chosen = self.files.where(self.layout.kind_of(F.col("file_path")) == kind)
+        """The paths and bytes of the files of one kind."""
+        return self.contents_where(self.layout.kind_of(F.col("file_path")) == kind)
+
+    def all_workbooks(self) -> DataFrame:
+        """The paths and bytes of the workbooks in any folder."""
+        return self.contents_where(self.layout.names_a_workbook(F.col("file_path")))
+
+    def contents_where(self, wanted: Column) -> DataFrame:
+        """The paths and bytes of some files, dealt out over the cluster for decoding."""
+        chosen = self.files.where(wanted)
         if self.root:
             return load_files(chosen, self.root)
         # A table of files has few, large row groups, each of which only one task can read.

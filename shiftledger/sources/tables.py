@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftledger.errors import InputError
+from shiftledger.functions.dates import file_date
 from shiftledger.functions.headers import column_names
-from shiftledger.operators.relational import require_columns, with_columns_present
+from shiftledger.operators.relational import null_safe_join, require_columns, with_columns_present
 from shiftledger.operators.snapshots import eligible_exports
 from shiftledger.schemas import EMPLOYEE_DAY, EXPORT_FIELDS, HEADER_ALIASES, required_columns
 from shiftledger.sources.headed_csv import csv_files_in, read_headed_csv, read_listed_csv
@@ -30,7 +31,9 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
     return next((name for name in place.file_names() if not name.startswith(("_", "."))), "").endswith(".parquet")
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType, keep_others: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, location: str, schema: StructType, keep_others: bool = False, single_line: Sequence[str] = ()
+) -> DataFrame:
     """A table under its declared schema. A missing column stops the job; left to Spark it would read as null."""
     if is_parquet(spark, location):
         found = spark.read.parquet(location).schema
@@ -40,28 +43,38 @@ def read_table(spark: SparkSession, location: str, schema: StructType, keep_othe
         # Spark moves partition columns to the end.
         return table.selectExpr(*[f"`{column.name}`" for column in columns])
     aliases = {header: name for header, name in HEADER_ALIASES.items() if name in schema.names}
-    text = read_headed_csv(spark, location, required_columns(schema), aliases=aliases).drop("file_path")
+    text = read_headed_csv(spark, location, required_columns(schema), aliases, single_line).drop("file_path")
     others = [name for name in text.columns if keep_others and name not in schema.names]
     typed = [from_text(column.name, column.dataType).alias(column.name) for column in schema]
     return with_columns_present(text, schema.names).select(*typed, *others)
 
 
-def read_undeclared_csv(spark: SparkSession, location: str) -> DataFrame:
+def read_undeclared_csv(spark: SparkSession, location: str, single_line: Sequence[str] = ()) -> DataFrame:
     """A headed CSV file or folder for which there is no schema, with snake_case names and guessed types."""
-    return guess_types(read_headed_csv(spark, location).drop("file_path"))
+    return guess_types(read_headed_csv(spark, location, single_line=single_line).drop("file_path"))
 
 
 def read_csv_archive(
-    spark: SparkSession, location: str, choose: Callable[[DataFrame], DataFrame] = eligible_exports
+    spark: SparkSession,
+    location: str,
+    choose: Callable[[DataFrame], DataFrame] = eligible_exports,
+    single_line: Sequence[str] = (),
 ) -> DataFrame:
-    """The daily exports of a folder tree as raw lines with a unique ``line_id``.
+    """The daily exports of a folder tree as raw lines with a ``line_id`` that rises by file date, path and line.
 
     Only the files that ``choose`` keeps of the listing are opened. They are read once, now, and stored
     by column. Every file must have the employee and the work date; other fields that it lacks are null.
     """
-    text = read_listed_csv(choose(csv_files_in(spark, location)), location, EMPLOYEE_DAY)
-    lines = with_columns_present(text, EXPORT_FIELDS).withColumn("line_id", F.monotonically_increasing_id())
-    return materialize(lines, "export-lines")
+    text = read_listed_csv(choose(csv_files_in(spark, location)), location, EMPLOYEE_DAY, single_line=single_line)
+    counters = {"_task": F.spark_partition_id(), "line_id": F.monotonically_increasing_id()}
+    lines = materialize(with_columns_present(text, EXPORT_FIELDS).withColumns(counters), "export-lines")
+    # Lines count up within each task's piece of a file. The pieces, a row each, are shifted into the files' order.
+    pieces = lines.groupBy("file_path", "_task").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    in_order = Window.orderBy(file_date("file_path").asc_nulls_last(), "file_path", "_task")
+    shift = F.sum(F.expr("last - first + 1")).over(in_order) - F.col("last")
+    shifts = materialize(pieces.select("file_path", "_task", shift.alias("_shift")), "file-shifts")
+    shifted = null_safe_join(lines, shifts, ["file_path", "_task"])
+    return shifted.withColumn("line_id", F.expr("line_id + _shift")).drop("_task", "_shift")
 
 
 def read_arrivals(

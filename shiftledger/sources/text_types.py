@@ -50,7 +50,7 @@ def guess_types(text: DataFrame) -> DataFrame:
 
     All rows are examined, now, in one pass. Unlike a guess from the first rows, this never loses a value.
     """
-    cells = text.unpivot([], text.columns, "name", "value").where("value IS NOT NULL").distinct()
+    cells = text.unpivot([], text.columns, "name", "value").where("value IS NOT NULL")
     fits = [
         F.bool_and(F.col("value").rlike(rf"^(?:{shape})\z") & F.isnotnull(from_text("value", data_type)))
         for data_type, shape in _SHAPES.items()

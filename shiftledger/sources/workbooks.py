@@ -6,20 +6,26 @@ from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shiftledger.functions.dates import from_serial, parse_layouts, parse_spelled_out, parse_timestamp, parse_work_date
 from shiftledger.functions.headers import column_names_of
-from shiftledger.sources.binding import bound_fields, places_of
-from shiftledger.sources.xlsx import ERROR, NUMBER, SheetRow, read_sheets
+from shiftledger.operators.relational import computed_once
+from shiftledger.schemas import CLOCK_TIMES, EXPORT_FIELDS, WORK_DATE
+from shiftledger.sources.binding import bound_fields, extra_columns, other_columns, places_of
+from shiftledger.sources.xlsx import ERROR, ISO_DATE, NUMBER, TEXT, SheetRow, check_parts, counts_from_1904, read_sheets
 
+# Columns that filtering and numbering a sheet leave behind.
+_STRAY_COLUMNS = ("filter_date", "x1")
 _ROWS_PER_BLOCK = 5_000
 _TEXTS = pa.list_(pa.string())
 _BLOCK = pa.schema(
     {
         "file_path": pa.string(),
         "problem": pa.string(),
+        "from_1904": pa.bool_(),
         "header_row_no": pa.int32(),
         "header": _TEXTS,
         "column_places": pa.list_(pa.int32()),
@@ -32,20 +38,22 @@ def _block(**values: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{"header": [], "column_places": [], "rows": [], **values}], _BLOCK)
 
 
-def _sheet_blocks(path: str, sheet: Iterator[SheetRow]) -> Iterator[pa.RecordBatch]:
+def _sheet_blocks(sheet: Iterator[SheetRow], **of_file: object) -> Iterator[pa.RecordBatch]:
     heading = None
     while rows := list(islice(sheet, _ROWS_PER_BLOCK)):
         if heading is None:
             row_no, _, cells = rows[0]
             places = [place for place, cell in enumerate(cells) if cell]
             heading = {"header_row_no": row_no, "header": [cells[place] for place in places], "column_places": places}
-        yield _block(file_path=path, rows=rows, **heading)
+        yield _block(rows=rows, **of_file, **heading)
 
 
 def _workbook_blocks(path: str, content: bytes, sheet_count: int | None) -> list[pa.RecordBatch]:
     """Nothing is released before the file has been read to its end, so a damaged one gives no rows."""
     try:
-        blocks = [block for sheet in islice(read_sheets(content), sheet_count) for block in _sheet_blocks(path, sheet)]
+        check_parts(content)
+        sheets, from_1904 = islice(read_sheets(content), sheet_count), counts_from_1904(content)
+        blocks = [block for sheet in sheets for block in _sheet_blocks(sheet, file_path=path, from_1904=from_1904)]
     except MemoryError:
         raise
     except Exception as error:
@@ -84,16 +92,52 @@ def workbook_cells(blocks: DataFrame) -> DataFrame:
         "file_path",
         "row_no",
         (F.col("place") + 1).alias("column_no"),
-        cell_type.alias("cell_type"),
+        F.when(cell_type == ISO_DATE, TEXT).otherwise(cell_type).alias("cell_type"),
         F.when(cell_type != NUMBER, value).alias("text_value"),
         F.when(cell_type == NUMBER, value.try_cast("double")).alias("number_value"),
     )
 
 
-def workbook_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per row below a header, with the text under each named header; absent and error cells are null."""
+def workbook_records(blocks: DataFrame, columns: Sequence[str], *more: Column) -> DataFrame:
+    """One row per row below a header, with the text under each named header; absent and error cells are null.
+
+    ``more`` are further columns, made of the row's ``cells`` and ``cell_types`` and of its block.
+    """
     placed = blocks.withColumn("places", places_of(columns))
-    rows = placed.select("file_path", "header_row_no", "places", F.inline("rows")).where("row_no > header_row_no")
+    rows = placed.select("*", F.inline("rows")).where("row_no > header_row_no")
     fields = F.zip_with("cell_types", "cells", lambda cell_type, value: F.when(cell_type != ERROR, value))
     values = [field.alias(name) for name, field in bound_fields(columns).items()]
-    return rows.withColumn("fields", fields).select("file_path", "row_no", *values)
+    return rows.withColumn("fields", fields).select("file_path", "row_no", *values, *more)
+
+
+def records_with_extra_columns(blocks: DataFrame) -> DataFrame:
+    """The export fields of each row, and in ``extra_columns`` its cell under every other header but the stray ones."""
+
+    def text_and_number(place: Column) -> tuple[Column, Column]:
+        is_number, value = F.get("cell_types", place) == NUMBER, F.get("fields", place)
+        return F.when(~is_number, value), F.when(is_number, value.try_cast("double"))
+
+    blocks = blocks.withColumn("others", other_columns([*EXPORT_FIELDS, *_STRAY_COLUMNS]))
+    return workbook_records(blocks, EXPORT_FIELDS, extra_columns(text_and_number))
+
+
+def records_with_typed_dates(blocks: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
+    """The export fields of each row, with the work date and the four times read from whatever kind of cell holds them.
+
+    A number counts days, whatever its display format. Text is read as the time clock writes it, else spelled out,
+    else by the further ``layouts``.
+    """
+
+    def moment(name: str) -> Column:
+        cell_type, value = F.get("cell_types", F.col("places")[EXPORT_FIELDS.index(name)]), F.col(name)
+        usual = parse_work_date(name).cast("timestamp_ntz") if name == WORK_DATE else parse_timestamp(name)
+        return (
+            F.when(cell_type == NUMBER, from_serial(value.try_cast("double"), F.col("from_1904")))
+            .when((cell_type == ISO_DATE) & value.rlike(r"^(?!0000)\d{4}-\d\d-\d\d"), value.try_cast("timestamp_ntz"))
+            .otherwise(F.coalesce(usual, parse_spelled_out(name, name != WORK_DATE), parse_layouts(name, layouts)))
+        )
+
+    about_cells = ("cell_types", "places", "from_1904")
+    records = computed_once(workbook_records(blocks, EXPORT_FIELDS, *map(F.col, about_cells)), WORK_DATE, *CLOCK_TIMES)
+    typed = {WORK_DATE: moment(WORK_DATE).cast("date"), **{name: moment(name) for name in CLOCK_TIMES}}
+    return records.withColumns(typed).drop(*about_cells)

@@ -8,9 +8,9 @@ import re
 from collections.abc import Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
-TEXT, NUMBER, BOOLEAN, ERROR = "text", "number", "boolean", "error"
+TEXT, NUMBER, BOOLEAN, ERROR, ISO_DATE = "text", "number", "boolean", "error", "date"
 
 # A row's number, and its cells' types and values by column, with None where a cell holds nothing.
 SheetRow = tuple[int, list[str | None], list[str | None]]
@@ -22,7 +22,7 @@ _BYTES_PER_READ = 16 * 1024
 def read_sheets(content: bytes) -> Iterator[Iterator[SheetRow]]:
     """The non-empty rows of each sheet, in tab order. Numbers come as plain decimal text."""
     package = ZipFile(io.BytesIO(content))
-    workbook = next(part for kind, part in _links(package, "").values() if kind == "officeDocument")
+    workbook = _workbook_part(package)
     links = _links(package, workbook)
     shared = [
         _string(item, _namespace(item))
@@ -35,6 +35,23 @@ def read_sheets(content: bytes) -> Iterator[Iterator[SheetRow]]:
         yield _rows(package, links[link][1], shared)
 
 
+def check_parts(content: bytes) -> None:
+    """Raise an error unless every part of the file unpacks to its checksum, also those that nobody asks for."""
+    if damaged := ZipFile(io.BytesIO(content)).testzip():
+        raise BadZipFile(f"{damaged} is damaged")
+
+
+def counts_from_1904(content: bytes) -> bool:
+    """Whether the workbook's dates are days since 1904 instead of since the end of 1899."""
+    package = ZipFile(io.BytesIO(content))
+    settings = ElementTree.fromstring(package.read(_workbook_part(package))).find("{*}workbookPr")
+    return settings is not None and settings.get("date1904") in ("1", "true")
+
+
+def _workbook_part(package: ZipFile) -> str:
+    return next(part for kind, part in _links(package, "").values() if kind == "officeDocument")
+
+
 def _links(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and path of each part that a part refers to."""
     folder, name = posixpath.split(part)
@@ -93,7 +110,7 @@ def _cell(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tuple
         return NUMBER, str(int(number)) if number.is_integer() else format(Decimal(repr(number)), "f")
     if stored_as == "b":
         return BOOLEAN, "TRUE" if value in ("1", "true") else "FALSE"
-    return ERROR if stored_as == "e" else TEXT, value
+    return {"e": ERROR, "d": ISO_DATE}.get(stored_as, TEXT), value
 
 
 def _column_no(address: str) -> int:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -66,16 +67,23 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def new_child(self, prefix: str) -> tuple[str, Callable[[], object]]:
+        """The name of a folder in this one that nothing has used, and a function that removes that folder."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        return name, partial(self._system.delete, self._child(name)._path, True)
+
+    def _child(self, name: str) -> Location:
+        return Location(self._spark, f"{self._path.toString()}/{name}")
+
     @contextmanager
     def temporary_child(self, prefix: str = ".writing") -> Iterator[str]:
         """Make a new folder in this one, give its name, and remove it again afterwards."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        child = Location(self._spark, f"{self._path.toString()}/{name}")
-        child.make_folder()
+        name, remove = self.new_child(prefix)
+        self._child(name).make_folder()
         try:
             yield name
         finally:
-            self._system.delete(child._path, True)
+            remove()
 
 
 def open_in_task(qualified: str) -> tuple[FileSystem, str]:

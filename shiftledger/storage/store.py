@@ -8,16 +8,17 @@ folder of every partition::
     <folder>/<table>/<write id>/part=2025-01/*.parquet
     <folder>/commits/0000000007.json
 
-Data that no commit names is never read. Nothing is removed, because a reader may still be on
-an earlier commit; :meth:`TableStore.unused_folders` says what can go. A store has one writer at a time.
+A few changed rows can be added to a partition as an amendment, instead of writing it again. Data that no
+commit names is never read. A run removes only folders that it wrote itself; :meth:`TableStore.unused_folders`
+lists what earlier runs have left. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftledger.functions.dates import year_month
+from shiftledger.operators.relational import null_safe_join, stack
 from shiftledger.schemas import WORK_DATE
 from shiftledger.storage.files import Location
 
 _PART = "part"
 _UNDATED = "undated"
+_COMMIT_NO, _PRESENT = "_commit_no", "_present"
+_AMENDMENTS_PER_REWRITE = 8
+# A reader that started this many commits ago still finds its files.
+_COMMITS_KEPT_READABLE = 3
 
 
 def month_partition(day: Column | str = WORK_DATE) -> Column:
@@ -45,12 +51,27 @@ def months_of(rows: DataFrame, day: str = WORK_DATE) -> list[str]:
 
 @dataclass(frozen=True)
 class Draft:
-    """Partitions that are written but not yet part of their table."""
+    """Partitions that are written but not yet part of their table. With a ``key``, they are amendments."""
 
     table: str
     schema: StructType
     folders: dict[str, str]
     replaces: Collection[str]
+    key: Sequence[str] = ()
+
+
+def _with_draft(entry: dict[str, Any], draft: Draft) -> dict[str, Any]:
+    """A table's entry in the commit file once a draft is part of it. A new partition starts with its first amendment."""
+    folders = {name: path for name, path in entry.get("folders", {}).items() if name not in draft.replaces}
+    amendments = {name: paths for name, paths in entry.get("amendments", {}).items() if name in folders}
+    for name, path in draft.folders.items():
+        if draft.key and name in folders:
+            amendments[name] = [*amendments.get(name, ()), path]
+        else:
+            folders[name] = path
+            amendments.pop(name, None)
+    key = list(draft.key or entry.get("key", ()))
+    return {"schema": draft.schema.jsonValue(), "key": key, "folders": folders, "amendments": amendments}
 
 
 class TableStore:
@@ -64,6 +85,8 @@ class TableStore:
         latest = json.loads(self._commit_file(self.version).read_text()) if commits else {}
         self._tables: dict[str, dict[str, Any]] = latest.get("tables", {})
         self.notes: dict[str, Any] = latest.get("notes", {})
+        self._own_writes: dict[str, Callable[[], object]] = {}
+        self._recently_used: deque[set[str]] = deque(maxlen=_COMMITS_KEPT_READABLE)
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -74,9 +97,19 @@ class TableStore:
 
     def read(self, table: str, only: Collection[str] | None = None) -> DataFrame:
         """The committed rows of a table, or of only some of its partitions."""
-        folders = [folder for name, folder in self.partitions(table).items() if only is None or name in only]
-        reader = self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
-        return reader.option("recursiveFileLookup", True).parquet(*folders)
+        entry = self._tables[table]
+        schema, amendments = StructType.fromJson(entry["schema"]), entry.get("amendments", {})
+        bases = {name: path for name, path in entry["folders"].items() if only is None or name in only}
+        settled = self._scan(schema, (path for name, path in bases.items() if name not in amendments))
+        amended = [name for name in bases if name in amendments]
+        if not amended:
+            return settled
+        key, marked = entry["key"], StructType(list(schema)).add(_COMMIT_NO, "integer").add(_PRESENT, "boolean")
+        changes = self._scan(marked, (path for name in amended for path in amendments[name]))
+        latest = changes.groupBy(*key).agg(F.max(_COMMIT_NO).alias(_COMMIT_NO))
+        untouched = null_safe_join(self._scan(schema, map(bases.get, amended)), latest.select(*key), key, "left_anti")
+        changed = null_safe_join(changes.where(_PRESENT), latest, latest.columns, "left_semi")
+        return stack([settled, untouched, changed.drop(_COMMIT_NO, _PRESENT)])
 
     def draft(
         self, table: str, rows: DataFrame, partition: Column | str = "all", replaces: Collection[str] = ()
@@ -85,7 +118,9 @@ class TableStore:
 
         They will replace the partitions they fall in, and empty any others listed in ``replaces``.
         """
-        path = f"{table}/{uuid.uuid4().hex}"
+        name, remove = Location(self.spark, f"{self.folder}/{table}").new_child("write")
+        path = f"{table}/{name}"
+        self._own_writes[path] = remove
         target = f"{self.folder}/{path}"
         if isinstance(partition, str):
             rows.write.parquet(target)
@@ -94,16 +129,43 @@ class TableStore:
         rows.withColumn(_PART, partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
         return Draft(table, rows.schema, self._partitions_in(path), replaces)
 
+    def amend(
+        self, table: str, rows: DataFrame, key: Sequence[str], partition: Column, withdrawn: DataFrame | None = None
+    ) -> Draft:
+        """Write rows that will replace all stored ones with their ``key``, which must decide the partition.
+
+        The keys of the stored rows in ``withdrawn`` go too. Only the given rows are written, not their partitions.
+        """
+        changes = [rows.withColumn(_PRESENT, F.lit(True)), *([] if withdrawn is None else [withdrawn.select(*key)])]
+        numbered = stack(changes, fill_missing=True).withColumn(_COMMIT_NO, F.lit(self.version + 1))
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        return replace(self.draft(table, numbered, partition), schema=schema, key=tuple(key))
+
     def commit(self, *drafts: Draft, **notes: Any) -> None:
         """Publish drafts and notes in one step."""
         tables = dict(self._tables)
         for draft in drafts:
-            current = tables.get(draft.table, {}).get("folders", {})
-            kept = {name: path for name, path in current.items() if name not in draft.replaces}
-            tables[draft.table] = {"schema": draft.schema.jsonValue(), "folders": kept | draft.folders}
+            tables[draft.table] = _with_draft(tables.get(draft.table, {}), draft)
         notes = self.notes | notes
         self._commit_file(self.version + 1).create_text(json.dumps({"tables": tables, "notes": notes}, indent=1))
         self.version, self._tables, self.notes = self.version + 1, tables, notes
+        self._recently_used.append({path.partition(f"/{_PART}=")[0] for path in self._paths_in_use()})
+
+    def tidy(self) -> None:
+        """Rewrite much-amended partitions, and remove this run's writes that no recent commit names.
+
+        Call it right after a commit, when no draft is waiting.
+        """
+        rewrites = [
+            self.draft(table, self.read(table, [name]), name)
+            for table, entry in self._tables.items()
+            for name, amendments in entry.get("amendments", {}).items()
+            if len(amendments) >= _AMENDMENTS_PER_REWRITE
+        ]
+        if rewrites:
+            self.commit(*rewrites)
+        for path in set(self._own_writes).difference(*self._recently_used):
+            self._own_writes.pop(path)()
 
     def create(self, table: str, schema: StructType) -> None:
         """Start a table without rows, unless it exists."""
@@ -112,7 +174,7 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """The data folders that later commits have replaced or a stopped run left. Delete them while no job runs."""
-        current = {path for table in self._tables.values() for path in table["folders"].values()}
+        current = self._paths_in_use()
         writes = {f"{table}/{write}" for table in self._tables for write in self._names_in(table)}
         unused: set[str] = set()
         for write in writes - current:
@@ -120,6 +182,14 @@ class TableStore:
             unused |= partitions - current if partitions & current else {write}
         return [f"{self.folder}/{path}" for path in sorted(unused)]
 
+    def _paths_in_use(self) -> set[str]:
+        bases = {path for entry in self._tables.values() for path in entry["folders"].values()}
+        return bases.union(*(paths for entry in self._tables.values() for paths in entry.get("amendments", {}).values()))
+
+    def _scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.folder}/{path}" for path in paths])
+
     def _names_in(self, path: str) -> list[str]:
         return Location(self.spark, f"{self.folder}/{path}").child_names()
 

@@ -16,9 +16,10 @@ from shiftledger.operators.cleaning import (
     has_employee_day,
     unattributed_lines,
 )
-from shiftledger.operators.relational import stack
+from shiftledger.operators.relational import null_safe_join, stack
 from shiftledger.operators.snapshots import as_history_rows, lines_of, winning_files
 from shiftledger.schemas import EMPLOYEE_DAY
+from shiftledger.storage.scratch import materialize
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
 from shiftledger.streaming.live_table import CURRENT, LiveTable, start_query
 
@@ -51,10 +52,32 @@ class LiveCleanExports:
         return self.exports.sparkSession.read.schema(self.exports.schema).parquet(f"{self.folder}/quarantine")
 
 
+def _winning_lines(stored: DataFrame, arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """All lines that the employee-days of a batch have now, whether they were stored or have just arrived."""
+    held = null_safe_join(stored, arrived.select(*EMPLOYEE_DAY).distinct(), EMPLOYEE_DAY, "left_semi")
+    held = materialize(held, "held-lines")
+    winners = winning_files(stack(lines.select(*EMPLOYEE_DAY, "file_path") for lines in (held, arrived)), history)
+    return stack([lines_of(held, winners), clean_details(lines_of(arrived, winners))], fill_missing=True)
+
+
+def live_export_additions(records: DataFrame, history: DataFrame, folder: str) -> LiveTable:
+    """The cleaned lines of each employee-day that the history lacks, from the best file so far.
+
+    A better file replaces all of a day's lines and a worse one none, however late it lands.
+    """
+
+    def fold(store: TableStore, arrived: DataFrame) -> list[Draft]:
+        lines = _winning_lines(store.read(CURRENT, months_of(arrived)), arrived, history)
+        return [store.amend(CURRENT, lines, EMPLOYEE_DAY, month_partition())]
+
+    schema = clean_timecards(records).schema
+    return LiveTable(clean_employee_day(records), folder, lambda store: store.create(CURRENT, schema), fold)
+
+
 def live_merged_timecards(exports: DataFrame, history: DataFrame, folder: str) -> LiveTable:
     """The history plus each other employee-day's lines from the best file so far, whatever the order of arrival.
 
-    The table is its own state: a batch competes with the stored export lines of its months. The
+    The table is its own state: a batch competes with the stored export lines of its days. The
     history is stored once, as a partition of its own, and never written again.
     """
 
@@ -63,10 +86,8 @@ def live_merged_timecards(exports: DataFrame, history: DataFrame, folder: str) -
             store.commit(store.draft(CURRENT, history.withColumn("source_file", F.lit(None).cast("string")), "history"))
 
     def fold(store: TableStore, arrived: DataFrame) -> list[Draft]:
-        months = months_of(arrived)
-        held = store.read(CURRENT, months).withColumnRenamed("source_file", "file_path")
-        winners = winning_files(stack(lines.select(*EMPLOYEE_DAY, "file_path") for lines in (held, arrived)), history)
-        kept = stack([lines_of(held, winners), clean_details(lines_of(arrived, winners))], fill_missing=True)
-        return [store.draft(CURRENT, as_history_rows(kept), month_partition())]
+        stored = store.read(CURRENT, months_of(arrived)).withColumnRenamed("source_file", "file_path")
+        lines = as_history_rows(_winning_lines(stored, arrived, history))
+        return [store.amend(CURRENT, lines, EMPLOYEE_DAY, month_partition())]
 
     return LiveTable(clean_employee_day(exports).drop("line_id"), folder, prepare, fold)

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shiftledger.errors import InputError
-from shiftledger.operators.relational import null_safe_join, stack
 from shiftledger.storage.scratch import scratch_folder, temporary_scratch
-from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
+from shiftledger.storage.store import Draft, TableStore, month_partition
 
 CURRENT = "current"
 
@@ -38,7 +37,7 @@ def start_query(writer: DataStreamWriter, progress_folder: str, trigger: dict[st
 class LiveTable:
     """Folds each batch of a stream into the tables of a store, of which ``current`` is the result.
 
-    ``fold`` drafts the partitions that a batch changes. They are committed together with the batch's
+    ``fold`` drafts the rows that a batch changes. They are committed together with the batch's
     number, so a batch that Spark replays after a stop is recognised and not applied twice.
     """
 
@@ -70,18 +69,13 @@ class LiveTable:
             if batch_no > last_applied:
                 rows = store.spark.read.schema(batch.schema).parquet(saved)
                 store.commit(*self.fold(store, rows), batch_no=batch_no)
-
-
-def with_updates(store: TableStore, table: str, updates: DataFrame, key: Sequence[str], months: list[str]) -> DataFrame:
-    """Some months of a stored table after rows have replaced those with the same key."""
-    return stack([updates, null_safe_join(store.read(table, months), updates.select(*key), key, "left_anti")])
+                store.tidy()
 
 
 def live_totals(totals: DataFrame, key: Sequence[str], folder: str) -> LiveTable:
-    """Keep a streaming aggregation by work date in a table, writing only the months that a batch touches."""
+    """Keep a streaming aggregation by work date in a table, writing only the totals that a batch changes."""
 
     def fold(store: TableStore, updates: DataFrame) -> list[Draft]:
-        rows = with_updates(store, CURRENT, updates, key, months_of(updates))
-        return [store.draft(CURRENT, rows, month_partition())]
+        return [store.amend(CURRENT, updates, key, month_partition())]
 
     return LiveTable(totals, folder, lambda store: store.create(CURRENT, totals.schema), fold)

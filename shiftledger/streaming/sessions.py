@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.analytics.workforce import SESSION_GAP_MINUTES, join_sessions, lines_as_sessions
 from shiftledger.operators.relational import stack
+from shiftledger.storage.scratch import materialize
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
 from shiftledger.streaming.live_table import CURRENT, LiveTable
 
@@ -30,9 +31,9 @@ def live_work_sessions(worked_lines: DataFrame, folder: str, gap_minutes: int =
             return []
         reachable = store.read(CURRENT, [month for month in store.partitions(CURRENT) if month >= first_month])
         near = reachable.join(reach, "employee_id").where("session_end >= earliest AND session_start <= latest")
-        months = months_of(stack([near.select("session_end"), pieces.select("session_end")]), "session_end")
-        sessions = join_sessions(stack([store.read(CURRENT, months), pieces]), gap_minutes)
-        return [store.draft(CURRENT, sessions, end_month, replaces=months)]
+        near = materialize(near.select(*pieces.columns), "reached-sessions")
+        sessions = join_sessions(stack([near, pieces]), gap_minutes)
+        return [store.amend(CURRENT, sessions, ["employee_id", "session_end"], end_month, withdrawn=near)]
 
     stream = lines_as_sessions(worked_lines)
     return LiveTable(stream, folder, lambda store: store.create(CURRENT, stream.schema), fold)

@@ -7,14 +7,17 @@ once. That is why :mod:`shiftledger.session` keeps state in RocksDB on a cluster
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.analytics.staffing import daily_hours_per_departure
 from shiftledger.analytics.variance import forecast_overruns, planned_daily_hours
+from shiftledger.functions.dates import year_month
 from shiftledger.operators.actuals import daily_actuals
 from shiftledger.operators.flights import count_departures
-from shiftledger.schemas import BIN, CELL, TEAM, WORK_DATE
+from shiftledger.operators.relational import null_safe_join, stack
+from shiftledger.schemas import BIN, CELL, PLAN_KEY, TEAM, WORK_DATE
 from shiftledger.storage.store import Draft, TableStore, month_partition, months_of
-from shiftledger.streaming.live_table import CURRENT, LiveTable, live_totals, with_updates
+from shiftledger.streaming.live_table import CURRENT, LiveTable, live_totals
 
 _STATION_DAY = (WORK_DATE, "station")
 _DAILY_HOURS, _RATES = "daily_hours", "rates"
@@ -38,8 +41,8 @@ def live_hours_per_departure(classified: DataFrame, legs: DataFrame, folder: str
 def live_forecast_overruns(classified: DataFrame, rates: DataFrame, folder: str) -> LiveTable:
     """The open alerts for months that have used up their forecast, by the rates given at the first start.
 
-    Each batch judges its months anew from their daily hours, so a late line can move an alert's
-    date and a negative one can withdraw the alert.
+    Each batch judges the limits that it touches anew from their daily hours, so a late line can move an
+    alert's date and a negative one can withdraw the alert.
     """
     daily_hours = planned_daily_hours(classified)
 
@@ -50,12 +53,17 @@ def live_forecast_overruns(classified: DataFrame, rates: DataFrame, folder: str)
         store.create(CURRENT, forecast_overruns(store.read(_DAILY_HOURS), store.read(_RATES)).schema)
 
     def fold(store: TableStore, updates: DataFrame) -> list[Draft]:
-        months = months_of(updates)
-        days = with_updates(store, _DAILY_HOURS, updates, [WORK_DATE, *TEAM, BIN], months)
+        months, day = months_of(updates), [WORK_DATE, *TEAM, BIN]
+        updated = updates.withColumn("year_month", year_month(WORK_DATE))
+        touched = updated.select(*PLAN_KEY).distinct()
+        earlier = store.read(_DAILY_HOURS, months).withColumn("year_month", year_month(WORK_DATE))
+        earlier = null_safe_join(earlier, touched, PLAN_KEY, "left_semi")
+        days = stack([updated, null_safe_join(earlier, updates.select(*day), day, "left_anti")])
         alerts = forecast_overruns(days, store.read(_RATES))
+        outdated = null_safe_join(store.read(CURRENT, months), touched, PLAN_KEY, "left_semi")
         return [
-            store.draft(_DAILY_HOURS, days, month_partition()),
-            store.draft(CURRENT, alerts, month_partition("first_over_date"), months),
+            store.amend(_DAILY_HOURS, updates, day, month_partition()),
+            store.amend(CURRENT, alerts, PLAN_KEY, F.col("year_month"), outdated),
         ]
 
     return LiveTable(daily_hours, folder, prepare, fold)

@@ -126,7 +126,7 @@ def file_table(spark: SparkSession, files: Mapping[str, str | bytes]) -> DataFra
     return table(spark, rows, "file_path string, file_bytes binary")
 
 
-def workbook(*sheets: str, shared: str = "") -> bytes:
+def workbook(*sheets: str, shared: str = "", settings: str = "") -> bytes:
     """An XLSX file from the XML of each sheet's rows. Sheets are stored under names that run against tab order."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -140,7 +140,7 @@ def workbook(*sheets: str, shared: str = "") -> bytes:
     parts = {
         "_rels/.rels": links({"xl/workbook.xml": "officeDocument"}),
         "xl/_rels/workbook.xml.rels": links(dict.fromkeys(names, "worksheet") | {"/xl/texts.xml": "sharedStrings"}),
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{settings}<sheets>{tabs}</sheets></workbook>',
         "xl/texts.xml": f"<sst {main}>{shared}</sst>",
     }
     for name, rows in zip(names, sheets):

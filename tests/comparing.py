@@ -24,13 +24,14 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(column.name, "ascending") for column in exact_first])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, empty: bool = False) -> None:
     """The same columns, types and rows, repeats included. Only doubles may differ, in their last digits."""
     actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
     assert [(column.name, column.type) for column in actual.schema] == [
         (column.name, column.type) for column in expected.schema
     ], f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    assert (actual.num_rows == 0) == empty, "the comparison was meant to be on other rows than these"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):

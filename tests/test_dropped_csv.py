@@ -10,7 +10,6 @@ from decimal import Decimal
 
 import pytest
 
-from shiftledger.errors import InputError
 from shiftledger.functions.headers import column_names
 from shiftledger.queries import files
 from shiftledger.schemas import EXPORT_FIELDS, HOURS, WORK_DATE
@@ -62,10 +61,14 @@ def test_the_headers_of_the_share(spark, small_tables, dropped):
 
 def test_the_stacked_share_keeps_every_record_and_column(spark, small_tables, dropped):
     stacked = files.dropped_timecards(spark, small_tables)
-    seen = {name for content in dropped.values() for name in column_names(parse(content)[0])}
-    assert set(stacked.columns) == seen | {"file_path", "record_no", "year_month"}
-    as_text = ["employee_id", "leads_note_free_text"]
-    assert bag(stacked, "file_path", "record_no", *as_text) == expected_records(dropped, as_text)
+    names = {path: column_names(parse(content)[0]) for path, content in dropped.items()}
+    expected = {
+        (path, record_no): [(name, record.get(name)) for name in names[path] if name not in EXPORT_FIELDS]
+        for path, content in dropped.items()
+        for record_no, record in enumerate(parse(content)[1], 1)
+    }
+    assert {row[:2]: [entry[:2] for entry in row.extra_columns] for row in stacked.collect()} == expected
+    assert bag(stacked, "file_path", "record_no", "employee_id") == expected_records(dropped, ["employee_id"])
 
 
 def test_the_intake_check_of_the_share(spark, small_tables, dropped):
@@ -95,15 +98,16 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert bag(records) == Counter([("long.csv", 1, note, "1")])
 
 
-def test_columns_that_come_and_go_get_one_type(spark):
+def test_columns_that_come_and_go_are_all_kept_however_many(spark):
+    many = range(3_000)
     contents = {
-        "old.csv": "Employee ID,Work Detail Hours,Gate,Bonus,File Path\n1,7.5,12,3,here\n",
+        "old.csv": "Employee ID,Work Detail Hours,Gate,File Path\n1,7.5,012,here\n",
         "new.csv": "gate,work_summary_work_date,employee_id,Unused\nB4,1/5/2025,2,NA\n",
+        "wide.csv": ",".join(f"c{no}" for no in many) + "\n" + ",".join(map(str, many)),
+    }
+    rows = stack_all_columns(file_table(spark, contents)).collect()
+    assert {row.file_path: (row[WORK_DATE], row[HOURS], row.extra_columns) for row in rows} == {
+        "old.csv": (None, Decimal("7.5"), [("gate", "012", 12.0), ("file_path", "here", None)]),
+        "new.csv": (date(2025, 1, 5), None, [("gate", "B4", None), ("unused", None, None)]),
+        "wide.csv": (None, None, [(f"c{no}", str(no), no) for no in many]),
     }
-    stacked = stack_all_columns(file_table(spark, contents))
-    others = [("bonus", "double"), ("file_path_in_file", "string"), ("gate", "string"), ("unused", "string")]
-    assert stacked.dtypes[-4:] == others
-    expected = [("old.csv", None, Decimal("7.5"), "12", 3.0), ("new.csv", date(2025, 1, 5), None, "B4", None)]
-    assert bag(stacked, "file_path", WORK_DATE, HOURS, "gate", "bonus") == Counter(expected)
-    with pytest.raises(InputError, match="over 3 different columns"):
-        stack_all_columns(file_table(spark, contents), max_columns=3)

@@ -9,6 +9,7 @@ import pytest
 from shiftledger import cli, schemas
 from shiftledger.errors import InputError
 from shiftledger.plans import corrections, daily_run, incremental, loading
+from shiftledger.plans.outputs import update_table
 from shiftledger.sinks.csv_files import read_csv
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.xlsx import read_sheets
@@ -97,6 +98,18 @@ def test_the_refresh_takes_csv_inputs_and_leaves_the_history_alone(spark, tmp_pa
     assert snapshot(tmp_path / "in") == before
 
 
+def test_a_second_run_writes_only_the_months_that_changed(spark, tmp_path):
+    def update(*lines):
+        rows = table(spark, lines, schemas.TIMECARD_HISTORY)
+        assert bag(update_table(rows, str(tmp_path / "merged"), "year_month")) == bag(rows)
+
+    update(line("1", JANUARY, 8), line("1", FEBRUARY, 8), line("1", None, 8))
+    january = snapshot(tmp_path / "merged/year_month=2025-01")
+    update(line("1", JANUARY, 8), *[line("1", FEBRUARY, 8)] * 2, line("1", MARCH, 8), line("1", None, 7))
+    assert january and snapshot(tmp_path / "merged/year_month=2025-01") == january
+    update(line("1", MARCH, 8))
+
+
 def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path):
     folder = save_inputs(tmp_path / "refreshed_timecards", [], [])
     with pytest.raises(InputError, match="would replace the input"):

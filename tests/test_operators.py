@@ -67,11 +67,11 @@ def test_fewer_files_than_asked_for_are_all_ranked(spark):
     assert bag(ranked, "file_path", "priority") == Counter(expected)
 
 
-@pytest.mark.parametrize("max_listed", [1, 2])
-def test_the_other_files_are_found_whether_they_are_few_or_many(spark, max_listed):
-    exports = table(spark, [["a"], ["b"], ["b"], ["c"]], "file_path string")
-    others = without_files(exports, table(spark, [["a"], ["z"]], "file_path string"), max_listed)
+def test_the_other_files_are_found_also_around_those_to_leave_out(spark):
+    exports = table(spark, [["a"], ["b"], ["b"], ["bb"], ["c"]], "file_path string")
+    others = without_files(exports, table(spark, [["a"], ["bb"], ["z"]], "file_path string"))
     assert bag(others) == {("b",): 2, ("c",): 1}
+    assert without_files(exports, exports).isEmpty()
 
 
 def test_null_keys_match_and_repeated_keys_multiply(spark):
@@ -81,10 +81,8 @@ def test_null_keys_match_and_repeated_keys_multiply(spark):
     assert bag(null_safe_join(left, right, {"key": "code"}, "full")) == Counter(expected)
 
 
-def test_an_overlong_axis_fails_instead_of_losing_values(spark):
-    assert repeat_along(spark.range(2), spark.range(3).toDF("axis"), max_values=3).count() == 6
-    with pytest.raises(Exception, match="has over 3 values"):
-        repeat_along(spark.range(2), spark.range(4).toDF("axis"), max_values=3).collect()
+def test_a_long_axis_keeps_every_value(spark):
+    assert repeat_along(spark.range(2), spark.range(100_001).toDF("axis")).count() == 200_002
 
 
 def test_columns_are_dropped_by_pattern_in_any_case(spark):

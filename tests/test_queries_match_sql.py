@@ -74,6 +74,7 @@ STATEMENTS = {
     analyses.hourly_staffing: "hourly_staffing",
     analyses.staff_at_departure: "staff_at_departure",
     analyses.employee_assignment_spells: "assignment_spells",
+    analyses.headcount_movements: "headcount_movements",
     analyses.sick_spells: "sick_spells",
     analyses.work_sessions: "work_sessions",
     analyses.labor_pools: "labor_pools",
@@ -96,4 +97,4 @@ def test_daily_report_matches_its_sql_on_large_tables(spark, large_tables):
     ids=lambda query: query.__name__,
 )
 def test_jobs_that_store_tables_accept_empty_inputs(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), plain_sql(STATEMENTS[query]), empty_tables)
+    assert_matches_sql(query(spark, empty_tables), plain_sql(STATEMENTS[query]), empty_tables, empty=True)

@@ -6,6 +6,7 @@ import re
 import subprocess
 import sys
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -15,17 +16,17 @@ from pyspark.sql import functions as F
 
 from shiftledger import schemas
 from shiftledger.errors import InputError
-from shiftledger.functions.dates import parse_timestamp
-from shiftledger.operators.relational import null_safe_join
+from shiftledger.operators.actuals import classified_hours, daily_actuals
+from shiftledger.operators.relational import look_up, null_safe_join
 from shiftledger.operators.sizing import estimated_bytes, spread_if_small
 from shiftledger.operators.snapshots import lines_of, winning_files
-from shiftledger.operators.spellings import parse_by_spelling
-from shiftledger.periods import around_dates_of
+from shiftledger.periods import on_dates_of
 from shiftledger.plans import derived
 from shiftledger.queries import analyses, audits, exports, files, reports, steps
 from shiftledger.queries.sql import plain_sql
 from shiftledger.sinks import workbooks
 from shiftledger.sources.inputs import Inputs
+from shiftledger.sources.tables import read_arrivals
 from shiftledger.sources.xlsx import read_sheets
 from shiftledger.storage.scratch import materialize, shared_folder
 from tests.building import bag, table
@@ -63,8 +64,8 @@ def largest_task_share(rows):
         (reports.classify_timecards, 0),
         (exports.clean_timecards, 0),
         (reports.hours_forecast_long, 0),
-        (reports.daily_actuals, 1),
-        (reports.total_overtime, 1),
+        (reports.daily_actuals, 2),
+        (reports.total_overtime, 2),
         (reports.daily_forecast, 1),
         (reports.daily_budget, 2),
         (analyses.hourly_staffing, 2),
@@ -93,17 +94,17 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, tiny_tables):
 
 def test_the_merge_skips_old_exports_and_history_far_from_their_dates(spark, tiny_tables):
     plan = plan_of(exports.ignored_corrections(spark, tiny_tables), "formatted")
-    assert "In(file_path, [" in plan and f"GreaterThanOrEqual({schemas.WORK_DATE}," in plan
+    assert "In(file_path, [" in plan and f"In({schemas.WORK_DATE}," in plan
 
 
-def test_dates_scattered_over_centuries_all_pass_one_short_filter(spark):
+def test_dates_scattered_over_centuries_let_no_other_date_through(spark):
     def days(*values):
         return table(spark, [[value] for value in values], f"{schemas.WORK_DATE} date")
 
     scattered = days(None, date.min, date.max, *(date(year, 6, 15) for year in range(1500, 2500)))
-    assert scattered.where(around_dates_of(scattered)).count() == 1_003
-    assert scattered.where(around_dates_of(days(date(1582, 6, 15), date(2025, 6, 15)))).count() == 2
-    assert scattered.where(around_dates_of(days())).isEmpty()
+    assert scattered.union(days(date(2024, 6, 16))).where(on_dates_of(scattered)).count() == 1_003
+    assert scattered.where(on_dates_of(days(date(1582, 6, 15), date(2025, 6, 15)))).count() == 2
+    assert scattered.where(on_dates_of(days())).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -151,12 +152,31 @@ def test_a_cost_centre_with_a_third_of_all_lines_is_classified_by_many_tasks(spa
     assert largest_task_share(derived.classified(inputs, materialize(lines.repartition(8), "lines"))) < 0.1
 
 
-def test_spellings_that_are_too_many_to_broadcast_are_parsed_in_place(spark, rough_tables):
-    raw = Inputs(spark, rough_tables).exports.select("line_id", *schemas.CLOCK_TIMES)
-    looked_up = parse_by_spelling(raw, schemas.CLOCK_TIMES, parse_timestamp)
-    in_place = parse_by_spelling(raw, schemas.CLOCK_TIMES, parse_timestamp, max_bytes=1_000)
-    assert "Broadcast" in plan_of(looked_up) and "Broadcast" not in plan_of(in_place)
-    assert bag(looked_up) == bag(in_place)
+def test_a_key_with_a_third_of_a_stream_is_looked_up_by_many_tasks(spark, configure, tmp_path):
+    configure(NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("id AS line_id", "if(id % 3 = 0, 0, id % 500) AS dept")
+    rows.write.parquet(str(tmp_path / "landed"))
+    arrivals = read_arrivals(spark, str(tmp_path / "landed"), rows.schema)
+    stream = look_up(arrivals, spark.range(500), {"dept": "id"}, ["line_id"])
+    writer = stream.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    assert writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")).awaitTermination(120)
+    per_task = bag(spark.read.parquet(str(tmp_path / "out")), "task")
+    assert per_task.total() == 30_000 and max(per_task.values()) < 3_000
+
+
+def test_no_job_title_is_shuffled_for_the_actuals_when_the_stations_are_many(spark, tiny_tables):
+    inputs = Inputs(spark, tiny_tables)
+    lookups = replace(inputs.lookups, stations=inputs.stations.hint("merge"))
+    plan = plan_of(daily_actuals(classified_hours(inputs.history, lookups)), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "SortMergeJoin" in plan and shuffled and not any("job_desc" in columns for columns in shuffled)
+
+
+def test_cleaning_is_one_scan_and_report_days_are_never_shuffled(spark, tiny_tables):
+    plan = plan_of(exports.clean_timecards(spark, tiny_tables))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    plan = plan_of(steps.filled_cells(spark, tiny_tables))
+    assert plan.count("- Exchange ") == 1 and plan.index("Generate explode(days") < plan.index("- Exchange ")
 
 
 def test_winners_do_not_look_smaller_than_they_are(spark):

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from shiftledger import rules, schemas
 from shiftledger.errors import InputError, WarehouseError
@@ -53,7 +54,8 @@ def test_headed_files_are_bound_by_name_even_when_split(spark, tmp_path, configu
         "empty.csv": "",
         "other.txt": "id\n4\n",
     }
-    rows = read_headed_csv(spark, save_files(tmp_path / "my files", contents))
+    rows = read_headed_csv(spark, save_files(tmp_path / "my files", contents), single_line=["*/a+b*"])
+    assert rows.where("id = '1'").select(F.spark_partition_id()).distinct().count() > 1
     assert bag(rows, "file_path", "id", "note", "extra") == {
         ("my files/a+b [1] é.csv", "1", "plain", None): 200,
         ("my files/deep/swapped.csv", "2", 'two\nlines, "quoted"', "x"): 50,
@@ -75,6 +77,15 @@ def test_an_export_without_a_key_column_is_named(spark, tmp_path):
         read_csv_archive(spark, save_files(tmp_path, contents))
 
 
+def test_export_lines_are_numbered_by_file_date_and_place_whatever_the_file_sizes(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "1"})
+    ranges = {"z_20250105.csv": range(3), "a_20250106.csv": range(3, 300), "b_20250106.csv": range(300, 340)}
+    header = "Employee ID,Work Summary Work Date\n"
+    save_files(tmp_path, {name: header + "".join(f"{no},x\n" for no in numbers) for name, numbers in ranges.items()})
+    lines = read_csv_archive(spark, str(tmp_path), single_line=["*"]).orderBy("line_id").collect()
+    assert [int(row.employee_id) for row in lines] == list(range(340)) and len({row.line_id for row in lines}) == 340
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     save(tmp_path, "stations", [], schemas.HOUR_BINS)
     with pytest.raises(InputError, match="stations.parquet lacks the column.s. dept_name, station, workgroup"):

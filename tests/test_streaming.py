@@ -4,17 +4,21 @@ import uuid
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shiftledger import schemas
 from shiftledger.plans import derived, live
 from shiftledger.sources.inputs import Inputs
 from shiftledger.sources.tables import read_arrivals
+from shiftledger.storage.scratch import materialize
+from shiftledger.storage.store import month_partition
 from shiftledger.streaming.exports import live_merged_timecards
 from shiftledger.streaming.live_table import CURRENT
 from shiftledger.streaming.totals import live_forecast_overruns
-from tests.building import bag, exported, line, save, save_inputs, table
+from tests.building import bag, exported, line, save, save_files, save_inputs, table
 
 JANUARY, FEBRUARY = "2025-01-05", "2025-02-05"
 
@@ -137,6 +141,27 @@ def test_the_best_file_wins_whenever_its_lines_arrive(spark, tmp_path):
     assert catch_up(job, schemas.HOURS) == Counter([(1,), (3,), (3,), (6,)])
 
 
+def test_raw_exports_are_taken_from_any_folder_and_layout(spark, tmp_path):
+    folder = save_inputs(tmp_path / "in", [line("1", JANUARY, 1)], [])
+
+    def land(files):
+        inputs = Inputs(spark, folder, {"share_files": save_files(tmp_path / "share", files)})
+        return catch_up(live.export_files(inputs, str(tmp_path / "live")), "file_path", "record_no", schemas.HOURS)
+
+    header, first = "Employee ID,Work Summary Work Date,Work Detail Hours\n", "drops/é 100%/_a_20250107.csv"
+    files = {first: header + "1,1/5/2025,2\n2,1/5/2025,3\n3,1/5/2025,4\n", "drops/empty.csv": ""}
+    assert land(files) == Counter([(first, 2, 3), (first, 3, 4)])
+
+    forget_last_batch(tmp_path / "live/progress")
+    best = "drops/new/deep/b_20250108.csv"
+    files = {
+        best: "work_detail_hours,Gate,EMPLOYEE ID,workSummaryWorkDate\n" + "5,x,2,1/5/2025\n" * 2,
+        "drops/late_20250106.csv": header + "3,1/5/2025,6\n",
+        "drops/EOM Archive/c_20250109.csv": header + "3,1/5/2025,7\n",
+    }
+    assert land(files) == Counter([(best, 1, 5), (best, 2, 5), (first, 3, 4)])
+
+
 def test_a_late_line_unites_sessions_of_different_months(spark, inputs, tmp_path):
     def shift(start, end, employee="1"):
         return line(employee, None, 1, start=f"2025-{start}", end=f"2025-{end}")
@@ -159,3 +184,24 @@ def test_a_late_line_unites_sessions_of_different_months(spark, inputs, tmp_path
         ]
     )
     assert job.store().partitions(CURRENT)["2025-03"] == march
+
+
+def test_a_late_line_writes_only_its_own_total_and_replaced_rows_expire(spark, inputs, tmp_path):
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "live" / CURRENT).rglob("*.parquet"))
+
+    lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
+    job = live.daily_actuals(inputs, str(tmp_path / "live"), lines.stream)
+    lines.land([line("1", f"2025-01-{day:02}", 8) for day in range(1, 32)])
+    catch_up(job, "*")
+    lines.land([line("2", JANUARY, 1)])
+    assert catch_up(job, "actual_hours") == {(8,): 30, (9,): 1} and rows_on_disk() == 32
+
+    store, sizes = job.store(), []
+    month = materialize(job.read(), "month")
+    for hours in range(12):
+        changed = month.withColumn("actual_hours", F.lit(hours).cast("long"))
+        store.commit(store.amend(CURRENT, changed, schemas.CELL, month_partition()))
+        store.tidy()
+        sizes.append(rows_on_disk())
+    assert bag(job.read(), "actual_hours") == {(11,): 31} and sizes[-1] < sizes[6]

@@ -86,6 +86,15 @@ def test_a_long_sheet_is_read_whole_or_not_at_all(spark):
     assert set(bag(unreadable_workbooks(blocks), "file_path")) == {("broken at the end",), ("cut",)}
 
 
+def test_damage_behind_the_first_sheet_makes_a_workbook_unreadable(spark):
+    content = bytearray(workbook(sheet(["n"], [1]), sheet(*([no] for no in range(500)))))
+    second_tab = ZipFile(io.BytesIO(content)).getinfo("xl/worksheets/sheet1.xml")
+    # The file is damaged on purpose.
+    content[second_tab.header_offset + second_tab.compress_size // 2] ^= 0xFF
+    blocks = decode_workbooks(file_table(spark, {"damaged": bytes(content)}))
+    assert workbook_cells(blocks).isEmpty() and unreadable_workbooks(blocks).count() == 1
+
+
 def test_the_backfill_binds_by_name_skips_bad_files_and_can_be_rerun(spark, tmp_path):
     header = ["Dept", "Employee ID", "Work Detail Hours", 1, "Work Summary Work Date"]
     rows = [[510.0, 1e21, 7.5, "stray", "Jan  5 2024 12:00AM"], [None], [510.5, "#N/A", "7.5", None, 45662]]
@@ -164,10 +173,12 @@ def test_an_export_replaces_the_last_one_and_leaves_other_files_alone(spark, tmp
     columns = "station string, hours int"
     first = export_workbooks(table(spark, [("AAA", 1), ("BBB", 2)], columns), str(tmp_path), "report")
     names = {row.station: row.file_name for row in first.collect()}
+    save_files(tmp_path, {".writing-0abc/draft": "what a killed run left"})
     export_workbooks(table(spark, [("AAA", 3)], columns), str(tmp_path), "report")
     assert sheets_of(tmp_path / names["AAA"]) == [[["station", "hours"], ["AAA", "3"]]]
-    assert sheets_of(tmp_path / names["BBB"]) == [[["station", "hours"]]]
-    assert {path.name for path in tmp_path.iterdir()} == {*names.values(), "report-notes.xlsx"}
+    assert {path.name for path in tmp_path.iterdir()} == {names["AAA"], "report-notes.xlsx"}
+    superseded = tmp_path.with_name(f"{tmp_path.name}_superseded")
+    assert {path.name for path in superseded.glob("*/*")} == {names["BBB"], ".writing-0abc"}
     assert (tmp_path / "report-notes.xlsx").read_text() == "someone else's"
 
 

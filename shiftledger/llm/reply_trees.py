@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shiftledger.llm.tables import stored
 from shiftledger.llm.text import or_empty
 from shiftledger.operators.ordering import first_per_group
-from shiftledger.operators.relational import known, null_safe_join
+from shiftledger.operators.relational import known, null_safe_join, stack
 
 _MESSAGE = ["conv_id", "message_id"]
 
@@ -35,10 +35,16 @@ def _one_per_id(messages: DataFrame) -> DataFrame:
     return first_per_group(rows, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"], 1, "place").drop("place")
 
 
-def _doubled(jump: DataFrame) -> DataFrame:
-    """Follow each message's jump by that of the message it lands on."""
-    above = jump.toDF("conv_id", "ancestor", "next_ancestor", "next_length", "next_total")
-    return null_safe_join(jump, above, ["conv_id", "ancestor"], "left").selectExpr(
+def _complete_ways(jumps: list[DataFrame]) -> DataFrame:
+    return stack(jumps).where("ancestor IS NULL")
+
+
+def _doubled(jumps: list[DataFrame]) -> DataFrame:
+    """Follow each jump that has not reached a root by that of the message it lands on."""
+    going = known(jumps[-1], "ancestor")
+    landings = null_safe_join(_complete_ways(jumps), going.select("conv_id").distinct(), ["conv_id"], "left_semi")
+    above = going.union(landings).toDF("conv_id", "ancestor", "next_ancestor", "next_length", "next_total")
+    return null_safe_join(going, above, ["conv_id", "ancestor"], "left").selectExpr(
         *_MESSAGE,
         "next_ancestor AS ancestor",
         "length + coalesce(next_length, 0) AS length",
@@ -47,14 +53,15 @@ def _doubled(jump: DataFrame) -> DataFrame:
 
 
 def _jump_tables(messages: DataFrame) -> list[DataFrame]:
-    """Table k names each message's ``ancestor`` 2^k steps up, and the ``length`` and ``total`` score of the way.
+    """Table k names a message's ``ancestor`` 2^k steps up, and the ``length`` and ``total`` score of the way.
 
-    While any way can still reach a root, each pass completes at least one. The others run into a cycle.
+    A message whose way is complete is in no later table, so a few deep trees cost the others nothing. While any
+    way can still reach a root, each pass completes at least one. The ways that are then left run into a cycle.
     """
     jumps = [messages.selectExpr(*_MESSAGE, "parent_id AS ancestor", "1L AS length", "score AS total")]
     open_before = None
     while (still_open := known(jumps[-1], "ancestor").count()) not in (0, open_before):
-        jumps.append(stored(_doubled(jumps[-1]), "jumps"))
+        jumps.append(stored(_doubled(jumps), "jumps"))
         open_before = still_open
     return jumps
 
@@ -70,15 +77,15 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     that share an id, the one with the highest score counts.
     """
     messages = stored(_one_per_id(messages), "messages")
-    *jumps, whole_ways = _jump_tables(messages)
+    jumps = _jump_tables(messages)
     answered = known(messages, "parent_id").select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = null_safe_join(whole_ways.where("ancestor IS NULL"), answered, _MESSAGE, "left_anti")
+    leaves = null_safe_join(_complete_ways(jumps), answered, _MESSAGE, "left_anti")
     leaves = leaves.selectExpr(*_MESSAGE, "total / length AS path_score", "length AS position")
     best_first = [F.desc("path_score"), F.desc("position"), "message_id"]
     steps = first_per_group(leaves, ["conv_id"], best_first, per_tree, "branch")
-    for level, jump in reversed(list(enumerate(jumps))):
+    for level, jump in reversed(list(enumerate(jumps[:-1]))):
         here = F.struct("message_id", "position")
         above = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - 2**level).alias("position"))
-        steps = null_safe_join(steps, jump.select(*_MESSAGE, "ancestor"), _MESSAGE)
+        steps = null_safe_join(steps, known(jump, "ancestor").select(*_MESSAGE, "ancestor"), _MESSAGE, "left")
         steps = steps.select("conv_id", "branch", "path_score", F.inline(F.array(here, above))).where("position > 0")
     return null_safe_join(steps, messages.select(*_MESSAGE, "role", "text"), _MESSAGE).drop("message_id")

@@ -62,9 +62,10 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     ``start`` from 0 and a ``length`` in code points. Null roles and texts are empty. Only the messages of
     one path, which make up one output row, are ever gathered.
     """
-    path = ["conv_id", "branch", "path_score"]
+    path = ["conv_id", "branch"]
     turns = best_paths(messages, per_tree).select(
         *path,
+        "path_score",
         "position",
         template.heading(or_empty("role")).alias("heading"),
         escape(or_empty("text")).alias("body"),
@@ -77,6 +78,7 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     turn = F.struct("position", F.concat("heading", "body", F.lit(closing)).alias("text"))
     span = F.when(F.col("trained"), F.struct("start", F.length("body").alias("length")))
     return turns.groupBy(*path).agg(
+        F.first("path_score").alias("path_score"),
         F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

@@ -9,11 +9,12 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _SLICE_LENGTH = 2**20
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(values: pa.Array, length: int = _SLICE_LENGTH) -> Iterator[slice]:
@@ -25,7 +26,14 @@ def slices(values: pa.Array, length: int = _SLICE_LENGTH) -> Iterator[slice]:
 
 
 def in_batches(start: Callable[[], Callable[[list], list]], values: Column, result: pa.DataType) -> Column:
-    """Map non-null texts or lists in batches. ``start`` runs once per task and gives the function for a batch."""
+    """Map non-null texts or lists in batches. ``start`` runs once per task and gives the function for a batch.
+
+    Spark's batches of 64 MB would be held several times over outside the executor's heap, so they are made smaller
+    for the session, unless its owner has chosen a size.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BYTES_PER_BATCH, None) is None:
+        settings.set(_BYTES_PER_BATCH, "4m")
 
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
@@ -36,6 +44,6 @@ def in_batches(start: Callable[[], Callable[[list], list]], values: Column, resu
     return F.arrow_udf(convert, from_arrow_type(result))(values)
 
 
-def per_text(function: Callable[[bytes], object], texts: Column, result: pa.DataType) -> Column:
-    """Map non-null texts one by one."""
+def per_text(function: Callable[..., object], texts: Column, result: pa.DataType) -> Column:
+    """Map non-null texts one by one, as strings or as bytes, whichever the column holds."""
     return in_batches(lambda: lambda batch: [function(text) for text in batch], texts, result)

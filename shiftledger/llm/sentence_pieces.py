@@ -1,7 +1,6 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
-A text starts as single characters. An agenda holds every adjacent pair that spells a piece, best
-score first and leftmost among equals, and pairs are merged until it is empty. The sentencepiece
+The distinct words of each batch are merged by :mod:`shiftledger.llm.merge_agenda`. The sentencepiece
 library reads the model, normalises and decodes, and checks the agenda's ids in every batch.
 
 Each row is handled on its own and nothing is shuffled, so repeated rows give repeated results.
@@ -10,12 +9,8 @@ Each row is handled on its own and nothing is shuffled, so repeated rows give re
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -26,33 +21,21 @@ from sentencepiece import SentencePieceProcessor
 
 from shiftledger.errors import InputError
 from shiftledger.llm.batches import in_batches
+from shiftledger.llm.merge_agenda import NOTHING, MergeAgenda
 from shiftledger.llm.tables import with_fields
 from shiftledger.llm.text import or_empty
 
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_WORDS = 2**18
 # Normalised text marks spaces with U+2581. A word takes the marks before it, and a line break stands alone.
+_SPACE_MARK = "▁".encode()
 _WORD = re.compile("▁*[^▁\n]+|▁+|\n")
 
 
-def merge_by_score(text: str, costs: Mapping[str, float]) -> list[str]:
-    """The symbols that are left when no two neighbours spell a piece. A piece's cost is its negated score."""
-    size, cost_of = len(text), costs.get
-    pairs = enumerate(map(cost_of, map(add, text, text[1:])))
-    agenda = [(cost, start, start + 1, start + 2) for start, cost in pairs if cost is not None]
-    heapify(agenda)
-    # The end of the symbol that starts at each place, or 0 inside a symbol; and the start of the one that ends there.
-    ends, starts = list(range(1, size + 1)), list(range(-1, size))
-    while agenda:
-        _, start, middle, end = heappop(agenda)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts[end] = end, 0, start
-        if start and (cost := cost_of(text[starts[start] : end])) is not None:
-            heappush(agenda, (cost, starts[start], start, end))
-        if end < size and (cost := cost_of(text[start : ends[end]])) is not None:
-            heappush(agenda, (cost, start, end, ends[end]))
-    return [text[start:end] for start, end in enumerate(ends) if end]
+def _word_starts(text: np.ndarray) -> np.ndarray:
+    """Which bytes of normalised UTF-8 begin a word."""
+    marks = np.logical_and.reduce([np.roll(text, -place) == byte for place, byte in enumerate(_SPACE_MARK)])
+    breaks = text == ord("\n")
+    return marks & ~np.roll(marks, len(_SPACE_MARK)) | breaks | np.roll(breaks, 1)
 
 
 class _Codec:
@@ -63,33 +46,52 @@ class _Codec:
         self.library = library = SentencePieceProcessor(model_proto=model.serialized)
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         every_id = range(library.vocab_size())
-        self.ids = {library.id_to_piece(i): i for i in every_id if not any(test(i) for test in reserved)}
-        self.costs = {piece: -library.get_score(i) for piece, i in self.ids.items()}
-        self.byte_ids = {int(library.id_to_piece(i)[1:-1], 16): i for i in every_id if library.is_byte(i)}
-        # Words can be merged one by one, and remembered, if no piece and no run of unknowns spans two of them.
-        self.by_word = bool(self.byte_ids) and all(map(_WORD.fullmatch, self.ids))
-        self.word_ids = lru_cache(_REMEMBERED_WORDS)(self._packed_ids)
-        self.begin = array("i", [library.bos_id()] * model.add_begin).tobytes()
-        self.end = array("i", [library.eos_id()] * model.add_end).tobytes()
-
-    def _packed_ids(self, text: str) -> bytes:
-        ids = array("i")
-        for symbol in merge_by_score(text, self.costs):
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[byte] for byte in symbol.encode())
-            elif not ids or ids[-1] != self.library.unk_id():
-                ids.append(self.library.unk_id())
-        return ids.tobytes()
-
-    def _encode_text(self, text: str) -> np.ndarray:
-        text = self.library.normalize(text)
-        body = map(self.word_ids, _WORD.findall(text)) if self.by_word else [self._packed_ids(text)]
-        return np.frombuffer(b"".join([self.begin, *body, self.end]), np.int32)
+        ids = {library.id_to_piece(i): i for i in every_id if not any(test(i) for test in reserved)}
+        self.agenda = MergeAgenda(ids, np.array([library.get_score(i) for i in every_id]))
+        characters = {ord(piece): i for piece, i in ids.items() if len(piece) == 1}
+        self.character_ids = np.full(max(characters) + 2, NOTHING, np.int32)
+        self.character_ids[list(characters)] = list(characters.values())
+        # A model without byte pieces gives the unknown id for each.
+        self.byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
+        self.pieces_stay_in_words = all(map(_WORD.fullmatch, ids))
+        self.begin = np.array([library.bos_id()] * model.add_begin, np.int32)
+        self.end = np.array([library.eos_id()] * model.add_end, np.int32)
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Each id is put on the first byte of what it stands for. A character outside the vocabulary keeps its bytes."""
+        edges = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        text = np.frombuffer(words.buffers()[2], np.uint8, edges[-1])
+        firsts = np.flatnonzero(text >> 6 != 0b10)
+        code_points = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.int32)
+        characters = self.character_ids.take(code_points, mode="clip")
+        ids = np.full(len(text), NOTHING, np.int32)
+        ids[firsts] = self.agenda.merge(characters, np.diff(firsts.searchsorted(edges)))
+        lacking = np.repeat(characters == NOTHING, np.diff(firsts, append=len(text)))
+        ids[lacking] = self.byte_ids[text[lacking]]
+        filled = np.flatnonzero(ids != NOTHING)
+        return pa.LargeListArray.from_arrays(filled.searchsorted(edges), ids[filled])
+
+    def _encode_texts(self, texts: list[bytes]) -> list[np.ndarray]:
+        joined, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        if not joined:
+            return [np.empty(0, np.int32)] * len(texts)
+        is_edge = np.append(_word_starts(np.frombuffer(joined, np.uint8)) & self.pieces_stay_in_words, True)
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+        words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(joined))
+        distinct = words.dictionary_encode()
+        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
+        return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[edges.searchsorted(text_edges[1:-1])])
+
+    def _finish(self, ids: np.ndarray) -> np.ndarray:
+        """A run of unknown characters is one id."""
+        unknown = np.flatnonzero(ids == self.library.unk_id())
+        ids = np.delete(ids, unknown[1:][np.diff(unknown) == 1]) if len(unknown) else ids
+        return np.concatenate([self.begin, ids, self.end])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        encoded, model = [self._encode_text(text) for text in texts], self.model
+        normalised = [self.library.normalize(text).encode() for text in texts]
+        encoded, model = list(map(self._finish, self._encode_texts(normalised))), self.model
         for text, ids in zip(texts[:: model.check_every], encoded[:: model.check_every]):
             if ids.tolist() != self.library.encode(text, add_bos=model.add_begin, add_eos=model.add_end):
                 raise InputError("the sentencepiece library encodes a text differently; is the model plain BPE?")

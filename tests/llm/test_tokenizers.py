@@ -3,16 +3,18 @@
 import random
 import sys
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shiftledger.errors import InputError
-from shiftledger.llm import queries, sentence_pieces
-from shiftledger.llm.sentence_pieces import PieceModel, merge_by_score
+from shiftledger.llm import queries
+from shiftledger.llm.merge_agenda import NOTHING, MergeAgenda
+from shiftledger.llm.sentence_pieces import PieceModel
 from shiftledger.llm.token_counts import BytePairTokenizer, count_tokens
 from tests.building import table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sha256, with_clashes
@@ -36,13 +38,24 @@ def hard_texts():
     return [*ODD_TEXTS * 2, *mixed, " " * 101, "ab" * 30_000, prose(1, 60_000)]
 
 
-@given(st.text("abc", max_size=30), st.dictionaries(st.text("abc", min_size=2, max_size=4), st.integers(0, 3)))
-def test_the_agenda_merges_like_a_search_of_all_pairs_at_every_step(text, costs):
-    symbols = list(text)
-    while pairs := [(costs[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in costs]:
-        place = min(pairs)[1]
-        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-    assert merge_by_score(text, costs) == symbols
+@given(
+    st.lists(st.text("abc?", min_size=1, max_size=12) | st.text("abc", min_size=60, max_size=80), min_size=1),
+    st.dictionaries(st.text("abc", min_size=2, max_size=4), st.integers(0, 3)),
+)
+@settings(deadline=None)
+def test_the_agenda_merges_like_a_search_of_all_pairs_at_every_step(words, costs):
+    expected = []
+    for symbols in map(list, words):
+        while pairs := [(costs[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in costs]:
+            place = min(pairs)[1]
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        expected += [symbol for symbol in symbols if symbol != "?"]
+    pieces = [*"abc", *costs]
+    ids = {piece: number for number, piece in enumerate(pieces)}
+    agenda = MergeAgenda(ids, -np.array([costs.get(piece, 0) for piece in pieces]))
+    characters = np.array([ids.get(character, NOTHING) for character in "".join(words)])
+    merged = agenda.merge(characters, np.array([len(word) for word in words]))
+    assert [pieces[number] for number in merged if number != NOTHING] == expected
 
 
 def test_pieces_are_those_of_the_library(spark, piece_file):
@@ -63,7 +76,7 @@ def test_begin_and_end_ids_and_null_lists(spark, piece_file):
 
 
 def test_ids_that_the_library_would_not_give_stop_the_job(spark, piece_file, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "merge_by_score", lambda text, costs: list(text))
+    monkeypatch.setattr(MergeAgenda, "merge", lambda self, characters, lengths: characters)
     with pytest.raises(PythonException, match="encodes a text differently"):
         PieceModel.load(piece_file).encode(documents(spark, ["the"])).collect()
 

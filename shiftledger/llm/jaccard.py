@@ -55,7 +55,8 @@ def _linkable_rows(docs: DataFrame, members: DataFrame, width: int, threshold: F
     linkable = members.where("doc_id = representative AND size > 0").join(private, "doc_id", "left")
     linkable = linkable.where(reaches(shared, F.col("size"), threshold))
     linkable = stored(linkable.select("doc_id", "text_hash", "copies", "size"), "linkable")
-    texts = docs.join(linkable, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    likely, _ = sift(docs, linkable)
+    texts = likely.join(linkable, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
     return stored(texts.select("doc_id", "copies", "size", shingle_set("text", width).alias("shingles")), "matrix")
 
 

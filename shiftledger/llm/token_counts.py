@@ -7,25 +7,28 @@ distinct pre-token of the corpus, and a document's count is a sum over its pre-t
 from __future__ import annotations
 
 import json
-import re
+import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shiftledger.errors import InputError
-from shiftledger.llm.batches import in_batches
+from shiftledger.llm.batches import in_batches, per_text
 from shiftledger.llm.tables import stored
 from shiftledger.llm.text import or_empty
-from shiftledger.operators.relational import computed_once
 
 # How byte-level tokenizers cut a text: contractions, letters, numbers, other marks and white space.
-_PRE_TOKEN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRE_TOKEN = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The cuts that hold whichever characters are letters.
-_SPACED_RUN = r"(?U) ?\S+|\s+(?!\S)|\s+"
+_SPACED_RUN = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u036f]")
+_FREQUENCIES = pa.map_(pa.string(), pa.int32())
 _LONGEST_COMMON_BYTES = 32
 
 
@@ -48,22 +51,21 @@ class BytePairTokenizer:
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         return cls(json.dumps(settings), tuple(longest_first))
 
-    def pre_tokens(self, text: Column) -> Column:
-        """The pre-tokens of a text, followed by its special strings.
-
-        Java may know an older Unicode than the tokenizer. A text with a character that Java does not know is
-        therefore cut only at white space, and the tokenizer makes the other cuts when it counts pieces.
+    def _tally(self, text: str) -> list[tuple[str, int]]:
+        """Libraries know different versions of Unicode. A text with a very recent character is therefore cut only
+        at white space, and the tokenizer makes the other cuts when it counts pieces.
         """
-
-        def cut(part: Column) -> Column:
-            coarse, fine = (F.regexp_extract_all(part, F.lit(pattern), 0) for pattern in (_SPACED_RUN, _PRE_TOKEN))
-            return F.when(part.rlike(r"\p{Cn}"), coarse).otherwise(fine)
-
-        if not self.special_strings:
-            return cut(text)
-        special = "|".join(map(re.escape, self.special_strings))
-        ordinary = F.flatten(F.transform(F.split(text, special), cut))
-        return F.concat(ordinary, F.regexp_extract_all(text, F.lit(special), 0))
+        is_recent = any(unicodedata.category(char) == "Cn" for char in set(_BEYOND_LATIN.findall(text)))
+        present = "|".join(regex.escape(special) for special in self.special_strings if special in text)
+        parts = regex.split(f"({present})", text) if present else [text]
+        tally = Counter(parts[1::2])
+        for ordinary in parts[::2]:
+            tally.update((_SPACED_RUN if is_recent else _PRE_TOKEN).findall(ordinary, concurrent=False))
+        return list(tally.items())
+
+    def frequencies(self, text: Column | str) -> Column:
+        """A map from each pre-token and special string of a text to how often it occurs there."""
+        return per_text(self._tally, or_empty(text), _FREQUENCIES)
 
     def piece_count(self, pre_token: Column) -> Column:
         def start():
@@ -75,22 +77,11 @@ class BytePairTokenizer:
 
 def piece_counts(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Each distinct ``pre_token`` of all texts, its ``occurrences``, and the ``n_pieces`` that it is encoded as."""
-    pre_tokens = docs.select(F.explode(tokenizer.pre_tokens(or_empty("text"))).alias("pre_token"))
-    distinct = pre_tokens.groupBy("pre_token").agg(F.count("*").alias("occurrences"))
+    pre_tokens = docs.select(F.explode(tokenizer.frequencies("text")).alias("pre_token", "frequency"))
+    distinct = pre_tokens.groupBy("pre_token").agg(F.sum("frequency").alias("occurrences"))
     return distinct.withColumn("n_pieces", tokenizer.piece_count(F.col("pre_token")))
 
 
-def _frequencies(docs: DataFrame, tokenizer: BytePairTokenizer, by: str) -> DataFrame:
-    """Each row's distinct pre-tokens with their ``frequency``, found within the row; one row of nulls if it has none."""
-    ordered = F.sort_array(tokenizer.pre_tokens(or_empty("text")))
-    rows = computed_once(docs.select(F.col(by).alias("key"), ordered.alias("ordered")), "ordered")
-    run_ends = "filter(sequence(0, size(ordered)), i -> i > 0 AND NOT get(ordered, i - 1) <=> get(ordered, i))"
-    rows = computed_once(rows.withColumn("ends", F.expr(run_ends)), "ends")
-    return rows.select("*", F.posexplode_outer("ends").alias("run", "end")).selectExpr(
-        "key", "get(ordered, end - 1) AS pre_token", "end - coalesce(get(ends, run - 1), 0) AS frequency"
-    )
-
-
 def _commonest(vocabulary: DataFrame, count: int) -> DataFrame:
     """At most ``count`` short pre-tokens. The cut comes from a histogram with a row per power of two."""
     short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
@@ -115,7 +106,8 @@ def count_tokens(
     """
     vocabulary = stored(piece_counts(docs, tokenizer), "piece-counts")
     common = _commonest(vocabulary, broadcast_pre_tokens).select("pre_token", "n_pieces")
-    rows = _frequencies(docs, tokenizer, by).join(F.broadcast(common), "pre_token", "left")
+    frequencies = F.explode_outer(tokenizer.frequencies("text")).alias("pre_token", "frequency")
+    rows = docs.select(F.col(by).alias("key"), frequencies).join(F.broadcast(common), "pre_token", "left")
     rare = F.when(F.col("n_pieces").isNull(), F.col("pre_token")).alias("pre_token")
     parts = rows.groupBy("key", rare).agg(
         F.sum("frequency").alias("frequency"),

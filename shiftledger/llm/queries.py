@@ -76,5 +76,5 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mixture takes of each document, beside its source's size and target."""
-    allotments = training_mixture(read_corpus_table(spark, data_dir, "documents")).allotments()
-    return allotments.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    rows = training_mixture(read_corpus_table(spark, data_dir, "documents")).allotments()
+    return rows.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")

@@ -58,7 +58,7 @@ class _Codec:
         self.end = np.array([library.eos_id()] * model.add_end, np.int32)
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        """Each id is put on the first byte of what it stands for. A character outside the vocabulary keeps its bytes."""
+        """Each id is put on the first byte of what it stands for. An unknown character keeps its bytes."""
         edges = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
         text = np.frombuffer(words.buffers()[2], np.uint8, edges[-1])
         firsts = np.flatnonzero(text >> 6 != 0b10)

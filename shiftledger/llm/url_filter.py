@@ -44,7 +44,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:
     """Rules written like ``example.net/en/`` as a table of ``host``, ``path`` and ``verdict``."""
-    listed = [(rule.partition("/"), verdict) for verdict, rules in (("allow", allow), ("block", block)) for rule in rules]
+    by_verdict = {"allow": allow, "block": block}
+    listed = [(rule.partition("/"), verdict) for verdict, rules in by_verdict.items() for rule in rules]
     rows = [(host, slash + path, verdict) for (host, slash, path), verdict in listed]
     return literal_table(spark, rows, "host string, path string, verdict string")
 

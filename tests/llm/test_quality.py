@@ -30,8 +30,8 @@ def figures_of(text):
 def test_statistics_and_fixed_rules(spark):
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     over_half = f"{prose(1, 15)} {prose(2, 29)} {prose(1, 15)}"
-    texts = [half_repeated, over_half, prose(3, 49), prose(3, 50), "a a a a", "a b c A b c", "x\n \nx\n \nx \nx\r\n#<>|"]
-    texts += [*ODD_TEXTS, prose(4, 100_000) * 2]
+    texts = [half_repeated, over_half, prose(3, 49), prose(3, 50), "a a a a", "a b c A b c"]
+    texts += ["x\n \nx\n \nx \nx\r\n#<>|", *ODD_TEXTS, prose(4, 100_000) * 2]
     judged = QualityRules().judge(with_clashes(documents(spark, texts), "N_WORDS", "kept", "record"))
     assert by_id(judged, *FIGURES) == dict(enumerate(map(figures_of, texts)))
     assert by_id(judged.where("kept"), "rejected_by") == {0: None, 3: None}

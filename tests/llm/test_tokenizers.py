@@ -93,7 +93,8 @@ def test_token_counts_are_those_of_the_library(spark, byte_pair_file, broadcast_
 
 def test_characters_from_all_over_unicode_are_cut_as_the_library_cuts_them(spark, byte_pair_file):
     code_points = [*range(0x3100), *range(0xA000, 0xD800, 5), *range(0xF900, 0x20000, 7), sys.maxunicode]
-    texts, library = [f"a{char}'s  {char}1\n\n{char}" for char in map(chr, code_points)], Tokenizer.from_file(byte_pair_file)
+    texts = [f"a{char}'s  {char}1\n\n{char}" for char in map(chr, code_points)]
+    library = Tokenizer.from_file(byte_pair_file)
     counts = count_tokens(documents(spark, texts), BytePairTokenizer.load(byte_pair_file))
     assert by_id(counts, "n_tokens") == {number: len(library.encode(text)) for number, text in enumerate(texts)}
 

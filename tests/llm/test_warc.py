@@ -62,7 +62,8 @@ def test_derived_records_point_back_and_keep_headers_and_digests(spark):
     assert found["<urn:x:1>", "conversion"][1].decode() == PAGE_TEXT
     metadata = json.loads(found["<urn:x:1>", "metadata"][1])
     assert (metadata["title"], metadata["links"]) == ("Café menu", ["/a?b=1&c=2", "//other.example"])
-    assert metadata["block_digest"] == digest(block) and not metadata["block_digest_ok"] and metadata["payload_digest_ok"]
+    assert metadata["block_digest"] == digest(block)
+    assert not metadata["block_digest_ok"] and metadata["payload_digest_ok"]
     assert {"name": "X-Note", "value": "folded value"} in metadata["warc_headers"]
     assert [field["value"] for field in metadata["http_headers"]] == ["text/html", "a", "b"]
 

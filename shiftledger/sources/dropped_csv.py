@@ -113,7 +113,7 @@ def stack_all_columns(files: DataFrame) -> DataFrame:
     """All records as one typed table that loses no column of any file, in one pass.
 
     Timecard fields are cleaned as usual, and are null where a file lacks them. ``extra_columns`` lists the file's
-    other columns from left to right, each with its ``name``, its ``text_value`` and, if that is one, a ``number_value``.
+    other columns from left to right, each with a ``name``, a ``text_value`` and, for numbers, a ``number_value``.
     """
     lines = clean_timecards(read_records(files, EXPORT_FIELDS, keep_others=True))
     return lines.selectExpr("* EXCEPT (extra_columns)", "extra_columns")

@@ -98,7 +98,8 @@ class Inputs:
         as_text = [f"CAST(`{name}` AS STRING)" for name in extras]
         if self.rules.keep_all_columns:
             others = [name for name in lines.columns if name not in (*schema.names, *extras)]
-            as_text += [f"string(`{name}`) AS `{name}{'_in_file' if name in _ADDED_COLUMNS else ''}`" for name in others]
+            free_names = {name: f"{name}_in_file" if name in _ADDED_COLUMNS else name for name in others}
+            as_text += [f"string(`{name}`) AS `{free_name}`" for name, free_name in free_names.items()]
         return with_columns_present(lines, extras).selectExpr(*schema.names, *as_text)
 
     def _as_exports(self, lines: DataFrame) -> DataFrame:
@@ -214,7 +215,7 @@ class Inputs:
         return respell_dates(rows, self.rules.date_layouts) if name == "timecard_exports" else rows
 
     def dropped_exports(self, journal: str) -> DataFrame:
-        """The raw CSV exports that land in the share's folder, as a stream that notes what it has seen in ``journal``."""
+        """The raw CSV exports that land in the share's folder, as a stream that notes them in ``journal``."""
         files = watch_folder(self.spark, self.location("share_files"), journal, ".csv")
         return files.where(self.layout.kind_of(F.col("file_path")) == EXPORT)
 

@@ -30,8 +30,8 @@ class _Arrivals(DataSourceStreamReader):
     @cached_property
     def pages(self) -> list[list[str]]:
         system, journal = open_in_task(self.journal)
-        pages = []
-        for path in sorted(page.path for page in system.get_file_info(FileSelector(journal)) if page.extension == "json"):
+        listed, pages = system.get_file_info(FileSelector(journal)), []
+        for path in sorted(page.path for page in listed if page.extension == "json"):
             with system.open_input_stream(path) as stream:
                 pages.append(json.loads(stream.read()))
         return pages

@@ -61,7 +61,7 @@ class Draft:
 
 
 def _with_draft(entry: dict[str, Any], draft: Draft) -> dict[str, Any]:
-    """A table's entry in the commit file once a draft is part of it. A new partition starts with its first amendment."""
+    """A table's entry in the commit file once a draft is part of it. An amendment can start a new partition."""
     folders = {name: path for name, path in entry.get("folders", {}).items() if name not in draft.replaces}
     amendments = {name: paths for name, paths in entry.get("amendments", {}).items() if name in folders}
     for name, path in draft.folders.items():
@@ -184,7 +184,8 @@ class TableStore:
 
     def _paths_in_use(self) -> set[str]:
         bases = {path for entry in self._tables.values() for path in entry["folders"].values()}
-        return bases.union(*(paths for entry in self._tables.values() for paths in entry.get("amendments", {}).values()))
+        amendments = [paths for entry in self._tables.values() for paths in entry.get("amendments", {}).values()]
+        return bases.union(*amendments)
 
     def _scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)

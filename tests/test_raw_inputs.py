@@ -90,14 +90,16 @@ def test_a_rebuild_keeps_undeclared_columns_of_every_source(spark, tmp_path):
         ("2", 2, [("gate", "7", 7.0)]),
         ("3", 2, []),
     ]
-    assert rebuilt(stored_history=True)[1:3] == [("1", 1, [("gate", "A", None)]), ("2", None, [("approver", "lead", None)])]
+    over_stored = rebuilt(stored_history=True)
+    assert over_stored[1:3] == [("1", 1, [("gate", "A", None)]), ("2", None, [("approver", "lead", None)])]
 
 
 def test_one_sheet_stands_in_for_both_lookups(spark, tmp_path):
     save_inputs(tmp_path, [line("1", str(DAY), 8), line("1", str(DAY), 4, "STD/ILL")], [])
     inputs = Inputs(spark, save_files(tmp_path, {"lookup_sheet.csv": CODE_SHEET}))
     assert set(bag(inputs.hour_bins, "bin_key")) == {("1",), ("06",)}
-    assert set(bag(derived.daily_actuals(inputs), schemas.BIN, "actual_hours")) == {("Regular Hours", 8), ("Vacation", 4)}
+    actuals = derived.daily_actuals(inputs)
+    assert set(bag(actuals, schemas.BIN, "actual_hours")) == {("Regular Hours", 8), ("Vacation", 4)}
 
 
 def test_the_newest_sheet_with_entries_is_set_against_the_current_lookups(spark, tmp_path):

@@ -75,7 +75,9 @@ def test_an_overtime_bin_with_only_null_lines_stays_unknown(classify, skip_nulls
     assert bag(actuals.actuals_with_overtime(lines, skip_nulls), BIN, "actual_hours") == Counter(expected)
 
 
-@pytest.mark.parametrize(("skip_nulls", "expected"), [(False, (4.75, -1, 1, 6.5, -0.75)), (True, (4.75, 5, 0, 0, -0.25))])
+@pytest.mark.parametrize(
+    ("skip_nulls", "expected"), [(False, (4.75, -1, 1, 6.5, -0.75)), (True, (4.75, 5, 0, 0, -0.25))]
+)
 def test_logged_hours_are_reported_or_lost(classify, skip_nulls, expected):
     lines = classify(line("1", DAY, 6.5), line("1", DAY, None), line("1", DAY, -1.75, "STD/ILL"))
     assert [row[3:] for row in audits.truncation_loss(lines, skip_nulls).collect()] == [expected]
@@ -139,7 +141,8 @@ def test_a_sick_spell_lasts_over_days_off_and_ends_at_a_cancelled_sick_day(class
 def test_punches_that_only_touch_do_not_overlap(classify):
     nested = [punch("1", "05 06:00", "05 10:00"), *[punch("1", "05 07:00", "05 08:00")] * 2]
     touching = [punch("2", "05 06:00", "05 07:00:59"), punch("2", "05 07:00", "05 08:00")]
-    assert audits.overlapping_punches(classify(*nested, *touching)).collect() == [("1", date(2025, 1, 5), 3, 360, 240, 120)]
+    found = audits.overlapping_punches(classify(*nested, *touching))
+    assert found.collect() == [("1", date(2025, 1, 5), 3, 360, 240, 120)]
 
 
 def test_headcount_is_carried_over_gaps_and_ties_go_to_the_lower_station(classify):

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.session import is_local
 
-MEGABYTE = 2**20
-
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep all cores busy. A cluster may yet grow, so it gets at least one per shuffle partition."""
@@ -15,17 +13,6 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size, which for a stored table is that of its files. Runs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are small but each cause much work, which Spark would otherwise give to few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def spread_if_small(rows: DataFrame, bytes_per_task: int = 2 * MEGABYTE) -> DataFrame:
-    """Deal out a stored table that is too small for Spark to split over all cores. A larger one is not shuffled."""
-    tasks = task_count(rows.sparkSession)
-    return rows.repartition(tasks) if estimated_bytes(rows) < bytes_per_task * tasks else rows

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shiftledger.functions.aggregates import total_hours
 from shiftledger.functions.dates import year_month
 from shiftledger.operators.cleaning import clean_numbers
-from shiftledger.operators.sizing import spread_if_small
 from shiftledger.plans import loading, publishing, rebuilding
 from shiftledger.queries import DEFAULT_RUN_DATE
 from shiftledger.schemas import EXPORT_FIELDS, WORK_DATE
@@ -76,7 +75,7 @@ def rebuilt_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as the next job sees it after a hand-over as CSV."""
     history, folder = Inputs(spark, data_dir).history, scratch_folder(spark, "history-csv")
-    write_csv(spread_if_small(history), folder)
+    write_csv(history, folder)
     return read_csv(spark, folder, history.schema)
 
 

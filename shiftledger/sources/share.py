@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftledger import rules
 from shiftledger.functions.dates import file_date
 from shiftledger.functions.text import base_name, matches_any
-from shiftledger.operators.sizing import MEGABYTE, spread_if_small
+from shiftledger.operators.sizing import spread
 from shiftledger.sources.file_tree import list_files, load_files
 
 WORKBOOK, EXPORT, SKIPPED = "workbook", "export", "skipped"
@@ -80,4 +80,4 @@ class Share:
         if self.root:
             return load_files(chosen, self.root)
         # A table of files has few, large row groups, each of which only one task can read.
-        return spread_if_small(chosen.select("file_path", "file_bytes"), bytes_per_task=256 * MEGABYTE)
+        return spread(chosen.select("file_path", "file_bytes"))

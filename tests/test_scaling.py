@@ -18,7 +18,6 @@ from shiftledger import schemas
 from shiftledger.errors import InputError
 from shiftledger.operators.actuals import classified_hours, daily_actuals
 from shiftledger.operators.relational import look_up, null_safe_join
-from shiftledger.operators.sizing import estimated_bytes, spread_if_small
 from shiftledger.operators.snapshots import lines_of, winning_files
 from shiftledger.periods import on_dates_of
 from shiftledger.plans import derived
@@ -184,13 +183,12 @@ def test_winners_do_not_look_smaller_than_they_are(spark):
     lines = spark.range(50_000).selectExpr(
         "'1' AS employee_id", f"date_from_unix_date(int(id)) AS {schemas.WORK_DATE}", f"'{path}' AS file_path"
     )
-    assert estimated_bytes(winning_files(lines)) > 50_000 * len(path)
+    estimate = winning_files(lines)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate > 50_000 * len(path)
 
 
-def test_only_small_tables_are_shuffled_to_keep_cores_busy(spark, small_tables):
-    history = Inputs(spark, small_tables).history
-    assert "Exchange" in plan_of(spread_if_small(history))
-    assert "Exchange" not in plan_of(spread_if_small(history, bytes_per_task=1_000))
+def test_a_table_of_files_is_dealt_out_for_decoding(spark, small_tables):
+    assert "RoundRobinPartitioning" in plan_of(Inputs(spark, small_tables).share.all_workbooks())
 
 
 def test_a_task_lost_in_the_middle_of_a_workbook_leaves_no_trace(spark, tmp_path, monkeypatch):

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
-from shiftledger.llm.reply_trees import best_paths
+from shiftledger.llm.reply_trees import best_path_parts
 from shiftledger.llm.text import or_empty
+from shiftledger.operators.relational import stack
 
 
 def escape(text: Column) -> Column:
@@ -56,14 +57,18 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
 
 
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int = 1) -> DataFrame:
-    """One formatted conversation for each path that :func:`best_paths` chooses.
+    """One formatted conversation for each path that :func:`~shiftledger.llm.reply_trees.best_paths` chooses.
 
     Gives ``conv_id``, ``branch``, ``path_score``, the ``formatted`` text, and its ``loss_spans``, each a
     ``start`` from 0 and a ``length`` in code points. Null roles and texts are empty. Only the messages of
     one path, which make up one output row, are ever gathered.
     """
+    return stack(_format_paths(part, template) for part in best_path_parts(messages, per_tree))
+
+
+def _format_paths(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     path = ["conv_id", "branch"]
-    turns = best_paths(messages, per_tree).select(
+    turns = messages.select(
         *path,
         "path_score",
         "position",

@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.llm.tables import stored
+from shiftledger.llm.tables import sift, stored
 from shiftledger.llm.text import or_empty
 from shiftledger.operators.ordering import first_per_group
 from shiftledger.operators.relational import known, null_safe_join, stack
 
+SMALL_TREE = 256
 _MESSAGE = ["conv_id", "message_id"]
+_PLACE = ["branch", "path_score", "position"]
+_CONTENT = ["role", "text"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -29,10 +32,8 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
 
 
-def _one_per_id(messages: DataFrame) -> DataFrame:
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
-    rows = known(messages, "message_id").select(*_MESSAGE, "parent_id", "role", "text", score)
-    return first_per_group(rows, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"], 1, "place").drop("place")
+def _one_per_id(messages: DataFrame, *tie_breakers: str) -> DataFrame:
+    return first_per_group(messages, _MESSAGE, [F.desc("score"), "parent_id", *tie_breakers], 1, "place").drop("place")
 
 
 def _complete_ways(jumps: list[DataFrame]) -> DataFrame:
@@ -66,19 +67,10 @@ def _jump_tables(messages: DataFrame) -> list[DataFrame]:
     return jumps
 
 
-def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
-    """The messages on the best root-to-leaf paths of each ``conv_id``.
-
-    Gives ``conv_id``, ``branch`` (1 is best), ``path_score``, ``position`` (1 is the root), ``role``
-    and ``text``. Paths rank by mean score; ties go to the longer path, then to the lower leaf id.
-
-    A null or NaN score counts as 0, and null ``conv_id`` values form one tree. A message whose parent is
-    null or absent is a root. Messages without an id, or in or below a cycle, are on no path. Of rows
-    that share an id, the one with the highest score counts.
-    """
-    messages = stored(_one_per_id(messages), "messages")
-    jumps = _jump_tables(messages)
-    answered = known(messages, "parent_id").select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+def _best_steps(links: DataFrame, per_tree: int) -> DataFrame:
+    """The ``branch``, ``path_score`` and ``position`` of each message on a chosen path, once for every such path."""
+    jumps = _jump_tables(links)
+    answered = known(links, "parent_id").select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = null_safe_join(_complete_ways(jumps), answered, _MESSAGE, "left_anti")
     leaves = leaves.selectExpr(*_MESSAGE, "total / length AS path_score", "length AS position")
     best_first = [F.desc("path_score"), F.desc("position"), "message_id"]
@@ -88,4 +80,46 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         above = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - 2**level).alias("position"))
         steps = null_safe_join(steps, known(jump, "ancestor").select(*_MESSAGE, "ancestor"), _MESSAGE, "left")
         steps = steps.select("conv_id", "branch", "path_score", F.inline(F.array(here, above))).where("position > 0")
-    return null_safe_join(steps, messages.select(*_MESSAGE, "role", "text"), _MESSAGE).drop("message_id")
+    return steps
+
+
+def _texts_by_message(messages: DataFrame, steps: DataFrame) -> DataFrame:
+    """Spreads a tree of any size over all tasks."""
+    texts = _one_per_id(messages, *_CONTENT).select(*_MESSAGE, *_CONTENT)
+    return null_safe_join(steps, texts, _MESSAGE).select("conv_id", *_PLACE, *_CONTENT)
+
+
+def _texts_by_tree(messages: DataFrame, steps: DataFrame) -> DataFrame:
+    """Keeps each tree in one partition, so that its paths can be gathered without moving the texts again."""
+    trees = steps.groupBy("conv_id").agg(F.collect_list(F.struct("message_id", *_PLACE)).alias("steps"))
+    own = F.filter("steps", lambda step: step["message_id"] == F.col("message_id"))
+    # An inner join would push a null filter to the scan, and the large trees could then not share its shuffles.
+    rows = _one_per_id(messages.join(trees.hint("merge"), "conv_id", "left").withColumn("steps", own), *_CONTENT)
+    return rows.select("conv_id", F.inline("steps"), *_CONTENT).drop("message_id")
+
+
+def best_path_parts(messages: DataFrame, per_tree: int = 1, small_tree: int = SMALL_TREE) -> list[DataFrame]:
+    """The rows of :func:`best_paths` in two tables, each with whole trees. The second is partitioned by tree."""
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+    messages = known(messages, "message_id").select(*_MESSAGE, "parent_id", *_CONTENT, score)
+    links = stored(_one_per_id(messages.drop(*_CONTENT)), "reply-links")
+    steps = stored(_best_steps(links, per_tree), "path-steps")
+    apart = stored(links.groupBy("conv_id").count().where(f"count > {small_tree} OR conv_id IS NULL"), "large-trees")
+    large, small = zip(*(sift(rows, apart, F.struct("conv_id")) for rows in (messages, steps)))
+    return [_texts_by_message(*large), _texts_by_tree(*small)]
+
+
+def best_paths(messages: DataFrame, per_tree: int = 1, small_tree: int = SMALL_TREE) -> DataFrame:
+    """The messages on the best root-to-leaf paths of each ``conv_id``.
+
+    Gives ``conv_id``, ``branch`` (1 is best), ``path_score``, ``position`` (1 is the root), ``role``
+    and ``text``. Paths rank by mean score; ties go to the longer path, then to the lower leaf id.
+
+    A null or NaN score counts as 0, and null ``conv_id`` values form one tree. A message whose parent is
+    null or absent is a root. Messages without an id, or in or below a cycle, are on no path. Of rows
+    that share an id, the one with the highest score counts.
+
+    A tree of more than ``small_tree`` messages is split over many tasks, which does not change the result.
+    Texts are not copied but read again, so ``messages`` must give the same rows each time.
+    """
+    return stack(best_path_parts(messages, per_tree, small_tree))

@@ -51,16 +51,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part rows, without a shuffle, into those whose ``doc_id`` may be among ``ids`` and those whose id is not.
+def sift(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without a shuffle, into those whose ``key`` (or ``doc_id``) may be among ``ids`` and the others.
 
     An exact join then has to move only the texts of the first part. What is broadcast is a bitmap of at most
     ``_SIEVE_WORDS`` rows, however many ids there are; the more they are, the more other rows it lets through.
     """
-    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    key = F.col("doc_id").cast("long") if key is None else key
+    hashed = F.xxhash64(key)
     place = F.pmod(hashed, F.lit(_SIEVE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
     word, bits = unused_name(docs, "word"), unused_name(docs, "bits")
     bitmap = F.broadcast(ids.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits)))
-    is_set = (place == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0) & F.col("doc_id").isNotNull()
+    is_set = (place == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0) & key.isNotNull()
     return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")

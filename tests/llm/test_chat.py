@@ -1,6 +1,7 @@
 """Reply trees and chat formatting. All turns are made up for the tests."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.errors import InputError
 from shiftledger.llm.chat import ChatTemplate, format_reply_trees, masked_texts
-from shiftledger.llm.reply_trees import best_paths, chain_turns
+from shiftledger.llm.reply_trees import SMALL_TREE, best_path_parts, best_paths, chain_turns
+from shiftledger.llm.tables import stored
 from tests.building import table
 from tests.llm.corpus import ODD_TEXTS, by_id, with_clashes
 
@@ -16,14 +18,15 @@ MESSAGES = "conv_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def paths_of(messages, per_tree):
+def paths_of(messages, per_tree, small_tree):
     found = {}
-    for row in best_paths(messages, per_tree).orderBy("position").collect():
+    for row in best_paths(messages, per_tree, small_tree).orderBy("position").collect():
         found.setdefault((row.conv_id, row.branch), []).append(row.text)
     return found
 
 
-def test_the_best_paths_are_those_of_a_walk_up_from_every_leaf(spark):
+@pytest.mark.parametrize("small_tree", [3, SMALL_TREE])
+def test_the_best_paths_are_those_of_a_walk_up_from_every_leaf(spark, small_tree):
     chance, rows, expected = random.Random(3), [], {}
     for tree, size in enumerate([1, 2, 3, 9, 40, 90]):
         parents = [chance.randrange(max(node - 4, 0), node) if node else None for node in range(size)]
@@ -35,10 +38,11 @@ def test_the_best_paths_are_those_of_a_walk_up_from_every_leaf(spark):
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-Fraction(sum(scores[node] for node in path), len(path)), -len(path), path[-1]))
         expected |= {(tree, branch): list(map(str, path)) for branch, path in enumerate(paths[:3], 1)}
-    assert paths_of(table(spark, rows, MESSAGES), 3) == expected
+    assert paths_of(table(spark, rows, MESSAGES), 3, small_tree) == expected
 
 
-def test_broken_trees(spark):
+@pytest.mark.parametrize("small_tree", [0, SMALL_TREE])
+def test_broken_trees(spark, small_tree):
     rows = [
         (1, 1, 99, "user", "orphan", None),
         (1, 2, 1, "assistant", "better copy", 2.0),
@@ -53,13 +57,31 @@ def test_broken_trees(spark):
         (None, 1, None, "user", "no tree", 0.0),
     ]
     messages = with_clashes(table(spark, rows, MESSAGES), "ancestor", "position", "place", "branch")
-    assert paths_of(messages, 5) == {
+    assert paths_of(messages, 5, small_tree) == {
         (1, 1): ["orphan", "better copy"],
         (1, 2): ["orphan", "unscored"],
         (None, 1): ["no tree"],
     }
 
 
+def test_only_small_trees_are_kept_together_and_their_texts_are_shuffled_once(spark, capsys):
+    replies = [("crowded", node, 0 if node else None, "user", str(node), node) for node in range(5_000)]
+    columns = MESSAGES.replace("conv_id long", "conv_id string")
+    large, small = best_path_parts(table(spark, [*replies, ("quiet", 0, None, "user", "alone", 0)], columns))
+    small.groupBy("conv_id", "branch").agg(F.collect_list("text")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*\n.*", capsys.readouterr().out)
+    assert sum("text#" in exchange for exchange in shuffled) == 1
+    assert not any(re.search("hashpartitioning.*branch", exchange) for exchange in shuffled)
+    assert [sorted(row.text for row in part.collect()) for part in (large, small)] == [["0", "4999"], ["alone"]]
+
+
+def test_large_and_small_trees_share_the_shuffle_that_numbers_flat_turns(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    turns = stored(table(spark, [(1, 0, "user", "hello")], TURNS), "turns")
+    format_reply_trees(chain_turns(turns)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*turn#", capsys.readouterr().out)) == 1
+
+
 def test_the_template_and_the_order_of_tied_turns(spark):
     rows = [(1, None, None, None), (1, 1, "assistant", "b"), (1, 0, "user", "<|x"), *[(1, 1, "assistant", "é")] * 2]
     turns = with_clashes(table(spark, rows, TURNS), "message_id", "score", "formatted")

@@ -1,5 +1,6 @@
 """Streams that are stopped after every batch, with late, repeated and contradicting rows."""
 
+import re
 import uuid
 from collections import Counter
 from datetime import date
@@ -89,6 +90,29 @@ def test_a_stream_whose_progress_is_behind_its_tables_stops_instead_of_skipping_
         catch_up(job, "*")
 
 
+@pytest.mark.parametrize(
+    ("start", "feeds"),
+    [
+        (live.daily_actuals, ["dept"]),
+        (live.daily_departures, ["departing_city"]),
+        (live.hours_per_departure, ["dept", "departing_city"]),
+        (live.forecast_overruns, ["dept"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_no_stream_is_shuffled_by_its_cost_centre_or_city_alone(
+    spark, tiny_tables, tmp_path, configure, capsys, start, feeds
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
+    flights = Landing(spark, tmp_path, schemas.FLIGHT_HISTORY)
+    streams = {"dept": lines.stream, "departing_city": flights.stream}
+    start(Inputs(spark, tiny_tables), str(tmp_path / "live"), *map(streams.get, feeds)).stream.explain()
+    shuffles = re.findall("Exchange hashpartitioning.*", capsys.readouterr().out)
+    keys = [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
+    assert all({hot, "_salt"} in keys and {hot} not in keys for hot in feeds)
+
+
 def test_either_stream_may_run_ahead(spark, inputs, tmp_path):
     lines = Landing(spark, tmp_path, schemas.TIMECARD_HISTORY)
     flights = Landing(spark, tmp_path, schemas.FLIGHT_HISTORY)

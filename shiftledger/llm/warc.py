@@ -16,12 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftledger.llm.text import or_empty, utf8
 from shiftledger.operators.relational import computed_once, known
+from shiftledger.storage.files import can_open_in_task, open_in_task
 
 HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _RECORDS = pa.schema(
     {"archive": pa.string(), "record_no": pa.int64(), "headers": HEADERS, "block": pa.binary(), "problem": pa.string()}
 )
 _RECORD_END = "\r\n\r\n"
+_BYTES_PER_READ = 2**20
 _BYTES_PER_BATCH = 2**21
 _LONGEST_BLOCK = 2**31 - 1
 
@@ -117,12 +119,12 @@ def _read_records(stream: BinaryIO) -> Iterator[dict]:
         yield {"problem": str(error)}
 
 
-def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _record_batches(archives: Iterable[tuple[str, pa.NativeFile]]) -> Iterator[pa.RecordBatch]:
+    """Read open archives only as far as the next batch needs, and close each at its end."""
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            stream = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
+    for path, source in archives:
+        with io.BufferedReader(source, _BYTES_PER_READ) as stored:
+            stream = gzip.GzipFile(fileobj=stored) if stored.peek(2).startswith(b"\x1f\x8b") else stored
             for number, record in enumerate(_read_records(stream), 1):
                 rows.append({"archive": path, "record_no": number, **record})
                 size += len(record.get("block", b"")) + sum(len(value) for _, value in record.get("headers", ()))
@@ -132,6 +134,20 @@ def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"]))
+    return _record_batches((path, pa.BufferReader(content.as_buffer())) for path, content in files)
+
+
+def _open_archive(qualified: str) -> pa.NativeFile:
+    system, path = open_in_task(qualified)
+    return system.open_input_stream(path, compression=None)
+
+
+def _stream_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _record_batches((path, _open_archive(path)) for batch in batches for path in batch["path"].to_pylist())
+
+
 def split_archives(files: DataFrame) -> DataFrame:
     """The records of archives (``path``, ``content``), plain or gzipped, with their ``archive`` and ``record_no``.
 
@@ -143,5 +159,14 @@ def split_archives(files: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives below a folder. Spark reads files of up to 2 GB, twice the customary size."""
-    return split_archives(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    """The records of all archives below a folder, as :func:`split_archives` gives them.
+
+    Spark lists the files and deals them out by size. Tasks read them as streams, so the memory they need depends on
+    the longest record and not on the size of an archive. Only on a file system that Python workers cannot open does
+    Spark load each file whole, which takes several times its size in memory and ends at 2 GB.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    paths = files.select("path")
+    if (first := paths.first()) and not can_open_in_task(first.path):
+        return split_archives(files)
+    return paths.mapInArrow(_stream_archives, from_arrow_schema(_RECORDS))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
@@ -92,3 +93,12 @@ def open_in_task(qualified: str) -> tuple[FileSystem, str]:
     if scheme == "file":
         return LocalFileSystem(), "/" + rest.lstrip("/")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def can_open_in_task(qualified: str) -> bool:
+    """Whether :func:`open_in_task` reaches a file. It knows neither all of Hadoop's file systems nor its settings."""
+    try:
+        system, path = open_in_task(qualified)
+        return system.get_file_info(path).is_file
+    except (ArrowException, OSError):
+        return False

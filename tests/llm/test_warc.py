@@ -10,10 +10,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.functions.text import base_name
 from shiftledger.llm import queries
 from shiftledger.llm.warc import read_archives, response_records, split_archives, write_archives
 from shiftledger.llm.warc_derivatives import derive_records
-from tests.building import bag, table
+from tests.building import bag, save_files, table
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 
 PAGE = """<!DOCTYPE html><title>Caf&eacute;
@@ -119,6 +120,29 @@ def test_records_survive_being_written_and_read(spark, tiny_tables, tmp_path, co
     assert written == contents(records) and written.total() == 3 * pages.count() + 1
 
 
+def test_archives_too_large_to_load_whole_are_streamed(spark, configure, tmp_path):
+    blocks = [b"%d " % number * 20_000 for number in range(100)]
+    records = [record(f"<urn:x:{number}>", block) for number, block in enumerate(blocks)]
+    members = b"".join(map(gzip.compress, records))
+    files = {"plain.warc": b"".join(records), "é 100%+.warc.gz": members, "misnamed.warc": members}
+    folder = save_files(tmp_path, {f"a b/{name}": content for name, content in files.items()})
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    found = read_archives(spark, folder).select(base_name("archive"), "record_no", F.sha1("block"), "problem")
+    digests = [hashlib.sha1(block).hexdigest() for block in blocks]
+    assert bag(found) == Counter((name, *numbered, None) for name in files for numbered in enumerate(digests, 1))
+
+
+def test_a_folder_reads_the_same_on_a_file_system_that_only_spark_opens(spark, tmp_path):
+    good = record("outer", record("inner", b"\xff\x00"))
+    packed = gzip.compress(good)
+    files = {"whole": good * 2, "short": good + good[:-20], "cut.gz": packed + packed[:25], "empty": b""}
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./crawl", tmp_path.as_uri())
+    expected = sorted(archives(spark, **files).collect())
+    assert len(expected) == 6
+    for folder in (save_files(tmp_path, files), "viewfs://crawls/crawl"):
+        assert sorted(read_archives(spark, folder).withColumn("archive", base_name("archive")).collect()) == expected
+
+
 def test_null_records_and_no_records(spark, tmp_path):
     schema = archives(spark).select("headers", "block").schema
     nulls = table(spark, [(None, b"x"), ([("WARC-Type", "response")], None)], schema)

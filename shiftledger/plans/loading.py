@@ -52,17 +52,17 @@ def backfill_history(inputs: Inputs, output: str) -> DataFrame:
 
 
 def refresh_timecards(inputs: Inputs, output: str, file_count: int | None = None) -> DataFrame:
-    """Write the history plus the latest exports as CSV to ``refreshed_timecards``, leaving the history as it is.
+    """Write the history plus the latest exports as gzipped CSV to ``refreshed_timecards``.
 
-    ``file_count`` overrides the number of exports in the rules.
+    The history is left as it is. ``file_count`` overrides the number of exports in the rules.
     """
     merged = append_exports(inputs.history, materialize(derived.export_additions(inputs, file_count), "additions"))
-    write_csv(merged, output_path(inputs, output, "refreshed_timecards"))
+    write_csv(merged, output_path(inputs, output, "refreshed_timecards"), compressed=True)
     return merged
 
 
 def archive_history(inputs: Inputs, output: str, run_date: date) -> str:
-    """Add a CSV copy of the history to ``history_archive``, in place of any of that date; returns that folder."""
+    """Add a gzipped CSV copy of the history to ``history_archive``, replacing any of that date; returns that folder."""
     archive = output_path(inputs, output, "history_archive")
     write_dated_copy(inputs.history, archive, run_date)
     return archive

@@ -75,7 +75,7 @@ def rebuilt_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as the next job sees it after a hand-over as CSV."""
     history, folder = Inputs(spark, data_dir).history, scratch_folder(spark, "history-csv")
-    write_csv(history, folder)
+    write_csv(history, folder, compressed=True)
     return read_csv(spark, folder, history.schema)
 
 

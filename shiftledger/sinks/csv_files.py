@@ -23,12 +23,17 @@ _DIALECT = {
 _FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 # A file that may hold line breaks inside quotes is read by one task, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
+# The fastest level takes out most of what CSV repeats from line to line.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a table in place of the folder's last one. Text loses outer spaces and tabs, and is null if empty."""
+def write_csv(rows: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Write a table in place of the folder's last one. Text loses outer spaces and tabs, and is null if empty.
+
+    Plain CSV can be more than ten times the size of a stored table. ``compressed`` gives ``part-*.csv.gz`` instead.
+    """
     texts = {name: clean_text(name) for name, data_type in rows.dtypes if data_type == "string"}
-    writer = rows.withColumns(texts).write.options(**_DIALECT, **_FORMATS)
+    writer = rows.withColumns(texts).write.options(**_DIALECT, **_FORMATS, **(_GZIP if compressed else {}))
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(folder, mode="overwrite")
 
 
@@ -39,8 +44,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def write_dated_copy(rows: DataFrame, archive: str, run_date: date) -> None:
-    """Save a table under the stamp of its run date, replacing only an earlier copy of that date."""
-    write_csv(rows, f"{archive}/{RUN_STAMP}={run_date:%Y%m%d}")
+    """Save a table as gzipped CSV under the stamp of its run date, replacing only an earlier copy of that date."""
+    write_csv(rows, f"{archive}/{RUN_STAMP}={run_date:%Y%m%d}", compressed=True)
 
 
 def read_dated_copies(spark: SparkSession, archive: str, schema: StructType) -> DataFrame:

@@ -59,15 +59,18 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.where(F.isnotnull("size_bytes")).select("file_path", "size_bytes", modified_at)
 
 
-def load_files(listing: DataFrame, root: str, read: Callable[[BinaryIO], bytes] = methodcaller("read")) -> DataFrame:
-    """The ``file_bytes`` of listed files: all of them, or those that ``read`` takes."""
+def load_files(
+    listing: DataFrame, root: str, read: Callable[[BinaryIO], bytes] = methodcaller("read"), unzip: bool = False
+) -> DataFrame:
+    """The ``file_bytes`` of listed files: all of them, or those that ``read`` takes. ``unzip`` unpacks ``*.gz``."""
     qualified = Location(listing.sparkSession, root).qualified()
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_in_task(qualified)
         for batch in batches:
             for path in batch["file_path"].to_pylist():
-                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                compression = "gzip" if unzip and path.endswith(".gz") else None
+                with system.open_input_stream(f"{base}/{path}", compression=compression) as stream:
                     yield pa.record_batch({"file_path": [path], "file_bytes": [read(stream)]})
 
     return spread(listing.select("file_path"), "file_path").mapInArrow(load, "file_path string, file_bytes binary")

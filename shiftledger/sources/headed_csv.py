@@ -24,6 +24,8 @@ from shiftledger.sources.dropped_csv import read_records, split_files
 from shiftledger.sources.file_tree import list_files, load_files
 from shiftledger.storage.files import Location
 
+# Of gzipped files only Spark's own count: any other may be a backup of the file beside it.
+_CSV_FILE = r"(?:\.csv|(?:^|/)part-[^/]*\.csv\.gz)\z"
 _BYTES_PER_READ = 4 * 1024
 _FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?+[\r\n]*+(?:[^"\n]++|"[^"]*+")++\n')
 
@@ -34,8 +36,9 @@ def csv_files_in(spark: SparkSession, location: str) -> DataFrame:
     name = place.qualified().rpartition("/")[2]
     if not place.is_folder():
         return _as_listing(spark, [name])
+    files = list_files(spark, location).where(F.col("file_path").rlike(_CSV_FILE))
     # Spark keeps what a job has not finished writing in a folder of this name.
-    files = list_files(spark, location).where("endswith(file_path, '.csv') AND file_path NOT RLIKE '(^|/)_temporary/'")
+    files = files.where("file_path NOT RLIKE '(^|/)_temporary/'")
     return files.select(F.concat(F.lit(f"{name}/"), "file_path").alias("file_path"))
 
 
@@ -88,7 +91,8 @@ def _as_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _layouts(files: DataFrame, parent: str, single_line: Sequence[str]) -> list[Row]:
     """Each header once per way of reading it, with the paths that Spark has to be given for its scan."""
-    headed = computed_once(split_files(load_files(files, parent, _past_header)), "header").where("size(header) > 0")
+    starts = load_files(files, parent, _past_header, unzip=True)
+    headed = computed_once(split_files(starts), "header").where("size(header) > 0")
     # Spark's CSV source passes over a file with such a name even when it is asked for it.
     hidden = F.col("file_path").rlike(r"(?:^|/)[_.][^/]*\z").alias("hidden")
     layouts = headed.groupBy("header", hidden, (~matches_any(F.col("file_path"), single_line)).alias("whole_files"))

@@ -169,7 +169,7 @@ class Inputs:
         location = self.location("lookup_sheet")
         sheet = Location(self.spark, location)
         if sheet.exists():
-            files = load_files(csv_files_in(self.spark, location), sheet.qualified().rpartition("/")[0])
+            files = load_files(csv_files_in(self.spark, location), sheet.qualified().rpartition("/")[0], unzip=True)
             return materialize(split_sheets(files), "lookup-sheet")
         if "lookup_sheet" in self.locations:
             raise InputError(f"there is no input at {location}")

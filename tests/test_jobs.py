@@ -1,5 +1,6 @@
 """Jobs that keep stored tables: reruns, stops, and what they leave untouched."""
 
+import gzip
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -98,6 +99,22 @@ def test_the_refresh_takes_csv_inputs_and_leaves_the_history_alone(spark, tmp_pa
     assert snapshot(tmp_path / "in") == before
 
 
+@pytest.mark.parametrize(
+    "output, added", [("history_archive/run_stamp=20250215", []), ("refreshed_timecards", ["source_file"])]
+)
+def test_copies_of_the_history_are_small_and_serve_as_an_input(spark, tmp_path, output, added):
+    lines = [line(str(badge), JANUARY, 7.5, job='LEAD,\n"É"') for badge in range(2_000)]
+    inputs = Inputs(spark, save_inputs(tmp_path / "in", lines, []))
+    loading.archive_history(inputs, str(tmp_path), date(2025, 2, 15))
+    loading.refresh_timecards(inputs, str(tmp_path))
+    stored = [path.read_bytes() for path in (tmp_path / output).glob("part-*")]
+    assert sum(map(len, stored)) < 10 * len(lines)
+    headers = {gzip.decompress(content).decode().partition("\n")[0] for content in stored}
+    assert headers == {",".join(schemas.TIMECARD_HISTORY.names + added)}
+    restored = Inputs(spark, str(tmp_path / "in"), {"timecard_history": str(tmp_path / output)})
+    assert bag(restored.history) == bag(inputs.history)
+
+
 def test_a_second_run_writes_only_the_months_that_changed(spark, tmp_path):
     def update(*lines):
         rows = table(spark, lines, schemas.TIMECARD_HISTORY)

@@ -1,5 +1,6 @@
 """Reading inputs from folders and CSV files, and handing tables over as CSV."""
 
+import gzip
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -191,6 +192,19 @@ def test_a_dated_copy_replaces_only_its_own_date(spark, tmp_path):
     assert bag(read_dated_copies(spark, str(tmp_path), rows.schema)) == Counter([(1, "20250214"), (3, "20250215")])
 
 
+def test_an_archive_may_hold_plain_copies_beside_gzipped_ones(spark, tmp_path):
+    plain = table(spark, [[1]], "hours int")
+    for stamp in ("20250214", "20250215"):
+        write_csv(plain, str(tmp_path / f"run_stamp={stamp}"))
+    write_dated_copy(table(spark, [[2]], "hours int"), str(tmp_path), date(2025, 2, 15))
+    assert bag(read_dated_copies(spark, str(tmp_path), plain.schema)) == Counter([(1, "20250214"), (2, "20250215")])
+
+
+def test_a_gzipped_backup_in_an_input_folder_is_not_read(spark, tmp_path):
+    folder = save_files(tmp_path, {"hours.csv": "hours\n1\n", "hours.csv.gz": gzip.compress(b"hours\n1\n")})
+    assert bag(read_headed_csv(spark, folder), "hours") == Counter([("1",)])
+
+
 def test_warehouse_slices_cover_every_row_once_and_divide_a_hot_day():
     connection = duckdb.connect()
     connection.execute(
